@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from dimlake.functions.sql import Expression, as_column
 
 
-def parse_object(text: Expression) -> Column:
-    """The variant of a text that is exactly one well-formed JSON object, else null.
+def sealed_document(text: Expression) -> Column:
+    """The first half of strict parsing; select it as a column, and pass that to ``whole_object``.
 
     ``try_parse_json`` stops after the first value and overlooks what follows it. So the text is
     parsed as the first item of an array whose second item is the text's own hash: the parser
-    reaches that item only if nothing but white space follows the object.
+    reaches that item only if nothing but white space follows the value.
     """
     text = as_column(text)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+def whole_object(text: Expression, sealed: Expression) -> Column:
+    """The variant of a text that is exactly one well-formed JSON object, else null.
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(sealed), unseal)[0])
+    An object that repeats a member name, at any depth, is not well formed.
+    """
+    text, sealed = as_column(text), as_column(sealed)
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(intact & is_object, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def _member_of_kind(document: Expression, path: str, kind: str, sql_type: str) -> Column:

@@ -18,6 +18,15 @@ def named(expressions: Mapping[str, Expression]) -> list[Column]:
     return [as_column(expression).alias(name) for name, expression in expressions.items()]
 
 
+def once(**expressions: Expression) -> Column:
+    """Select expressions under the given names so that each is computed once per row.
+
+    The optimizer pastes a column's expression into every later filter that mentions it. It cannot
+    do that across a generator, so costly expressions are passed through one that yields one row.
+    """
+    return F.inline(F.array(F.struct(named(expressions))))
+
+
 def identifier(name: str) -> str:
     """Quote a table or column name."""
     return "`" + name.replace("`", "``") + "`"

@@ -64,7 +64,7 @@ def backfill_monthly_snapshot(
 
     columns = activity.monthly_snapshot(runs, months).schema.toNullable().toDDL()
     star.register(MONTHLY_SNAPSHOT, f"{columns}, snapshot_year int", partition_by=["snapshot_year"])
-    finished = [name for name in folder.names() if folder.exists(f"{name}/_SUCCESS")]
+    finished = [marker.split("/")[0] for marker in folder.matching("snapshot_year=*/_SUCCESS")]
     star.add_partitions(
         MONTHLY_SNAPSHOT, {f"{folder.root}/{name}": dict([name.split("=")]) for name in finished}
     )

@@ -83,13 +83,16 @@ def load_arrivals(mirror: Mirror, path: str, partitioning: Partitioning = BY_ORD
     A late line lands in the partition of its order date. A year is recorded in the commit that
     loads it and is skipped from then on, so it must be complete when the job first sees it.
     """
-    lines, dimensions = mirror.lineitem, Dimensions.of(mirror)
-    sales = sale_lines(mirror, dimensions).select(*FACT_COLUMNS, "loaded_on")
-    fact = LakeTable.create(lines.sparkSession, path, sales.drop("loaded_on").schema, partitioning)
-    for (year,) in sorted(lines.select(F.year("loaded_on")).distinct().collect()):
-        arrived = sales.where(in_years("loaded_on", year)).drop("loaded_on")
-        loaded = fact.append(arrived, batch=f"{_ARRIVAL_PREFIX}{year}")
-        logger.info("arrivals up to %d: the fact has %d rows", year, loaded.total_rows)
+    sales = sale_lines(mirror)
+    fact = LakeTable.create(sales.sparkSession, path, sales.select(FACT_COLUMNS).schema, partitioning)
+    years = [year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()]
+    applied = fact.applied_batches()
+    if pending := sorted(year for year in years if f"{_ARRIVAL_PREFIX}{year}" not in applied):
+        due = sales.where(in_years("loaded_on", pending[0], pending[-1])).selectExpr(
+            *FACT_COLUMNS, f"'{_ARRIVAL_PREFIX}' || year(loaded_on) AS arrival"
+        )
+        loaded = fact.append_batches(due, "arrival", [f"{_ARRIVAL_PREFIX}{y}" for y in pending])
+        logger.info("loaded the arrivals of %s; the fact has %d rows", pending, loaded.total_rows)
     return fact
 
 

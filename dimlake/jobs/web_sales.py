@@ -55,18 +55,16 @@ def merge_nights(table: LakeTable, change_folder: str) -> list[date]:
     pending = sorted(delivered - applied)
     if pending and applied and pending[0] < max(applied):
         raise CheckFailed(f"the file of {pending[0]} arrived after {max(applied)} was merged")
-    for night in pending:
-        latest = latest_per_key(changes.where(F.col("batch_date") == night), SALE_KEY, ["change_id"])
-        source = latest.withColumnRenamed("change_id", "last_change_id")
-        merged = table.merge(source, SALE_KEY, FLAGGED_MERGE, batch=f"{NIGHT_PREFIX}{night}")
-        logger.info(
-            "%s is version %d: %d inserted, %d updated, %d deleted",
-            night,
-            merged.version,
-            merged.inserted_rows,
-            merged.updated_rows,
-            merged.deleted_rows,
+    if pending:
+        due = changes.where(F.col("batch_date") >= pending[0])
+        source = latest_per_key(due, [*SALE_KEY, "batch_date"], ["change_id"]).selectExpr(
+            "* EXCEPT (change_id, batch_date)",
+            "change_id AS last_change_id",
+            f"'{NIGHT_PREFIX}' || batch_date AS night",
         )
+        nights = [f"{NIGHT_PREFIX}{night}" for night in pending]
+        merged = table.merge_batches(source, SALE_KEY, FLAGGED_MERGE, "night", nights)
+        logger.info("merged %d nights; version %d has %d rows", len(nights), merged.version, merged.total_rows)
     return pending
 
 

@@ -49,7 +49,7 @@ def table_files(table: LakeTable, version: int | None = None) -> DataFrame:
         table.store.scan(segments, [])
         .groupBy(
             F.expr("_metadata.file_path AS file_path"),
-            F.expr("int(substring_index(_write, '-', 1)) AS added_in"),
+            F.expr("_version AS added_in"),
             F.expr("_partition AS partition"),
             F.expr("_content AS content"),
             F.expr("_metadata.file_size AS size_bytes"),
@@ -87,21 +87,21 @@ def partition_totals(table: LakeTable, column: str) -> DataFrame:
     segments = {segment for snapshot in retained for segment in snapshot.segments}
     columns = [c for c in table.snapshot().columns if c.name == column]
     retired = table.store.scan([s for s in segments if s.content == DELETES], []).selectExpr(
-        *ROW_ID, "int(substring_index(_write, '-', 1)) AS retired_in"
+        *ROW_ID, "_version AS retired_in"
     )
     lifetimes = (
         table.store.scan([s for s in segments if s.content == DATA], columns)
         .join(retired, ROW_ID, "left")
-        .groupBy("_write", "_partition", "retired_in")
+        .groupBy("_version", "_partition", "retired_in")
         .agg(F.count("*").alias("rows"), F.min(column).alias("low"), F.max(column).alias("high"))
     )
     members = local_frame(
         table.spark,
-        [(v.version, s.write, s.partition) for v in retained for s in v.select(DATA)],
-        "in_version int, write string, in_partition int",
+        [(v.version, s.version, s.partition) for v in retained for s in v.select(DATA)],
+        "in_version int, written_for int, in_partition int",
     )
     return (
-        lifetimes.join(members, F.expr("_write = write AND _partition <=> in_partition"))
+        lifetimes.join(members, F.expr("_version = written_for AND _partition <=> in_partition"))
         .where("retired_in IS NULL OR retired_in > in_version")
         .groupBy("in_version", "in_partition")
         .agg(F.expr("sum(rows) live_rows"), F.expr("min(low) lowest"), F.expr("max(high) highest"))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.lake.partitioning import Partitioning
-from dimlake.lake.segments import ROW_ID, partition_sql
-from dimlake.lake.snapshot import DATA, DELETES, Partitions, Snapshot
-from dimlake.lake.table import LakeTable, successor
+from dimlake.lake.segments import ROW_ID, SEGMENT_COLUMNS
+from dimlake.lake.snapshot import DATA, DELETES, Partitions, Segment, Snapshot
+from dimlake.lake.table import LakeTable
 from dimlake.sources.tables import local_frame
 
 logger = logging.getLogger(__name__)
@@ -78,18 +78,18 @@ def compact(
     """
     parent = table.snapshot()
     chosen = [p for p in parent.partitions if partitions is None or p in partitions]
-    return table.commit(_folded(table, successor(parent, "replace"), chosen, target_file_bytes))
+    return table.log.commit(_folded(table, parent.successor("replace"), chosen, target_file_bytes))
 
 
 def change_partitioning(table: LakeTable, partitioning: Partitioning | None) -> Snapshot:
     """Rewrite the table under another partitioning, as one version. Queries stay as they are."""
     parent = table.snapshot()
-    draft = replace(successor(parent, "replace"), partitioning=partitioning)
+    draft = replace(parent.successor("replace"), partitioning=partitioning)
     rows = table.store.live_rows(parent.segments, parent.columns).selectExpr(
-        "*", f"'{DATA}' AS _content", f"{partition_sql(draft)} AS _partition"
+        "*", f"{draft.partition_sql} AS _partition"
     )
-    written = table.store.write(rows.hint("rebalance", "_partition"), draft)
-    return table.commit(replace(draft, segments=tuple(written)))
+    written = _rewrite(table, rows.hint("rebalance", "_partition"), draft)
+    return table.log.commit(replace(draft, segments=tuple(written)))
 
 
 def expire_versions(table: LakeTable, keep_last: int, purge_deleted_rows: bool = True) -> Expiry:
@@ -145,10 +145,14 @@ def _folded(
     slots = local_frame(table.spark, plan, "_partition int, _first_task int, _files int")
     rows = (
         table.store.live_rows(old, snapshot.columns)
-        .join(F.broadcast(slots), F.expr(f"{partition_sql(snapshot)} <=> _partition"))
+        .join(F.broadcast(slots), F.expr(f"{snapshot.partition_sql} <=> _partition"))
         .repartitionById(tasks, F.expr("_first_task + int(pmod(xxhash64(_born, _row), _files))"))
-        .withColumn("_content", F.lit(DATA))
-        .sortWithinPartitions("_content", "_partition", *ROW_ID)
     )
     kept = [segment for segment in snapshot.segments if segment not in old]
-    return replace(snapshot, segments=(*kept, *table.store.write(rows, snapshot)))
+    return replace(snapshot, segments=(*kept, *_rewrite(table, rows, snapshot)))
+
+
+def _rewrite(table: LakeTable, rows: DataFrame, snapshot: Snapshot) -> list[Segment]:
+    """Write live rows again. They keep their identity and the order in which they were added."""
+    placed = rows.selectExpr("*", f"{snapshot.version} AS _version", f"'{DATA}' AS _content")
+    return table.store.write(placed.sortWithinPartitions(*SEGMENT_COLUMNS[1:], *ROW_ID), snapshot)

@@ -1,12 +1,13 @@
 """Give a versioned table a name in the catalog, so that it can be queried with plain SQL."""
 
 import re
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
 from dimlake.functions.sql import identifier
 from dimlake.lake.segments import ROW_ID, SEGMENT_COLUMNS, stored_ddl, visible_sql
-from dimlake.lake.snapshot import DATA, DELETES
+from dimlake.lake.snapshot import DATA, DELETES, Segment
 from dimlake.lake.table import LakeTable
 from dimlake.sources.catalog import Namespace
 from dimlake.workspace import unique_name
@@ -23,13 +24,7 @@ def publish(table: LakeTable, namespace: Namespace, name: str) -> DataFrame:
     namespace.register(
         files, stored_ddl(snapshot.columns), table.store.root, partition_by=SEGMENT_COLUMNS
     )
-    namespace.add_partitions(
-        files,
-        {
-            table.store.location(s): dict(zip(SEGMENT_COLUMNS, (s.write, s.content, s.partition or 0)))
-            for s in snapshot.segments
-        },
-    )
+    namespace.add_partitions(files, {table.store.location(s): _values(s) for s in snapshot.segments})
 
     def content(kind: str) -> str:
         return f"(SELECT * FROM {namespace.qualified(files)} WHERE _content = '{kind}')"
@@ -50,6 +45,11 @@ def withdraw(namespace: Namespace, name: str) -> None:
         _drop_file_tables(namespace, name, keep=None)
 
 
+def _values(segment: Segment) -> dict[str, object]:
+    """A segment's partition values for the catalog, where 0 stands in for null."""
+    return {name: value or 0 for name, value in zip(SEGMENT_COLUMNS, astuple(segment))}
+
+
 def _drop_file_tables(namespace: Namespace, name: str, keep: str | None) -> None:
     for table in namespace.tables():
         if table != keep and re.fullmatch(f"{re.escape(name)}_files_[0-9a-f]{{12}}", table):

@@ -7,6 +7,7 @@ two versions can be read without touching the rest of the table.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from dimlake.sources.files import FolderSize, OwnedFolders
 from dimlake.sources.tables import local_frame, union_all
 
 ROW_ID = ["_born", "_row"]
-SEGMENT_COLUMNS = ["_write", "_content", "_partition"]
+SEGMENT_COLUMNS = ["_write", "_version", "_content", "_partition"]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,9 +26,10 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def stored_ddl(columns: Sequence[TableColumn]) -> str:
-    """The schema of the files, followed by the three columns that their folder names give."""
+    """The schema of the files, followed by the columns that their folder names give."""
     values = "".join(f"{identifier(column.stored_as)} {column.type}, " for column in columns)
-    return f"{values}_born int, _row bigint, _write string, _content string, _partition int"
+    folders = "_write string, _version int, _content string, _partition int"
+    return f"{values}_born int, _row bigint, {folders}"
 
 
 def visible_sql(column: TableColumn) -> str:
@@ -88,42 +90,37 @@ class SegmentStore:
         return union_all(parts).select(*[identifier(column.name) for column in columns], *ROW_ID)
 
     def write(self, rows: DataFrame, snapshot: Snapshot) -> list[Segment]:
-        """Write rows for a version into a fresh folder, as they are distributed.
+        """Write rows into a fresh folder, as they are distributed.
 
-        ``rows`` has the snapshot's columns, ``ROW_ID``, ``_content`` and ``_partition``.
+        ``rows`` has the snapshot's columns, ``ROW_ID``, ``_version``, ``_content`` and
+        ``_partition``.
         """
-        folder = self._folder.claim(f"_write={snapshot.version}-")
+        folder = self._folder.claim("_write=w")
         stored = [f"{identifier(c.name)} AS {identifier(c.stored_as)}" for c in snapshot.columns]
-        rows.selectExpr(*stored, *ROW_ID, "_content", "_partition").write.parquet(
+        rows.selectExpr(*stored, *ROW_ID, *SEGMENT_COLUMNS[1:]).write.parquet(
             f"{self.root}/{folder}",
-            partitionBy=["_content", "_partition"],
+            partitionBy=SEGMENT_COLUMNS[1:],
             compression=snapshot.properties.get("compression", COMPRESSION),
         )
         return self._segments_in(folder)
 
     def stored_segments(self) -> list[Segment]:
         """Every segment in storage, whether or not a version uses it."""
-        return [segment for name in self._folder.names() for segment in self._segments_in(name)]
+        return self._segments_in("_write=*")
 
     def remove_if_own(self, segment: Segment) -> bool:
         """Remove a segment if this very object wrote it."""
         return self._folder.remove_if_owned(_relative_path(segment))
 
-    def _segments_in(self, folder: str) -> list[Segment]:
+    def _segments_in(self, writes: str) -> list[Segment]:
         segments = []
-        for content in (DATA, DELETES):
-            for name in self._folder.names(f"{folder}/_content={content}"):
-                value = name.removeprefix("_partition=")
-                partition = None if value == _NULL_PARTITION else int(value)
-                segments.append(Segment(folder.removeprefix("_write="), content, partition))
+        for path in self._folder.matching(f"{writes}/_version=*/_content=*/_partition=*"):
+            write, version, content, partition = (name.split("=")[1] for name in path.split("/"))
+            partition = None if partition == _NULL_PARTITION else int(partition)
+            segments.append(Segment(write, int(version), content, partition))
         return segments
 
 
-def partition_sql(snapshot: Snapshot) -> str:
-    """The expression for ``_partition``; all rows of an unpartitioned table share null."""
-    return snapshot.partitioning.sql if snapshot.partitioning else "CAST(NULL AS int)"
-
-
 def _relative_path(segment: Segment) -> str:
-    partition = _NULL_PARTITION if segment.partition is None else segment.partition
-    return f"_write={segment.write}/_content={segment.content}/_partition={partition}"
+    values = [_NULL_PARTITION if value is None else value for value in astuple(segment)]
+    return "/".join(f"{name}={value}" for name, value in zip(SEGMENT_COLUMNS, values))

@@ -26,20 +26,20 @@ class TableColumn:
     added_in: int = 0
     default: str | None = None
 
+    @classmethod
+    def added(cls, name: str, sql_type: str, version: int, default: str | None = None) -> "TableColumn":
+        return cls(name, sql_type, f"_v{version}_{name}", version, default)
+
 
 @dataclass(frozen=True)
 class Segment:
-    """The folder of Parquet files that one write made for one partition and kind of content."""
+    """The folder of Parquet files that one write made for a version, content and partition."""
 
     write: str
+    version: int
     content: str
     partition: int | None
 
-    @property
-    def version(self) -> int:
-        """The version that it was written for; a write is named ``<version>-<random>``."""
-        return int(self.write.partition("-")[0])
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -72,6 +72,11 @@ class Snapshot:
     def partitions(self) -> set[int | None]:
         return {segment.partition for segment in self.segments}
 
+    @property
+    def partition_sql(self) -> str:
+        """The expression for a row's partition; all rows of an unpartitioned table share null."""
+        return self.partitioning.sql if self.partitioning else "CAST(NULL AS int)"
+
     def select(
         self, content: str | None = None, partitions: Partitions | None = None
     ) -> list[Segment]:
@@ -83,6 +88,31 @@ class Snapshot:
             and (partitions is None or segment.partition in partitions)
         ]
 
+    def successor(
+        self, operation: str, batch: str | None = None, properties: Mapping[str, object] | None = None
+    ) -> "Snapshot":
+        """A draft of the next version that changes no row yet. Its time is the earliest allowed."""
+        return Snapshot(
+            version=self.version + 1,
+            operation=operation,
+            committed_at=self.committed_at + datetime.resolution,
+            columns=self.columns,
+            partitioning=self.partitioning,
+            properties={**self.properties, **(properties or {})},
+            segments=self.segments,
+            total_rows=self.total_rows,
+            batch=batch,
+        )
+
+    def validate(self) -> None:
+        names = [name.lower() for name in self.names]
+        if not names or len(set(names)) < len(names) or any(n.startswith("_") for n in names):
+            raise ValueError(f"columns need distinct names without a leading underscore: {names}")
+        # A zoned time cannot partition a table, because its year depends on the writer's session.
+        times = [column.name for column in self.columns if column.type in ("date", "timestamp_ntz")]
+        if self.partitioning and self.partitioning.column not in times:
+            raise ValueError(f"partitioning needs {self.partitioning.column} as a zoneless time")
+
     def rebased_on(self, base: "Snapshot") -> "Snapshot":
         """The same version, with everything up to ``base.version`` read from the base's files."""
         inherited = {s.partition for s in self.segments if s.version <= base.version}

@@ -1,33 +1,38 @@
 """A table whose every change is one all-or-nothing, numbered version."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.functions.sql import Expression, identifier
+from dimlake.lake import entries
 from dimlake.lake.log import CommitLog
 from dimlake.lake.partitioning import Partitioning
-from dimlake.lake.segments import ROW_ID, SegmentStore, partition_sql
+from dimlake.lake.segments import ROW_ID, SegmentStore
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Snapshot, TableColumn
-from dimlake.operators import changes
-from dimlake.operators.changes import DELETE, INSERT, UPDATE, Assignments, Clause
+from dimlake.operators.changes import Assignments, Clause, merge_actions, same_key, update_actions
 from dimlake.operators.joins import broadcast_if_small
 from dimlake.workspace import materialize
 
 # From this many rows on, a merge measures its source so that it can avoid shuffling the table.
 LARGE_TABLE_ROWS = 2_000_000
 
+# The most batches of a backlog that share one Spark job, which bounds the size of its plan.
+BATCHES_PER_PASS = 12
+
+Properties = Mapping[str, object]
+
 
 class LakeTable:
     """A versioned table in the folder ``path``.
 
     Files are only ever added, so a frame returned by a read keeps showing the version it was made
-    for. Writes cost as much as the rows they change. A write may name the ``batch`` it applies; if
-    that batch is already committed, the write does nothing.
+    for, and a write stores only the rows it changes. A write may name the ``batch`` it applies; if
+    that batch is already committed, the write does nothing. Writes return the latest snapshot.
 
     There is one writer at a time. A second one gets ``CommitConflict`` and changes nothing.
     """
@@ -45,7 +50,7 @@ class LakeTable:
         path: str,
         schema: StructType | str,
         partitioning: Partitioning | None = None,
-        properties: Mapping[str, object] | None = None,
+        properties: Properties | None = None,
     ) -> "LakeTable":
         """Create an empty table as version 0, or open the table that is already there."""
         table = cls(spark, path)
@@ -53,7 +58,7 @@ class LakeTable:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             columns = tuple(TableColumn(f.name, f.dataType.simpleString(), f.name) for f in schema)
             now = datetime.now(UTC)
-            table.commit(Snapshot(0, "create", now, columns, partitioning, dict(properties or {})))
+            table.log.commit(Snapshot(0, "create", now, columns, partitioning, properties or {}))
         return table
 
     @classmethod
@@ -71,7 +76,7 @@ class LakeTable:
         return self.log.latest_version()
 
     @property
-    def properties(self) -> Mapping[str, object]:
+    def properties(self) -> Properties:
         return self.snapshot().properties
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -92,10 +97,6 @@ class LakeTable:
         columns = self.snapshot().columns if current_schema else snapshot.columns
         return self.store.live_rows(snapshot.select(partitions=partitions), columns).drop(*ROW_ID)
 
-    def read_with_lineage(self) -> DataFrame:
-        """The latest rows, each with ``added_in``: the version that gave it its values."""
-        return self._live(self.snapshot()).withColumnRenamed("_born", "added_in").drop(*ROW_ID)
-
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows of the last version committed at or before ``moment``."""
         return self.read(self.log.version_at(moment))
@@ -108,10 +109,16 @@ class LakeTable:
         partitions = None
         if snapshot.partitioning and snapshot.partitioning.column == column:
             partitions = snapshot.partitioning.partitions_between(start, end)
-        kind = "TIMESTAMP_NTZ" if isinstance(start, datetime) or isinstance(end, datetime) else "DATE"
-        return self.read(snapshot.version, partitions=partitions).where(
-            f"{identifier(column)} >= {kind} '{start}' AND {identifier(column)} < {kind} '{end}'"
+        low, high = (
+            f"{'TIMESTAMP_NTZ' if isinstance(bound, datetime) else 'DATE'} '{bound}'"
+            for bound in (start, end)
         )
+        rows = self.read(snapshot.version, partitions=partitions)
+        return rows.where(f"{identifier(column)} >= {low} AND {identifier(column)} < {high}")
+
+    def read_with_lineage(self) -> DataFrame:
+        """The latest rows, each with ``added_in``: the version that gave it its values."""
+        return self._live(self.snapshot()).withColumnRenamed("_born", "added_in").drop(*ROW_ID)
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """The net effect of the versions after ``since``: rows gone (``sign`` -1) and new (+1).
@@ -123,10 +130,19 @@ class LakeTable:
 
     def append(self, rows: DataFrame, *, batch: str | None = None) -> Snapshot:
         """Add rows, matched to the columns by name. An absent column takes its default."""
-        parent = self.snapshot()
-        if self._has_applied(batch):
-            return parent
-        return self._write(successor(parent, "append", batch=batch), _insertions(rows, parent))
+        return self.append_batches(rows.withColumn("_batch", F.lit(batch)), "_batch", [batch])
+
+    def append_batches(
+        self, rows: DataFrame, batch_column: str, batches: Sequence[str | None]
+    ) -> Snapshot:
+        """Append the rows of each batch not yet applied as a version of its own, in that order.
+
+        A backlog is written in one pass over ``rows`` instead of one per batch.
+        """
+        for drafts in self._drafts("append", batches):
+            added = entries.insertions(_born_by_batch(rows, batch_column, drafts), drafts[0])
+            self._commit(entries.placed(added, drafts[0], gather=False), drafts)
+        return self.snapshot()
 
     def overwrite(
         self,
@@ -134,31 +150,35 @@ class LakeTable:
         *,
         adopt_schema: bool = False,
         batch: str | None = None,
-        properties: Mapping[str, object] | None = None,
+        properties: Properties | None = None,
     ) -> Snapshot:
         """Replace all rows. The same commit can take over their schema and set ``properties``."""
-        parent = self.snapshot()
-        if self._has_applied(batch):
-            return parent
-        draft = successor(parent, "overwrite", batch=batch, properties=properties)
-        draft = replace(
-            draft, segments=(), total_rows=0, deleted_rows=parent.total_rows, truncates=True
-        )
-        if adopt_schema:
-            known = {(column.name, column.type): column for column in parent.columns}
-            columns = [known.get(pair) or _new_column(*pair, draft.version) for pair in rows.dtypes]
-            draft = replace(draft, columns=tuple(columns))
-        return self._write(draft, _insertions(rows, draft))
+        for (draft,) in self._drafts("overwrite", [batch], properties):
+            columns = draft.columns
+            if adopt_schema:
+                known = {(column.name, column.type): column for column in columns}
+                columns = [known.get(c) or TableColumn.added(*c, draft.version) for c in rows.dtypes]
+            emptied = replace(
+                draft,
+                columns=tuple(columns),
+                segments=(),
+                total_rows=0,
+                deleted_rows=draft.total_rows,
+                truncates=True,
+            )
+            added = entries.insertions(rows, emptied)
+            self._commit(entries.placed(added, emptied, gather=False), [emptied])
+        return self.snapshot()
 
     def update(
         self, assignments: Assignments, where: Expression = "true", *, batch: str | None = None
     ) -> Snapshot:
         """Assign values where the condition is true. All expressions see the old values."""
-        parent = self.snapshot()
-        if self._has_applied(batch):
-            return parent
-        actions = changes.update_actions(self._live(parent), assignments, where)
-        return self._write(successor(parent, "overwrite", batch=batch), _entries(actions, parent))
+        for (draft,) in self._drafts("overwrite", [batch]):
+            reborn = {**assignments, "_born": str(draft.version), "_row": "NULL"}
+            actions = update_actions(self._live(draft), reborn, where)
+            self._commit(entries.placed_actions(actions, [draft]), [draft])
+        return self.snapshot()
 
     def delete(self, where: Expression, *, batch: str | None = None) -> Snapshot:
         """Remove the rows for which the condition is true."""
@@ -167,14 +187,10 @@ class LakeTable:
     def replace_where(
         self, where: Expression, rows: DataFrame | None, *, batch: str | None = None
     ) -> Snapshot:
-        """Remove the stored rows for which the condition is true and add ``rows``, as one version."""
-        parent = self.snapshot()
-        if self._has_applied(batch):
-            return parent
-        entries = _retirements(self._live(parent).where(where))
-        if rows is not None:
-            entries = entries.unionByName(_insertions(rows, parent))
-        return self._write(successor(parent, "overwrite", batch=batch), entries)
+        """As one version, remove the stored rows for which the condition is true and add ``rows``."""
+        for (draft,) in self._drafts("overwrite", [batch]):
+            self._exchange(draft, self._live(draft).where(where), rows)
+        return self.snapshot()
 
     def merge(
         self,
@@ -183,83 +199,127 @@ class LakeTable:
         clauses: Sequence[Clause],
         *,
         null_safe: bool = False,
-        partitions: Partitions | None = None,
         batch: str | None = None,
-        properties: Mapping[str, object] | None = None,
+        properties: Properties | None = None,
     ) -> Snapshot:
         """Send each source row through the first clause that applies to it.
 
-        A source that names a key twice fails the job, and nothing is committed. ``partitions``
-        promises that all matches lie there. ``properties`` are set in the same commit.
+        A source that names a key twice fails the job, and nothing is committed. ``properties`` are
+        set in the same commit.
         """
-        parent = self.snapshot()
-        if self._has_applied(batch):
-            return parent
-        draft = successor(parent, "overwrite", batch=batch, properties=properties)
-        segments = parent.select(partitions=partitions)
-
-        def merge_with(target: DataFrame) -> Snapshot:
-            actions = changes.merge_actions(target, source, on, clauses, null_safe)
-            return self._write(draft, _entries(actions, parent))
-
-        if parent.total_rows < LARGE_TABLE_ROWS:
-            return merge_with(self.store.live_rows(segments, parent.columns))
-        source = materialize(source, "merge_source")
-        keys = broadcast_if_small(source.select(*on).alias("source"))
-        matches = changes.same_key(on, null_safe)
-        return merge_with(
-            self.store.live_rows(
-                segments,
-                parent.columns,
-                narrow=lambda rows: rows.alias("target").join(keys, matches, "left_semi"),
-            )
+        source = source.withColumn("_batch", F.lit(batch))
+        return self.merge_batches(
+            source, on, clauses, "_batch", [batch], null_safe=null_safe, properties=properties
         )
 
+    def merge_batches(
+        self,
+        source: DataFrame,
+        on: Sequence[str],
+        clauses: Sequence[Clause],
+        batch_column: str,
+        batches: Sequence[str | None],
+        *,
+        null_safe: bool = False,
+        properties: Properties | None = None,
+    ) -> Snapshot:
+        """Merge the rows of each batch not yet applied as a version of its own, in that order.
+
+        Each batch sees the outcome of the one before, but a backlog shares one scan of the table.
+        """
+        identity = {name: f"source.{name}" for name in ROW_ID}
+        clauses = [
+            c if c.assignments is None else replace(c, assignments={**c.assignments, **identity})
+            for c in clauses
+        ]
+        for drafts in self._drafts("overwrite", batches, properties):
+            due = _born_by_batch(source, batch_column, drafts).selectExpr("*", "bigint(NULL) _row")
+            if drafts[0].total_rows < LARGE_TABLE_ROWS:
+                target = self._live(drafts[0])
+            else:
+                due = materialize(due, "merge_source")
+                target = self._live_with_keys(drafts[0], due.select(*on), null_safe)
+            steps = [f"_born = {draft.version}" for draft in drafts]
+            actions = merge_actions(target, due, on, clauses, steps, null_safe)
+            self._commit(entries.placed_actions(actions, drafts), drafts)
+        return self.snapshot()
+
     def restore(self, version: int) -> Snapshot:
         """Bring back the rows of an earlier version as a new one, under the current schema."""
-        parent = self.snapshot()
-        gone, new = self._net_changes(self.snapshot(version), parent)
-        entries = _retirements(new).unionByName(_insertions(gone.drop(*ROW_ID), parent))
-        return self._write(successor(parent, "overwrite"), entries)
+        latest = self.snapshot()
+        gone, new = self._net_changes(self.snapshot(version), latest)
+        self._exchange(latest.successor("overwrite"), new, gone.drop(*ROW_ID))
+        return self.snapshot()
 
     def add_column(self, name: str, sql_type: str, default: str | None = None) -> Snapshot:
         """Add a last column. Stored rows read the SQL constant ``default``, or null."""
-        draft = successor(self.snapshot(), "alter")
-        probe = self.spark.sql(f"SELECT CAST({default or 'NULL'} AS {sql_type})")
-        probe.collect()
-        column = _new_column(name, probe.dtypes[0][1], draft.version, default)
-        return self.commit(replace(draft, columns=(*draft.columns, column)))
+        draft = self.snapshot().successor("alter")
+        # Evaluating the default here refuses a bad one before it can break every later read.
+        value = f"CAST({default or 'NULL'} AS {sql_type})"
+        sql_type = self.spark.sql(f"SELECT typeof({value}), {value} IS NULL").first()[0]
+        column = TableColumn.added(name, sql_type, draft.version, default)
+        return self.log.commit(replace(draft, columns=(*draft.columns, column)))
 
     def rename_column(self, name: str, new_name: str) -> Snapshot:
-        draft = successor(self.snapshot(), "alter")
-        _require_column(draft, name)
+        draft = self._alteration_of(name)
         columns = tuple(replace(c, name=new_name) if c.name == name else c for c in draft.columns)
         if draft.partitioning and draft.partitioning.column == name:
             draft = replace(draft, partitioning=replace(draft.partitioning, column=new_name))
-        return self.commit(replace(draft, columns=columns))
+        return self.log.commit(replace(draft, columns=columns))
 
     def drop_column(self, name: str) -> Snapshot:
         """Hide a column from this version on. A later one of the same name starts out empty."""
-        draft = successor(self.snapshot(), "alter")
-        _require_column(draft, name)
-        return self.commit(replace(draft, columns=tuple(c for c in draft.columns if c.name != name)))
-
-    def set_properties(self, properties: Mapping[str, object]) -> Snapshot:
-        return self.commit(successor(self.snapshot(), "alter", properties=properties))
-
-    def commit(self, draft: Snapshot) -> Snapshot:
-        """Make a snapshot whose files are all written the next version."""
-        _validate(draft)
-        snapshot = replace(draft, committed_at=max(datetime.now(UTC), draft.committed_at))
-        self.log.commit(snapshot)
-        return snapshot
-
-    def _has_applied(self, batch: str | None) -> bool:
-        return batch is not None and batch in self.applied_batches()
+        draft = self._alteration_of(name)
+        columns = tuple(column for column in draft.columns if column.name != name)
+        return self.log.commit(replace(draft, columns=columns))
+
+    def set_properties(self, properties: Properties) -> Snapshot:
+        return self.log.commit(self.snapshot().successor("alter", properties=properties))
+
+    def _alteration_of(self, column: str) -> Snapshot:
+        latest = self.snapshot()
+        if column not in latest.names:
+            raise ValueError(f"the table has no column {column}")
+        return latest.successor("alter")
+
+    def _drafts(
+        self, operation: str, batches: Sequence[str | None], properties: Properties | None = None
+    ) -> Iterator[list[Snapshot]]:
+        """Drafts of the next versions for the batches not yet applied, one list per pass."""
+        parent = self.snapshot()
+        applied = self.applied_batches() if any(batches) else ()
+        pending = [batch for batch in batches if batch not in applied]
+        for start in range(0, len(pending), BATCHES_PER_PASS):
+            drafts = []
+            for batch in pending[start : start + BATCHES_PER_PASS]:
+                parent = parent.successor(operation, batch, properties)
+                drafts.append(parent)
+            yield drafts
+            parent = self.snapshot(parent.version)
+
+    def _exchange(self, draft: Snapshot, retired: DataFrame, added: DataFrame | None) -> None:
+        changed = entries.retirements(retired, draft)
+        if added is not None:
+            changed = changed.unionByName(entries.insertions(added, draft))
+        self._commit(entries.placed(changed, draft, gather=True), [draft])
+
+    def _commit(self, placed: DataFrame, drafts: Sequence[Snapshot]) -> None:
+        for snapshot in entries.write(self.store, placed, drafts):
+            self.log.commit(snapshot)
 
     def _live(self, snapshot: Snapshot) -> DataFrame:
         return self.store.live_rows(snapshot.segments, snapshot.columns)
 
+    def _live_with_keys(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
+        """The live rows with one of the keys, picked out before deletes are applied."""
+        wanted = broadcast_if_small(keys).alias("wanted")
+        matches = same_key("wanted", "scanned", keys.columns, null_safe)
+        return self.store.live_rows(
+            snapshot.segments,
+            snapshot.columns,
+            narrow=lambda rows: rows.alias("scanned").join(wanted, matches, "left_semi"),
+        )
+
     def _net_changes(self, old: Snapshot, new: Snapshot) -> tuple[DataFrame, DataFrame]:
         """The rows only in the old version and those only in the new, under the new schema."""
         if old.version > new.version:
@@ -278,122 +338,15 @@ class LakeTable:
             rows = self.store.scan([s for s in written if s.content == content], new.columns)
             return rows.select(*map(identifier, new.names), *ROW_ID)
 
-        gone = scan(DELETES).where(f"_born <= {old.version}")
-        short_lived = scan(DELETES).where(f"_born > {old.version}").select(ROW_ID)
-        return gone, scan(DATA).join(short_lived, ROW_ID, "left_anti").select(gone.columns)
+        added, retired = scan(DATA), scan(DELETES)
+        if len(between) > 1:
+            short_lived = retired.where(f"_born > {old.version}").select(ROW_ID)
+            added = added.join(short_lived, ROW_ID, "left_anti").select(added.columns)
+        return retired.where(f"_born <= {old.version}"), added
 
-    def _write(self, draft: Snapshot, entries: DataFrame) -> Snapshot:
-        """Write added and retired rows in one Spark job, count them on the way, and commit.
 
-        Rows get their identity and are counted after the last shuffle. There, only the one
-        attempt of a task whose files are kept has any effect, so lost executors do no harm.
-        """
-        counts = Observation()
-        placed = (
-            entries.selectExpr("*", f"{partition_sql(draft)} AS _partition")
-            .hint("rebalance", *(["_content", "_partition"] if draft.partitioning else []))
-            .selectExpr(
-                "* EXCEPT (_born, _row)",
-                f"coalesce(_born, {draft.version}) AS _born",
-                "coalesce(_row, monotonically_increasing_id()) AS _row",
-            )
-            .observe(
-                counts,
-                F.expr(f"count_if(_action = '{INSERT}') AS inserted"),
-                F.expr(f"count_if(_action = '{UPDATE}' AND _content = '{DATA}') AS updated"),
-                F.expr(f"count_if(_action = '{DELETE}') AS deleted"),
-            )
-        )
-        written = self.store.write(placed, draft)
-        count = counts.get if written else {"inserted": 0, "updated": 0, "deleted": 0}
-        return self.commit(
-            replace(
-                draft,
-                segments=(*draft.segments, *written),
-                inserted_rows=count["inserted"],
-                updated_rows=count["updated"],
-                deleted_rows=draft.deleted_rows + count["deleted"],
-                total_rows=draft.total_rows + count["inserted"] - count["deleted"],
-            )
-        )
-
-
-def successor(
-    parent: Snapshot,
-    operation: str,
-    *,
-    batch: str | None = None,
-    properties: Mapping[str, object] | None = None,
-) -> Snapshot:
-    """A draft of the next version that changes no row yet. Its time is the earliest allowed."""
-    return Snapshot(
-        version=parent.version + 1,
-        operation=operation,
-        committed_at=parent.committed_at + datetime.resolution,
-        columns=parent.columns,
-        partitioning=parent.partitioning,
-        properties={**parent.properties, **(properties or {})},
-        segments=parent.segments,
-        total_rows=parent.total_rows,
-        batch=batch,
-    )
-
-
-def _insertions(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The entries that add ``rows``."""
-    if unknown := set(rows.columns) - set(snapshot.names):
-        raise ValueError(f"the table has no columns {sorted(unknown)}")
-    values = [
-        f"CAST({identifier(c.name) if c.name in rows.columns else c.default or 'NULL'} "
-        f"AS {c.type}) AS {identifier(c.name)}"
-        for c in snapshot.columns
-    ]
-    return rows.selectExpr(
-        *values,
-        "int(NULL) AS _born",
-        "bigint(NULL) AS _row",
-        f"'{DATA}' AS _content",
-        f"'{INSERT}' AS _action",
-    )
-
-
-def _retirements(stored: DataFrame) -> DataFrame:
-    """The entries that remove stored rows."""
-    return stored.selectExpr("*", f"'{DELETES}' AS _content", f"'{DELETE}' AS _action")
-
-
-def _entries(actions: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The entries for row actions: an update retires the old row and adds the new one."""
-    contents = (
-        f"CASE action WHEN '{INSERT}' THEN array('{DATA}') WHEN '{DELETE}' THEN array('{DELETES}') "
-        f"ELSE array('{DELETES}', '{DATA}') END"
-    )
-    is_new = f"_content = '{DATA}'"
-    return actions.selectExpr("*", f"explode({contents}) AS _content").selectExpr(
-        *[f"IF({is_new}, after.{n}, before.{n}) AS {n}" for n in map(identifier, snapshot.names)],
-        *[f"IF({is_new}, NULL, before.{name}) AS {name}" for name in ROW_ID],
-        "_content",
-        "action AS _action",
-    )
-
-
-def _new_column(name: str, sql_type: str, version: int, default: str | None = None) -> TableColumn:
-    return TableColumn(name, sql_type, f"_v{version}_{name}", version, default)
-
-
-def _require_column(snapshot: Snapshot, name: str) -> None:
-    if name not in snapshot.names:
-        raise ValueError(f"the table has no column {name}")
-
-
-def _validate(snapshot: Snapshot) -> None:
-    names = [name.lower() for name in snapshot.names]
-    if not names or len(set(names)) < len(names) or any(name.startswith("_") for name in names):
-        raise ValueError(f"columns need distinct names without a leading underscore: {names}")
-    if snapshot.partitioning:
-        types = {column.name: column.type for column in snapshot.columns}
-        # A zoned time is refused because its year would depend on the writer's session.
-        if types.get(snapshot.partitioning.column) not in ("date", "timestamp_ntz"):
-            raise ValueError(
-                f"partitioning needs {snapshot.partitioning.column} as a date or timestamp_ntz"
-            )
+def _born_by_batch(rows: DataFrame, batch_column: str, drafts: Sequence[Snapshot]) -> DataFrame:
+    """The rows of the drafts' batches, with their draft's version in place of the batch."""
+    batch = F.col(batch_column).cast("string")
+    born = F.coalesce(*[F.when(batch.eqNullSafe(d.batch), d.version) for d in drafts])
+    return rows.withColumn("_born", born).where("_born IS NOT NULL").drop(batch_column)

@@ -1,19 +1,20 @@
 """Update, delete and merge on DataFrames.
 
 ``update_rows``, ``delete_rows`` and ``merge_into`` return the changed table. ``update_actions`` and
-``merge_actions`` return only the rows affected, as an ``action`` with the row ``before`` and
-``after`` it, which is what a versioned table commits.
+``merge_actions`` return only what happens to the rows affected, which is what a versioned table
+commits: one column per step, holding the ``action`` with the row ``before`` and ``after`` it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dimlake.functions.sql import Expression, as_column, identifier
+from dimlake.functions.sql import Expression, as_column, identifier, once
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -61,7 +62,7 @@ def build_change_batch(rows: DataFrame, rules: Sequence[ChangeRule]) -> DataFram
     changed = [
         F.when(
             as_column(rule.condition),
-            _assigned(rows, rule.overrides).withField("operation", F.lit(rule.operation)),
+            _assigned(rows.schema, rule.overrides).withField("operation", F.lit(rule.operation)),
         )
         for rule in rules
     ]
@@ -74,14 +75,11 @@ def update_rows(rows: DataFrame, assignments: Assignments, where: Expression = "
 
     The condition and all assignments see the old values.
     """
-    _require_columns(rows, assignments)
-    return rows.withColumns(
-        {
-            name: F.when(as_column(where), as_column(value).cast(rows.schema[name].dataType))
-            .otherwise(F.col(name))
-            for name, value in assignments.items()
-        }
-    )
+    guarded = {
+        name: F.when(as_column(where), as_column(value)).otherwise(F.col(name))
+        for name, value in assignments.items()
+    }
+    return rows.select(_assigned(rows.schema, guarded).alias("row")).select("row.*")
 
 
 def delete_rows(rows: DataFrame, where: Expression) -> DataFrame:
@@ -96,20 +94,16 @@ def merge_into(
 
     The job fails if the source names a key twice, because the outcome would be ambiguous.
     """
-    routed = _route(target, source, on, clauses, "full", null_safe=False)
-    outcome = F.expr(f"CASE WHEN action IS NULL THEN before WHEN action != '{DELETE}' THEN after END")
-    return routed.select(outcome.alias("row")).where("row IS NOT NULL").select("row.*")
+    merged = _merged(target, source, on, clauses, ["true"], "full", null_safe=False)
+    return merged.where("target IS NOT NULL").select("target.*")
 
 
 def update_actions(
     rows: DataFrame, assignments: Assignments, where: Expression = "true"
 ) -> DataFrame:
-    """The actions of ``update_rows``."""
-    return rows.where(as_column(where)).select(
-        F.lit(UPDATE).alias("action"),
-        F.struct("*").alias("before"),
-        _assigned(rows, assignments).alias("after"),
-    )
+    """The actions of ``update_rows``, as a single step."""
+    action = _action(UPDATE, F.struct("*"), _assigned(rows.schema, assignments))
+    return rows.where(as_column(where)).select(action.alias("step_0"))
 
 
 def merge_actions(
@@ -117,77 +111,95 @@ def merge_actions(
     source: DataFrame,
     on: Sequence[str],
     clauses: Sequence[Clause],
+    steps: Sequence[str] = ("true",),
     null_safe: bool = False,
 ) -> DataFrame:
-    """The actions of ``merge_into``. With ``null_safe``, null keys match each other."""
-    return _route(target, source, on, clauses, "left", null_safe).where("action IS NOT NULL")
+    """The actions of successive merges, one for the source rows of each SQL condition in ``steps``.
+
+    Every step sees the outcome of the one before, yet the target is joined only once: a key's
+    source rows travel side by side. With ``null_safe``, null keys match each other.
+    """
+    merged = _merged(target, source, on, clauses, steps, "left", null_safe)
+    return merged.select([f"step_{index}" for index in range(len(steps))])
 
 
-def same_key(on: Sequence[str], null_safe: bool = False) -> Column:
-    """The join condition between frames aliased ``source`` and ``target``."""
+def same_key(left: str, right: str, on: Sequence[str], null_safe: bool = False) -> Column:
+    """The join condition between two aliased frames or struct columns."""
     equals = "<=>" if null_safe else "="
-    return reduce(and_, [F.expr(f"source.{k} {equals} target.{k}") for k in map(identifier, on)])
+    return F.expr(" AND ".join(f"{left}.{k} {equals} {right}.{k}" for k in map(identifier, on)))
 
 
-def _route(
+def _merged(
     target: DataFrame,
     source: DataFrame,
     on: Sequence[str],
     clauses: Sequence[Clause],
+    steps: Sequence[str],
     join_type: str,
     null_safe: bool,
 ) -> DataFrame:
-    shared = {name: f"source.{identifier(name)}" for name in target.columns if name in source.columns}
-    actions, results = [], []
-    for clause in clauses:
-        inserts = clause.action == INSERT
-        sides = F.expr(f"_in_source AND _in_target IS {'NULL' if inserts else 'NOT NULL'}")
-        applies = sides & as_column(clause.condition)
-        assignments = shared if clause.assignments is None else clause.assignments
-        actions.append(F.when(applies, clause.action))
-        results.append(F.when(applies, _assigned(target, assignments, "target.")))
-    joined = (
-        _one_row_per_key(source, on)
-        .selectExpr("*", "true AS _in_source")
-        .alias("source")
-        .join(
-            target.selectExpr("*", "true AS _in_target").alias("target"),
-            same_key(on, null_safe),
-            join_type,
-        )
-    )
-    return joined.select(
-        F.coalesce(*actions).alias("action"),
-        F.when(F.col("_in_target"), _assigned(target, {}, "target.")).alias("before"),
-        F.coalesce(*results).alias("after"),
+    """Per key, each step's action as ``step_<n>``, and the row left at the end as ``target``."""
+    copied = {name: f"source.{identifier(name)}" for name in target.columns if name in source.columns}
+    decided = once(step=F.coalesce(*[_decision(c, target.schema, copied) for c in clauses]))
+    stored = target.selectExpr(*map(identifier, on), "struct(*) AS target").alias("stored")
+    rows = (
+        _side_by_side(source, on, steps)
+        .alias("arriving")
+        .join(stored, same_key("arriving", "stored", on, null_safe), join_type)
+        .select("target", *[f"source_{n}" for n in range(len(steps))])
     )
+    for n in range(len(steps)):
+        rows = (
+            rows.withColumnRenamed(f"source_{n}", "source")
+            .select("*", decided)
+            .selectExpr(
+                "* EXCEPT (source, target, step)",
+                "IF(step IS NULL, target, step.after) AS target",
+                f"step AS step_{n}",
+            )
+        )
+    return rows
 
 
-def _one_row_per_key(source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The source unchanged, with a guard that fails the job on a repeated key."""
-    values = [identifier(name) for name in source.columns if name not in on]
-    key_text = f"to_json(struct({', '.join(map(identifier, on))}))"
+def _side_by_side(source: DataFrame, on: Sequence[str], steps: Sequence[str]) -> DataFrame:
+    """One row per key, with each step's source row as ``source_<n>``. A repeated key is an error."""
+    row = f"struct({', '.join(map(identifier, source.columns))})"
+    most_copies = f"greatest(0, {', '.join(f'count_if({step})' for step in steps)})"
+    complaint = f"'the merge source repeats ' || to_json(struct({', '.join(map(identifier, on))}))"
     return (
         source.groupBy(*on)
-        .agg(F.expr("count(*) AS _copies"), *[F.expr(f"first({v}) AS {v}") for v in values])
-        .where(f"assert_true(_copies = 1, 'the merge source repeats the key ' || {key_text}) IS NULL")
+        .agg(
+            F.expr(f"{most_copies} AS _copies"),
+            *[F.expr(f"first({row}) FILTER (WHERE {s}) AS source_{n}") for n, s in enumerate(steps)],
+        )
+        .where(f"assert_true(_copies <= 1, {complaint}) IS NULL")
         .drop("_copies")
     )
 
 
-def _assigned(rows: DataFrame, assignments: Assignments, prefix: str = "") -> Column:
-    """A struct of all columns of ``rows``, with assigned values cast to their column's type."""
-    _require_columns(rows, assignments)
-    return F.struct(
-        [
-            as_column(assignments[f.name]).cast(f.dataType.simpleString()).alias(f.name)
-            if f.name in assignments
-            else prefix + identifier(f.name)
-            for f in rows.schema
-        ]
-    )
+def _decision(clause: Clause, schema: StructType, copied: Assignments) -> Column:
+    """The clause's action on the current ``source`` and ``target``, or null if it does not apply."""
+    sides = f"source IS NOT NULL AND target IS {'NULL' if clause.action == INSERT else 'NOT NULL'}"
+    assignments = copied if clause.assignments is None else clause.assignments
+    after = F.lit(None) if clause.action == DELETE else _assigned(schema, assignments, "target.")
+    applies = F.expr(sides) & as_column(clause.condition)
+    return F.when(applies, _action(clause.action, F.col("target"), after))
+
+
+def _action(name: str, before: Column, after: Column) -> Column:
+    return F.struct(F.lit(name).alias("action"), before.alias("before"), after.alias("after"))
 
 
-def _require_columns(rows: DataFrame, assignments: Assignments) -> None:
-    if unknown := set(assignments) - set(rows.columns):
+def _assigned(schema: StructType, assignments: Assignments, prefix: str = "") -> Column:
+    """A struct of the schema's columns, with assigned values cast to their column's type."""
+    if unknown := set(assignments) - set(schema.names):
         raise ValueError(f"cannot assign to unknown columns {sorted(unknown)}")
+    values = []
+    for column in schema:
+        name, sql_type = identifier(column.name), column.dataType.simpleString()
+        value = assignments.get(column.name, prefix + name)
+        if isinstance(value, str):
+            values.append(F.expr(f"CAST({value} AS {sql_type}) AS {name}"))
+        else:
+            values.append(value.cast(sql_type).alias(column.name))
+    return F.struct(values)

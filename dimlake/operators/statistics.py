@@ -21,28 +21,30 @@ def merged_estimate(sketch: str) -> Column:
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row of statistics per column, all from one scan.
+    """One row of statistics per column.
 
     Text columns get their greatest length, others their extremes as text. Only
-    ``distinct_estimate`` is approximate.
+    ``distinct_estimate`` is approximate. Its sketches get a scan of their own, because a single
+    sketch would take all the other aggregates out of generated code.
     """
-    per_column = []
+    exact, estimated = [], []
     for field in rows.schema:
-        column = identifier(field.name)
+        column, name = identifier(field.name), f"{string_literal(field.name)} AS column_name"
         is_text = isinstance(field.dataType, StringType)
-        extremes = ("NULL", "NULL") if is_text else (f"min({column})", f"max({column})")
-        per_column.append(
-            f"""struct(
-                {string_literal(field.name)} AS column_name,
-                count(*) AS row_count,
-                count(*) - count({column}) AS null_count,
-                string({extremes[0]}) AS min_value,
-                string({extremes[1]}) AS max_value,
-                int({f"max(length({column}))" if is_text else "NULL"}) AS max_length,
-                hll_sketch_estimate({_sketch_sql(column)}) AS distinct_estimate)"""
+        lowest, highest = ("NULL", "NULL") if is_text else (f"min({column})", f"max({column})")
+        longest = f"max(length({column}))" if is_text else "NULL"
+        exact.append(
+            f"{name}, count(*) AS row_count, count(*) - count({column}) AS null_count, "
+            f"string({lowest}) AS min_value, string({highest}) AS max_value, "
+            f"int({longest}) AS max_length"
         )
-    summary = rows.selectExpr(f"array({', '.join(per_column)}) AS columns")
-    return summary.select(F.inline("columns"))
+        estimated.append(f"{name}, hll_sketch_estimate({_sketch_sql(column)}) AS distinct_estimate")
+
+    def per_column(figures: list[str]) -> DataFrame:
+        structs = ", ".join(f"struct({fields})" for fields in figures)
+        return rows.selectExpr(f"array({structs}) AS columns").select(F.inline("columns"))
+
+    return per_column(exact).join(per_column(estimated), "column_name")
 
 
 def _sketch_sql(column: str) -> str:

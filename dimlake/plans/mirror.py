@@ -52,7 +52,8 @@ def order_attributes(orders: DataFrame) -> DataFrame:
 
     ``json_state`` is ``ok``, ``absent`` or ``malformed``. A member of another type reads null.
     """
-    parsed = orders.withColumn("document", documents.parse_object("o_attributes"))
+    sealed = orders.withColumn("sealed", documents.sealed_document("o_attributes"))
+    parsed = sealed.withColumn("document", documents.whole_object("o_attributes", "sealed"))
     return parsed.select(
         "o_orderkey",
         F.expr(

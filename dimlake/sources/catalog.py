@@ -55,7 +55,7 @@ class Namespace:
         if not self.spark.catalog.databaseExists(identifier(self.name)):
             return
         location = self.spark.catalog.getDatabase(identifier(self.name)).locationUri
-        if Folder(self.spark, location).names():
+        if Folder(self.spark, location).matching("*"):
             raise DimlakeError(f"dropping {self.name} would remove the files in {location}")
         for table in self.tables():
             self._refuse_managed(table)

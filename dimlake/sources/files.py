@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, relative: str):
@@ -37,12 +37,11 @@ class Folder:
         """Make the folder, unless it exists."""
         self._file_system.mkdirs(self._path(relative))
 
-    def names(self, relative: str = "") -> list[str]:
-        """The sorted names of the entries of a sub-folder; none if it does not exist."""
-        if not self.exists(relative):
-            return []
-        entries = self._file_system.listStatus(self._path(relative))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``commits/*.json``."""
+        entries = self._file_system.globStatus(self._path(pattern)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(e.getPath().toString().split("/")[-depth:]) for e in entries)
 
     def size(self, relative: str = "") -> FolderSize:
         summary = self._file_system.getContentSummary(self._path(relative))
