@@ -1,0 +1,193 @@
+"""The command line: one sub-command per scheduled job, and ``query`` for every ready-made query."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimlake import queries
+from dimlake.errors import DimlakeError
+from dimlake.jobs import bulk_load, customer_activity, lake_setup, star_load, web_sales
+from dimlake.jobs.raw_zone import RawZone, stage_and_register
+from dimlake.jobs.warehouse import run_warehouse
+from dimlake.lake import LakeTable, inspection, maintenance
+from dimlake.operators.checks import row_counts
+from dimlake.plans.activity import FIRST_STATUS_YEAR, LAST_STATUS_YEAR, active_by_month
+from dimlake.plans.mirror import Mirror
+from dimlake.plans.revenue import dashboard_view
+from dimlake.queries.anchor import anchor_reconcile
+from dimlake.session import build_session
+from dimlake.sources.catalog import Namespace
+from dimlake.sources.export import write_delimited
+from dimlake.sources.schemas import WAREHOUSE_DATASETS
+from dimlake.sources.tables import local_frame, read_table
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+_LOCATIONS = {
+    "data": "the folder of Parquet source tables",
+    "landing": "the folder with one sub-folder of text files per dataset",
+    "folder": "the folder that the job writes its tables to",
+    "table": "the folder of a versioned table",
+    "changes": "the Parquet folder of the nightly changes",
+}
+
+
+def _namespace(spark: SparkSession, args: Arguments) -> Namespace:
+    return Namespace(spark, args.namespace, args.folder).create()
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query."""
+    return queries.available()[args.name](spark, args.data)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer the revenue question on all three models and reconcile the figures."""
+    return anchor_reconcile(spark, args.data, args.year, args.segment).orderBy("region")
+
+
+def _stage_raw(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage the delivered lines as text files under FOLDER/raw."""
+    lines = read_table(spark, args.data, "landing_lines")
+    return stage_and_register(lines, _namespace(spark, args), WAREHOUSE_DATASETS)
+
+
+def _load_mirror(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load delimited text files into typed tables."""
+    return bulk_load.load_mirror(RawZone(spark, args.landing), _namespace(spark, args))
+
+
+def _load_star(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the sales star."""
+    mirror, star = Mirror.read(spark, args.data), _namespace(spark, args)
+    if args.history:
+        star_load.load_history_star(mirror, read_table(spark, args.data, "customer_history"), star)
+    else:
+        star_load.load_star(mirror, star)
+    star_load.load_calendar(star)
+    return row_counts({table: star.read(table) for table in star.tables()})
+
+
+def _run_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run all stages from text files to the stored dashboard."""
+    nation, region = (read_table(spark, args.data, name) for name in ("nation", "region"))
+    landing = RawZone(spark, args.landing)
+    return dashboard_view(run_warehouse(landing, nation, region, _namespace(spark, args)))
+
+
+def _backfill_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the unfinished years of the monthly customer snapshot."""
+    mirror, star = Mirror.read(spark, args.data), _namespace(spark, args)
+    snapshot = customer_activity.backfill_monthly_snapshot(
+        mirror, star, args.first_year, args.last_year, args.reload
+    )
+    return active_by_month(snapshot).orderBy("year_month")
+
+
+def _set_up_lake(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store and register the web shop's tables."""
+    return lake_setup.set_up_lake(args.data, Namespace(spark, args.namespace, args.folder))
+
+
+def _drop_namespace(spark: SparkSession, args: Arguments) -> None:
+    """Take a namespace out of the catalog and keep its files."""
+    Namespace(spark, args.namespace, args.folder).drop()
+
+
+def _load_sales(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the web sales as version 1 of a versioned table."""
+    sales = read_table(spark, args.data, "web_sales")
+    return inspection.table_history(web_sales.load_sales(sales, args.table, track_changes=True))
+
+
+def _merge_nights(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the nights that the web sales table has not seen."""
+    table = LakeTable(spark, args.table)
+    web_sales.merge_nights(table, args.changes)
+    return inspection.table_history(table)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compact the named partitions, or else those that the table's properties call worth it."""
+    table = LakeTable(spark, args.table)
+    if partitions := args.partitions or maintenance.partitions_to_compact(table):
+        maintenance.compact(table, partitions, args.target_file_bytes)
+    return inspection.file_groups(table).where(f"version = {table.version}").orderBy("partition")
+
+
+def _expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Expire old versions, and list the folders that no retained version needs."""
+    expiry = maintenance.expire_versions(LakeTable(spark, args.table), args.keep_last)
+    return local_frame(spark, [(folder,) for folder in expiry.left], "unneeded_folder string")
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List a table's versions."""
+    return inspection.table_history(LakeTable(spark, args.table))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dimlake")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Command, *locations: str, namespace: str = "") -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for location in locations:
+            added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if namespace:
+            added.add_argument("--namespace", default=namespace)
+        added.add_argument("--output", help="write the whole result to this new folder")
+        added.add_argument("--format", choices=("parquet", "json", "delimited"), default="parquet")
+        added.add_argument("--show", type=int, default=20, help="rows to print without --output")
+        return added
+
+    command(_query, "data").add_argument("name", choices=sorted(queries.available()))
+    reconcile = command(_reconcile, "data")
+    reconcile.add_argument("--year", type=int, default=1995)
+    reconcile.add_argument("--segment", default="AUTOMOBILE")
+    command(_stage_raw, "data", "folder", namespace="raw")
+    command(_load_mirror, "landing", "folder", namespace="mirror")
+    load_star = command(_load_star, "data", "folder", namespace="star")
+    load_star.add_argument("--history", action="store_true", help="with a type 2 customer")
+    command(_run_warehouse, "landing", "data", "folder", namespace="warehouse")
+    backfill = command(_backfill_snapshot, "data", "folder", namespace="star")
+    backfill.add_argument("--first-year", type=int, default=FIRST_STATUS_YEAR)
+    backfill.add_argument("--last-year", type=int, default=LAST_STATUS_YEAR)
+    backfill.add_argument("--reload", type=int, nargs="+", default=(), metavar="YEAR")
+    command(_set_up_lake, "data", "folder", namespace="lake")
+    command(_drop_namespace, "folder", namespace="lake")
+    command(_load_sales, "data", "table")
+    command(_merge_nights, "table", "changes")
+    compact = command(_compact, "table")
+    compact.add_argument("--partitions", type=int, nargs="+")
+    compact.add_argument("--target-file-bytes", type=int)
+    command(_expire, "table").add_argument("--keep-last", type=int, required=True)
+    command(_history, "table")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the process's exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dimlake").setLevel(logging.INFO)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except DimlakeError as error:
+        print(f"dimlake: {error}", file=sys.stderr)
+        return 1
+    if result is None:
+        return 0
+    if not args.output:
+        result.show(args.show, truncate=False)
+    elif args.format == "delimited":
+        write_delimited(result, args.output)
+    else:
+        result.write.save(args.output, format=args.format)
+    return 0

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, fields, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimlake.lake.inspection import table_files
 from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID, SEGMENT_COLUMNS
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Segment, Snapshot
@@ -69,6 +70,12 @@ def compaction_candidates(files: DataFrame, policy: CompactionPolicy) -> DataFra
     )
 
 
+def partitions_to_compact(table: LakeTable) -> set[int | None]:
+    """The candidates among a table's partitions, by its live files and its own properties."""
+    judged = compaction_candidates(table_files(table), CompactionPolicy.of(table))
+    return {row.partition for row in judged.where("is_candidate").collect()}
+
+
 def compact(
     table: LakeTable, partitions: Partitions | None = None, target_file_bytes: int | None = None
 ) -> Snapshot:

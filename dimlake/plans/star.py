@@ -4,8 +4,9 @@ A *sale* is an order line whose order, customer, product, supplier and customer'
 known. Repeated lines, returns and negative amounts are sales too. Reports take a frame of sales at
 any grain, as long as it has the attributes they group by and the additive ``MEASURES``.
 
-No join here is hinted. Spark broadcasts a dimension while it measures small; otherwise each lookup
-is a plain shuffle on both sides, which lets it split the partition of a hot customer or product.
+Geography has one row per country whatever the size of the data, and is always broadcast. Spark
+broadcasts the other dimensions only while they measure small; beyond that each lookup is a plain
+shuffle on both sides, which lets it split the partition of a hot customer or product.
 """
 
 from collections.abc import Mapping
@@ -64,7 +65,7 @@ class Star:
         customers = self.dimensions.customer.select("customer_sk", "customer_key", "segment")
         return (
             self.fact.join(customers, "customer_sk")
-            .join(self.dimensions.geography.drop("nation_key"), "geography_sk")
+            .join(F.broadcast(self.dimensions.geography.drop("nation_key")), "geography_sk")
             .selectExpr("*", "1L AS line_count")
         )
 
@@ -113,7 +114,8 @@ def keyed_orders(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
         orders = join_valid_at(orders, customers, "customer_key", "order_date")
     else:
         orders = orders.join(customers, "customer_key")
-    return orders.join(dimensions.geography, "nation_key").withColumn("date_sk", date_key("order_date"))
+    located = orders.join(F.broadcast(dimensions.geography), "nation_key")
+    return located.withColumn("date_sk", date_key("order_date"))
 
 
 def _with_product_and_supplier(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -4,3 +4,27 @@ A query that stores tables does so in a fresh folder under ``spark.checkpoint.di
 state its result, the constant ``<NAME>_SQL`` beside it does, in DuckDB's dialect and by a different
 method, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by the name of its function."""
+    found = {}
+    for info in pkgutil.walk_packages(__path__, f"{__name__}."):
+        module = importlib.import_module(info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            if (
+                function.__module__ == info.name
+                and not name.startswith("_")
+                and list(signature.parameters)[:2] == ["spark", "data_dir"]
+                and signature.return_annotation is DataFrame
+            ):
+                found[name] = function
+    return found

@@ -133,6 +133,12 @@ def query_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_log.hourly_latency(read_table(spark, data_dir, "query_log"))
 
 
+HOURLY_DURATIONS_SQL = f"""
+WITH {_DASHBOARD_QUERIES}
+SELECT strategy, date_trunc('hour', starttime), list(duration_ms)
+FROM classed WHERE endtime IS NOT NULL GROUP BY ALL"""
+
+
 def order_json_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's JSON attributes as typed columns, and whether the document is well formed."""
     return order_attributes(read_table(spark, data_dir, "oltp_orders"))
