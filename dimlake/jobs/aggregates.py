@@ -1,14 +1,16 @@
 """Keep the stored revenue aggregates fresh, and report on them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.jobs.versioned_star import VersionedStar
+from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import AggregateSource, StoredAggregate, Versions
 from dimlake.parallel import for_each
+from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.metrics import order_totals_with_v2
 from dimlake.plans.mirror import MIRROR_TABLES, Mirror
 from dimlake.sources.tables import table_fingerprints, union_all
@@ -19,23 +21,31 @@ class MirrorSales:
     """Sales straight from the Parquet mirror, as the source of an aggregate.
 
     Plain files have fingerprints for versions and no record of what changed, so any change to them
-    means a full refresh.
+    means a full refresh. A stored ``customers`` dimension takes the place of the mirror's own.
     """
 
     spark: SparkSession
     data_dir: str
+    customers: LakeTable | None = None
 
     def versions(self) -> Versions:
-        return table_fingerprints(self.spark, self.data_dir, list(MIRROR_TABLES.values()))
+        versions = table_fingerprints(self.spark, self.data_dir, list(MIRROR_TABLES.values()))
+        return versions | ({"dim_customer": self.customers.version} if self.customers else {})
 
     def rows(self, versions: Versions) -> DataFrame:
-        return order_totals_with_v2(Mirror.read(self.spark, self.data_dir))
+        mirror = Mirror.read(self.spark, self.data_dir)
+        dimensions = Dimensions.of(mirror)
+        if self.customers:
+            dimensions = replace(dimensions, customer=self.customers.read(versions["dim_customer"]))
+        return order_totals_with_v2(mirror, dimensions)
 
     def changes(self, since: Versions, until: Versions) -> None:
         return None
 
 
-def refresh_all(aggregates: Sequence[StoredAggregate], source: AggregateSource) -> dict[str, str | None]:
+def refresh_all(
+    aggregates: Sequence[StoredAggregate], source: AggregateSource
+) -> dict[str, str | None]:
     """Refresh those aggregates that are set to refresh automatically, and say how each was done."""
     due = [aggregate for aggregate in aggregates if aggregate.definition.auto_refresh]
     if not due:

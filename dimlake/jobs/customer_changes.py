@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.money import total
 from dimlake.lake import LakeTable
 from dimlake.operators.changes import INSERT, UPDATE, Clause
-from dimlake.operators.joins import join_valid_at
+from dimlake.operators.joins import fits_broadcast, join_valid_at
 from dimlake.operators.sampling import reclassify_sample
 from dimlake.operators.scd import newest_values, scd2_merge_rows
 from dimlake.plans.dimensions import CUSTOMER_TRACKING, SEGMENTS, segment_changes
@@ -19,13 +19,15 @@ from dimlake.workspace import materialize
 def overwrite_segments(dimension: LakeTable, history: DataFrame) -> None:
     """Type 1: give each customer its newest segment, in one commit. Other attributes stay."""
     newest = newest_values(segment_changes(history), CUSTOMER_TRACKING)
-    dimension.merge(newest, ["customer_key"], [Clause(UPDATE, "NOT source.segment <=> target.segment")])
+    overwrite = Clause(UPDATE, "NOT source.segment <=> target.segment")
+    dimension.merge(newest, ["customer_key"], [overwrite], unique_keys=True)
 
 
 def merge_segment_changes(dimension: LakeTable, history: DataFrame, batch: str | None = None) -> None:
     """Type 2: work changes into the stored versions, in one commit, however late they are."""
     rows = scd2_merge_rows(dimension.read(), segment_changes(history), CUSTOMER_TRACKING)
-    dimension.merge(rows, ["customer_sk"], [Clause(UPDATE), Clause(INSERT)], batch=batch)
+    upsert = [Clause(UPDATE), Clause(INSERT)]
+    dimension.merge(rows, ["customer_sk"], upsert, unique_keys=True, batch=batch)
 
 
 def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFrame:
@@ -43,11 +45,14 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
     new = altered.where("sign > 0").selectExpr(
         "customer_key", "customer_sk AS new_sk", "segment AS new_segment", "valid_from", "valid_to"
     )
+    sales, altered_keys = fact.read(before), old.select("customer_sk")
+    if fits_broadcast(altered_keys):
+        sales = sales.join(F.broadcast(altered_keys), "customer_sk", "left_semi")
+    # Summing before the join leaves even the busiest customer one row per day.
     days = (
-        fact.read(before)
-        .join(old, "customer_sk")
-        .groupBy("customer_sk", "order_date", "customer_key", "old_segment")
+        sales.groupBy("customer_sk", "order_date")
         .agg(F.count("*").alias("line_count"), total("net_revenue").alias("net_revenue"))
+        .join(old, "customer_sk")
     )
     moves = materialize(
         join_valid_at(days, new, "customer_key", "order_date").where(
@@ -56,7 +61,8 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
         "restatement",
     )
     repoint = Clause(UPDATE, assignments={"customer_sk": "source.new_sk"})
-    fact.merge(moves.where("new_sk != customer_sk"), ["customer_sk", "order_date"], [repoint], batch=batch)
+    rekeyed = moves.where("new_sk != customer_sk").select("customer_sk", "order_date", "new_sk")
+    fact.merge(rekeyed, ["customer_sk", "order_date"], [repoint], unique_keys=True, batch=batch)
     return (
         moves.where("NOT new_segment <=> old_segment")
         .groupBy("customer_key", F.year("order_date").alias("order_year"), "old_segment", "new_segment")

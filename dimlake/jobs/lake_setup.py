@@ -24,7 +24,7 @@ def copy_tables(
     tables: Sequence[str],
     compression: str = COMPRESSION,
 ) -> None:
-    """Copy tables from one data folder to another, replacing earlier copies.
+    """Copy tables with all their columns to another data folder, replacing earlier copies.
 
     Nothing is written if a table is missing, and the job fails if any copy fails.
     """
@@ -34,7 +34,7 @@ def copy_tables(
         raise MissingInput(f"{source} lacks the tables {missing}")
 
     def copy(name: str) -> None:
-        rows = read_table(spark, source, name)
+        rows = spark.read.parquet(table_path(source, name))
         rows.write.parquet(table_path(destination, name), "overwrite", compression=compression)
 
     for_each(spark, copy, tables)

@@ -77,6 +77,7 @@ def score_customers(
     model_path = f"{star.path(MODEL)}/{unique_name(str(year))}"
     train(examples.where(F.col("year") < year)).save(model_path)
 
+    # The fitted object refers to the session and cannot be sent to executors; the stored one can.
     scored = PipelineModel.load(model_path).transform(examples.where(F.col("year") == year))
     lapse_score = vector_to_array(F.col("probability"))[1].alias("lapse_score")
     return star.save(SCORES, scored.select("customer_sk", "orders_12m", "lapsed", lapse_score))

@@ -4,6 +4,7 @@ import math
 import statistics
 import time
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ from dimlake.workspace import materialize, unique_name
 FOR_CUSTOMER_JOINS = Layout(distribute_by="customer_sk", sort_by=("date_sk",))
 FOR_DASHBOARD = Layout(distribute_by="date_sk", sort_by=("date_sk", "geography_sk"))
 
+# Where a stored row lies. It tells even exact copies apart, and is the same in every task attempt.
+ROW_ADDRESS = ("_metadata.file_name", "_metadata.row_index")
+
 OVERFLOW = f"{FACT}_overflow"
 ROWS_PER_BUCKET = 4_000_000
+_MAX_BUCKETS = 100_000
 
 
 def backup_of(table: str) -> str:
@@ -40,11 +45,12 @@ def rebuild(namespace: Namespace, table: str, layout: Layout) -> str:
 
 
 def rebuild_interleaved(
-    namespace: Namespace, table: str, columns: Sequence[str], spread_by: Sequence[str]
+    namespace: Namespace, table: str, columns: Sequence[str], spread_by: Sequence[str] = ROW_ADDRESS
 ) -> str:
     """Like ``rebuild``, in an order that serves filters on any of ``columns`` equally well."""
     rebuilt = unique_name(table)
-    namespace.save(rebuilt, interleave(namespace.read(table), columns, spread_by))
+    rows = namespace.read(table).withColumn("_spread", F.xxhash64(*spread_by))
+    namespace.save(rebuilt, interleave(rows, columns, ["_spread"]).drop("_spread"))
     checks.require_count(rebuilt, namespace.analyze(rebuilt), namespace.read(table).count())
     return rebuilt
 
@@ -52,11 +58,14 @@ def rebuild_interleaved(
 def promote(namespace: Namespace, table: str, rebuilt: str) -> None:
     """Put a rebuilt table under the table's name, and keep the original as ``<table>_backup``.
 
-    Only names change. If a stop fell between the two renames, calling it again finishes the swap.
+    Only names change, and an earlier backup stays under another one. If a stop fell between the
+    renames, calling it again finishes the swap.
     """
     if not namespace.has(rebuilt):
         raise DimlakeError(f"there is no table {rebuilt} to promote")
     if namespace.has(table):
+        if namespace.has(backup_of(table)):
+            namespace.rename(backup_of(table), unique_name(backup_of(table)))
         namespace.rename(table, backup_of(table))
     namespace.rename(rebuilt, table)
 
@@ -76,27 +85,37 @@ def store_colocated(
     """Store the fact and the customer dimension in the same buckets of ``customer_sk``.
 
     One task reads a whole bucket, so a customer with more sales than a bucket should hold would
-    stall every query. Such customers' sales go to an overflow table that is not bucketed.
+    stall every query. Such customers' sales get a partition of their own, which is also registered
+    as an overflow table without buckets and is read from there in ordinary splits.
     """
     spark, fact = namespace.spark, star.fact
     buckets = max(math.ceil(max_fact_rows / rows_per_bucket), spark.sparkContext.defaultParallelism)
-    layout = Layout("customer_sk", ("customer_sk",), min(buckets, 100_000))
+    layout = Layout("customer_sk", ("customer_sk",), min(buckets, _MAX_BUCKETS))
     namespace.drop_table(OVERFLOW)
-    if max_fact_rows > rows_per_bucket:
-        fact = materialize(fact, FACT)
-        heavy = materialize(heavy_keys(fact, "customer_sk", rows_per_bucket), "heavy_customers")
-        if not heavy.isEmpty():
-            # There are fewer heavy customers than buckets, which bounds the broadcast.
-            namespace.save(OVERFLOW, fact.join(F.broadcast(heavy), "customer_sk", "left_semi"))
-            fact = fact.join(F.broadcast(heavy), "customer_sk", "left_anti")
-    namespace.save(FACT, fact, layout)
     namespace.save("dim_customer", star.dimensions.customer, layout)
 
+    bucket_rows = max(rows_per_bucket, max_fact_rows // layout.buckets)
+    heavy = None
+    if max_fact_rows > bucket_rows:
+        heavy = materialize(heavy_keys(fact, "customer_sk", bucket_rows), "heavy_customers")
+    if heavy is None or heavy.isEmpty():
+        namespace.save(FACT, fact, layout)
+        return
+
+    # There are fewer heavy customers than buckets, which bounds the broadcast.
+    flags = F.broadcast(heavy.withColumn("is_heavy", F.lit(True)))
+    flagged = fact.join(flags, "customer_sk", "left").fillna({"is_heavy": False})
+    namespace.save(FACT, flagged, replace(layout, partition_by=("is_heavy",)))
+    namespace.register(
+        OVERFLOW, fact.schema.toNullable().toDDL(), f"{namespace.path(FACT)}/is_heavy=true"
+    )
+
 
 def colocated_statements(namespace: Namespace) -> DataFrame:
     """Every customer's statement from ``store_colocated``. No bucketed row is shuffled."""
-    customers = namespace.read("dim_customer")
-    facts = [namespace.read(table) for table in (FACT, OVERFLOW) if namespace.has(table)]
+    customers, facts = namespace.read("dim_customer"), [namespace.read(FACT)]
+    if namespace.has(OVERFLOW):
+        facts = [facts[0].where("NOT is_heavy"), namespace.read(OVERFLOW)]
     return union_all(revenue.customer_statements(fact, customers) for fact in facts)
 
 

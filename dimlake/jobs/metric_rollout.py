@@ -19,7 +19,7 @@ def backfill_commission(suppliers: LakeTable, rate: str = COMMISSION_RATE) -> No
     """Add ``commission`` so that stored suppliers read 0, then set it for all in one commit."""
     if "commission" not in suppliers.snapshot().names:
         suppliers.add_column("commission", COMMISSION_TYPE, default="0")
-    suppliers.update({"commission": rate})
+    suppliers.backfill({"commission": rate})
     analyze(suppliers)
 
 

@@ -11,7 +11,6 @@ from dimlake.errors import CheckFailed
 from dimlake.lake import LakeTable
 from dimlake.lake.publishing import publish, withdraw
 from dimlake.operators import checks
-from dimlake.operators.changes import latest_per_key
 from dimlake.plans.web_sales import BY_SALE_YEAR, FLAGGED_MERGE, SALE_KEY, merge_effect
 from dimlake.sources.catalog import Namespace
 from dimlake.sources.schemas import WEB_SALES_CHANGES
@@ -56,15 +55,16 @@ def merge_nights(table: LakeTable, change_folder: str) -> list[date]:
     if pending and applied and pending[0] < max(applied):
         raise CheckFailed(f"the file of {pending[0]} arrived after {max(applied)} was merged")
     if pending:
-        due = changes.where(F.col("batch_date") >= pending[0])
-        source = latest_per_key(due, [*SALE_KEY, "batch_date"], ["change_id"]).selectExpr(
+        due = changes.where(F.col("batch_date") >= pending[0]).selectExpr(
             "* EXCEPT (change_id, batch_date)",
             "change_id AS last_change_id",
             f"'{NIGHT_PREFIX}' || batch_date AS night",
         )
         nights = [f"{NIGHT_PREFIX}{night}" for night in pending]
-        merged = table.merge_batches(source, SALE_KEY, FLAGGED_MERGE, "night", nights)
-        logger.info("merged %d nights; version %d has %d rows", len(nights), merged.version, merged.total_rows)
+        merged = table.merge_batches(
+            due, SALE_KEY, FLAGGED_MERGE, "night", nights, newest_by="last_change_id"
+        )
+        logger.info("merged %d nights, up to version %d", len(nights), merged.version)
     return pending
 
 

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimlake.functions.sql import identifier
-from dimlake.lake.segments import SegmentStore
+from dimlake.lake.segments import ROW_ID, SegmentStore
 from dimlake.lake.snapshot import DATA, DELETES, Snapshot
 from dimlake.operators.changes import DELETE, INSERT, UPDATE
 
+# The entries that each action makes. An update adds the new row and retires the old one.
+_CONTENTS = {INSERT: (DATA,), UPDATE: (DATA, DELETES), DELETE: (DELETES,)}
 
-def insertions(rows: DataFrame, draft: Snapshot) -> DataFrame:
+
+def additions(rows: DataFrame, draft: Snapshot, action: str = INSERT) -> DataFrame:
     """The entries that add ``rows``: in the draft's version, or in their own column ``_born``."""
     if unknown := set(rows.columns) - {*draft.names, "_born"}:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
@@ -33,7 +36,7 @@ def insertions(rows: DataFrame, draft: Snapshot) -> DataFrame:
         "bigint(NULL) AS _row",
         f"{born} AS _version",
         f"'{DATA}' AS _content",
-        f"'{INSERT}' AS _action",
+        f"'{action}' AS _action",
     )
 
 
@@ -44,66 +47,103 @@ def retirements(stored: DataFrame, draft: Snapshot) -> DataFrame:
     )
 
 
-def placed(entries: DataFrame, draft: Snapshot, gather: bool) -> DataFrame:
-    """Entries in the tasks that will write them, with their partition and identity.
+def of_actions(actions: DataFrame, draft: Snapshot) -> DataFrame:
+    """The entries for the actions of an update or a merge."""
+    return _split(actions.selectExpr("*", f"{draft.version} AS _version"), draft)
+
+
+def write_bulk(
+    store: SegmentStore, rows: DataFrame, drafts: Sequence[Snapshot], action: str = INSERT
+) -> list[Snapshot]:
+    """Add rows without a shuffle, unless every task would then write to many partitions."""
+    draft = drafts[0]
+    gather = draft.partitioning is not None and draft.partitioning.unit != "year"
+    placed = _placed(additions(rows, draft, action), draft, gather)
+    return _write(store, placed, drafts, [action], DATA)
 
-    With ``gather`` they are shuffled into full-sized files, and Spark splits a large partition over
-    several tasks. A bulk load is spared that, unless each task would write to many partitions.
-    """
-    entries = entries.selectExpr("*", f"{draft.partition_sql} AS _partition")
-    if gather or (draft.partitioning and draft.partitioning.unit != "year"):
-        entries = _gathered(entries, draft)
-    return entries.withColumn("_row", F.coalesce("_row", F.monotonically_increasing_id()))
 
+def write_changes(store: SegmentStore, entries: DataFrame, draft: Snapshot) -> list[Snapshot]:
+    """Write any entries, gathered into full-sized files; Spark splits up a large partition."""
+    return _write(store, _placed(entries, draft, gather=True), [draft])
 
-def placed_actions(actions: DataFrame, drafts: Sequence[Snapshot]) -> DataFrame:
-    """Like ``placed``, for one column of row actions per draft.
 
-    An update retires the old row and adds the new one. A row that one step adds and a later one
-    retires has no ``_row`` yet; all steps of a key stay together until it has been given one.
+def write_backlog(
+    store: SegmentStore, backlog: DataFrame, drafts: Sequence[Snapshot]
+) -> list[Snapshot]:
+    """Like ``write_changes``, for ``backlog_actions`` whose steps are the drafts' versions.
+
+    A row that one version adds and a later one retires needs the same identity in both entries,
+    so all actions of a key stay in one row until it has been given one.
     """
-    steps, draft = actions.columns, drafts[0]
-    first = f"coalesce({', '.join(steps)})"
-    actions = actions.where(f"{first} IS NOT NULL")
+    draft = drafts[0]
     if draft.partitioning:
-        time = identifier(draft.partitioning.column)
-        actions = actions.selectExpr(
-            "*", f"coalesce({first}.before.{time}, {first}.after.{time}) AS {time}"
-        ).selectExpr(*steps, f"{draft.partition_sql} AS _partition")
-    contents = (
-        f"CASE _step.action WHEN '{INSERT}' THEN array('{DATA}') "
-        f"WHEN '{DELETE}' THEN array('{DELETES}') "
-        f"WHEN '{UPDATE}' THEN array('{DELETES}', '{DATA}') END"
-    )
-    return (
-        _gathered(actions, draft)
-        .selectExpr(*steps, "monotonically_increasing_id() AS _new_row")
-        .selectExpr("_new_row", f"posexplode(array({', '.join(steps)})) AS (_nth, _step)")
-        .selectExpr("*", f"explode({contents}) AS _content")
-        .selectExpr("*", f"IF(_content = '{DATA}', _step.after, _step.before) AS _entry")
+        first_partition = draft.partitioning.sql("coalesce(before, actions[0].after)")
+        backlog = backlog.withColumn("_partition", F.expr(first_partition))
+    actions = (
+        _gathered(backlog, draft)
+        .withColumn("_new_row", F.monotonically_increasing_id())
+        .selectExpr("*", "posexplode(actions) AS (nth, this)")
         .selectExpr(
-            *[f"_entry.{identifier(name)}" for name in (*draft.names, "_born")],
-            "coalesce(_entry._row, _new_row) AS _row",
-            f"{draft.version} + _nth AS _version",
-            "_content",
-            "_step.action AS _action",
+            "_new_row",
+            "this.step AS _version",
+            "this.action",
+            "IF(nth = 0, before, get(actions, nth - 1).after) AS before",
+            "this.after",
         )
-        .selectExpr("*", f"{draft.partition_sql} AS _partition")
+    )
+    placed = _split(actions, draft).withColumns(
+        {"_row": F.coalesce("_row", "_new_row"), "_partition": F.expr(draft.partition_sql)}
+    )
+    return _write(store, placed, drafts)
+
+
+def _split(actions: DataFrame, draft: Snapshot) -> DataFrame:
+    """One entry for each content of each action. Other columns are passed on."""
+    contents = " ".join(
+        f"WHEN '{action}' THEN array({', '.join(map(repr, kinds))})"
+        for action, kinds in _CONTENTS.items()
+    )
+    return actions.selectExpr("*", f"explode(CASE action {contents} END) AS _content").selectExpr(
+        "* EXCEPT (action, before, after)",
+        "action AS _action",
+        *[
+            f"IF(_content = '{DATA}', after.{name}, before.{name}) AS {name}"
+            for name in map(identifier, (*draft.names, *ROW_ID))
+        ],
     )
 
 
-def write(store: SegmentStore, entries: DataFrame, drafts: Sequence[Snapshot]) -> list[Snapshot]:
-    """Write placed entries in one Spark job, and complete consecutive drafts with the outcome."""
+def _placed(entries: DataFrame, draft: Snapshot, gather: bool) -> DataFrame:
+    """Entries in the tasks that will write them, with their partition and identity."""
+    entries = entries.selectExpr("*", f"{draft.partition_sql} AS _partition")
+    if gather:
+        entries = _gathered(entries, draft)
+    return entries.withColumn("_row", F.coalesce("_row", F.monotonically_increasing_id()))
+
+
+def _gathered(rows: DataFrame, draft: Snapshot) -> DataFrame:
+    return rows.hint("rebalance", "_partition") if draft.partitioning else rows.hint("rebalance")
+
+
+def _write(
+    store: SegmentStore,
+    placed: DataFrame,
+    drafts: Sequence[Snapshot],
+    actions: Sequence[str] = tuple(_CONTENTS),
+    content: str | None = None,
+) -> list[Snapshot]:
+    """Write entries in one Spark job, and complete consecutive drafts with the outcome."""
     observation = Observation()
     counters = [
         F.expr(
             f"count_if(_version = {draft.version} AND _action = '{action}' "
-            f"AND _content = '{content}') AS {action}_{draft.version}"
+            f"AND _content = '{_CONTENTS[action][0]}') AS {action}_{draft.version}"
         )
         for draft in drafts
-        for action, content in ((INSERT, DATA), (UPDATE, DATA), (DELETE, DELETES))
+        for action in actions
     ]
-    written = store.write(entries.observe(observation, *counters), drafts[0])
+    version = drafts[0].version if len(drafts) == 1 else None
+    written = store.write(placed.observe(observation, *counters), drafts[0], version, content)
     counts = observation.get if written else {}
 
     completed, segments, total_rows = [], drafts[0].segments, drafts[0].total_rows
@@ -124,7 +164,3 @@ def write(store: SegmentStore, entries: DataFrame, drafts: Sequence[Snapshot]) -
             )
         )
     return completed
-
-
-def _gathered(rows: DataFrame, draft: Snapshot) -> DataFrame:
-    return rows.hint("rebalance", "_partition") if draft.partitioning else rows.hint("rebalance")

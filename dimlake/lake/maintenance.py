@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimlake.lake.inspection import table_files
 from dimlake.lake.partitioning import Partitioning
-from dimlake.lake.segments import ROW_ID, SEGMENT_COLUMNS
+from dimlake.lake.segments import ROW_ID
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Segment, Snapshot
 from dimlake.lake.table import LakeTable
 from dimlake.sources.tables import local_frame
@@ -88,6 +88,26 @@ def compact(
     return table.log.commit(_folded(table, parent.successor("replace"), chosen, target_file_bytes))
 
 
+def compact_if_due(table: LakeTable, min_changed_share: float = 0.1) -> None:
+    """Compact what a run of small commits has fragmented. It is cheap to call after each of them.
+
+    A partition is due once as many commits wrote to it as the table's properties allow files, and
+    what they wrote is at least ``min_changed_share`` of its size. So the bytes rewritten stay
+    within a fixed multiple of the bytes changed, however large the partition.
+    """
+    snapshot, policy = table.snapshot(), CompactionPolicy.of(table)
+
+    def is_due(partition: int | None) -> bool:
+        data, deletes = (snapshot.select(content, {partition}) for content in (DATA, DELETES))
+        if len(data) < policy.min_small_files and len(deletes) < policy.min_delete_files:
+            return False
+        sizes = [table.store.size([segment]).bytes for segment in (*data, *deletes)]
+        return sum(sizes) - max(sizes) >= min_changed_share * sum(sizes)
+
+    if due := set(filter(is_due, snapshot.partitions)):
+        compact(table, due)
+
+
 def change_partitioning(table: LakeTable, partitioning: Partitioning | None) -> Snapshot:
     """Rewrite the table under another partitioning, as one version. Queries stay as they are."""
     parent = table.snapshot()
@@ -161,5 +181,5 @@ def _folded(
 
 def _rewrite(table: LakeTable, rows: DataFrame, snapshot: Snapshot) -> list[Segment]:
     """Write live rows again. They keep their identity and the order in which they were added."""
-    placed = rows.selectExpr("*", f"{snapshot.version} AS _version", f"'{DATA}' AS _content")
-    return table.store.write(placed.sortWithinPartitions(*SEGMENT_COLUMNS[1:], *ROW_ID), snapshot)
+    in_order = rows.sortWithinPartitions("_partition", *ROW_ID)
+    return table.store.write(in_order, snapshot, snapshot.version, DATA)

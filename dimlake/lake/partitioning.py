@@ -20,10 +20,9 @@ class Partitioning:
         if self.unit not in _UNITS:
             raise ValueError(f"the unit must be one of {list(_UNITS)}")
 
-    @property
-    def sql(self) -> str:
-        """The expression that gives a row's partition."""
-        time = identifier(self.column)
+    def sql(self, row: str | None = None) -> str:
+        """The expression for the partition of a row, or of the row in the struct ``row``."""
+        time = identifier(self.column) if row is None else f"{row}.{identifier(self.column)}"
         day = f"year({time}) * 10000 + month({time}) * 100 + day({time})"
         return f"year({time})" if self.unit == "year" else f"int(({day}) div {_UNITS[self.unit]})"
 

@@ -8,6 +8,7 @@ two versions can be read without touching the rest of the table.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,19 +90,23 @@ class SegmentStore:
             parts.append(narrow(self.scan(pending, columns)).join(retired, ROW_ID, "left_anti"))
         return union_all(parts).select(*[identifier(column.name) for column in columns], *ROW_ID)
 
-    def write(self, rows: DataFrame, snapshot: Snapshot) -> list[Segment]:
+    def write(
+        self, rows: DataFrame, snapshot: Snapshot, version: int | None, content: str | None
+    ) -> list[Segment]:
         """Write rows into a fresh folder, as they are distributed.
 
         ``rows`` has the snapshot's columns, ``ROW_ID``, ``_version``, ``_content`` and
-        ``_partition``.
+        ``_partition``. Naming the ``version`` and ``content`` that all rows share spares Spark
+        sorting by them.
         """
         folder = self._folder.claim("_write=w")
+        target, levels = f"{self.root}/{folder}", SEGMENT_COLUMNS[1:]
+        for shared in takewhile(bool, (version, content)):
+            target += f"/{levels.pop(0)}={shared}"
         stored = [f"{identifier(c.name)} AS {identifier(c.stored_as)}" for c in snapshot.columns]
-        rows.selectExpr(*stored, *ROW_ID, *SEGMENT_COLUMNS[1:]).write.parquet(
-            f"{self.root}/{folder}",
-            partitionBy=SEGMENT_COLUMNS[1:],
-            compression=snapshot.properties.get("compression", COMPRESSION),
-        )
+        compression = snapshot.properties.get("compression", COMPRESSION)
+        files = rows.selectExpr(*stored, *ROW_ID, *levels)
+        files.write.parquet(target, partitionBy=levels, compression=compression)
         return self._segments_in(folder)
 
     def stored_segments(self) -> list[Segment]:

@@ -1,7 +1,7 @@
 """What a commit records: the table's columns, its settings and the folders that hold its rows."""
 
 import json
-from collections.abc import Container, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
@@ -75,7 +75,7 @@ class Snapshot:
     @property
     def partition_sql(self) -> str:
         """The expression for a row's partition; all rows of an unpartitioned table share null."""
-        return self.partitioning.sql if self.partitioning else "CAST(NULL AS int)"
+        return self.partitioning.sql() if self.partitioning else "CAST(NULL AS int)"
 
     def select(
         self, content: str | None = None, partitions: Partitions | None = None
@@ -104,6 +104,12 @@ class Snapshot:
             batch=batch,
         )
 
+    def with_schema(self, dtypes: Iterable[tuple[str, str]]) -> "Snapshot":
+        """The draft with other columns. Those of unchanged name and type stay what they are."""
+        known = {(column.name, column.type): column for column in self.columns}
+        columns = [known.get(dtype) or TableColumn.added(*dtype, self.version) for dtype in dtypes]
+        return replace(self, columns=tuple(columns))
+
     def validate(self) -> None:
         names = [name.lower() for name in self.names]
         if not names or len(set(names)) < len(names) or any(n.startswith("_") for n in names):

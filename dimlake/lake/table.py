@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimlake.functions.sql import Expression, identifier
+from dimlake.functions.sql import Expression, identifier, once, string_literal
 from dimlake.lake import entries
 from dimlake.lake.log import CommitLog
 from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID, SegmentStore
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Snapshot, TableColumn
-from dimlake.operators.changes import Assignments, Clause, merge_actions, same_key, update_actions
+from dimlake.operators import changes
+from dimlake.operators.changes import INSERT, UPDATE, Assignments, Clause
 from dimlake.operators.joins import broadcast_if_small
 from dimlake.workspace import materialize
 
 # From this many rows on, a merge measures its source so that it can avoid shuffling the table.
-LARGE_TABLE_ROWS = 2_000_000
+LARGE_TABLE_ROWS = 500_000
 
 # The most batches of a backlog that share one Spark job, which bounds the size of its plan.
 BATCHES_PER_PASS = 12
@@ -130,18 +131,18 @@ class LakeTable:
 
     def append(self, rows: DataFrame, *, batch: str | None = None) -> Snapshot:
         """Add rows, matched to the columns by name. An absent column takes its default."""
-        return self.append_batches(rows.withColumn("_batch", F.lit(batch)), "_batch", [batch])
+        if draft := self._draft("append", batch):
+            self._commit(entries.write_bulk(self.store, rows, [draft]))
+        return self.snapshot()
 
-    def append_batches(
-        self, rows: DataFrame, batch_column: str, batches: Sequence[str | None]
-    ) -> Snapshot:
+    def append_batches(self, rows: DataFrame, batch_column: str, batches: Sequence[str]) -> Snapshot:
         """Append the rows of each batch not yet applied as a version of its own, in that order.
 
         A backlog is written in one pass over ``rows`` instead of one per batch.
         """
-        for drafts in self._drafts("append", batches):
-            added = entries.insertions(_born_by_batch(rows, batch_column, drafts), drafts[0])
-            self._commit(entries.placed(added, drafts[0], gather=False), drafts)
+        for drafts in self._passes("append", batches):
+            due = _born_by_batch(rows, batch_column, drafts)
+            self._commit(entries.write_bulk(self.store, due, drafts))
         return self.snapshot()
 
     def overwrite(
@@ -153,31 +154,30 @@ class LakeTable:
         properties: Properties | None = None,
     ) -> Snapshot:
         """Replace all rows. The same commit can take over their schema and set ``properties``."""
-        for (draft,) in self._drafts("overwrite", [batch], properties):
-            columns = draft.columns
+        if draft := self._draft("overwrite", batch, properties):
             if adopt_schema:
-                known = {(column.name, column.type): column for column in columns}
-                columns = [known.get(c) or TableColumn.added(*c, draft.version) for c in rows.dtypes]
-            emptied = replace(
-                draft,
-                columns=tuple(columns),
-                segments=(),
-                total_rows=0,
-                deleted_rows=draft.total_rows,
-                truncates=True,
+                draft = draft.with_schema(rows.dtypes)
+            draft = replace(
+                draft, segments=(), truncates=True, total_rows=0, deleted_rows=draft.total_rows
             )
-            added = entries.insertions(rows, emptied)
-            self._commit(entries.placed(added, emptied, gather=False), [emptied])
+            self._commit(entries.write_bulk(self.store, rows, [draft]))
         return self.snapshot()
 
     def update(
         self, assignments: Assignments, where: Expression = "true", *, batch: str | None = None
     ) -> Snapshot:
         """Assign values where the condition is true. All expressions see the old values."""
-        for (draft,) in self._drafts("overwrite", [batch]):
+        if draft := self._draft("overwrite", batch):
             reborn = {**assignments, "_born": str(draft.version), "_row": "NULL"}
-            actions = update_actions(self._live(draft), reborn, where)
-            self._commit(entries.placed_actions(actions, [draft]), [draft])
+            self._apply(draft, changes.update_actions(self._live(draft), reborn, where))
+        return self.snapshot()
+
+    def backfill(self, assignments: Assignments) -> Snapshot:
+        """Update all rows by writing the table anew, with no shuffle and no deletes left behind."""
+        parent = self.snapshot()
+        rows = changes.update_rows(self.read(parent.version), assignments)
+        draft = replace(parent.successor("overwrite"), segments=(), truncates=True)
+        self._commit(entries.write_bulk(self.store, rows, [draft], UPDATE))
         return self.snapshot()
 
     def delete(self, where: Expression, *, batch: str | None = None) -> Snapshot:
@@ -187,8 +187,8 @@ class LakeTable:
     def replace_where(
         self, where: Expression, rows: DataFrame | None, *, batch: str | None = None
     ) -> Snapshot:
-        """As one version, remove the stored rows for which the condition is true and add ``rows``."""
-        for (draft,) in self._drafts("overwrite", [batch]):
+        """As one version, remove the rows for which the condition is true and add ``rows``."""
+        if draft := self._draft("overwrite", batch):
             self._exchange(draft, self._live(draft).where(where), rows)
         return self.snapshot()
 
@@ -198,19 +198,26 @@ class LakeTable:
         on: Sequence[str],
         clauses: Sequence[Clause],
         *,
+        unique_keys: bool = False,
         null_safe: bool = False,
         batch: str | None = None,
         properties: Properties | None = None,
     ) -> Snapshot:
         """Send each source row through the first clause that applies to it.
 
-        A source that names a key twice fails the job, and nothing is committed. ``properties`` are
-        set in the same commit.
+        A source that names a key twice fails the job, and nothing is committed. ``unique_keys``
+        waives that check for a source that was grouped by the key. With ``null_safe``, null keys
+        match each other. ``properties`` are set in the same commit.
         """
-        source = source.withColumn("_batch", F.lit(batch))
-        return self.merge_batches(
-            source, on, clauses, "_batch", [batch], null_safe=null_safe, properties=properties
-        )
+        if draft := self._draft("overwrite", batch, properties):
+            if not unique_keys:
+                source = changes.refuse_repeats(source, on)
+            if draft.total_rows >= LARGE_TABLE_ROWS:
+                source = materialize(source, "merge_source")
+            target = self._merge_target(draft, source.select(*on), null_safe)
+            clauses = _spelled_out(clauses, source, draft, born=str(draft.version))
+            self._apply(draft, changes.merge_actions(target, source, on, clauses, null_safe))
+        return self.snapshot()
 
     def merge_batches(
         self,
@@ -218,30 +225,27 @@ class LakeTable:
         on: Sequence[str],
         clauses: Sequence[Clause],
         batch_column: str,
-        batches: Sequence[str | None],
-        *,
-        null_safe: bool = False,
-        properties: Properties | None = None,
+        batches: Sequence[str],
+        newest_by: str | None = None,
     ) -> Snapshot:
         """Merge the rows of each batch not yet applied as a version of its own, in that order.
 
         Each batch sees the outcome of the one before, but a backlog shares one scan of the table.
+        Of a batch's rows for one key, that with the highest ``newest_by`` counts. The clauses must
+        be SQL text, and the source should be stored, as its keys may be read again.
         """
-        identity = {name: f"source.{name}" for name in ROW_ID}
-        clauses = [
-            c if c.assignments is None else replace(c, assignments={**c.assignments, **identity})
-            for c in clauses
-        ]
-        for drafts in self._drafts("overwrite", batches, properties):
-            due = _born_by_batch(source, batch_column, drafts).selectExpr("*", "bigint(NULL) _row")
-            if drafts[0].total_rows < LARGE_TABLE_ROWS:
-                target = self._live(drafts[0])
-            else:
-                due = materialize(due, "merge_source")
-                target = self._live_with_keys(drafts[0], due.select(*on), null_safe)
-            steps = [f"_born = {draft.version}" for draft in drafts]
-            actions = merge_actions(target, due, on, clauses, steps, null_safe)
-            self._commit(entries.placed_actions(actions, drafts), drafts)
+        for drafts in self._passes("overwrite", batches):
+            due = _born_by_batch(source, batch_column, drafts)
+            backlog = changes.backlog_actions(
+                self._merge_target(drafts[0], due.select(*on).distinct(), null_safe=False),
+                due,
+                on,
+                _spelled_out(clauses, due, drafts[0], born="source._born"),
+                step="_born",
+                steps=[draft.version for draft in drafts],
+                newest_by=newest_by,
+            )
+            self._commit(entries.write_backlog(self.store, backlog, drafts))
         return self.snapshot()
 
     def restore(self, version: int) -> Snapshot:
@@ -282,38 +286,49 @@ class LakeTable:
             raise ValueError(f"the table has no column {column}")
         return latest.successor("alter")
 
-    def _drafts(
-        self, operation: str, batches: Sequence[str | None], properties: Properties | None = None
-    ) -> Iterator[list[Snapshot]]:
-        """Drafts of the next versions for the batches not yet applied, one list per pass."""
+    def _draft(
+        self, operation: str, batch: str | None, properties: Properties | None = None
+    ) -> Snapshot | None:
+        """A draft of the next version, or None if the batch is already applied."""
         parent = self.snapshot()
-        applied = self.applied_batches() if any(batches) else ()
+        if batch is not None and batch in self.applied_batches():
+            return None
+        return parent.successor(operation, batch, properties)
+
+    def _passes(self, operation: str, batches: Sequence[str]) -> Iterator[list[Snapshot]]:
+        """Drafts of the next versions for the batches not yet applied, one list per Spark job."""
+        parent, applied = self.snapshot(), self.applied_batches()
         pending = [batch for batch in batches if batch not in applied]
         for start in range(0, len(pending), BATCHES_PER_PASS):
             drafts = []
             for batch in pending[start : start + BATCHES_PER_PASS]:
-                parent = parent.successor(operation, batch, properties)
+                parent = parent.successor(operation, batch)
                 drafts.append(parent)
             yield drafts
             parent = self.snapshot(parent.version)
 
+    def _apply(self, draft: Snapshot, actions: DataFrame) -> None:
+        self._commit(entries.write_changes(self.store, entries.of_actions(actions, draft), draft))
+
     def _exchange(self, draft: Snapshot, retired: DataFrame, added: DataFrame | None) -> None:
         changed = entries.retirements(retired, draft)
         if added is not None:
-            changed = changed.unionByName(entries.insertions(added, draft))
-        self._commit(entries.placed(changed, draft, gather=True), [draft])
+            changed = changed.unionByName(entries.additions(added, draft))
+        self._commit(entries.write_changes(self.store, changed, draft))
 
-    def _commit(self, placed: DataFrame, drafts: Sequence[Snapshot]) -> None:
-        for snapshot in entries.write(self.store, placed, drafts):
+    def _commit(self, written: Sequence[Snapshot]) -> None:
+        for snapshot in written:
             self.log.commit(snapshot)
 
     def _live(self, snapshot: Snapshot) -> DataFrame:
         return self.store.live_rows(snapshot.segments, snapshot.columns)
 
-    def _live_with_keys(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
-        """The live rows with one of the keys, picked out before deletes are applied."""
+    def _merge_target(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
+        """The live rows; of a large table only those with one of the keys, picked while scanning."""
+        if snapshot.total_rows < LARGE_TABLE_ROWS:
+            return self._live(snapshot)
         wanted = broadcast_if_small(keys).alias("wanted")
-        matches = same_key("wanted", "scanned", keys.columns, null_safe)
+        matches = changes.same_key("wanted", "scanned", keys.columns, null_safe)
         return self.store.live_rows(
             snapshot.segments,
             snapshot.columns,
@@ -347,6 +362,29 @@ class LakeTable:
 
 def _born_by_batch(rows: DataFrame, batch_column: str, drafts: Sequence[Snapshot]) -> DataFrame:
     """The rows of the drafts' batches, with their draft's version in place of the batch."""
-    batch = F.col(batch_column).cast("string")
-    born = F.coalesce(*[F.when(batch.eqNullSafe(d.batch), d.version) for d in drafts])
-    return rows.withColumn("_born", born).where("_born IS NOT NULL").drop(batch_column)
+    versions = " ".join(f"WHEN {string_literal(d.batch)} THEN {d.version}" for d in drafts)
+    return (
+        rows.select("*", once(_batch=F.col(batch_column).cast("string")))
+        .withColumn("_born", F.expr(f"CASE _batch {versions} END"))
+        .where("_born IS NOT NULL")
+        .drop(batch_column, "_batch")
+    )
+
+
+def _spelled_out(
+    clauses: Sequence[Clause], source: DataFrame, draft: Snapshot, born: str
+) -> list[Clause]:
+    """The clauses with the defaults that an insert takes and the version that writes the row."""
+    defaults = {c.name: c.default for c in draft.columns if c.default is not None}
+    return [
+        replace(
+            clause,
+            assignments={
+                **(defaults if clause.action == INSERT else {}),
+                **clause.values(draft.names, source.columns),
+                "_born": born,
+                "_row": "NULL",
+            },
+        )
+        for clause in clauses
+    ]

@@ -1,8 +1,7 @@
 """Update, delete and merge on DataFrames.
 
-``update_rows``, ``delete_rows`` and ``merge_into`` return the changed table. ``update_actions`` and
-``merge_actions`` return only what happens to the rows affected, which is what a versioned table
-commits: one column per step, holding the ``action`` with the row ``before`` and ``after`` it.
+``update_rows``, ``delete_rows`` and ``merge_into`` return the changed table. The ``*_actions``
+functions return only what happens to the rows affected, which is what a versioned table commits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,6 +36,16 @@ class Clause:
         if self.action not in (INSERT, UPDATE, DELETE):
             raise ValueError(f"unknown merge action {self.action!r}")
 
+    @property
+    def match_sql(self) -> str:
+        return "target IS NULL" if self.action == INSERT else "target IS NOT NULL"
+
+    def values(self, target_columns: Sequence[str], source_columns: Sequence[str]) -> Assignments:
+        """Its assignments, spelled out."""
+        if self.assignments is not None:
+            return self.assignments
+        return {c: f"source.{identifier(c)}" for c in target_columns if c in source_columns}
+
 
 @dataclass(frozen=True)
 class ChangeRule:
@@ -57,6 +66,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
+def refuse_repeats(source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, except that the job which computes them fails if two share a key."""
+    complaint = f"'the merge source repeats ' || to_json(struct({', '.join(map(identifier, key))}))"
+    return (
+        source.groupBy(*key)
+        .agg(F.count("*").alias("_copies"), F.first(F.struct(source.columns)).alias("_first"))
+        .where(f"assert_true(_copies = 1, {complaint}) IS NULL")
+        .select("_first.*")
+    )
+
+
 def build_change_batch(rows: DataFrame, rules: Sequence[ChangeRule]) -> DataFrame:
     """Flag rows with the ``operation`` of the first rule they meet, in one pass; drop the rest."""
     changed = [
@@ -94,16 +114,18 @@ def merge_into(
 
     The job fails if the source names a key twice, because the outcome would be ambiguous.
     """
-    merged = _merged(target, source, on, clauses, ["true"], "full", null_safe=False)
-    return merged.where("target IS NOT NULL").select("target.*")
+    decided = _decided(target, refuse_repeats(source, on), on, clauses, "full", null_safe=False)
+    outcome = decided.selectExpr("IF(decision IS NULL, target, decision.after) AS row")
+    return outcome.where("row IS NOT NULL").select("row.*")
 
 
-def update_actions(
-    rows: DataFrame, assignments: Assignments, where: Expression = "true"
-) -> DataFrame:
-    """The actions of ``update_rows``, as a single step."""
-    action = _action(UPDATE, F.struct("*"), _assigned(rows.schema, assignments))
-    return rows.where(as_column(where)).select(action.alias("step_0"))
+def update_actions(rows: DataFrame, assignments: Assignments, where: Expression) -> DataFrame:
+    """For each row that an update matches, the ``action`` and the row ``before`` and ``after``."""
+    return rows.where(as_column(where)).select(
+        F.lit(UPDATE).alias("action"),
+        F.struct("*").alias("before"),
+        _assigned(rows.schema, assignments).alias("after"),
+    )
 
 
 def merge_actions(
@@ -111,16 +133,60 @@ def merge_actions(
     source: DataFrame,
     on: Sequence[str],
     clauses: Sequence[Clause],
-    steps: Sequence[str] = ("true",),
     null_safe: bool = False,
 ) -> DataFrame:
-    """The actions of successive merges, one for the source rows of each SQL condition in ``steps``.
+    """For each row that a merge affects, the ``action`` and the row ``before`` and ``after``.
 
-    Every step sees the outcome of the one before, yet the target is joined only once: a key's
-    source rows travel side by side. With ``null_safe``, null keys match each other.
+    The source must name no key twice. With ``null_safe``, null keys match each other.
     """
-    merged = _merged(target, source, on, clauses, steps, "left", null_safe)
-    return merged.select([f"step_{index}" for index in range(len(steps))])
+    # Unlike an outer join, an inner one lets Spark split a key that has masses of target rows.
+    join_type = "left" if any(clause.action == INSERT for clause in clauses) else "inner"
+    return (
+        _decided(target, source, on, clauses, join_type, null_safe)
+        .where("decision IS NOT NULL")
+        .selectExpr("decision.action", "target AS before", "decision.after")
+    )
+
+
+def backlog_actions(
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    clauses: Sequence[Clause],
+    step: str,
+    steps: Sequence[int],
+    newest_by: str | None = None,
+) -> DataFrame:
+    """What successive merges do to each key: one merge for each of ``steps`` in column ``step``.
+
+    Gives the row ``before`` them all and the list of ``actions``, each with its ``step``,
+    ``action`` and the row ``after`` it. Of a step's rows for one key, that with the highest
+    ``newest_by`` counts; without that column a repeated key is an error.
+
+    Every step sees the outcome of the one before, yet the source is shuffled and the target joined
+    only once: a key's rows, at most one per step, are folded over its stored row. The fold is a
+    SQL lambda, so the clauses must be written as SQL text.
+    """
+    if newest_by is None:
+        source, newest_by = refuse_repeats(source, [*on, step]), step
+    row = f"struct({', '.join(map(identifier, source.columns))})"
+    per_step = ", ".join(f"max_by({row}, {newest_by}) FILTER (WHERE {step} = {n})" for n in steps)
+    arrivals = source.groupBy(*on).agg(F.expr(f"array_compact(array({per_step})) AS arrivals"))
+
+    decision = " ".join(_case_sql(clause, target.schema, source.columns, step) for clause in clauses)
+    row_type = ", ".join(f"{identifier(name)}: {sql_type}" for name, sql_type in target.dtypes)
+    fold = f"""aggregate(
+        arrivals,
+        CAST(array() AS array<struct<step: int, action: string, after: struct<{row_type}>>>),
+        (done, source) -> done || array_compact(transform(
+            array(IF(size(done) = 0, before, element_at(done, -1).after)),
+            target -> CASE {decision} END)))"""
+    return (
+        _with_target(arrivals, target, on, "left", null_safe=False)
+        .withColumnRenamed("target", "before")
+        .select("before", once(actions=fold))
+        .where("size(actions) > 0")
+    )
 
 
 def same_key(left: str, right: str, on: Sequence[str], null_safe: bool = False) -> Column:
@@ -129,69 +195,56 @@ def same_key(left: str, right: str, on: Sequence[str], null_safe: bool = False)
     return F.expr(" AND ".join(f"{left}.{k} {equals} {right}.{k}" for k in map(identifier, on)))
 
 
-def _merged(
+def _with_target(
+    rows: DataFrame, target: DataFrame, on: Sequence[str], join_type: str, null_safe: bool
+) -> DataFrame:
+    """``rows`` with the matching row of the target as the struct ``target``."""
+    stored = target.selectExpr(*map(identifier, on), "struct(*) AS target").alias("stored")
+    matches = same_key("arriving", "stored", on, null_safe)
+    return rows.alias("arriving").join(stored, matches, join_type)
+
+
+def _decided(
     target: DataFrame,
     source: DataFrame,
     on: Sequence[str],
     clauses: Sequence[Clause],
-    steps: Sequence[str],
     join_type: str,
     null_safe: bool,
 ) -> DataFrame:
-    """Per key, each step's action as ``step_<n>``, and the row left at the end as ``target``."""
-    copied = {name: f"source.{identifier(name)}" for name in target.columns if name in source.columns}
-    decided = once(step=F.coalesce(*[_decision(c, target.schema, copied) for c in clauses]))
-    stored = target.selectExpr(*map(identifier, on), "struct(*) AS target").alias("stored")
-    rows = (
-        _side_by_side(source, on, steps)
-        .alias("arriving")
-        .join(stored, same_key("arriving", "stored", on, null_safe), join_type)
-        .select("target", *[f"source_{n}" for n in range(len(steps))])
-    )
-    for n in range(len(steps)):
-        rows = (
-            rows.withColumnRenamed(f"source_{n}", "source")
-            .select("*", decided)
-            .selectExpr(
-                "* EXCEPT (source, target, step)",
-                "IF(step IS NULL, target, step.after) AS target",
-                f"step AS step_{n}",
-            )
+    """Each ``target`` row with the ``decision`` of the first clause that applies, if any does."""
+    decisions = []
+    for clause in clauses:
+        after = _assigned(target.schema, clause.values(target.columns, source.columns), "target.")
+        decision = F.struct(
+            F.lit(clause.action).alias("action"),
+            (F.lit(None) if clause.action == DELETE else after).alias("after"),
         )
-    return rows
-
-
-def _side_by_side(source: DataFrame, on: Sequence[str], steps: Sequence[str]) -> DataFrame:
-    """One row per key, with each step's source row as ``source_<n>``. A repeated key is an error."""
-    row = f"struct({', '.join(map(identifier, source.columns))})"
-    most_copies = f"greatest(0, {', '.join(f'count_if({step})' for step in steps)})"
-    complaint = f"'the merge source repeats ' || to_json(struct({', '.join(map(identifier, on))}))"
+        matches = F.expr(f"source IS NOT NULL AND {clause.match_sql}")
+        decisions.append(F.when(matches & as_column(clause.condition), decision))
+    arriving = source.selectExpr(*map(identifier, on), "struct(*) AS source")
+    paired = _with_target(arriving, target, on, join_type, null_safe)
+    return paired.select("target", once(decision=F.coalesce(*decisions)))
+
+
+def _case_sql(clause: Clause, schema: StructType, source_columns: Sequence[str], step: str) -> str:
+    """A clause as one branch of a SQL ``CASE``."""
+    values = _values(schema, clause.values(schema.names, source_columns), "target.")
+    if not all(isinstance(expression, str) for expression in (clause.condition, *values)):
+        raise TypeError("the clauses for a backlog must be SQL text")
+    after = "NULL" if clause.action == DELETE else f"struct({', '.join(values)})"
     return (
-        source.groupBy(*on)
-        .agg(
-            F.expr(f"{most_copies} AS _copies"),
-            *[F.expr(f"first({row}) FILTER (WHERE {s}) AS source_{n}") for n, s in enumerate(steps)],
-        )
-        .where(f"assert_true(_copies <= 1, {complaint}) IS NULL")
-        .drop("_copies")
+        f"WHEN {clause.match_sql} AND ({clause.condition}) "
+        f"THEN struct(source.{step} AS step, '{clause.action}' AS action, {after} AS after)"
     )
 
 
-def _decision(clause: Clause, schema: StructType, copied: Assignments) -> Column:
-    """The clause's action on the current ``source`` and ``target``, or null if it does not apply."""
-    sides = f"source IS NOT NULL AND target IS {'NULL' if clause.action == INSERT else 'NOT NULL'}"
-    assignments = copied if clause.assignments is None else clause.assignments
-    after = F.lit(None) if clause.action == DELETE else _assigned(schema, assignments, "target.")
-    applies = F.expr(sides) & as_column(clause.condition)
-    return F.when(applies, _action(clause.action, F.col("target"), after))
-
-
-def _action(name: str, before: Column, after: Column) -> Column:
-    return F.struct(F.lit(name).alias("action"), before.alias("before"), after.alias("after"))
+def _assigned(schema: StructType, assignments: Assignments, prefix: str = "") -> Column:
+    return F.struct([as_column(value) for value in _values(schema, assignments, prefix)])
 
 
-def _assigned(schema: StructType, assignments: Assignments, prefix: str = "") -> Column:
-    """A struct of the schema's columns, with assigned values cast to their column's type."""
+def _values(schema: StructType, assignments: Assignments, prefix: str) -> list[Expression]:
+    """The schema's columns, with assigned values cast to their column's type."""
     if unknown := set(assignments) - set(schema.names):
         raise ValueError(f"cannot assign to unknown columns {sorted(unknown)}")
     values = []
@@ -199,7 +252,7 @@ def _assigned(schema: StructType, assignments: Assignments, prefix: str = "") ->
         name, sql_type = identifier(column.name), column.dataType.simpleString()
         value = assignments.get(column.name, prefix + name)
         if isinstance(value, str):
-            values.append(F.expr(f"CAST({value} AS {sql_type}) AS {name}"))
+            values.append(f"CAST({value} AS {sql_type}) AS {name}")
         else:
             values.append(value.cast(sql_type).alias(column.name))
-    return F.struct(values)
+    return values

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from dimlake.functions.sql import Expression, as_column
+from dimlake.functions.sql import Expression, as_column, named
 
 
 def distribution_skew(
@@ -19,20 +19,16 @@ def distribution_skew(
     A row's slice is its integer key modulo ``slices``; pass a hash for other keys. A candidate is
     skewed if its largest slice exceeds ``tolerance`` times its smallest.
     """
-    placements = [
-        F.struct(
-            F.lit(name).alias("distribution_key"),
-            F.pmod(as_column(key), F.lit(slices)).cast("int").alias("slice"),
-        )
-        for name, key in candidates.items()
-    ]
+    placements = {name: F.pmod(as_column(key), F.lit(slices)) for name, key in candidates.items()}
     every_slice = rows.sparkSession.range(slices, numPartitions=1).select(
-        F.explode(F.lit(list(candidates))), F.col("id").cast("int"), F.lit(0)
+        F.lit(0), F.explode(F.lit(list(candidates))), "id"
     )
     return (
-        rows.select(F.inline(F.array(placements)), F.lit(1).alias("row_count"))
+        rows.groupBy(named(placements))
+        .agg(F.count("*").alias("row_count"))
+        .unpivot("row_count", list(candidates), "distribution_key", "slice")
         .union(every_slice)
-        .groupBy("distribution_key", "slice")
+        .groupBy("distribution_key", F.col("slice").cast("int").alias("slice"))
         .agg(F.sum("row_count").alias("row_count"))
         .selectExpr(
             "*",

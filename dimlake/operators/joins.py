@@ -10,15 +10,20 @@ _LASTING_DAYS = 366
 _ANY_SLOT = -1
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows``, and mark them for broadcast only if they fit in ``max_bytes``.
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` take at most ``max_bytes``. Measuring them runs a job.
 
-    This runs a job. It pays where Spark's estimate is far too high, as after an aggregation, and
-    the other side of the join would otherwise be shuffled whole.
+    It pays where Spark's estimate is far too high, as after an aggregation, and the other side of
+    a join would otherwise be shuffled whole.
     """
     text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
     size = rows.agg(F.sum(F.octet_length(text) + 8 * (len(rows.columns) + 1))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are measured to fit; else the join shuffles as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def join_valid_at(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

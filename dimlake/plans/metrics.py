@@ -33,9 +33,9 @@ def with_commission(dimensions: Dimensions) -> Dimensions:
     return replace(dimensions, supplier=supplier)
 
 
-def order_totals_with_v2(mirror: Mirror) -> DataFrame:
+def order_totals_with_v2(mirror: Mirror, dimensions: Dimensions | None = None) -> DataFrame:
     """Order totals that have ``revenue_v2`` beside ``net_revenue``, which is version 1."""
-    dimensions = with_commission(Dimensions.of(mirror))
+    dimensions = with_commission(dimensions or Dimensions.of(mirror))
     return order_totals(mirror, dimensions, {"revenue_v2": NET_REVENUE_FORMULAS["v2"]})
 
 

@@ -24,6 +24,17 @@ NET_REVENUE = "CAST(l_extendedprice * (1 - l_discount) AS decimal(18,4))"
 
 MEASURES = ("quantity", "gross_revenue", "net_revenue", "taxed_revenue", "line_count")
 
+# The columns of an order line that its lookups and measures need.
+PRICED_LINE = [
+    "l_orderkey",
+    "l_partkey",
+    "l_suppkey",
+    "l_quantity",
+    "l_extendedprice",
+    "l_discount",
+    "l_tax",
+]
+
 FACT_COLUMNS = [
     "date_sk",
     "customer_sk",
@@ -83,7 +94,17 @@ def sale_lines(mirror: Mirror, dimensions: Dimensions | None = None) -> DataFram
     dimensions = dimensions or Dimensions.of(mirror)
     lines = mirror.lineitem.withColumnRenamed("l_orderkey", "order_number")
     ordered = lines.join(keyed_orders(mirror.orders, dimensions), "order_number")
-    return _with_measures(_with_product_and_supplier(ordered, dimensions))
+    return _with_measures(_with_product_and_supplier(ordered, dimensions)).selectExpr(
+        "*",
+        "l_linenumber AS line_number",
+        "l_extendedprice AS extended_price",
+        "l_discount AS discount",
+        "l_tax AS tax",
+        "l_returnflag AS return_flag",
+        "l_linestatus AS line_status",
+        "l_shipdate AS ship_date",
+        "l_receiptdate AS receipt_date",
+    )
 
 
 def order_totals(
@@ -129,17 +150,9 @@ def _with_product_and_supplier(lines: DataFrame, dimensions: Dimensions) -> Data
 def _with_measures(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         "*",
-        "l_linenumber AS line_number",
         "l_quantity AS quantity",
-        "l_extendedprice AS extended_price",
-        "l_discount AS discount",
-        "l_tax AS tax",
         "CAST(l_extendedprice AS decimal(18,4)) AS gross_revenue",
         f"{NET_REVENUE} AS net_revenue",
         f"CAST({NET_REVENUE} * (1 + l_tax) AS decimal(18,4)) AS taxed_revenue",
-        "l_returnflag AS return_flag",
-        "l_linestatus AS line_status",
-        "l_shipdate AS ship_date",
-        "l_receiptdate AS receipt_date",
         "1L AS line_count",
     )

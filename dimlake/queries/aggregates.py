@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from dimlake.jobs.aggregates import MirrorSales, aggregate_status, refresh_all
 from dimlake.jobs.customer_changes import overwrite_segments
 from dimlake.jobs.versioned_star import VersionedStar
+from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import FULL, StoredAggregate
 from dimlake.plans import revenue
+from dimlake.plans.dimensions import dim_customer
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, DASHBOARD_KEYS, MONTHLY_REVENUE_V2
 from dimlake.plans.star import order_totals
@@ -50,13 +52,15 @@ FROM sales WHERE {IN_CALENDAR} GROUP BY ALL"""
 def mv_refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite customers' segments, which regroups old sales, and recompute the aggregate."""
     folder = new_folder(spark, "star")
-    star = VersionedStar.load(Mirror.read(spark, data_dir), folder)
+    members = dim_customer(read_table(spark, data_dir, "oltp_customer"))
+    customers = LakeTable.create_from(members, f"{folder}/dim_customer")
+    sales = MirrorSales(spark, data_dir, customers)
     aggregate = StoredAggregate(spark, f"{folder}/dashboard", replace(DASHBOARD, refresh_mode=FULL))
-    aggregate.refresh(star)
+    aggregate.refresh(sales)
     before = aggregate.read().selectExpr(*DASHBOARD_KEYS, "line_count AS previous_line_count")
 
-    overwrite_segments(star.dimensions["customer"], read_table(spark, data_dir, "customer_history"))
-    aggregate.refresh(star)
+    overwrite_segments(customers, read_table(spark, data_dir, "customer_history"))
+    aggregate.refresh(sales)
     after = aggregate.read().drop("taxed_revenue", "quantity")
     return after.join(before, list(DASHBOARD_KEYS), "left").fillna({"previous_line_count": 0})
 

@@ -44,9 +44,7 @@ def recluster_interleaved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact in Z-order of date and customer, and show what each zone covers."""
     star = Namespace.scratch(spark, "star")
     star.save(FACT, fact_sales(Mirror.read(spark, data_dir)))
-    rebuilt = layout.rebuild_interleaved(
-        star, FACT, ["order_date", "customer_sk"], spread_by=["order_number", "line_number"]
-    )
+    rebuilt = layout.rebuild_interleaved(star, FACT, ["order_date", "customer_sk"])
     return (
         star.read(rebuilt)
         .groupBy("zone")

@@ -12,12 +12,14 @@ class Layout:
 
     Rows with the same ``distribute_by`` value are written together, and each file is ordered by
     ``sort_by`` so that readers can skip most of it. With ``buckets`` the catalog also records the
-    distribution, and tables that share it are joined without a shuffle.
+    distribution, and tables that share it are joined without a shuffle. Each value of
+    ``partition_by`` gets a folder of its own.
     """
 
     distribute_by: str | None = None
     sort_by: tuple[str, ...] = ()
     buckets: int | None = None
+    partition_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.buckets and not self.distribute_by:
@@ -29,11 +31,18 @@ class Layout:
         Rows are rebalanced instead of repartitioned: Spark then measures the shuffle and spreads a
         key that holds too many rows over several tasks.
         """
-        if self.buckets:
-            bucket = F.pmod(F.hash(self.distribute_by), F.lit(self.buckets))
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-            writer = rows.write.bucketBy(self.buckets, self.distribute_by)
-            return writer.sortBy(*self.sort_by) if self.sort_by else writer
+        writer = self._bucketed(rows) if self.buckets else self._clustered(rows)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
+    def _bucketed(self, rows: DataFrame) -> DataFrameWriter:
+        bucket = F.pmod(F.hash(self.distribute_by), F.lit(self.buckets))
+        rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        writer = rows.write.bucketBy(self.buckets, self.distribute_by)
+        return writer.sortBy(*self.sort_by) if self.sort_by else writer
+
+    def _clustered(self, rows: DataFrame) -> DataFrameWriter:
         if self.distribute_by:
             rows = rows.hint("rebalance", self.distribute_by)
-        return (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimlake.sources.catalog import COMPRESSION
 
+_BATCH_PREFIX = "received "
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -85,14 +87,20 @@ def apply_batches(
     # In a stream, the current time is that of the micro-batch and is kept in the checkpoint.
     stamped = stream.withColumn("received_ms", F.unix_millis(F.current_timestamp()))
     inbox = ParquetSink(stamped, folder, ["received_ms"])
-    done = set(already_applied)
+    done = {
+        int(batch.removeprefix(_BATCH_PREFIX))
+        for batch in already_applied
+        if batch.startswith(_BATCH_PREFIX)
+    }
 
     def apply_new_batches() -> None:
-        received = inbox.read()
-        for (stamp,) in sorted(received.select("received_ms").distinct().collect()):
-            if (batch := f"received {stamp}") not in done:
-                apply(received.where(F.col("received_ms") == stamp).drop("received_ms"), batch)
-                done.add(batch)
+        waiting = inbox.read()
+        if done:
+            waiting = waiting.where(f"received_ms NOT IN ({', '.join(map(str, done))})")
+        for (stamp,) in sorted(waiting.select("received_ms").distinct().collect()):
+            rows = waiting.where(F.col("received_ms") == stamp).drop("received_ms")
+            apply(rows, f"{_BATCH_PREFIX}{stamp}")
+            done.add(stamp)
 
     inbox.fill(pace, apply_new_batches)
     return inbox.read()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from dimlake.jobs.customer_changes import merge_segment_changes
 from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
+from dimlake.lake.maintenance import compact_if_due
 from dimlake.operators.changes import DELETE, INSERT, UPDATE, Clause, latest_per_key
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import MEASURES, sale_lines
+from dimlake.plans.star import PRICED_LINE, order_totals
 from dimlake.plans.web_sales import SALE_KEY
-from dimlake.sources.tables import local_frame
 from dimlake.streaming.inbox import CATCH_UP, Pace, apply_batches
 
 _KNOWN_OPERATION = "coalesce(operation IN ('I', 'U', 'D'), false)"
@@ -49,7 +49,9 @@ def apply_sale_changes(
         new_deletes = known.where("operation = 'D'").groupBy(SALE_KEY).max("change_id")
         ledger.append(new_deletes.toDF(*SALE_KEY, "change_id"), batch=batch)
         source = newest.withColumnRenamed("change_id", "last_change_id")
-        sales.merge(source, SALE_KEY, _NEWEST_WINS, batch=batch)
+        sales.merge(source, SALE_KEY, _NEWEST_WINS, unique_keys=True, batch=batch)
+        compact_if_due(ledger)
+        compact_if_due(sales)
 
     received = apply_batches(changes, folder, merge, sales.applied_batches(), pace)
     return received.where(f"NOT {_KNOWN_OPERATION}")
@@ -62,6 +64,7 @@ def maintain_customer_history(
 
     def merge(batch_rows: DataFrame, batch: str) -> None:
         merge_segment_changes(dimension, batch_rows, batch)
+        compact_if_due(dimension)
 
     apply_batches(history, folder, merge, dimension.applied_batches(), pace)
 
@@ -69,15 +72,17 @@ def maintain_customer_history(
 def refresh_on_arrival(
     lines: DataFrame, mirror: Mirror, aggregate: StoredAggregate, folder: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Look arriving order lines up in the mirror, and add each micro-batch to a stored aggregate."""
-    sales = sale_lines(replace(mirror, lineitem=lines)).select(
-        "order_date", "region", "nation", "segment", "customer_key", *MEASURES
-    )
-    if aggregate.reflected_versions() is None:
-        aggregate.rebuild(local_frame(lines.sparkSession, [], sales.schema.toDDL()), {"batches": 0})
+    """Look each micro-batch of order lines up in the mirror, and add it to a stored aggregate."""
 
     def add(batch_rows: DataFrame, batch: str) -> None:
-        batches = aggregate.reflected_versions().get("batches", 0) + 1
-        aggregate.apply(batch_rows.withColumn("sign", F.lit(1)), {"batches": batches}, batch)
-
-    apply_batches(sales, folder, add, aggregate.applied_batches(), pace)
+        sales = order_totals(replace(mirror, lineitem=batch_rows))
+        if (reflected := aggregate.reflected_versions()) is None:
+            aggregate.rebuild(sales, {"batches": 1}, batch)
+        else:
+            versions = {"batches": reflected.get("batches", 0) + 1}
+            aggregate.apply(sales.withColumn("sign", F.lit(1)), versions, batch)
+
+    priced = lines.select(PRICED_LINE)
+    received = apply_batches(priced, folder, add, aggregate.applied_batches(), pace)
+    if aggregate.reflected_versions() is None:
+        aggregate.rebuild(order_totals(replace(mirror, lineitem=received)), {"batches": 0})

@@ -40,6 +40,20 @@ def test_interleaved_files_cover_contiguous_zones_and_split_a_hot_one(spark, nam
     assert max(map(len, files)) < 1000
 
 
+def test_exact_copies_are_interleaved_by_several_tasks(spark, namespace, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    namespace.save("t", spark.range(4000).selectExpr("1 AS a", "1 AS b"))
+    rebuilt = layout.rebuild_interleaved(namespace, "t", ["a", "b"])
+    assert max(map(len, column_per_file(namespace.path(rebuilt), "zone"))) < 1000
+
+
+def test_a_second_promotion_keeps_the_first_backup(spark, namespace):
+    namespace.save("t", spark.range(9))
+    for _ in range(2):
+        layout.promote(namespace, "t", layout.rebuild(namespace, "t", Layout("id")))
+    assert [namespace.read(table).count() for table in namespace.tables()] == [9, 9, 9]
+
+
 def test_statements_come_from_colocated_tables_without_any_exchange(mirror, namespace):
     layout.store_colocated(Star.of(mirror), namespace, mirror.lineitem.count())
     plan = executed_plan(layout.colocated_statements(namespace))

@@ -50,6 +50,19 @@ def test_table_properties_decide_what_is_worth_compacting(fragmented):
     assert maintenance.partitions_to_compact(fragmented) == {2000}
 
 
+def test_small_commits_are_compacted_unless_their_partition_dwarfs_them(spark, table, rows):
+    table.set_properties({"min_small_files": 3})
+    large = spark.range(50_000).selectExpr("int(id) k", "md5(string(id)) v", "DATE '1999-01-01' day")
+    table.append(large)
+    for key in (5, 6):
+        table.append(rows((key, "e", date(1999, 1, 1)), (key, "e", date(2000, 1, 1))))
+        maintenance.compact_if_due(table)
+
+    latest = table.snapshot()
+    assert [s.operation for s in table.log.history()[-3:]] == ["append", "append", "replace"]
+    assert [len(latest.select(partitions={year})) for year in (1999, 2000)] == [4, 1]
+
+
 def test_after_a_new_partitioning_a_range_opens_only_its_months(table, loaded):
     maintenance.change_partitioning(table, Partitioning("day", "month"))
     (file,) = table.read_range("day", date(2000, 1, 1), date(2000, 12, 1)).inputFiles()

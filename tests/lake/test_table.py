@@ -132,6 +132,30 @@ def test_schema_changes_write_no_data(table, frame):
     assert len(table.read_range("sold", date(2001, 1, 1), date(2002, 1, 1)).inputFiles()) == 1
 
 
+def test_a_merge_inserts_the_default_of_a_column_that_its_source_lacks(table, rows):
+    table.add_column("rate", "int", default="7")
+    table.update({"rate": "8"}, where="k = 1")
+    table.merge(rows((1, "x", None), (5, "new", None)), ["k"], UPSERT)
+    assert_rows(table.read().where("k IN (1, 5)").select("k", "rate"), [(1, 8), (5, 7)])
+
+
+def test_a_backfill_updates_every_row_and_leaves_no_deletes(table, loaded):
+    filled = table.backfill({"v": "string(k)"})
+    assert (filled.updated_rows, filled.total_rows) == (4, 4)
+    assert_rows(table.read().select("v"), [("1",), ("2",), ("3",), ("4",)])
+    assert "Join" not in executed_plan(table.read())
+    table.restore(1)
+    assert_rows(table.read(), loaded)
+
+
+def test_a_backlog_needs_a_rule_for_keys_that_a_batch_repeats(table, frame):
+    backlog = frame("k int, v string, batch string", [(9, "b", "one"), (9, "a", "one")])
+    with pytest.raises(Exception, match="the merge source repeats"):
+        table.merge_batches(backlog, ["k"], UPSERT, "batch", ["one"])
+    table.merge_batches(backlog, ["k"], UPSERT, "batch", ["one"], newest_by="v")
+    assert_rows(table.read().where("k = 9"), [(9, "b", None)])
+
+
 @pytest.mark.parametrize(
     "change",
     [
