@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import order_totals
 from dimlake.sources.catalog import COMPRESSION, Namespace
 from dimlake.sources.files import Folder
-from dimlake.workspace import materialize
+from dimlake.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -55,12 +56,12 @@ def backfill_monthly_snapshot(
     runs = activity.activity_runs(order_totals(mirror), dim_customer(mirror.customer), months)
     folder = Folder(star.spark, star.path(MONTHLY_SNAPSHOT))
     pending = [y for y in years if y in reload or not folder.exists(f"snapshot_year={y}/_SUCCESS")]
-    if len(pending) > 1:
-        runs = materialize(runs, "activity_runs")
-    for done, year in enumerate(pending, start=1):
-        rows = activity.monthly_snapshot(runs, months_of_years(year, year))
-        rows.write.parquet(f"{folder.root}/snapshot_year={year}", "overwrite", compression=COMPRESSION)
-        logger.info("snapshot of %d written, %d of %d years", year, done, len(pending))
+    with staged(runs, "activity_runs") if len(pending) > 1 else nullcontext(runs) as stored_runs:
+        for done, year in enumerate(pending, start=1):
+            activity.monthly_snapshot(stored_runs, months_of_years(year, year)).write.parquet(
+                f"{folder.root}/snapshot_year={year}", "overwrite", compression=COMPRESSION
+            )
+            logger.info("snapshot of %d written, %d of %d years", year, done, len(pending))
 
     columns = activity.monthly_snapshot(runs, months).schema.toNullable().toDDL()
     star.register(MONTHLY_SNAPSHOT, f"{columns}, snapshot_year int", partition_by=["snapshot_year"])

@@ -11,8 +11,15 @@ from dimlake.operators.changes import INSERT, UPDATE, Clause
 from dimlake.operators.joins import fits_broadcast, join_valid_at
 from dimlake.operators.sampling import reclassify_sample
 from dimlake.operators.scd import newest_values, scd2_merge_rows
-from dimlake.plans.dimensions import CUSTOMER_TRACKING, SEGMENTS, segment_changes
+from dimlake.plans.dimensions import (
+    CUSTOMER_TRACKING,
+    SEGMENTS,
+    dim_customer_history,
+    segment_changes,
+)
 from dimlake.sources.export import read_export, write_delimited
+from dimlake.sources.schemas import TABLES
+from dimlake.sources.tables import local_frame
 from dimlake.workspace import materialize
 
 
@@ -23,7 +30,15 @@ def overwrite_segments(dimension: LakeTable, history: DataFrame) -> None:
     dimension.merge(newest, ["customer_key"], [overwrite], unique_keys=True)
 
 
-def merge_segment_changes(dimension: LakeTable, history: DataFrame, batch: str | None = None) -> None:
+def start_customer_history(customer: DataFrame, path: str) -> LakeTable:
+    """Store a type 2 dimension that has seen no change yet, unless the table exists."""
+    no_history = local_frame(customer.sparkSession, [], TABLES["customer_history"].ddl)
+    return LakeTable.create_from(dim_customer_history(customer, no_history), path)
+
+
+def merge_segment_changes(
+    dimension: LakeTable, history: DataFrame, batch: str | None = None
+) -> None:
     """Type 2: work changes into the stored versions, in one commit, however late they are."""
     rows = scd2_merge_rows(dimension.read(), segment_changes(history), CUSTOMER_TRACKING)
     upsert = [Clause(UPDATE), Clause(INSERT)]

@@ -14,7 +14,7 @@ from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import order_totals
 from dimlake.sources.catalog import Namespace
 from dimlake.sources.tables import local_frame
-from dimlake.workspace import materialize, unique_name
+from dimlake.workspace import staged, unique_name
 
 MODEL = "lapse_model"
 SCORES = "customer_lapse_scores"
@@ -60,7 +60,8 @@ def train(examples: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(materialize(cells.orderBy(cells.columns), "lapse_cells"))
+    with staged(cells.orderBy(cells.columns), "lapse_cells") as stored_cells:
+        return Pipeline(stages=stages).fit(stored_cells)
 
 
 def score_customers(
@@ -72,12 +73,10 @@ def score_customers(
     """
     months = months_of_years(first_year, year + 1)[:-11]
     runs = activity.activity_runs(order_totals(mirror), dim_customer(mirror.customer), months)
-    examples = materialize(january_examples(activity.monthly_snapshot(runs, months)), "lapse")
-
     model_path = f"{star.path(MODEL)}/{unique_name(str(year))}"
-    train(examples.where(F.col("year") < year)).save(model_path)
-
-    # The fitted object refers to the session and cannot be sent to executors; the stored one can.
-    scored = PipelineModel.load(model_path).transform(examples.where(F.col("year") == year))
-    lapse_score = vector_to_array(F.col("probability"))[1].alias("lapse_score")
-    return star.save(SCORES, scored.select("customer_sk", "orders_12m", "lapsed", lapse_score))
+    with staged(january_examples(activity.monthly_snapshot(runs, months)), "lapse") as examples:
+        train(examples.where(F.col("year") < year)).save(model_path)
+        # The fitted object refers to the session and cannot be sent to executors; a loaded one can.
+        scored = PipelineModel.load(model_path).transform(examples.where(F.col("year") == year))
+        lapse_score = vector_to_array(F.col("probability"))[1].alias("lapse_score")
+        return star.save(SCORES, scored.select("customer_sk", "orders_12m", "lapsed", lapse_score))

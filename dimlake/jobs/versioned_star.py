@@ -1,15 +1,19 @@
 """The sales star in versioned tables, for loads in batches and aggregates that follow them."""
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimlake.errors import DimlakeError
 from dimlake.functions.dates import in_years
 from dimlake.functions.money import TOTAL, total
 from dimlake.lake import LakeTable, Partitioning
 from dimlake.lake.aggregates import Versions
 from dimlake.lake.inspection import table_history
+from dimlake.operators.changes import INSERT, UPDATE, Clause
 from dimlake.parallel import for_each
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.metrics import NET_REVENUE_FORMULAS, with_commission
@@ -20,8 +24,16 @@ logger = logging.getLogger(__name__)
 
 BY_ORDER_YEAR = Partitioning("order_date", "year")
 
-_DIMENSIONS = ("customer", "product", "supplier", "geography")
+# Each dimension, and those of its attributes that stored sales are reported under.
+_DIMENSIONS = {
+    "customer": ("segment",),
+    "product": (),
+    "supplier": ("commission",),
+    "geography": ("nation", "region"),
+}
+
 _ARRIVAL_PREFIX = "arrived "
+_CUTOFF_PREFIX = "loaded before "
 
 
 class VersionedStar:
@@ -44,6 +56,30 @@ class VersionedStar:
         for_each(star.spark, lambda load: LakeTable.create_from(*load), loads)
         return star
 
+    def catch_up(self, mirror: Mirror, cutoff: date) -> None:
+        """The periodic load: upsert all members, then append the lines loaded before ``cutoff``.
+
+        The cutoff is recorded in the fact's commit, and the next run goes on from there. The first
+        run creates the tables.
+        """
+        planned = with_commission(Dimensions.of(mirror))
+        schema = fact_sales(mirror, planned).schema
+        LakeTable.create(self.spark, self.fact.path, schema, BY_ORDER_YEAR)
+        cutoffs = self.fact.applied_batches(_CUTOFF_PREFIX)
+        if not cutoffs and self.fact.snapshot().total_rows:
+            raise DimlakeError(f"{self.fact.path} does not record which lines it already holds")
+        previous = max(map(date.fromisoformat, cutoffs), default=None)
+        if previous and cutoff <= previous:
+            return
+
+        for_each(self.spark, lambda r: _upsert(self.dimensions[r], getattr(planned, r)), _DIMENSIONS)
+        lines = mirror.lineitem.where(F.col("loaded_on") < cutoff)
+        if previous:
+            lines = lines.where(F.col("loaded_on") >= previous)
+        sales = self.sales_of(replace(mirror, lineitem=lines))
+        loaded = self.fact.append(sales, batch=f"{_CUTOFF_PREFIX}{cutoff}")
+        logger.info("%d sales were loaded before %s", loaded.inserted_rows, cutoff)
+
     def sales_of(self, mirror: Mirror) -> DataFrame:
         """Fact rows for the mirror's order lines, keyed against the stored dimensions."""
         return fact_sales(mirror, self._dimensions_at(self.versions()))
@@ -55,13 +91,23 @@ class VersionedStar:
         return self._sales(self.fact.read(versions["fact"]), versions)
 
     def changes(self, since: Versions, until: Versions) -> DataFrame | None:
-        """The fact's changed rows; None if a dimension changed, since that regroups old sales."""
-        if any(since.get(role) != until[role] for role in _DIMENSIONS):
-            return None
+        """The fact's changed rows; None if a change to a dimension regroups old sales."""
         if since["fact"] < self.fact.log.oldest_version():
             return None
+        if any(self._regroups(role, since[role], until[role]) for role in _DIMENSIONS):
+            return None
         return self._sales(self.fact.changes(since["fact"], until["fact"]), until)
 
+    def _regroups(self, role: str, since: int, until: int) -> bool:
+        """Whether a member lost a reported value. New members and other attributes do no harm."""
+        dimension = self.dimensions[role]
+        if since == until:
+            return False
+        if since < dimension.log.oldest_version():
+            return True
+        members = dimension.changes(since, until).groupBy(f"{role}_sk", *_DIMENSIONS[role])
+        return not members.agg(F.sum("sign").alias("balance")).where("balance < 0").isEmpty()
+
     def _dimensions_at(self, versions: Versions) -> Dimensions:
         return Dimensions(**{role: t.read(versions[role]) for role, t in self.dimensions.items()})
 
@@ -77,7 +123,17 @@ class VersionedStar:
         )
 
 
-def load_arrivals(mirror: Mirror, path: str, partitioning: Partitioning = BY_ORDER_YEAR) -> LakeTable:
+def _upsert(dimension: LakeTable, members: DataFrame) -> None:
+    """Insert new members and rewrite those that differ. The first column is the key."""
+    differs = " OR ".join(f"NOT source.{name} <=> target.{name}" for name in members.columns)
+    clauses = [Clause(UPDATE, differs), Clause(INSERT)]
+    LakeTable.create(dimension.spark, dimension.path, members.schema)
+    dimension.merge(members, members.columns[:1], clauses, unique_keys=True)
+
+
+def load_arrivals(
+    mirror: Mirror, path: str, partitioning: Partitioning = BY_ORDER_YEAR
+) -> LakeTable:
     """Append the sales of each year of ``loaded_on`` to a fact as one commit, oldest year first.
 
     A late line lands in the partition of its order date. A year is recorded in the commit that
@@ -86,8 +142,7 @@ def load_arrivals(mirror: Mirror, path: str, partitioning: Partitioning = BY_ORD
     sales = sale_lines(mirror)
     fact = LakeTable.create(sales.sparkSession, path, sales.select(FACT_COLUMNS).schema, partitioning)
     years = [year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()]
-    applied = fact.applied_batches()
-    if pending := sorted(year for year in years if f"{_ARRIVAL_PREFIX}{year}" not in applied):
+    if pending := sorted(set(years) - set(map(int, fact.applied_batches(_ARRIVAL_PREFIX)))):
         due = sales.where(in_years("loaded_on", pending[0], pending[-1])).selectExpr(
             *FACT_COLUMNS, f"'{_ARRIVAL_PREFIX}' || year(loaded_on) AS arrival"
         )

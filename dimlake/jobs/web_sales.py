@@ -46,11 +46,7 @@ def merge_nights(table: LakeTable, change_folder: str) -> list[date]:
     """
     changes = table.spark.read.schema(WEB_SALES_CHANGES.ddl).parquet(change_folder)
     delivered = {row.batch_date for row in changes.select("batch_date").distinct().collect()}
-    applied = {
-        date.fromisoformat(batch.removeprefix(NIGHT_PREFIX))
-        for batch in table.applied_batches()
-        if batch.startswith(NIGHT_PREFIX)
-    }
+    applied = set(map(date.fromisoformat, table.applied_batches(NIGHT_PREFIX)))
     pending = sorted(delivered - applied)
     if pending and applied and pending[0] < max(applied):
         raise CheckFailed(f"the file of {pending[0]} arrived after {max(applied)} was merged")

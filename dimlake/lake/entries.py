@@ -19,6 +19,8 @@ from dimlake.operators.changes import DELETE, INSERT, UPDATE
 # The entries that each action makes. An update adds the new row and retires the old one.
 _CONTENTS = {INSERT: (DATA,), UPDATE: (DATA, DELETES), DELETE: (DELETES,)}
 
+_LANES = 4
+
 
 def additions(rows: DataFrame, draft: Snapshot, action: str = INSERT) -> DataFrame:
     """The entries that add ``rows``: in the draft's version, or in their own column ``_born``."""
@@ -122,7 +124,11 @@ def _placed(entries: DataFrame, draft: Snapshot, gather: bool) -> DataFrame:
 
 
 def _gathered(rows: DataFrame, draft: Snapshot) -> DataFrame:
-    return rows.hint("rebalance", "_partition") if draft.partitioning else rows.hint("rebalance")
+    """Shuffle rows into a few lanes per partition. Spark joins small lanes and splits large ones."""
+    if not draft.partitioning:
+        return rows.hint("rebalance")
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.hint("rebalance", "_partition", "_lane").drop("_lane")
 
 
 def _write(

@@ -1,6 +1,7 @@
 """A table whose every change is one all-or-nothing, numbered version."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -17,7 +18,7 @@ from dimlake.lake.snapshot import DATA, DELETES, Partitions, Snapshot, TableColu
 from dimlake.operators import changes
 from dimlake.operators.changes import INSERT, UPDATE, Assignments, Clause
 from dimlake.operators.joins import broadcast_if_small
-from dimlake.workspace import materialize
+from dimlake.workspace import staged
 
 # From this many rows on, a merge measures its source so that it can avoid shuffling the table.
 LARGE_TABLE_ROWS = 500_000
@@ -83,8 +84,10 @@ class LakeTable:
     def snapshot(self, version: int | None = None) -> Snapshot:
         return self.log.snapshot(version)
 
-    def applied_batches(self) -> set[str]:
-        return {snapshot.batch for snapshot in self.log.history() if snapshot.batch is not None}
+    def applied_batches(self, prefix: str = "") -> set[str]:
+        """The committed batches whose name starts with ``prefix``, less that prefix."""
+        names = (snapshot.batch for snapshot in self.log.history() if snapshot.batch is not None)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def read(
         self,
@@ -210,13 +213,12 @@ class LakeTable:
         match each other. ``properties`` are set in the same commit.
         """
         if draft := self._draft("overwrite", batch, properties):
-            if not unique_keys:
-                source = changes.refuse_repeats(source, on)
-            if draft.total_rows >= LARGE_TABLE_ROWS:
-                source = materialize(source, "merge_source")
-            target = self._merge_target(draft, source.select(*on), null_safe)
+            source = source if unique_keys else changes.refuse_repeats(source, on)
             clauses = _spelled_out(clauses, source, draft, born=str(draft.version))
-            self._apply(draft, changes.merge_actions(target, source, on, clauses, null_safe))
+            is_large = draft.total_rows >= LARGE_TABLE_ROWS
+            with staged(source, "merge_source") if is_large else nullcontext(source) as rows:
+                target = self._merge_target(draft, rows.select(*on), null_safe)
+                self._apply(draft, changes.merge_actions(target, rows, on, clauses, null_safe))
         return self.snapshot()
 
     def merge_batches(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimlake.functions.dates import elapsed_ms
+from dimlake.functions.sql import once
 from dimlake.functions.text import mentions
 
 SYSTEM_USER = 1
@@ -15,11 +16,16 @@ DASHBOARD_TARGET_MS = 5000
 def dashboard_queries(log: DataFrame) -> DataFrame:
     """Users' dashboard queries with their ``strategy``, aggregate or fact, and ``duration_ms``."""
     joins_the_star = mentions("querytxt", "dim_customer") & mentions("querytxt", "dim_geography")
-    strategy = F.when(mentions("querytxt", "mv_dashboard"), "aggregate").when(joins_the_star, "fact")
+    strategy = (
+        F.when(mentions("querytxt", "explain"), None)
+        .when(mentions("querytxt", "mv_dashboard"), "aggregate")
+        .when(joins_the_star, "fact")
+    )
     return (
-        log.where((F.col("userid") > SYSTEM_USER) & ~mentions("querytxt", "explain"))
-        .withColumns({"strategy": strategy, "duration_ms": elapsed_ms("starttime", "endtime")})
+        log.where(F.col("userid") > SYSTEM_USER)
+        .select("*", once(strategy=strategy))
         .where("strategy IS NOT NULL")
+        .withColumn("duration_ms", elapsed_ms("starttime", "endtime"))
     )
 
 

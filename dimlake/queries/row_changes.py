@@ -7,7 +7,7 @@ from dimlake.functions.dates import in_years
 from dimlake.jobs import web_sales as jobs
 from dimlake.lake import LakeTable
 from dimlake.lake.maintenance import compact
-from dimlake.operators.changes import merge_into
+from dimlake.operators.changes import latest_per_key, merge_into
 from dimlake.plans import web_sales as plans
 from dimlake.queries.common_sql import NIGHTLY_STATES, WEB_SALE_COLUMNS
 from dimlake.sources.catalog import Namespace
@@ -84,20 +84,20 @@ WHERE year(ws_sales_time) <= 2001
 
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the correction batch would do to each year and warehouse, without storing anything."""
+    """What the first night's file would do to each year and warehouse, with nothing stored."""
     sales = read_table(spark, data_dir, "web_sales")
-    before = sales.where("ws_sales_time < '2001-01-01'")
-    after = merge_into(before, plans.correction_batch(sales), plans.SALE_KEY, plans.FLAGGED_MERGE)
-    return plans.merge_effect(before, after)
+    changes = read_table(spark, data_dir, "web_sales_changes")
+    first_night = changes.where(F.col("batch_date") == changes.agg(F.min("batch_date")).scalar())
+    source = latest_per_key(first_night, plans.SALE_KEY, ["change_id"])
+    return plans.merge_effect(sales, merge_into(sales, source, plans.SALE_KEY, plans.FLAGGED_MERGE))
 
 
 MERGE_DRY_RUN_SQL = f"""
-SELECT year(ws_sales_time)::INT AS sale_year, ws_warehouse_sk,
-       count(*) FILTER (NOT merged) AS rows_before, count(*) FILTER (merged) AS rows_after,
+WITH {NIGHTLY_STATES}
+SELECT sale_year, ws_warehouse_sk, count(*) FILTER (version = 1) AS rows_before,
+       count(*) FILTER (version = least(2, (FROM latest))) AS rows_after,
        rows_after - rows_before AS row_change
-FROM (SELECT *, false AS merged FROM web_sales WHERE year(ws_sales_time) < 2001
-      UNION ALL SELECT *, true FROM ({WEB_SALES_MERGE_LIFECYCLE_SQL}))
-GROUP BY 1, 2"""
+FROM live WHERE version <= 2 GROUP BY 1, 2"""
 
 
 def nightly_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:

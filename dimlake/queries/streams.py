@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimlake.jobs.customer_changes import start_customer_history
 from dimlake.jobs.web_sales import load_sales
 from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
-from dimlake.plans.dimensions import dim_customer_history
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD
 from dimlake.queries.common_sql import (
@@ -16,8 +16,8 @@ from dimlake.queries.common_sql import (
     WEB_SALE_COLUMNS,
     parsed_lines,
 )
-from dimlake.sources.schemas import ORDERS, TABLES
-from dimlake.sources.tables import local_frame, read_table, stream_table
+from dimlake.sources.schemas import ORDERS
+from dimlake.sources.tables import read_table, stream_table
 from dimlake.streaming import upkeep
 from dimlake.streaming.ingest import ingest_lines
 from dimlake.workspace import new_folder
@@ -76,9 +76,8 @@ def stream_scd2_maintain(
 ) -> DataFrame:
     """Maintain the type 2 customer dimension from a stream of late and repeated changes."""
     folder = new_folder(spark, "history_star")
-    no_history = local_frame(spark, [], TABLES["customer_history"].ddl)
-    initial = dim_customer_history(read_table(spark, data_dir, "oltp_customer"), no_history)
-    dimension = LakeTable.create_from(initial, f"{folder}/dim_customer")
+    customers = read_table(spark, data_dir, "oltp_customer")
+    dimension = start_customer_history(customers, f"{folder}/dim_customer")
     history = stream_table(spark, data_dir, "customer_history", files_per_batch)
     upkeep.maintain_customer_history(history, dimension, f"{folder}/inbox")
     return dimension.read().select("customer_key", "segment", "valid_from", "valid_to", "is_current")

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.errors import DimlakeError
+from dimlake.sources.files import OwnedFolders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +38,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a frame that reads the result."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that only a ``with`` block needs. The copy goes afterwards."""
+    folders = OwnedFolders(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/dimlake")
+    name = folders.claim(f"{label}_")
+    try:
+        yield _stored(rows, f"{folders.root}/{name}")
+    finally:
+        folders.remove_if_owned(name)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,8 +3,9 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from dimlake.errors import CheckFailed
+from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs import customer_changes, metric_rollout, star_load
 from dimlake.jobs.aggregates import MirrorSales, refresh_all
 from dimlake.jobs.versioned_star import VersionedStar, load_arrivals
@@ -105,6 +106,26 @@ def test_new_sales_refresh_incrementally_and_new_segments_in_full(spark, mirror,
     assert monthly.refresh(star) == "full"
 
 
+def test_periodic_loads_take_each_line_once_and_keep_refreshes_incremental(spark, mirror, datasets, folder):
+    star = VersionedStar(spark, folder)
+    monthly = StoredAggregate(spark, f"{folder}/monthly", MONTHLY_REVENUE_V2)
+    richer = mirror.customer.withColumn("c_acctbal", F.expr("CAST(c_acctbal + 1 AS decimal(15,2))"))
+    star.catch_up(replace(mirror, customer=richer), date(1998, 1, 1))
+    monthly.refresh(star)
+
+    for cutoff in (date(9999, 1, 1), date(9999, 1, 1), date(1998, 1, 1)):
+        star.catch_up(mirror, cutoff)
+    assert star.fact.version == 2
+    assert star.dimensions["customer"].snapshot().updated_rows == mirror.customer.count()
+    assert monthly.refresh(star) == "incremental"
+    assert_rows(monthly.read(), run_sql(datasets["odd"], MV_MONTHLY_REVENUE_SQL))
+
+
+def test_a_fact_loaded_in_one_go_cannot_be_caught_up(mirror, folder):
+    with pytest.raises(DimlakeError, match="which lines"):
+        VersionedStar.load(mirror, folder).catch_up(mirror, date(1998, 1, 1))
+
+
 def test_rewriting_a_plain_table_changes_only_its_version(spark, mirror, folder):
     source = MirrorSales(spark, odd_tables.write(folder, odd_tables.GEOGRAPHY))
     before = source.versions()

@@ -52,6 +52,49 @@ def test_the_life_of_a_versioned_table(run, datasets, folder):
     ]
 
 
+def test_a_merge_is_inspected_and_undone(run, datasets, folder):
+    table = ("--table", f"{folder}/sales")
+    (load,) = run("load-sales", *table, "--data", datasets["odd"])
+    run("stream-sale-changes", *table, "--data", datasets["odd"], "--folder", f"{folder}/inbox")
+    key = ("--key", "ws_order_number", "ws_item_sk")
+    assert run("diff", *table, *key, "--since", "1")
+
+    run("restore", *table, "--version", "1")
+    run("repartition", *table, "--column", "ws_sales_time", "--unit", "month")
+    assert run("diff", *table, *key, "--since", "1") == []
+    assert len(run("read", *table, "--version", "1")) == load["total_rows"]
+    assert sum(file["row_count"] for file in run("files", *table)) == load["total_rows"]
+
+
+def test_sql_sees_the_models_and_versioned_tables(run, datasets, folder):
+    data = ("--data", datasets["odd"])
+    run("stream-segment-changes", *data, "--table", f"{folder}/dim", "--folder", f"{folder}/inbox")
+    sizes = "SELECT count(*) n FROM streamed UNION ALL SELECT count(*) FROM dim_customer_history"
+    streamed, built = run("sql", sizes, *data, "--versioned", "streamed", f"{folder}/dim")
+    assert streamed == built != {"n": 0}
+
+
+def test_a_stored_star_is_reclustered_analyzed_and_rolled_back(run, datasets, folder):
+    star = ("--folder", folder, "--namespace", unique_name("star"))
+    counts = run("load-star", *star, "--data", datasets["odd"])
+    run("recluster", "fact_sales", *star, "--distribute-by", "date_sk", "--sort-by", "date_sk")
+    statistics = run("analyze", "fact_sales", *star)
+    run("roll-back", "fact_sales", *star)
+    assert {"table_name": "fact_sales", "row_count": statistics[0]["row_count"]} in counts
+
+
+def test_the_periodic_update_leaves_no_aggregate_stale(run, datasets, folder):
+    for cutoff in ("1998-01-01", "2010-01-01"):
+        status = run("update-star", "--data", datasets["odd"], "--folder", folder, "--cutoff", cutoff)
+    assert [(row["reflected_version"], row["is_stale"]) for row in status] == [(2, False)] * 2
+
+
+def test_landed_text_is_streamed(run, datasets, folder):
+    run("stage-raw", "--data", datasets["odd"], "--folder", folder)
+    counts = run("stream-files", "lineitem", "--landing", f"{folder}/raw", "--folder", f"{folder}/t")
+    assert {row["table_name"]: row["row_count"] for row in counts} == {"rows": 5, "quarantine": 1}
+
+
 def test_an_expected_failure_is_a_message_and_a_status(spark, folder, capsys):
     assert main(["history", "--table", folder]) == 1
     assert "no versioned table" in capsys.readouterr().err

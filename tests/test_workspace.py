@@ -5,7 +5,7 @@ import pytest
 from dimlake.errors import DimlakeError
 from dimlake.parallel import for_each
 from dimlake.sources.files import Folder
-from dimlake.workspace import materialize, shared_folder
+from dimlake.workspace import materialize, shared_folder, staged
 
 
 def cluster_session(settings):
@@ -29,6 +29,14 @@ def test_a_materialized_frame_reads_files_in_the_shared_folder(spark):
     assert all(Folder(spark, file).uri.startswith(shared) for file in rows.inputFiles())
 
 
+def test_staged_rows_are_removed_even_if_their_block_fails(spark):
+    with pytest.raises(InterruptedError), staged(spark.range(3), "numbers") as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 3
+        raise InterruptedError
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_one_failure_among_parallel_actions_is_raised(spark):
     assert for_each(spark, lambda n: 6 // n, [1, 2, 3]) == [6, 3, 2]
     with pytest.raises(ZeroDivisionError):
