@@ -55,7 +55,7 @@ def refresh_all(
 
 
 def aggregate_status(aggregates: Sequence[StoredAggregate], star: VersionedStar) -> DataFrame:
-    """Per built aggregate, from its stored record: the fact version it shows, and if it is stale."""
+    """From each built aggregate's stored record: the fact version it shows, and if it is stale."""
     rows = []
     for aggregate in aggregates:
         record = aggregate.table.properties

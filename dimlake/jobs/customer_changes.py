@@ -10,7 +10,7 @@ from dimlake.lake import LakeTable
 from dimlake.operators.changes import INSERT, UPDATE, Clause
 from dimlake.operators.joins import fits_broadcast, join_valid_at
 from dimlake.operators.sampling import reclassify_sample
-from dimlake.operators.scd import newest_values, scd2_merge_rows
+from dimlake.operators.scd import newest_values, scd2_rework
 from dimlake.plans.dimensions import (
     CUSTOMER_TRACKING,
     SEGMENTS,
@@ -40,7 +40,9 @@ def merge_segment_changes(
     dimension: LakeTable, history: DataFrame, batch: str | None = None
 ) -> None:
     """Type 2: work changes into the stored versions, in one commit, however late they are."""
-    rows = scd2_merge_rows(dimension.read(), segment_changes(history), CUSTOMER_TRACKING)
+    changes = segment_changes(history)
+    touched = dimension.read_matching(changes.select("customer_key"))
+    rows = scd2_rework(touched, changes, CUSTOMER_TRACKING)
     upsert = [Clause(UPDATE), Clause(INSERT)]
     dimension.merge(rows, ["customer_sk"], upsert, unique_keys=True, batch=batch)
 
@@ -80,7 +82,9 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
     fact.merge(rekeyed, ["customer_sk", "order_date"], [repoint], unique_keys=True, batch=batch)
     return (
         moves.where("NOT new_segment <=> old_segment")
-        .groupBy("customer_key", F.year("order_date").alias("order_year"), "old_segment", "new_segment")
+        .groupBy(
+            "customer_key", F.year("order_date").alias("order_year"), "old_segment", "new_segment"
+        )
         .agg(F.sum("line_count").alias("line_count"), total("net_revenue").alias("net_revenue"))
     )
 

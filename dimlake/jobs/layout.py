@@ -156,12 +156,13 @@ def time_alternatives(
     if len(answers) != 1:
         raise CheckFailed(f"the alternatives {list(alternatives)} give different answers")
     result_rows = answers.pop().rows
-    timings = local_frame(
-        spark,
-        [(name, runs, statistics.median(s), min(s), max(s), result_rows) for name, s in seconds.items()],
+    timings = [
+        (name, runs, statistics.median(times), min(times), max(times), result_rows, target_seconds)
+        for name, times in seconds.items()
+    ]
+    columns = (
         "strategy string, runs int, median_seconds double, fastest_seconds double, "
-        "slowest_seconds double, result_rows bigint",
-    )
-    return timings.selectExpr(
-        "*", f"double({target_seconds}) AS target_seconds", f"median_seconds <= {target_seconds} AS meets_target"
+        "slowest_seconds double, result_rows bigint, target_seconds double"
     )
+    meets_target = F.col("median_seconds") <= F.col("target_seconds")
+    return local_frame(spark, timings, columns).withColumn("meets_target", meets_target)

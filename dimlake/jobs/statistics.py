@@ -47,4 +47,6 @@ def stored_statistics(namespace: Namespace, tables: Sequence[str]) -> DataFrame:
         if name.startswith(_PROPERTY_PREFIX)
     ]
     figures_ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in _FIGURES.items())
-    return local_frame(namespace.spark, rows, f"table_name string, column_name string, {figures_ddl}")
+    return local_frame(
+        namespace.spark, rows, f"table_name string, column_name string, {figures_ddl}"
+    )

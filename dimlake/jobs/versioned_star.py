@@ -1,7 +1,6 @@
 """The sales star in versioned tables, for loads in batches and aggregates that follow them."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +36,7 @@ _CUTOFF_PREFIX = "loaded before "
 
 
 class VersionedStar:
-    """The fact and its four dimensions under ``path``. It can be the source of stored aggregates."""
+    """The fact and its four dimensions under ``path``; a source for stored aggregates."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,11 +71,14 @@ class VersionedStar:
         if previous and cutoff <= previous:
             return
 
-        for_each(self.spark, lambda r: _upsert(self.dimensions[r], getattr(planned, r)), _DIMENSIONS)
+        def update_dimension(role: str) -> None:
+            _upsert(self.dimensions[role], getattr(planned, role))
+
+        for_each(self.spark, update_dimension, _DIMENSIONS)
         lines = mirror.lineitem.where(F.col("loaded_on") < cutoff)
         if previous:
             lines = lines.where(F.col("loaded_on") >= previous)
-        sales = self.sales_of(replace(mirror, lineitem=lines))
+        sales = fact_sales(mirror.for_batch(lines))
         loaded = self.fact.append(sales, batch=f"{_CUTOFF_PREFIX}{cutoff}")
         logger.info("%d sales were loaded before %s", loaded.inserted_rows, cutoff)
 
@@ -114,7 +116,9 @@ class VersionedStar:
     def _sales(self, fact: DataFrame, versions: Versions) -> DataFrame:
         dimensions = self._dimensions_at(versions)
         # An outer join to one row per key is dropped by Spark when no measure needs the rate.
-        rates = dimensions.supplier.groupBy("supplier_sk").agg(F.max("commission").alias("commission"))
+        rates = dimensions.supplier.groupBy("supplier_sk").agg(
+            F.max("commission").alias("commission")
+        )
         return (
             Star(fact, dimensions)
             .sales()
@@ -140,7 +144,9 @@ def load_arrivals(
     loads it and is skipped from then on, so it must be complete when the job first sees it.
     """
     sales = sale_lines(mirror)
-    fact = LakeTable.create(sales.sparkSession, path, sales.select(FACT_COLUMNS).schema, partitioning)
+    fact = LakeTable.create(
+        sales.sparkSession, path, sales.select(FACT_COLUMNS).schema, partitioning
+    )
     years = [year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()]
     if pending := sorted(set(years) - set(map(int, fact.applied_batches(_ARRIVAL_PREFIX)))):
         due = sales.where(in_years("loaded_on", pending[0], pending[-1])).selectExpr(
@@ -152,7 +158,7 @@ def load_arrivals(
 
 
 def arrival_report(fact: LakeTable) -> DataFrame:
-    """What each batch of ``load_arrivals`` added to each order month, and the month's total then."""
+    """What each batch of ``load_arrivals`` added to each order month, and the total after it."""
     batches = (
         table_history(fact)
         .where(F.col("batch").startswith(_ARRIVAL_PREFIX))

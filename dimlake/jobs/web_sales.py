@@ -78,7 +78,9 @@ def merge_change_batch(table: LakeTable, batch: LakeTable) -> DataFrame:
     The rows counted there must add up to what the commit recorded.
     """
     before = table.snapshot()
-    after = table.merge(batch.read(), SALE_KEY, FLAGGED_MERGE, batch=f"{batch.path}@{batch.version}")
+    after = table.merge(
+        batch.read(), SALE_KEY, FLAGGED_MERGE, batch=f"{batch.path}@{batch.version}"
+    )
     effect = merge_effect(table.read(before.version), table.read(after.version))
     checks.require(
         effect.selectExpr("coalesce(sum(row_change), 0) AS net_change"),

@@ -124,7 +124,7 @@ def _placed(entries: DataFrame, draft: Snapshot, gather: bool) -> DataFrame:
 
 
 def _gathered(rows: DataFrame, draft: Snapshot) -> DataFrame:
-    """Shuffle rows into a few lanes per partition. Spark joins small lanes and splits large ones."""
+    """Shuffle rows into a few lanes per partition, which Spark then joins or splits by size."""
     if not draft.partitioning:
         return rows.hint("rebalance")
     laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)

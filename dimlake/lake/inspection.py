@@ -106,7 +106,9 @@ def partition_totals(table: LakeTable, column: str) -> DataFrame:
         .groupBy("in_version", "in_partition")
         .agg(F.expr("sum(rows) live_rows"), F.expr("min(low) lowest"), F.expr("max(high) highest"))
         .join(file_groups(table), F.expr("in_version = version AND in_partition <=> partition"))
-        .select("version", "partition", "live_rows", "lowest", "highest", "file_count", "size_bytes")
+        .select(
+            "version", "partition", "live_rows", "lowest", "highest", "file_count", "size_bytes"
+        )
     )
 
 

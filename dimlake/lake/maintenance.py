@@ -146,7 +146,9 @@ def expire_versions(table: LakeTable, keep_last: int, purge_deleted_rows: bool =
         if segment not in needed and segment.version <= committed:
             outcome = expiry.removed if table.store.remove_if_own(segment) else expiry.left
             outcome.append(table.store.location(segment))
-    logger.info("%s: %d folders removed, %d left", table.path, len(expiry.removed), len(expiry.left))
+    logger.info(
+        "%s: %d folders removed, %d left", table.path, len(expiry.removed), len(expiry.left)
+    )
     return expiry
 
 

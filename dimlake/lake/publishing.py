@@ -24,7 +24,9 @@ def publish(table: LakeTable, namespace: Namespace, name: str) -> DataFrame:
     namespace.register(
         files, stored_ddl(snapshot.columns), table.store.root, partition_by=SEGMENT_COLUMNS
     )
-    namespace.add_partitions(files, {table.store.location(s): _values(s) for s in snapshot.segments})
+    namespace.add_partitions(
+        files, {table.store.location(s): _values(s) for s in snapshot.segments}
+    )
 
     def content(kind: str) -> str:
         return f"(SELECT * FROM {namespace.qualified(files)} WHERE _content = '{kind}')"

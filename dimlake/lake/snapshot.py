@@ -11,6 +11,7 @@ from dimlake.lake.partitioning import Partitioning
 DATA, DELETES = "data", "deletes"
 
 Partitions = Container[int | None]
+Properties = Mapping[str, object]
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,9 @@ class TableColumn:
     default: str | None = None
 
     @classmethod
-    def added(cls, name: str, sql_type: str, version: int, default: str | None = None) -> "TableColumn":
+    def added(
+        cls, name: str, sql_type: str, version: int, default: str | None = None
+    ) -> "TableColumn":
         return cls(name, sql_type, f"_v{version}_{name}", version, default)
 
 
@@ -55,7 +58,7 @@ class Snapshot:
     committed_at: datetime
     columns: tuple[TableColumn, ...]
     partitioning: Partitioning | None = None
-    properties: Mapping[str, object] = field(default_factory=dict)
+    properties: Properties = field(default_factory=dict)
     segments: tuple[Segment, ...] = ()
     total_rows: int = 0
     inserted_rows: int = 0
@@ -89,7 +92,7 @@ class Snapshot:
         ]
 
     def successor(
-        self, operation: str, batch: str | None = None, properties: Mapping[str, object] | None = None
+        self, operation: str, batch: str | None = None, properties: Properties | None = None
     ) -> "Snapshot":
         """A draft of the next version that changes no row yet. Its time is the earliest allowed."""
         return Snapshot(

@@ -1,6 +1,6 @@
 """A table whose every change is one all-or-nothing, numbered version."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -14,7 +14,7 @@ from dimlake.lake import entries
 from dimlake.lake.log import CommitLog
 from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID, SegmentStore
-from dimlake.lake.snapshot import DATA, DELETES, Partitions, Snapshot, TableColumn
+from dimlake.lake.snapshot import DATA, DELETES, Partitions, Properties, Snapshot, TableColumn
 from dimlake.operators import changes
 from dimlake.operators.changes import INSERT, UPDATE, Assignments, Clause
 from dimlake.operators.joins import broadcast_if_small
@@ -26,8 +26,6 @@ LARGE_TABLE_ROWS = 500_000
 # The most batches of a backlog that share one Spark job, which bounds the size of its plan.
 BATCHES_PER_PASS = 12
 
-Properties = Mapping[str, object]
-
 
 class LakeTable:
     """A versioned table in the folder ``path``.
@@ -120,6 +118,13 @@ class LakeTable:
         rows = self.read(snapshot.version, partitions=partitions)
         return rows.where(f"{identifier(column)} >= {low} AND {identifier(column)} < {high}")
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The latest rows with one of the ``keys``. Few keys cost a scan, but no shuffle."""
+        snapshot, keys = self.snapshot(), keys.distinct()
+        if snapshot.total_rows >= LARGE_TABLE_ROWS:
+            keys = broadcast_if_small(keys)
+        return self._live_matching(snapshot, keys, null_safe=False).drop(*ROW_ID)
+
     def read_with_lineage(self) -> DataFrame:
         """The latest rows, each with ``added_in``: the version that gave it its values."""
         return self._live(self.snapshot()).withColumnRenamed("_born", "added_in").drop(*ROW_ID)
@@ -138,7 +143,9 @@ class LakeTable:
             self._commit(entries.write_bulk(self.store, rows, [draft]))
         return self.snapshot()
 
-    def append_batches(self, rows: DataFrame, batch_column: str, batches: Sequence[str]) -> Snapshot:
+    def append_batches(
+        self, rows: DataFrame, batch_column: str, batches: Sequence[str]
+    ) -> Snapshot:
         """Append the rows of each batch not yet applied as a version of its own, in that order.
 
         A backlog is written in one pass over ``rows`` instead of one per batch.
@@ -326,10 +333,14 @@ class LakeTable:
         return self.store.live_rows(snapshot.segments, snapshot.columns)
 
     def _merge_target(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
-        """The live rows; of a large table only those with one of the keys, picked while scanning."""
+        """The live rows; of a large table only those with one of the keys."""
         if snapshot.total_rows < LARGE_TABLE_ROWS:
             return self._live(snapshot)
-        wanted = broadcast_if_small(keys).alias("wanted")
+        return self._live_matching(snapshot, broadcast_if_small(keys), null_safe)
+
+    def _live_matching(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
+        """The live rows with one of the keys, picked out before deletes are applied."""
+        wanted = keys.alias("wanted")
         matches = changes.same_key("wanted", "scanned", keys.columns, null_safe)
         return self.store.live_rows(
             snapshot.segments,

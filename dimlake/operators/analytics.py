@@ -28,7 +28,8 @@ def drill_down(rows: DataFrame, levels: Sequence[str], measures: Mapping[str, Co
     leaves = rows.groupBy(*levels).agg(*named(measures))
     depth = len(levels) - F.bit_count(F.grouping_id())
     sums = [F.sum(name).cast(leaves.schema[name].dataType).alias(name) for name in measures]
-    return leaves.rollup(*levels).agg(depth.alias("depth"), *sums).select("depth", *levels, *measures)
+    nodes = leaves.rollup(*levels).agg(depth.alias("depth"), *sums)
+    return nodes.select("depth", *levels, *measures)
 
 
 def year_over_year(totals: DataFrame, keys: Sequence[str], year: str, measure: str) -> DataFrame:
@@ -38,12 +39,9 @@ def year_over_year(totals: DataFrame, keys: Sequence[str], year: str, measure: s
     """
     year_before = Window.partitionBy(*keys).orderBy(year).rangeBetween(-1, -1)
     change = (F.col(measure) - F.col("previous")).cast(totals.schema[measure].dataType)
-    return totals.withColumn("previous", F.first(measure).over(year_before)).withColumns(
-        {
-            "change": change,
-            "change_pct": F.try_divide(100 * change.cast("double"), F.col("previous").cast("double")),
-        }
-    )
+    change_pct = F.try_divide(100 * change.cast("double"), F.col("previous").cast("double"))
+    paired = totals.withColumn("previous", F.first(measure).over(year_before))
+    return paired.withColumns({"change": change, "change_pct": change_pct})
 
 
 def linear_trend(

@@ -173,7 +173,9 @@ def backlog_actions(
     per_step = ", ".join(f"max_by({row}, {newest_by}) FILTER (WHERE {step} = {n})" for n in steps)
     arrivals = source.groupBy(*on).agg(F.expr(f"array_compact(array({per_step})) AS arrivals"))
 
-    decision = " ".join(_case_sql(clause, target.schema, source.columns, step) for clause in clauses)
+    decision = " ".join(
+        _case_sql(clause, target.schema, source.columns, step) for clause in clauses
+    )
     row_type = ", ".join(f"{identifier(name)}: {sql_type}" for name, sql_type in target.dtypes)
     fold = f"""aggregate(
         arrivals,

@@ -39,7 +39,9 @@ def check_row_counts(
     return (
         row_counts(expected)
         .withColumnRenamed("row_count", "expected_rows")
-        .join(row_counts(actual).withColumnRenamed("row_count", "actual_rows"), "table_name", "full")
+        .join(
+            row_counts(actual).withColumnRenamed("row_count", "actual_rows"), "table_name", "full"
+        )
         .selectExpr("*", "expected_rows <=> actual_rows AS matches")
     )
 
@@ -64,7 +66,9 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("copies"))
-        .selectExpr("coalesce(sum(copies), 0) AS row_count", "count_if(copies > 1) AS repeated_keys")
+        .selectExpr(
+            "coalesce(sum(copies), 0) AS row_count", "count_if(copies > 1) AS repeated_keys"
+        )
         .selectExpr("*", "repeated_keys = 0 AS passed")
     )
 
@@ -131,6 +135,8 @@ def compare_group_counts(before: DataFrame, after: DataFrame, keys: Sequence[str
         before.select(*keys, F.lit(False).alias("is_after"))
         .union(after.select(*keys, F.lit(True)))
         .groupBy(*keys)
-        .agg(F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) rows_after"))
+        .agg(
+            F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) rows_after")
+        )
         .selectExpr("*", "rows_after - rows_before AS row_change")
     )

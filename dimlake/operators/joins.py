@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = 2_000_000
 
 _SLOT_DAYS = 32
 _LASTING_DAYS = 366

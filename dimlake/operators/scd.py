@@ -90,11 +90,17 @@ def scd2_merge_rows(dimension: DataFrame, changes: DataFrame, tracking: Tracking
     stored versions keep their keys. Only members with changes are looked at, and changes that the
     dimension already reflects give no rows.
     """
+    changed = changes.select(tracking.key).distinct()
+    touched = dimension.join(changed, tracking.key, "left_semi").select(dimension.columns)
+    return scd2_rework(touched, changes, tracking)
+
+
+def scd2_rework(stored: DataFrame, changes: DataFrame, tracking: Tracking) -> DataFrame:
+    """``scd2_merge_rows`` for a caller who has already picked the changed members' versions."""
     key, surrogate_key = tracking.key, tracking.surrogate_key
-    stored = dimension.join(changes.select(key).distinct(), key, "left_semi")
-    evidence = _evidence_of_changes(changes, tracking).union(_evidence_of_versions(stored, tracking))
-    timeline = _timeline(evidence, tracking).join(
-        stored.select(key, "valid_from", F.struct(dimension.columns).alias("_stored")),
+    known = _evidence_of_versions(stored, tracking)
+    timeline = _timeline(_evidence_of_changes(changes, tracking).union(known), tracking).join(
+        stored.select(key, "valid_from", F.struct(stored.columns).alias("_stored")),
         [key, "valid_from"],
         "left",
     )
@@ -107,7 +113,7 @@ def scd2_merge_rows(dimension: DataFrame, changes: DataFrame, tracking: Tracking
     ).withColumn(
         surrogate_key, F.coalesce(f"_stored.{surrogate_key}", version_key(key, F.col("_serial")))
     )
-    row = F.struct([c if c in numbered.columns else f"_member.{c}" for c in dimension.columns])
+    row = F.struct([c if c in numbered.columns else f"_member.{c}" for c in stored.columns])
     return (
         numbered.where("_member IS NOT NULL")
         .select(row.alias("_row"), "_stored")

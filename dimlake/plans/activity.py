@@ -29,7 +29,7 @@ LAST_STATUS_YEAR = 1998
 
 @dataclass(frozen=True)
 class ActivityRule:
-    """Active in a month: bought in the ``months`` before it, and today's balance is above a floor."""
+    """Active in a month: bought in the ``months`` before it, with a balance above a floor."""
 
     months: int = 12
     balance_above: int = -5000
@@ -144,4 +144,6 @@ def _purchase_runs(order_totals: DataFrame, months: range, rule: ActivityRule) -
         F.lit(1).alias("orders"),
         F.col("net_revenue").alias("revenue"),
     )
-    return trailing_sums(orders, "customer_key", "month", ["orders", "revenue"], months, rule.months)
+    return trailing_sums(
+        orders, "customer_key", "month", ["orders", "revenue"], months, rule.months
+    )

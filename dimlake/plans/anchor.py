@@ -78,7 +78,9 @@ def reconcile(mirror: Mirror, star: Star, history_star: Star, question: Question
     )
 
 
-def executive_note(mirror: Mirror, history_star: Star, question: Question, region: str) -> DataFrame:
+def executive_note(
+    mirror: Mirror, history_star: Star, question: Question, region: str
+) -> DataFrame:
     """Five lines that explain one region's two revenues to a reader who knows no data model."""
     figures = (
         _revenue(answer_on_mirror(mirror, question), "today")

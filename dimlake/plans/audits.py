@@ -106,7 +106,9 @@ def count_sales_per_month(sales: DataFrame) -> DataFrame:
 def _losses(mirror: Mirror, dimensions: Dimensions) -> DataFrame:
     """All order lines, and those lost at each lookup."""
     customers = dimensions.customer.join(F.broadcast(dimensions.geography), "nation_key", "left")
-    orders = mirror.orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS customer_key", "o_orderdate")
+    orders = mirror.orders.selectExpr(
+        "o_orderkey AS l_orderkey", "o_custkey AS customer_key", "o_orderdate"
+    )
     if dimensions.keeps_history:
         matched = join_valid_at(orders, customers, "customer_key", "o_orderdate")
         keys = matched.select("l_orderkey", "customer_sk", "geography_sk")

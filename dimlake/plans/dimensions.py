@@ -19,7 +19,9 @@ IN_CALENDAR = f"order_date BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'"
 # The market segments that a customer can be assigned to.
 SEGMENTS = ("AUTOMOBILE", "BUILDING", "FURNITURE", "HOUSEHOLD", "MACHINERY")
 
-CUSTOMER_TRACKING = Tracking(key="customer_key", surrogate_key="customer_sk", attributes=("segment",))
+CUSTOMER_TRACKING = Tracking(
+    key="customer_key", surrogate_key="customer_sk", attributes=("segment",)
+)
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,9 @@ def dim_date(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
 def dim_geography(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Nation and region flattened into one row per nation."""
     nations = nation.join(region, F.expr("n_regionkey = r_regionkey"))
-    return _type1(nations, "geography_sk", nation_key="n_nationkey", nation="n_name", region="r_name")
+    return _type1(
+        nations, "geography_sk", nation_key="n_nationkey", nation="n_name", region="r_name"
+    )
 
 
 def dim_customer(customer: DataFrame) -> DataFrame:

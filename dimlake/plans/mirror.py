@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.functions import documents
+from dimlake.operators.joins import MAX_BROADCAST_KEYS
 from dimlake.sources.tables import read_table
 
 # The mirror's tables and their names in a data folder.
@@ -20,6 +21,9 @@ MIRROR_TABLES = {
     "region": "region",
 }
 
+# A batch of order lines is small if it has at most this many lines per order of the mirror.
+SMALL_BATCH_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Mirror:
@@ -41,6 +45,29 @@ class Mirror:
     def read(cls, spark: SparkSession, data_dir: str) -> "Mirror":
         return cls(**{role: read_table(spark, data_dir, n) for role, n in MIRROR_TABLES.items()})
 
+    def for_batch(self, lines: DataFrame) -> "Mirror":
+        """The mirror with a batch of order lines in place of all. Counting them runs a job.
+
+        If they are few, the other tables are cut down to the rows they refer to while being
+        scanned, so that a small batch never causes a large shuffle.
+        """
+        count = lines.count()
+        if count > MAX_BROADCAST_KEYS or count > self.orders.count() * SMALL_BATCH_SHARE:
+            return replace(self, lineitem=lines)
+
+        def referred_to(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+            return table.join(F.broadcast(keys.toDF(key)), key, "left_semi")
+
+        orders = referred_to(self.orders, "o_orderkey", lines.select("l_orderkey"))
+        return replace(
+            self,
+            lineitem=lines,
+            orders=orders,
+            customer=referred_to(self.customer, "c_custkey", orders.select("o_custkey")),
+            product=referred_to(self.product, "p_partkey", lines.select("l_partkey")),
+            supplier=referred_to(self.supplier, "s_suppkey", lines.select("l_suppkey")),
+        )
+
     def split_by_arrival(self, day: date) -> tuple["Mirror", "Mirror"]:
         """Two mirrors: one with the order lines loaded before ``day``, one with the others."""
         early = F.col("loaded_on") < day

@@ -68,5 +68,7 @@ def hourly_latency(log: DataFrame, target_ms: int = DASHBOARD_TARGET_MS) -> Data
             F.max("duration_ms").alias("max_ms"),
             F.percentile_approx("duration_ms", [0.5, 0.95]).alias("percentiles"),
         )
-        .selectExpr("* EXCEPT (percentiles)", "percentiles[0] AS p50_ms", "percentiles[1] AS p95_ms")
+        .selectExpr(
+            "* EXCEPT (percentiles)", "percentiles[0] AS p50_ms", "percentiles[1] AS p95_ms"
+        )
     )

@@ -47,7 +47,11 @@ def merge_conflicts(changes: DataFrame, sales: DataFrame) -> DataFrame:
         )
         .where("source_rows > 1")
         .join(sales.selectExpr(*SALE_KEY, "true AS found"), SALE_KEY, "left")
-        .selectExpr(*night_and_key, f"* EXCEPT ({', '.join(night_and_key)}, found)", "found <=> true AS in_target")
+        .selectExpr(
+            *night_and_key,
+            f"* EXCEPT ({', '.join(night_and_key)}, found)",
+            "found <=> true AS in_target",
+        )
     )
 
 

@@ -134,7 +134,8 @@ def printed_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select("c_custkey", format_amount("c_acctbal").alias("balance_text"))
 
 
-PRINTED_BALANCES_SQL = f"SELECT c_custkey, {brazilian('c_acctbal')} AS balance_text FROM oltp_customer"
+PRINTED_BALANCES_SQL = f"""
+SELECT c_custkey, {brazilian("c_acctbal")} AS balance_text FROM oltp_customer"""
 
 
 def offer_markups(spark: SparkSession, data_dir: str) -> DataFrame:

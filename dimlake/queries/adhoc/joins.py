@@ -135,7 +135,8 @@ def customers_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """
-SELECT c_custkey, c_name FROM oltp_customer WHERE c_custkey IN (SELECT o_custkey FROM oltp_orders)"""
+SELECT c_custkey, c_name FROM oltp_customer
+WHERE c_custkey IN (SELECT o_custkey FROM oltp_orders)"""
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def order_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_LINE_AMOUNTS_SQL = """
 SELECT l_orderkey AS order_number, l_linenumber AS line_number, l_extendedprice AS gross_revenue,
-       (l_extendedprice - l_extendedprice::DECIMAL(20,2) * l_discount)::DECIMAL(18,4) AS net_revenue,
+       (l_extendedprice - l_extendedprice::DECIMAL(20,2) * l_discount)::DECIMAL(18,4)
+           AS net_revenue,
        'v1' AS formula_version
 FROM oltp_lineitem"""
 
@@ -42,7 +43,8 @@ def implausible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IMPLAUSIBLE_LINES_SQL = """
 SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount, l_returnflag FROM oltp_lineitem
-WHERE l_receiptdate < l_shipdate OR l_discount >= 1 OR l_extendedprice < 0 AND l_returnflag != 'R'"""
+WHERE l_receiptdate < l_shipdate OR l_discount >= 1
+   OR l_extendedprice < 0 AND l_returnflag != 'R'"""
 
 
 def web_sales_of_year(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:
@@ -54,7 +56,10 @@ WEB_SALES_OF_YEAR_SQL = "SELECT * FROM web_sales WHERE year(ws_sales_time) = 200
 
 
 def segment_changes_in_period(
-    spark: SparkSession, data_dir: str, first: date = date(1996, 1, 1), last: date = date(1998, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(1996, 1, 1),
+    last: date = date(1998, 12, 31),
 ) -> DataFrame:
     """The segment changes that took effect from one day to another, both included."""
     return read_table(spark, data_dir, "customer_history").where(
@@ -70,7 +75,9 @@ def sales_of_warehouses(
     spark: SparkSession, data_dir: str, warehouses: tuple[int, ...] = (5, 6, 10, 11)
 ) -> DataFrame:
     """The web sales served by any of some warehouses."""
-    return read_table(spark, data_dir, "web_sales").where(F.col("ws_warehouse_sk").isin(*warehouses))
+    return read_table(spark, data_dir, "web_sales").where(
+        F.col("ws_warehouse_sk").isin(*warehouses)
+    )
 
 
 SALES_OF_WAREHOUSES_SQL = "SELECT * FROM web_sales WHERE ws_warehouse_sk IN (5, 6, 10, 11)"
@@ -80,7 +87,8 @@ def malformed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose e-mail address has no usable shape or lies outside the ``.example`` domain."""
     address = F.col("c_email_address")
     usable = address.like("_%@_%._%") & ~address.like("% %") & address.ilike("%.example")
-    return read_table(spark, data_dir, "web_customer").where(~usable).select("c_customer_sk", address)
+    accounts = read_table(spark, data_dir, "web_customer")
+    return accounts.where(~usable).select("c_customer_sk", address)
 
 
 MALFORMED_ADDRESSES_SQL = r"""

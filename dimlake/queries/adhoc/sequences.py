@@ -65,7 +65,8 @@ def ordering_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDERING_STREAKS_SQL = """
 SELECT o_custkey, several_orders, min(month) AS first_month, max(month) AS last_month
 FROM (SELECT *, year(month) * 12 + month(month)
-                - row_number() OVER (PARTITION BY o_custkey, several_orders ORDER BY month) AS island
+                - row_number() OVER (PARTITION BY o_custkey, several_orders ORDER BY month)
+                AS island
       FROM (SELECT o_custkey, date_trunc('month', o_orderdate)::DATE AS month,
                    count(*) > 1 AS several_orders
             FROM oltp_orders GROUP BY 1, 2))

@@ -48,7 +48,8 @@ FROM oltp_lineitem GROUP BY ALL"""
 def web_sales_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each yearly partition of the web sales gets."""
     sales = read_table(spark, data_dir, "web_sales")
-    return sales.groupBy(F.year("ws_sales_time").alias("sale_year")).agg(F.count("*").alias("lines"))
+    sale_year = F.year("ws_sales_time").alias("sale_year")
+    return sales.groupBy(sale_year).agg(F.count("*").alias("lines"))
 
 
 WEB_SALES_PER_YEAR_SQL = """

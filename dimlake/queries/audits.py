@@ -86,7 +86,8 @@ SELECT 'normalized' AS access_path, dimensions + (SELECT count(*) FROM oltp_line
        4 AS join_count FROM sizes
 UNION ALL SELECT 'star', dimensions + 2557 + (SELECT count(*) FROM sales), 3 FROM sizes
 UNION ALL SELECT 'view_1997',
-                 dimensions + 365 + (SELECT count(*) FROM sales WHERE order_year = 1997), 3 FROM sizes
+                 dimensions + 365 + (SELECT count(*) FROM sales WHERE order_year = 1997), 3
+          FROM sizes
 UNION ALL SELECT 'aggregate_1997', count(DISTINCT (order_month, r_name, c_mktsegment)), 0
           FROM sales WHERE order_year = 1997
 UNION ALL SELECT 'lake_full', count(*), 0 FROM web_sales

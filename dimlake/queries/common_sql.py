@@ -4,7 +4,8 @@ from dimlake.sources.schemas import MONEY, WAREHOUSE_DATASETS, Field
 
 SALES = """
 sales AS (
-    SELECT l.*, o_orderdate, c_custkey, c_name, c_mktsegment, c_acctbal, c_nationkey, n_name, r_name,
+    SELECT l.*, o_orderdate, c_custkey, c_name, c_mktsegment, c_acctbal, c_nationkey,
+           n_name, r_name,
            year(o_orderdate)::INT AS order_year,
            month(o_orderdate)::INT AS order_month,
            strftime(o_orderdate, '%Y%m%d')::INT AS date_sk,
@@ -57,7 +58,8 @@ RECURSIVE nights AS (
            writes OR (s.alive AND happened != 'deleted'), happened
     FROM (
         SELECT s, d, CASE WHEN d.change_id IS NULL THEN 'none' WHEN NOT s.alive THEN 'inserted'
-                          WHEN d.operation = 'U' THEN 'updated' WHEN d.operation = 'D' THEN 'deleted'
+                          WHEN d.operation = 'U' THEN 'updated'
+                          WHEN d.operation = 'D' THEN 'deleted'
                           ELSE 'none' END AS happened,
                happened IN ('inserted', 'updated') AS writes
         FROM states s LEFT JOIN deciding d ON d.version = s.version + 1
@@ -110,11 +112,10 @@ def historic_segment(known: str = "true") -> str:
 def percent(part: str, whole: str, decimals: int) -> str:
     """``100 * part / whole`` with halves away from zero, in integer arithmetic."""
     top, bottom = (f"(({x})::DECIMAL(28,8) * 100000000)::HUGEINT" for x in (part, whole))
-    units = f"(2 * abs({top}) * {10 ** (decimals + 2)} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
-    return (
-        f"((sign({top}) * sign({bottom}) * ({units}))::DECIMAL(28,0) * {10**-decimals:.{decimals}f})"
-        f"::DECIMAL(28,{decimals})"
-    )
+    doubled = f"2 * abs({top}) * {10 ** (decimals + 2)}"
+    units = f"({doubled} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    signed = f"(sign({top}) * sign({bottom}) * ({units}))::DECIMAL(28,0)"
+    return f"({signed} * {10**-decimals:.{decimals}f})::DECIMAL(28,{decimals})"
 
 
 def brazilian(amount: str) -> str:

@@ -103,7 +103,9 @@ FROM live WHERE version <= 2 GROUP BY 1, 2"""
 def nightly_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each night's change file in order, and show which change last wrote each row."""
     sales, folder = read_table(spark, data_dir, "web_sales"), new_folder(spark, "web_shop")
-    nights = jobs.file_by_night(read_table(spark, data_dir, "web_sales_changes"), f"{folder}/nights")
+    nights = jobs.file_by_night(
+        read_table(spark, data_dir, "web_sales_changes"), f"{folder}/nights"
+    )
     table = jobs.load_sales(sales, f"{folder}/web_sales", track_changes=True)
     jobs.merge_nights(table, nights)
     return table.read()

@@ -205,6 +205,8 @@ WITH {SALES}, judged AS (
 SELECT order_year, region, segment, coalesce(a.net, 0)::DECIMAL(28,4) AS current_revenue,
        coalesce(b.net, 0)::DECIMAL(28,4) AS historic_revenue,
        (historic_revenue - current_revenue)::DECIMAL(28,4) AS drift
-FROM (SELECT order_year, region, c_mktsegment AS segment, sum(net) AS net FROM judged GROUP BY ALL) a
-FULL JOIN (SELECT order_year, region, historic AS segment, sum(net) AS net FROM judged GROUP BY ALL) b
+FROM (SELECT order_year, region, c_mktsegment AS segment, sum(net) AS net
+      FROM judged GROUP BY ALL) a
+FULL JOIN (SELECT order_year, region, historic AS segment, sum(net) AS net
+           FROM judged GROUP BY ALL) b
 USING (order_year, region, segment)"""

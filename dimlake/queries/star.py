@@ -33,12 +33,16 @@ FROM generate_series(DATE '1992-01-01', DATE '1998-12-31', INTERVAL 1 DAY) days(
 
 def star_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star's four dimensions, and list all their members in one shape."""
-    stored = star_load.load_dimensions(Mirror.read(spark, data_dir), Namespace.scratch(spark, "star"))
+    stored = star_load.load_dimensions(
+        Mirror.read(spark, data_dir), Namespace.scratch(spark, "star")
+    )
     members = [
         stored.customer.selectExpr(
             "'customer'", "customer_sk", "name", "segment", "balance", "nation_key"
         ),
-        stored.product.selectExpr("'product'", "product_sk", "name", "brand", "retail_price", "NULL"),
+        stored.product.selectExpr(
+            "'product'", "product_sk", "name", "brand", "retail_price", "NULL"
+        ),
         stored.supplier.selectExpr(
             "'supplier'", "supplier_sk", "name", "NULL", "balance", "nation_key"
         ),

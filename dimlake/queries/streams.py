@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.jobs.customer_changes import start_customer_history
 from dimlake.jobs.web_sales import load_sales
-from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD
@@ -80,7 +79,9 @@ def stream_scd2_maintain(
     dimension = start_customer_history(customers, f"{folder}/dim_customer")
     history = stream_table(spark, data_dir, "customer_history", files_per_batch)
     upkeep.maintain_customer_history(history, dimension, f"{folder}/inbox")
-    return dimension.read().select("customer_key", "segment", "valid_from", "valid_to", "is_current")
+    return dimension.read().select(
+        "customer_key", "segment", "valid_from", "valid_to", "is_current"
+    )
 
 
 STREAM_SCD2_MAINTAIN_SQL = f"""

@@ -3,8 +3,6 @@
 None of them has a watermark: what they remember lies in tables, so no row is ever too late.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +40,8 @@ def apply_sale_changes(
 
     def merge(batch_rows: DataFrame, batch: str) -> None:
         known = batch_rows.where(_KNOWN_OPERATION)
-        deletes = ledger.read().selectExpr("*", "'D' AS operation")
-        earlier_deletes = deletes.join(known.select(SALE_KEY).distinct(), SALE_KEY, "left_semi")
+        recorded = ledger.read_matching(known.select(SALE_KEY))
+        earlier_deletes = recorded.withColumn("operation", F.lit("D"))
         candidates = known.unionByName(earlier_deletes, allowMissingColumns=True)
         newest = latest_per_key(candidates, SALE_KEY, ["change_id"])
         new_deletes = known.where("operation = 'D'").groupBy(SALE_KEY).max("change_id")
@@ -75,7 +73,7 @@ def refresh_on_arrival(
     """Look each micro-batch of order lines up in the mirror, and add it to a stored aggregate."""
 
     def add(batch_rows: DataFrame, batch: str) -> None:
-        sales = order_totals(replace(mirror, lineitem=batch_rows))
+        sales = order_totals(mirror.for_batch(batch_rows))
         if (reflected := aggregate.reflected_versions()) is None:
             aggregate.rebuild(sales, {"batches": 1}, batch)
         else:
@@ -85,4 +83,4 @@ def refresh_on_arrival(
     priced = lines.select(PRICED_LINE)
     received = apply_batches(priced, folder, add, aggregate.applied_batches(), pace)
     if aggregate.reflected_versions() is None:
-        aggregate.rebuild(order_totals(replace(mirror, lineitem=received)), {"batches": 0})
+        aggregate.rebuild(order_totals(mirror.for_batch(received)), {"batches": 0})

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

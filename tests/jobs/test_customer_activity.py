@@ -35,7 +35,9 @@ def test_both_models_agree_in_every_month_under_another_rule(mirror):
     status = activity.status_intervals(*inputs).selectExpr(
         "customer_key AS customer_sk", "is_active AS by_status", "valid_from", "valid_to"
     )
-    both = join_valid_at(snapshot.withColumn("day", date_from_key("date_sk")), status, "customer_sk", "day")
+    both = join_valid_at(
+        snapshot.withColumn("day", date_from_key("date_sk")), status, "customer_sk", "day"
+    )
     assert_rows(both.select("is_active", "by_status").distinct(), [(True, True), (False, False)])
 
 
@@ -43,7 +45,9 @@ def test_a_backfill_writes_only_unfinished_and_reloaded_years(mirror, namespace)
     def backfill(last_year, reload=()):
         before = parquet_files(namespace.folder)
         snapshot = backfill_monthly_snapshot(mirror, namespace, 1995, last_year, reload)
-        return snapshot, {path.parent.name[-4:] for path in parquet_files(namespace.folder) if path not in before}
+        return snapshot, {
+            path.parent.name[-4:] for path in parquet_files(namespace.folder) if path not in before
+        }
 
     assert backfill(1996)[1] == {"1995", "1996"}
     Path(namespace.path(MONTHLY_SNAPSHOT), "snapshot_year=1996", "_SUCCESS").unlink()
@@ -57,7 +61,9 @@ def test_a_backfill_writes_only_unfinished_and_reloaded_years(mirror, namespace)
 
 
 def area_under_curve(rows, score):
-    lapsed, stayed = ([score(row) for row in rows if row.lapsed == outcome] for outcome in (True, False))
+    lapsed, stayed = (
+        [score(row) for row in rows if row.lapsed == outcome] for outcome in (True, False)
+    )
     return sum((a > b) + (a == b) / 2 for a in lapsed for b in stayed) / len(lapsed) / len(stayed)
 
 

@@ -16,7 +16,9 @@ def column_per_file(folder, column):
 
 
 def test_a_rebuilt_table_is_promoted_and_rolled_back_by_name(spark, namespace):
-    original = namespace.save("t", spark.range(99).selectExpr("id % 5 AS k", "-id AS v")).inputFiles()
+    original = namespace.save(
+        "t", spark.range(99).selectExpr("id % 5 AS k", "-id AS v")
+    ).inputFiles()
     with pytest.raises(DimlakeError, match="no backup"):
         layout.roll_back(namespace, "t")
     rebuilt = layout.rebuild(namespace, "t", Layout("k", ("v",)))
@@ -33,7 +35,9 @@ def test_a_rebuilt_table_is_promoted_and_rolled_back_by_name(spark, namespace):
 
 def test_interleaved_files_cover_contiguous_zones_and_split_a_hot_one(spark, namespace, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    namespace.save("t", spark.range(4000).selectExpr("id", "id % 2 * id % 97 a", "id % 2 * id % 89 b"))
+    namespace.save(
+        "t", spark.range(4000).selectExpr("id", "id % 2 * id % 97 a", "id % 2 * id % 89 b")
+    )
     rebuilt = layout.rebuild_interleaved(namespace, "t", ["a", "b"], spread_by=["id"])
     files = sorted(column_per_file(namespace.path(rebuilt), "zone"), key=lambda z: (z[0], z[-1]))
     assert all(a <= b for a, b in pairwise(zone for zones in files for zone in zones))
@@ -70,4 +74,6 @@ def test_a_heavy_customer_is_kept_out_of_the_buckets(mirror, namespace, datasets
 
 def test_alternatives_that_disagree_are_not_timed(spark):
     with pytest.raises(CheckFailed, match="different answers"):
-        layout.time_alternatives(spark, {"a": lambda: spark.range(2), "b": lambda: spark.range(1, 3)}, 5, 1)
+        layout.time_alternatives(
+            spark, {"a": lambda: spark.range(2), "b": lambda: spark.range(1, 3)}, 5, 1
+        )

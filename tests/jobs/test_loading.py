@@ -36,7 +36,9 @@ def test_an_append_over_its_error_limit_stores_nothing(odd_table, namespace):
     lines = odd_table("landing_lines").where("dataset = 'lineitem'")
 
     def append(max_errors):
-        return bulk_load.load_lines(lines, LINEITEM, namespace, "t", max_errors=max_errors, append=True)
+        return bulk_load.load_lines(
+            lines, LINEITEM, namespace, "t", max_errors=max_errors, append=True
+        )
 
     assert append(1) == append(1) == ("t", 6, 5, 1)
     with pytest.raises(CheckFailed, match="too many faults"):

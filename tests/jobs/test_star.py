@@ -21,8 +21,9 @@ from tests.support.results import assert_rows, parquet_files, rows_of, run_sql
 
 
 def test_loading_a_star_again_gives_the_same_tables(mirror, odd_table, namespace):
-    first = rows_of(star_load.load_history_star(mirror, odd_table("customer_history"), namespace).fact)
-    assert_rows(star_load.load_history_star(mirror, odd_table("customer_history"), namespace).fact, first)
+    history = odd_table("customer_history")
+    first = rows_of(star_load.load_history_star(mirror, history, namespace).fact)
+    assert_rows(star_load.load_history_star(mirror, history, namespace).fact, first)
     assert all("statistics" in namespace.details(table) for table in namespace.tables())
 
 
@@ -73,11 +74,16 @@ def test_reclassified_customers_are_written_with_their_new_segments(spark, mirro
     assert new
     assert_rows(
         read_export(spark, f"{folder}/customer", mirror.customer.schema),
-        [(*c[:6], new.get(c.c_custkey, c.c_mktsegment), c.c_comment) for c in mirror.customer.collect()],
+        [
+            (*c[:6], new.get(c.c_custkey, c.c_mktsegment), c.c_comment)
+            for c in mirror.customer.collect()
+        ],
     )
 
 
-def test_a_rollout_leaves_the_fact_alone_and_can_be_repeated_at_another_rate(mirror, namespace, folder):
+def test_a_rollout_leaves_the_fact_alone_and_can_be_repeated_at_another_rate(
+    mirror, namespace, folder
+):
     namespace.save(star_load.FACT, fact_sales(mirror))
     fact_files = parquet_files(namespace.folder)
     suppliers = LakeTable.create_from(dim_supplier(mirror.supplier), f"{folder}/suppliers")
@@ -91,7 +97,9 @@ def test_a_rollout_leaves_the_fact_alone_and_can_be_repeated_at_another_rate(mir
     assert parquet_files(namespace.folder) == fact_files
 
 
-def test_new_sales_refresh_incrementally_and_new_segments_in_full(spark, mirror, odd_table, datasets, folder):
+def test_new_sales_refresh_incrementally_and_new_segments_in_full(
+    spark, mirror, odd_table, datasets, folder
+):
     early, late = mirror.split_by_arrival(date(1998, 1, 1))
     star = VersionedStar.load(early, folder)
     monthly = StoredAggregate(spark, f"{folder}/monthly", MONTHLY_REVENUE_V2)
@@ -106,7 +114,9 @@ def test_new_sales_refresh_incrementally_and_new_segments_in_full(spark, mirror,
     assert monthly.refresh(star) == "full"
 
 
-def test_periodic_loads_take_each_line_once_and_keep_refreshes_incremental(spark, mirror, datasets, folder):
+def test_periodic_loads_take_each_line_once_and_keep_refreshes_incremental(
+    spark, mirror, datasets, folder
+):
     star = VersionedStar(spark, folder)
     monthly = StoredAggregate(spark, f"{folder}/monthly", MONTHLY_REVENUE_V2)
     richer = mirror.customer.withColumn("c_acctbal", F.expr("CAST(c_acctbal + 1 AS decimal(15,2))"))
@@ -131,4 +141,5 @@ def test_rewriting_a_plain_table_changes_only_its_version(spark, mirror, folder)
     before = source.versions()
     assert source.versions() == before
     mirror.orders.write.parquet(f"{folder}/oltp_orders.parquet", mode="overwrite")
-    assert [name for name, version in source.versions().items() if version != before[name]] == ["oltp_orders"]
+    changed = [name for name, version in source.versions().items() if version != before[name]]
+    assert changed == ["oltp_orders"]

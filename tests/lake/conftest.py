@@ -8,7 +8,12 @@ from dimlake.lake import LakeTable, Partitioning
 @pytest.fixture
 def loaded():
     """The rows of ``table`` at version 1."""
-    return [(1, "a", date(1999, 5, 1)), (2, "b", date(2000, 1, 1)), (3, None, date(2000, 12, 31)), (4, "d", None)]
+    return [
+        (1, "a", date(1999, 5, 1)),
+        (2, "b", date(2000, 1, 1)),
+        (3, None, date(2000, 12, 31)),
+        (4, "d", None),
+    ]
 
 
 @pytest.fixture

@@ -62,7 +62,9 @@ class Model:
         self.states.append(self.states[-1])
 
     def repartition(self):
-        maintenance.change_partitioning(self.table, self.draw.choice([Partitioning("day", "month"), None]))
+        maintenance.change_partitioning(
+            self.table, self.draw.choice([Partitioning("day", "month"), None])
+        )
         self.states.append(self.states[-1])
 
     def verify(self):
@@ -84,11 +86,15 @@ class Model:
 
 
 @pytest.mark.parametrize(("seed", "large_from"), [(1, 0), (2, 1000)])
-def test_every_retained_version_matches_the_model(table, loaded, frame, monkeypatch, seed, large_from):
+def test_every_retained_version_matches_the_model(
+    table, loaded, frame, monkeypatch, seed, large_from
+):
     monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", large_from)
     monkeypatch.setattr(table_module, "BATCHES_PER_PASS", 2)
     model = Model(table, loaded, frame, seed)
-    steps = [model.update, model.delete, model.overwrite, model.restore, model.compact, model.repartition]
+    steps = [
+        model.update, model.delete, model.overwrite, model.restore, model.compact, model.repartition
+    ]
     model.draw.shuffle(steps)
     for half in (steps[:3], steps[3:]):
         for step in (model.merge_backlog, *half):

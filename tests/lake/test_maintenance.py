@@ -37,7 +37,9 @@ def test_compacting_again_writes_nothing(fragmented):
 
 
 def test_a_large_partition_is_compacted_into_several_even_files(spark, folder):
-    table = LakeTable.create_from(spark.range(0, 30_000, 1, 12).selectExpr("md5(string(id)) v"), folder)
+    table = LakeTable.create_from(
+        spark.range(0, 30_000, 1, 12).selectExpr("md5(string(id)) v"), folder
+    )
     total_bytes = table.store.size(table.snapshot().segments).bytes
     maintenance.compact(table, target_file_bytes=total_bytes // 3 + 1)
     counts = [file.row_count for file in inspection.table_files(table).collect()]
@@ -52,7 +54,9 @@ def test_table_properties_decide_what_is_worth_compacting(fragmented):
 
 def test_small_commits_are_compacted_unless_their_partition_dwarfs_them(spark, table, rows):
     table.set_properties({"min_small_files": 3})
-    large = spark.range(50_000).selectExpr("int(id) k", "md5(string(id)) v", "DATE '1999-01-01' day")
+    large = spark.range(50_000).selectExpr(
+        "int(id) k", "md5(string(id)) v", "DATE '1999-01-01' day"
+    )
     table.append(large)
     for key in (5, 6):
         table.append(rows((key, "e", date(1999, 1, 1)), (key, "e", date(2000, 1, 1))))
@@ -77,7 +81,9 @@ def test_expiry_frees_files_and_purges_old_values(fragmented):
 
     assert expiry.removed and not expiry.left
     assert {version: rows_of(fragmented.read(version)) for version in (2, 3)} == expected
-    stored = fragmented.store.scan(fragmented.store.stored_segments(), fragmented.snapshot().columns)
+    stored = fragmented.store.scan(
+        fragmented.store.stored_segments(), fragmented.snapshot().columns
+    )
     assert_rows(stored.select("v").distinct(), [("changed",)])
     with pytest.raises(VersionUnavailable, match="expired"):
         fragmented.read(1)
@@ -92,7 +98,9 @@ def test_expiry_lists_but_keeps_the_files_of_other_runs(spark, fragmented):
 
 
 @pytest.mark.parametrize(("part", "step"), [("log", "start_from"), ("store", "remove_if_own")])
-def test_a_stop_during_expiry_leaves_retained_versions_readable(fragmented, monkeypatch, part, step):
+def test_a_stop_during_expiry_leaves_retained_versions_readable(
+    fragmented, monkeypatch, part, step
+):
     def stop(*arguments):
         raise InterruptedError
 

@@ -32,7 +32,11 @@ def test_changes_only_add_files_and_leave_earlier_versions(table, loaded):
     assert all(path.name.endswith(".zstd.parquet") for path in first_files)
     assert_rows(
         inspection.table_history(table).drop("batch", "made_current_at", "is_readable"),
-        [(1, None, "append", 4, 0, 0, 4), (2, 1, "overwrite", 0, 2, 0, 4), (3, 2, "overwrite", 0, 0, 1, 3)],
+        [
+            (1, None, "append", 4, 0, 0, 4),
+            (2, 1, "overwrite", 0, 2, 0, 4),
+            (3, 2, "overwrite", 0, 0, 1, 3),
+        ],
     )
 
 

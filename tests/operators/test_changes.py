@@ -43,7 +43,9 @@ def test_a_repeated_source_key_is_an_error(frame):
 
 def test_updates_see_old_values_and_a_null_condition_changes_nothing(frame):
     rows = frame("a int, b int", [(1, 2), (None, 3), (5, 4)])
-    assert_rows(changes.update_rows(rows, {"a": "b", "b": "a"}, "a < b"), [(2, 1), (None, 3), (5, 4)])
+    assert_rows(
+        changes.update_rows(rows, {"a": "b", "b": "a"}, "a < b"), [(2, 1), (None, 3), (5, 4)]
+    )
     assert_rows(changes.delete_rows(rows, "a < b"), [(None, 3), (5, 4)])
     with pytest.raises(ValueError, match="unknown columns"):
         changes.update_rows(rows, {"c": "1"})
@@ -56,7 +58,9 @@ def test_a_change_batch_takes_the_first_rule_that_a_row_meets(frame):
 
 
 def test_the_latest_row_keeps_its_nulls_and_is_picked_before_the_shuffle(frame):
-    rows = frame("k int, id int, v string", [(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "x")])
+    rows = frame(
+        "k int, id int, v string", [(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "x")]
+    )
     latest = changes.latest_per_key(rows, ["k"], ["id"])
     assert_rows(latest, [(1, 2, None), (2, 1, "x")])
     assert "partial_max" in executed_plan(latest)

@@ -54,4 +54,6 @@ def test_a_short_or_missing_copy_does_not_match(spark):
 def test_repeated_keys_and_orphans_are_counted(frame):
     child = frame("k int", [(1,), (2,), (2,), (2,), (3,)])
     assert_rows(checks.check_unique(child, ["k"]), [(5, 1, False)])
-    assert_rows(checks.check_foreign_key(child, frame("id int", [(1,)]), {"k": "id"}), [(5, 4, 2, False)])
+    assert_rows(
+        checks.check_foreign_key(child, frame("id int", [(1,)]), {"k": "id"}), [(5, 4, 2, False)]
+    )

@@ -17,12 +17,17 @@ def test_events_meet_exactly_the_versions_that_cover_them(frame):
     for key, changes in enumerate([0, 1, 5, 300]):
         days = sorted(date(1995, 1, 1) + n * DAY for n in draw.sample(range(1500), changes))
         starts = [BEGINNING_OF_TIME, *days]
-        versions += [(key, a, b - DAY) for a, b in pairwise(starts)] + [(key, starts[-1], END_OF_TIME)]
-        events += [(key, day + n * DAY) for day in starts for n in (-1, 0, 0, 40)] + [(key, END_OF_TIME)]
+        versions += [(key, a, b - DAY) for a, b in pairwise(starts)]
+        versions.append((key, starts[-1], END_OF_TIME))
+        events += [(key, day + n * DAY) for day in starts for n in (-1, 0, 0, 40)]
+        events.append((key, END_OF_TIME))
     versions += [(1, date(1996, 6, 1), date(1996, 1, 1)), (2, date(1995, 1, 1), date(1995, 12, 1))]
 
     joined = join_valid_at(
-        frame("k int, day date", events), frame("k int, valid_from date, valid_to date", versions), "k", "day"
+        frame("k int, day date", events),
+        frame("k int, valid_from date, valid_to date", versions),
+        "k",
+        "day",
     )
     assert_rows(
         joined,
@@ -43,7 +48,9 @@ def test_not_in_follows_the_null_rules_of_sql(frame, values, kept):
     assert_rows(not_in(rows, "k", frame("k int", [(v,) for v in values])), [(k,) for k in kept])
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(100_000, "BroadcastHashJoin"), (100, "SortMergeJoin")]
+)
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, settings, limit, join):
     settings(
         {
@@ -51,4 +58,6 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, settings, limit, j
             "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
         }
     )
-    assert join in executed_plan(spark.range(5).join(broadcast_if_small(spark.range(99), limit), "id"))
+    assert join in executed_plan(
+        spark.range(5).join(broadcast_if_small(spark.range(99), limit), "id")
+    )

@@ -19,7 +19,9 @@ def test_rows_are_numbered_without_gaps_across_many_tasks(spark, settings):
 
 
 def test_top_n_is_limited_before_the_shuffle(spark):
-    top = analytics.top_n_per_group(spark.range(99).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2)
+    top = analytics.top_n_per_group(
+        spark.range(99).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2
+    )
     assert_rows(top, [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)])
     assert "row_number(), 2, Partial" in executed_plan(top)
 
@@ -32,7 +34,11 @@ def test_a_trend_counts_absent_periods_as_zero(frame):
 
 def test_zones_interleave_bands_even_over_the_widest_range(frame):
     lowest, band = -(2**63), 2**60
-    rows = [(date(1995, 1, 1), lowest), (date(1995, 1, 9), lowest + band), (date(1995, 1, 16), 2**63 - 1)]
+    rows = [
+        (date(1995, 1, 1), lowest),
+        (date(1995, 1, 9), lowest + band),
+        (date(1995, 1, 16), 2**63 - 1),
+    ]
     zoned = with_zone(frame("day date, k bigint", rows), ["day", "k"])
     assert_rows(zoned.select("zone"), [(0,), (129,), (255,)])
 
@@ -41,7 +47,9 @@ def test_a_sample_is_even_and_independent_of_partitioning(spark):
     def draw(partitions, seed=42):
         members = spark.range(20_000, numPartitions=partitions).selectExpr("id", "'a' AS tier")
         days = {"first_day": date(1996, 1, 1), "last_day": date(1996, 1, 2)}
-        return rows_of(reclassify_sample(members, "id", "tier", "abc", fraction=0.05, seed=seed, **days))
+        return rows_of(
+            reclassify_sample(members, "id", "tier", "abc", fraction=0.05, seed=seed, **days)
+        )
 
     sample = draw(1)
     assert sample == draw(7) != draw(7, seed=43)

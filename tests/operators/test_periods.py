@@ -16,7 +16,11 @@ def test_trailing_sums_equal_summing_every_window(frame, length):
     assert_rows(
         expand_runs(runs, periods),
         [
-            (key, sum(x for k, at, x in facts if k == key and period - length <= at < period), period)
+            (
+                key,
+                sum(x for k, at, x in facts if k == key and period - length <= at < period),
+                period,
+            )
             for key in {fact[0] for fact in facts}
             for period in periods
         ],
@@ -26,7 +30,14 @@ def test_trailing_sums_equal_summing_every_window(frame, length):
 def test_only_adjacent_runs_with_equal_attributes_merge(frame):
     runs = frame(
         "k int, state string, first_period int, last_period int",
-        [(1, "a", 1, 2), (1, "a", 3, 3), (1, "a", 5, 5), (1, None, 6, 6), (1, None, 7, 9), (2, None, 10, 10)],
+        [
+            (1, "a", 1, 2),
+            (1, "a", 3, 3),
+            (1, "a", 5, 5),
+            (1, None, 6, 6),
+            (1, None, 7, 9),
+            (2, None, 10, 10),
+        ],
     )
     assert_rows(
         collapse_runs(runs, "k", ["state"]),

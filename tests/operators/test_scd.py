@@ -22,7 +22,12 @@ def random_history(seed):
     members = [(key, f"member {key}", "today", None) for key in range(-2, 6)]
     days = [date(1995, 1, 1) + timedelta(days=n) for n in range(14)] + [BEGINNING_OF_TIME]
     changes = [
-        (draw.choice([-2, -1, 0, 1, 1, 1, 1, 2, 99]), n, draw.choice(days), *draw.choices(["a", "b", None], k=4))
+        (
+            draw.choice([-2, -1, 0, 1, 1, 1, 1, 2, 99]),
+            n,
+            draw.choice(days),
+            *draw.choices(["a", "b", None], k=4),
+        )
         for n in range(80)
     ]
     changes += draw.sample(changes, 10)
@@ -42,8 +47,12 @@ def versions_by_hand(members, changes):
 
 def test_one_change_gives_two_closed_versions(frame):
     change = (42, 1, date(1996, 8, 15), "old", "x", "new", "x")
-    dimension = scd.scd2_build(frame(MEMBERS, [(42, "n", "new", "x")]), frame(CHANGES, [change]), TRACKING)
-    for day, expected in ((date(1996, 8, 14), (421, "old")), (date(1996, 8, 15), (422, "new")), (None, (422, "new"))):
+    dimension = scd.scd2_build(
+        frame(MEMBERS, [(42, "n", "new", "x")]), frame(CHANGES, [change]), TRACKING
+    )
+    for day, expected in (
+        (date(1996, 8, 14), (421, "old")), (date(1996, 8, 15), (422, "new")), (None, (422, "new"))
+    ):
         assert_rows(scd.scd2_as_of(dimension, day).select("sk", "tier"), [expected])
 
 
@@ -63,7 +72,9 @@ def test_merging_batches_in_any_order_equals_one_build_and_keeps_keys(frame, see
     ddl, stored = first.schema.toNullable().toDDL(), {row.sk: row for row in first.collect()}
 
     def upserts(batch):
-        return scd.scd2_merge_rows(frame(ddl, stored.values()), frame(CHANGES, batch), TRACKING).collect()
+        return scd.scd2_merge_rows(
+            frame(ddl, stored.values()), frame(CHANGES, batch), TRACKING
+        ).collect()
 
     for batch in (changes[6:9], changes[9:40], changes[30:]):
         for row in upserts(batch):

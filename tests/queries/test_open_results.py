@@ -13,6 +13,9 @@ from tests.support.results import in_order, run_sql
 
 pytestmark = pytest.mark.parametrize("dataset", ["medium", "odd", "empty"])
 
+TEXT_FIGURES = "NULL, NULL, max(length(v))"
+OTHER_FIGURES = "min(v)::TEXT, max(v)::TEXT, NULL"
+
 
 @pytest.fixture
 def data_dir(datasets, dataset):
@@ -27,7 +30,7 @@ def assert_last_column_is_close(actual, expected):
 def test_column_statistics(spark, data_dir):
     selects = [
         f"""SELECT '{table}', '{f.name}', count(*), count(*) - count({f.name}),
-            {"NULL, NULL, max(length(v))" if f.type == "string" else "min(v)::TEXT, max(v)::TEXT, NULL"},
+            {TEXT_FIGURES if f.type == "string" else OTHER_FIGURES},
             count(DISTINCT v) FROM (SELECT *, {f.name} AS v FROM {table})"""
         for table in ("oltp_orders", "oltp_lineitem")
         for f in TABLES[table].fields
@@ -40,7 +43,8 @@ def test_customer_estimates(spark, data_dir):
     exact = f"""WITH {SALES}
         SELECT r_name, period, kind, count(*), count(DISTINCT c_custkey)
         FROM (SELECT *, unnest(['month', 'quarter', 'year', 'all']) AS kind,
-                     unnest([strftime(o_orderdate, '%Y-%m'), order_year || '-Q' || quarter(o_orderdate),
+                     unnest([strftime(o_orderdate, '%Y-%m'),
+                             order_year || '-Q' || quarter(o_orderdate),
                              order_year::TEXT, 'all']) AS period
               FROM sales WHERE {IN_CALENDAR})
         GROUP BY ALL"""
@@ -78,7 +82,9 @@ def test_table_history(spark, data_dir):
                count(*) FILTER (alive)
         FROM (SELECT NULL AS batch_date, 1 AS version UNION ALL FROM nights)
         LEFT JOIN states USING (version) GROUP BY ALL"""
-    *actual, compaction = history = sorted(versions.table_snapshot_history(spark, data_dir).collect())
+    *actual, compaction = history = sorted(
+        versions.table_snapshot_history(spark, data_dir).collect()
+    )
     assert in_order(row[:-1] for row in actual) == run_sql(data_dir, commits)
     assert compaction[1:-1] == (len(actual), "replace", None, 0, 0, 0, actual[-1].total_rows)
     times = [row.made_current_at for row in history]
@@ -95,7 +101,8 @@ def test_partition_totals(spark, data_dir):
 
 
 LATEST_YEARS = f"""WITH {NIGHTLY_STATES}
-    SELECT sale_year, count(*), coalesce(sum(ws_quantity), 0) FROM live WHERE is_latest GROUP BY ALL"""
+    SELECT sale_year, count(*), coalesce(sum(ws_quantity), 0)
+    FROM live WHERE is_latest GROUP BY ALL"""
 
 
 def test_compacted_year(spark, data_dir):
@@ -118,7 +125,9 @@ def test_file_inventory(spark, data_dir):
 
 def test_layout_timings(spark, data_dir):
     timings = layout.layout_benchmark(spark, data_dir).collect()
-    assert [row.strategy for row in timings] == ["original_fact", "reclustered_fact", "stored_aggregate"]
+    assert [row.strategy for row in timings] == [
+        "original_fact", "reclustered_fact", "stored_aggregate"
+    ]
     for row in timings:
         assert 0 < row.fastest_seconds <= row.median_seconds <= row.slowest_seconds
         assert row.meets_target == (row.median_seconds <= 5)

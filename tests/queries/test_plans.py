@@ -60,15 +60,15 @@ def test_the_anchor_question_reaches_the_scans(spark, datasets, settings):
     plan = executed_plan(queries.available()["anchor_oltp"](spark, datasets["small"]))
     assert "LessThan(o_orderdate,1996-01-01)" in plan
     assert "EqualTo(c_mktsegment,AUTOMOBILE)" in plan
-    assert "struct<l_orderkey:bigint,l_extendedprice:decimal(15,2),l_discount:decimal(15,2)>" in plan
+    line_columns = "l_orderkey:bigint,l_extendedprice:decimal(15,2),l_discount:decimal(15,2)"
+    assert f"struct<{line_columns}>" in plan
 
 
 @pytest.mark.parametrize("keeps_history", [False, True])
 def test_a_hot_customer_and_product_are_split_over_tasks(spark, datasets, settings, keeps_history):
     def hot(rows, column, spread_by):
-        return materialize(
-            rows.repartition(8).withColumn(column, F.expr(f"IF({spread_by} % 3 = 0, 1, {column})")), "hot"
-        )
+        every_third_is_1 = F.expr(f"IF({spread_by} % 3 = 0, 1, {column})")
+        return materialize(rows.repartition(8).withColumn(column, every_third_is_1), "hot")
 
     mirror = Mirror.read(spark, datasets["medium"])
     mirror = replace(
@@ -86,14 +86,32 @@ def test_a_hot_customer_and_product_are_split_over_tasks(spark, datasets, settin
     assert rows_of(fact) == expected
 
 
+def test_a_small_batch_of_lines_brings_only_the_rows_it_refers_to(spark, datasets):
+    mirror = Mirror.read(spark, datasets["medium"])
+    batch = mirror.lineitem.where("loaded_on BETWEEN '1995-03-01' AND '1995-03-10'")
+    narrowed = mirror.for_batch(batch)
+    for table in (narrowed.orders, narrowed.customer, narrowed.product, narrowed.supplier):
+        assert 0 < table.count() <= batch.count()
+        assert shuffles(table) == []
+    assert rows_of(fact_sales(narrowed)) == rows_of(fact_sales(replace(mirror, lineitem=batch)))
+    assert mirror.for_batch(mirror.lineitem).orders is mirror.orders
+
+
 def test_a_hot_distribution_key_is_written_by_several_tasks(spark, namespace, settings):
     settings(AS_IF_LARGE)
-    namespace.save("t", spark.range(0, 50_000, 1, 8).selectExpr("id", "id div 50000 AS k"), Layout("k"))
+    namespace.save(
+        "t", spark.range(0, 50_000, 1, 8).selectExpr("id", "id div 50000 AS k"), Layout("k")
+    )
     assert len(parquet_files(namespace.folder)) >= 8
 
 
 def test_a_snapshot_is_expanded_from_its_runs_without_a_shuffle(spark):
     runs = spark.range(9).selectExpr(
-        "id AS customer_sk", "0 first_period", "99 last_period", "1 orders", "1 revenue", "true is_active"
+        "id AS customer_sk",
+        "0 AS first_period",
+        "99 AS last_period",
+        "1 AS orders",
+        "1 AS revenue",
+        "true AS is_active",
     )
     assert shuffles(activity.monthly_snapshot(runs, range(12))) == []

@@ -1,4 +1,4 @@
-"""Each stream gets its input in shuffled pieces, is stopped half-way, and must end as if in one go."""
+"""Each stream gets shuffled pieces of input, is stopped half-way, and must end as if in one go."""
 
 import random
 import time
@@ -106,8 +106,12 @@ def test_late_changes_neither_override_nor_revive(spark, datasets, folder):
 
 def test_the_customer_dimension_does_not_depend_on_batches(spark, datasets, folder):
     source = Source(spark, folder, "customer_history")
-    customers, history = (read_table(spark, datasets["odd"], t) for t in ("oltp_customer", source.name))
-    dimension = LakeTable.create_from(dim_customer_history(customers, history.limit(0)), f"{folder}/dim")
+    customers, history = (
+        read_table(spark, datasets["odd"], t) for t in ("oltp_customer", source.name)
+    )
+    dimension = LakeTable.create_from(
+        dim_customer_history(customers, history.limit(0)), f"{folder}/dim"
+    )
 
     def run():
         upkeep.maintain_customer_history(source.stream, dimension, f"{folder}/inbox")
@@ -119,7 +123,9 @@ def test_the_customer_dimension_does_not_depend_on_batches(spark, datasets, fold
     source.deliver(*later)
     run()
 
-    versions = dimension.read().select("customer_key", "segment", "valid_from", "valid_to", "is_current")
+    versions = dimension.read().select(
+        "customer_key", "segment", "valid_from", "valid_to", "is_current"
+    )
     assert_matches_sql(versions.toArrow(), datasets["odd"], streams.STREAM_SCD2_MAINTAIN_SQL)
     assert dimension.version == 4
 
@@ -138,7 +144,9 @@ def test_every_line_reaches_the_dashboard_once(spark, datasets, folder):
     stop_before_commit(run, dashboard.table)
     forget_last_commit(f"{folder}/inbox")
     run()
-    assert_matches_sql(dashboard.read().toArrow(), datasets["odd"], streams.STREAM_REFRESH_DASHBOARD_SQL)
+    assert_matches_sql(
+        dashboard.read().toArrow(), datasets["odd"], streams.STREAM_REFRESH_DASHBOARD_SQL
+    )
 
 
 def test_a_running_stream_applies_batches_as_they_arrive(spark, folder):

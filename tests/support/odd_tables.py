@@ -160,7 +160,9 @@ _DELIVERIES = {
         "1|Acme|x|1|11|1.00|y|",
         "s_suppkey|s_name|s_address|s_nationkey|s_phone|s_acctbal|s_comment|",
     ],
-    ("product", ""): ["1|Bolt|M|B|T|1|BOX|1.5|" + "\U0001f600" * 23, "2|Nut|M|B|T|1|BOX|1|" + "é" * 24],
+    ("product", ""): [
+        "1|Bolt|M|B|T|1|BOX|1.5|" + "\U0001f600" * 23, "2|Nut|M|B|T|1|BOX|1|" + "é" * 24
+    ],
     ("orders", "o.tbl"): [
         _ORDER_TEXT.format(1, 1, "5", "1995-01-01", 0, ' "quoted" \\ '),
         _ORDER_TEXT.format(2, 2, "5.0", "1996-02-29", "-2147483648", "ends with \u2028"),
@@ -168,7 +170,10 @@ _DELIVERIES = {
         _ORDER_TEXT.format(2**63 - 1, 2, "-9999999999999.99", "1582-10-10", 0, " "),
         _ORDER_TEXT.format(2**63, 1, "5", "1995-01-01", 0, ""),
         _ORDER_TEXT.format(3, 1, "5", "1995-01-01", 2**31, "x"),
-        *[_ORDER_TEXT.format(n, 1, "5", "1995-01-01", 0, "x") for n in ("+3", " 3", "\u0663", "3.0", "")],
+        *[
+            _ORDER_TEXT.format(n, 1, "5", "1995-01-01", 0, "x")
+            for n in ("+3", " 3", "\u0663", "3.0", "")
+        ],
         *[
             _ORDER_TEXT.format(3, 1, amount, "1995-01-01", 0, "x")
             for amount in ("5.", ".5", "5.123", "1e2", "1" * 14, "NaN", "1e-999999999")
@@ -184,7 +189,9 @@ _DELIVERIES = {
         _ORDER_TEXT.format(3, 1, "5", "1995-01-01", 0, "x|"),
         _ORDER_TEXT.format(3, 1, "5", "1995-01-01", 0, "x") + "\u0085",
     ],
-    ("lineitem", "l1.tbl"): [_LINE_TEXT.format(key, "10.05", "1995-02-02", " é ") for key in (1, 1, 2, 9)],
+    ("lineitem", "l1.tbl"): [
+        _LINE_TEXT.format(key, "10.05", "1995-02-02", " é ") for key in (1, 1, 2, 9)
+    ],
     ("lineitem", "l2.tbl"): [
         _LINE_TEXT.format(2, "-1", "1995-01-01", "early"),
         _LINE_TEXT.format(2, "1", "1995-01-01", "x" * 45),
@@ -244,7 +251,9 @@ def _statement(query_id, text, seconds_ago=0, microseconds=1_000, user=2):
 
 ODD_ROWS = GEOGRAPHY | {
     "oltp_customer": _CUSTOMERS,
-    "oltp_supplier": [(k, "Acme", "x", n, "11", "1.00", "y") for k, n in ((1, 1), (19, 99), (-17, 0))],
+    "oltp_supplier": [
+        (k, "Acme", "x", n, "11", "1.00", "y") for k, n in ((1, 1), (19, 99), (-17, 0))
+    ],
     "oltp_product": [(k, "Bolt", "M", "B", "T", 1, "BOX", "3.00", "z") for k in (1, 2, 3)],
     "oltp_partsupp": [(1, 1, 5, "0.00", "free"), (2, 19, 0, "0.07", "z"), (404, 1, 1, "1.00", "z")],
     "oltp_orders": _ORDERS,

@@ -15,7 +15,9 @@ def run(spark, folder):
     def command(*arguments):
         output = Path(folder, unique_name("output"))
         assert main([*arguments, "--output", str(output), "--format", "json"]) == 0
-        lines = [line for file in sorted(output.glob("part-*")) for line in file.read_text().splitlines()]
+        lines = [
+            line for file in sorted(output.glob("part-*")) for line in file.read_text().splitlines()
+        ]
         return [json.loads(line) for line in lines]
 
     return command
@@ -27,7 +29,9 @@ def test_a_query_is_printed(spark, datasets, capsys):
 
 
 def test_another_year_and_segment_are_reconciled(run, datasets):
-    (row,) = run("reconcile", "--data", datasets["odd"], "--year", "1996", "--segment", "automobile")
+    (row,) = run(
+        "reconcile", "--data", datasets["odd"], "--year", "1996", "--segment", "automobile"
+    )
     assert (row["region"], row["n1_oltp"], row["verdict"]) == ("AMERICA", 95, "all_equal")
 
 
@@ -85,13 +89,17 @@ def test_a_stored_star_is_reclustered_analyzed_and_rolled_back(run, datasets, fo
 
 def test_the_periodic_update_leaves_no_aggregate_stale(run, datasets, folder):
     for cutoff in ("1998-01-01", "2010-01-01"):
-        status = run("update-star", "--data", datasets["odd"], "--folder", folder, "--cutoff", cutoff)
+        status = run(
+            "update-star", "--data", datasets["odd"], "--folder", folder, "--cutoff", cutoff
+        )
     assert [(row["reflected_version"], row["is_stale"]) for row in status] == [(2, False)] * 2
 
 
 def test_landed_text_is_streamed(run, datasets, folder):
     run("stage-raw", "--data", datasets["odd"], "--folder", folder)
-    counts = run("stream-files", "lineitem", "--landing", f"{folder}/raw", "--folder", f"{folder}/t")
+    counts = run(
+        "stream-files", "lineitem", "--landing", f"{folder}/raw", "--folder", f"{folder}/t"
+    )
     assert {row["table_name"]: row["row_count"] for row in counts} == {"rows": 5, "quarantine": 1}
 
 

@@ -14,7 +14,8 @@ def cluster_session(settings):
 
 
 def test_the_shared_folder_comes_from_the_session():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(session) == "hdfs:///work"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
