@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimlake.jobs.versioned_star import VersionedStar
 from dimlake.lake import LakeTable
-from dimlake.lake.aggregates import AggregateSource, StoredAggregate, Versions
+from dimlake.lake.aggregates import AggregateDefinition, AggregateSource, StoredAggregate, Versions
 from dimlake.parallel import for_each
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.metrics import order_totals_with_v2
@@ -32,14 +32,14 @@ class MirrorSales:
         versions = table_fingerprints(self.spark, self.data_dir, list(MIRROR_TABLES.values()))
         return versions | ({"dim_customer": self.customers.version} if self.customers else {})
 
-    def rows(self, versions: Versions) -> DataFrame:
+    def rows(self, versions: Versions, definition: AggregateDefinition) -> DataFrame:
         mirror = Mirror.read(self.spark, self.data_dir)
         dimensions = Dimensions.of(mirror)
         if self.customers:
             dimensions = replace(dimensions, customer=self.customers.read(versions["dim_customer"]))
         return order_totals_with_v2(mirror, dimensions)
 
-    def changes(self, since: Versions, until: Versions) -> None:
+    def changes(self, since: Versions, until: Versions, definition: AggregateDefinition) -> None:
         return None
 
 

@@ -10,7 +10,7 @@ from dimlake.errors import DimlakeError
 from dimlake.functions.dates import in_years
 from dimlake.functions.money import TOTAL, total
 from dimlake.lake import LakeTable, Partitioning
-from dimlake.lake.aggregates import Versions
+from dimlake.lake.aggregates import AggregateDefinition, Versions
 from dimlake.lake.inspection import table_history
 from dimlake.operators.changes import INSERT, UPDATE, Clause
 from dimlake.parallel import for_each
@@ -89,16 +89,18 @@ class VersionedStar:
     def versions(self) -> Versions:
         return {"fact": self.fact.version} | {r: t.version for r, t in self.dimensions.items()}
 
-    def rows(self, versions: Versions) -> DataFrame:
-        return self._sales(self.fact.read(versions["fact"]), versions)
+    def rows(self, versions: Versions, definition: AggregateDefinition) -> DataFrame:
+        return self._sales(self.fact.read(versions["fact"]), versions, definition)
 
-    def changes(self, since: Versions, until: Versions) -> DataFrame | None:
+    def changes(
+        self, since: Versions, until: Versions, definition: AggregateDefinition
+    ) -> DataFrame | None:
         """The fact's changed rows; None if a change to a dimension regroups old sales."""
         if since["fact"] < self.fact.log.oldest_version():
             return None
         if any(self._regroups(role, since[role], until[role]) for role in _DIMENSIONS):
             return None
-        return self._sales(self.fact.changes(since["fact"], until["fact"]), until)
+        return self._sales(self.fact.changes(since["fact"], until["fact"]), until, definition)
 
     def _regroups(self, role: str, since: int, until: int) -> bool:
         """Whether a member lost a reported value. New members and other attributes do no harm."""
@@ -113,18 +115,16 @@ class VersionedStar:
     def _dimensions_at(self, versions: Versions) -> Dimensions:
         return Dimensions(**{role: t.read(versions[role]) for role, t in self.dimensions.items()})
 
-    def _sales(self, fact: DataFrame, versions: Versions) -> DataFrame:
+    def _sales(
+        self, fact: DataFrame, versions: Versions, definition: AggregateDefinition
+    ) -> DataFrame:
         dimensions = self._dimensions_at(versions)
-        # An outer join to one row per key is dropped by Spark when no measure needs the rate.
-        rates = dimensions.supplier.groupBy("supplier_sk").agg(
-            F.max("commission").alias("commission")
-        )
-        return (
-            Star(fact, dimensions)
-            .sales()
-            .join(rates, "supplier_sk", "left")
-            .selectExpr("*", f"{NET_REVENUE_FORMULAS['v2']} AS revenue_v2")
-        )
+        sales = Star(fact, dimensions).sales()
+        if not definition.uses("revenue_v2"):
+            return sales
+        rates = dimensions.supplier.select("supplier_sk", "commission")
+        revenue_v2 = F.expr(NET_REVENUE_FORMULAS["v2"])
+        return sales.join(rates, "supplier_sk").withColumn("revenue_v2", revenue_v2)
 
 
 def _upsert(dimension: LakeTable, members: DataFrame) -> None:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimlake import queries
+from dimlake.jobs.versioned_star import VersionedStar
 from dimlake.plans import activity
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
+from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
 from dimlake.plans.star import fact_sales
 from dimlake.sources.layout import Layout
 from dimlake.sources.tables import read_table
@@ -64,12 +66,17 @@ def test_the_anchor_question_reaches_the_scans(spark, datasets, settings):
     assert f"struct<{line_columns}>" in plan
 
 
+def hot(rows, column, spread_by):
+    every_third_is_1 = F.expr(f"IF({spread_by} % 3 = 0, 1, {column})")
+    return materialize(rows.repartition(8).withColumn(column, every_third_is_1), "hot")
+
+
+def split_join_keys(frame):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(frame)))
+
+
 @pytest.mark.parametrize("keeps_history", [False, True])
 def test_a_hot_customer_and_product_are_split_over_tasks(spark, datasets, settings, keeps_history):
-    def hot(rows, column, spread_by):
-        every_third_is_1 = F.expr(f"IF({spread_by} % 3 = 0, 1, {column})")
-        return materialize(rows.repartition(8).withColumn(column, every_third_is_1), "hot")
-
     mirror = Mirror.read(spark, datasets["medium"])
     mirror = replace(
         mirror,
@@ -81,11 +88,22 @@ def test_a_hot_customer_and_product_are_split_over_tasks(spark, datasets, settin
 
     settings(AS_IF_LARGE)
     fact = fact_sales(mirror, Dimensions.of(mirror, history))
-    split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(fact))
-    assert {"customer_key", "l_partkey"} <= set(split_keys)
+    assert {"customer_key", "l_partkey"} <= split_join_keys(fact)
     assert rows_of(fact) == expected
 
 
+def test_a_hot_supplier_is_split_and_only_looked_up_when_needed(spark, datasets, settings, folder):
+    mirror = Mirror.read(spark, datasets["medium"])
+    lines = hot(mirror.lineitem, "l_suppkey", "l_orderkey")
+    star = VersionedStar.load(replace(mirror, lineitem=lines), folder)
+
+    settings(AS_IF_LARGE)
+    with_commission = MONTHLY_REVENUE_V2.compute(star.rows(star.versions(), MONTHLY_REVENUE_V2))
+    assert "supplier_sk" in split_join_keys(with_commission)
+    without = star.rows(star.versions(), DASHBOARD)
+    assert not any("dim_supplier" in file for file in without.inputFiles())
+
+
 def test_a_small_batch_of_lines_brings_only_the_rows_it_refers_to(spark, datasets):
     mirror = Mirror.read(spark, datasets["medium"])
     batch = mirror.lineitem.where("loaded_on BETWEEN '1995-03-01' AND '1995-03-10'")
