@@ -17,7 +17,7 @@ from dimlake.parallel import for_each
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.metrics import NET_REVENUE_FORMULAS, with_commission
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import FACT_COLUMNS, Star, fact_sales, sale_lines
+from dimlake.plans.star import FACT_COLUMNS, Star, fact_revenue, sale_lines
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +36,11 @@ _CUTOFF_PREFIX = "loaded before "
 
 
 class VersionedStar:
-    """The fact and its four dimensions under ``path``; a source for stored aggregates."""
+    """The revenue fact and its four dimensions under ``path``; a source for stored aggregates."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.fact = LakeTable(spark, f"{path}/fact_sales")
+        self.fact = LakeTable(spark, f"{path}/fact_revenue")
         self.dimensions = {role: LakeTable(spark, f"{path}/dim_{role}") for role in _DIMENSIONS}
 
     @classmethod
@@ -50,7 +50,7 @@ class VersionedStar:
         """Store the mirror's sales as version 1 of every table, unless that is already done."""
         star = cls(mirror.lineitem.sparkSession, path)
         planned = with_commission(Dimensions.of(mirror))
-        loads = [(fact_sales(mirror, planned), star.fact.path, partitioning)]
+        loads = [(fact_revenue(mirror, planned), star.fact.path, partitioning)]
         loads += [(getattr(planned, role), t.path, None) for role, t in star.dimensions.items()]
         for_each(star.spark, lambda load: LakeTable.create_from(*load), loads)
         return star
@@ -62,7 +62,7 @@ class VersionedStar:
         run creates the tables.
         """
         planned = with_commission(Dimensions.of(mirror))
-        schema = fact_sales(mirror, planned).schema
+        schema = fact_revenue(mirror, planned).schema
         LakeTable.create(self.spark, self.fact.path, schema, BY_ORDER_YEAR)
         cutoffs = self.fact.applied_batches(_CUTOFF_PREFIX)
         if not cutoffs and self.fact.snapshot().total_rows:
@@ -78,13 +78,13 @@ class VersionedStar:
         lines = mirror.lineitem.where(F.col("loaded_on") < cutoff)
         if previous:
             lines = lines.where(F.col("loaded_on") >= previous)
-        sales = fact_sales(mirror.for_batch(lines))
+        sales = fact_revenue(mirror.for_batch(lines))
         loaded = self.fact.append(sales, batch=f"{_CUTOFF_PREFIX}{cutoff}")
         logger.info("%d sales were loaded before %s", loaded.inserted_rows, cutoff)
 
     def sales_of(self, mirror: Mirror) -> DataFrame:
         """Fact rows for the mirror's order lines, keyed against the stored dimensions."""
-        return fact_sales(mirror, self._dimensions_at(self.versions()))
+        return fact_revenue(mirror, self._dimensions_at(self.versions()))
 
     def versions(self) -> Versions:
         return {"fact": self.fact.version} | {r: t.version for r, t in self.dimensions.items()}

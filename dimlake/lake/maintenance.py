@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, fields, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,13 @@ from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Segment, Snapshot
 from dimlake.lake.table import LakeTable
-from dimlake.sources.tables import local_frame
+from dimlake.parallel import for_each
 
 logger = logging.getLogger(__name__)
 
+# The most that one task reads under Spark's default settings.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class CompactionPolicy:
@@ -115,7 +119,8 @@ def change_partitioning(table: LakeTable, partitioning: Partitioning | None) ->
     rows = table.store.live_rows(parent.segments, parent.columns).selectExpr(
         "*", f"{draft.partition_sql} AS _partition"
     )
-    written = _rewrite(table, rows.hint("rebalance", "_partition"), draft)
+    in_order = rows.hint("rebalance", "_partition").sortWithinPartitions("_partition", *ROW_ID)
+    written = table.store.write(in_order, draft, draft.version, DATA)
     return table.log.commit(replace(draft, segments=tuple(written)))
 
 
@@ -155,33 +160,28 @@ def expire_versions(table: LakeTable, keep_last: int, purge_deleted_rows: bool =
 def _folded(
     table: LakeTable,
     snapshot: Snapshot,
-    partitions: Iterable[int | None],
+    partitions: Collection[int | None],
     target_file_bytes: int | None,
 ) -> Snapshot:
-    """``snapshot`` with the live rows of the partitions rewritten, one task per new file."""
+    """``snapshot`` with the live rows of the partitions rewritten, one task per new file.
+
+    A task takes whole input splits, which needs no shuffle and keeps rows in their order. Only a
+    target too small to be filled evenly that way makes rows move.
+    """
     target = target_file_bytes or CompactionPolicy.of(table).target_file_bytes
-    plan, tasks = [], 0
-    for partition in partitions:
+
+    def fold(partition: int | None) -> list[Segment]:
+        old = snapshot.select(partitions={partition})
         data = table.store.size(snapshot.select(DATA, {partition}))
         files = max(1, min(data.files, math.ceil(data.bytes / target)))
-        if files < data.files or snapshot.select(DELETES, {partition}):
-            plan.append((partition, tasks, files))
-            tasks += files
-    if not plan:
-        return snapshot
-
-    old = snapshot.select(partitions={partition for partition, _, _ in plan})
-    slots = local_frame(table.spark, plan, "_partition int, _first_task int, _files int")
-    rows = (
-        table.store.live_rows(old, snapshot.columns)
-        .join(F.broadcast(slots), F.expr(f"{snapshot.partition_sql} <=> _partition"))
-        .repartitionById(tasks, F.expr("_first_task + int(pmod(xxhash64(_born, _row), _files))"))
-    )
-    kept = [segment for segment in snapshot.segments if segment not in old]
-    return replace(snapshot, segments=(*kept, *_rewrite(table, rows, snapshot)))
-
-
-def _rewrite(table: LakeTable, rows: DataFrame, snapshot: Snapshot) -> list[Segment]:
-    """Write live rows again. They keep their identity and the order in which they were added."""
-    in_order = rows.sortWithinPartitions("_partition", *ROW_ID)
-    return table.store.write(in_order, snapshot, snapshot.version, DATA)
+        if files == data.files and not snapshot.select(DELETES, {partition}):
+            return old
+        rows = table.store.live_rows(old, snapshot.columns)
+        whole_splits = files == 1 or target >= 2 * _SPLIT_BYTES
+        rows = rows.coalesce(files) if whole_splits else rows.repartition(files)
+        placed = rows.withColumn("_partition", F.lit(partition).cast("int"))
+        return table.store.write(placed, snapshot, snapshot.version, DATA)
+
+    kept = [segment for segment in snapshot.segments if segment.partition not in partitions]
+    folded = chain.from_iterable(for_each(table.spark, fold, partitions))
+    return replace(snapshot, segments=(*kept, *folded))

@@ -57,6 +57,21 @@ FACT_COLUMNS = [
     "order_date",
 ]
 
+# The part of the fact that revenue reports need: its keys, its return flag and the summed measures.
+REVENUE_COLUMNS = [
+    "order_date",
+    "customer_sk",
+    "product_sk",
+    "supplier_sk",
+    "geography_sk",
+    "order_number",
+    "line_number",
+    "return_flag",
+    "quantity",
+    "net_revenue",
+    "taxed_revenue",
+]
+
 
 @dataclass(frozen=True)
 class Star:
@@ -86,6 +101,11 @@ def fact_sales(mirror: Mirror, dimensions: Dimensions | None = None) -> DataFram
     return sale_lines(mirror, dimensions).select(FACT_COLUMNS)
 
 
+def fact_revenue(mirror: Mirror, dimensions: Dimensions | None = None) -> DataFrame:
+    """The same rows in a narrower form, for a fact that is changed often."""
+    return sale_lines(mirror, dimensions).select(REVENUE_COLUMNS)
+
+
 def sale_lines(mirror: Mirror, dimensions: Dimensions | None = None) -> DataFrame:
     """One row per sale: the fact's columns and the attributes of its customer.
 

@@ -21,7 +21,7 @@ from dimlake.plans.dimensions import (
     segment_changes,
 )
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import fact_sales, order_totals
+from dimlake.plans.star import fact_revenue, order_totals
 from dimlake.queries.common_sql import (
     CUSTOMER_VERSIONS,
     IN_CALENDAR,
@@ -156,8 +156,8 @@ def late_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "history_star")
     early = Dimensions.of(mirror, history.where(ARRIVED_EARLY))
     dimension = LakeTable.create_from(early.customer, f"{folder}/dim_customer")
-    sales = fact_sales(mirror, replace(early, customer=dimension.read()))
-    fact = LakeTable.create_from(sales, f"{folder}/fact_sales", BY_ORDER_YEAR)
+    sales = fact_revenue(mirror, replace(early, customer=dimension.read()))
+    fact = LakeTable.create_from(sales, f"{folder}/fact_revenue", BY_ORDER_YEAR)
 
     keyed_on = dimension.version
     customer_changes.merge_segment_changes(dimension, history.where(f"NOT {ARRIVED_EARLY}"))

@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_a_large_partition_is_compacted_into_several_even_files(spark, folder):
     assert counts == pytest.approx([10_000] * 3, rel=0.05)
 
 
+def test_compaction_keeps_the_order_of_each_file(spark, folder):
+    table = LakeTable.create_from(spark.range(0, 4000, 1, 4), folder)
+    table.delete("id % 1000 = 999")
+    maintenance.compact(table)
+    ids = [row.id for row in table.read().collect()]
+    assert len(table.read().inputFiles()) == 1
+    assert sum(after != before + 1 for before, after in pairwise(ids)) == 3
+
+
 def test_table_properties_decide_what_is_worth_compacting(fragmented):
     assert maintenance.partitions_to_compact(fragmented) == set()
     fragmented.set_properties({"min_delete_files": 2})
