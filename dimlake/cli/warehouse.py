@@ -26,6 +26,9 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, load_star, "data", "folder", namespace="star")
     parser.add_argument("--history", action="store_true", help="with a type 2 customer")
+    parser.add_argument(
+        "--infer-members", action="store_true", help="keep lines of unknown products and suppliers"
+    )
 
     add_command(commands, run_warehouse, "landing", "data", "folder", namespace="warehouse")
 
@@ -62,6 +65,8 @@ def load_mirror(spark: SparkSession, args: Arguments) -> DataFrame:
 def load_star(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the sales star."""
     mirror, star = Mirror.read(spark, args.data), namespace_of(spark, args)
+    if args.infer_members:
+        mirror = mirror.with_inferred_members()
     if args.history:
         star_load.load_history_star(mirror, read_table(spark, args.data, "customer_history"), star)
     else:

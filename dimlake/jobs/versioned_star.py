@@ -3,26 +3,21 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.errors import DimlakeError
-from dimlake.functions.dates import in_years
-from dimlake.functions.money import TOTAL, total
 from dimlake.lake import LakeTable, Partitioning
 from dimlake.lake.aggregates import AggregateDefinition, Versions
-from dimlake.lake.inspection import table_history
 from dimlake.operators.changes import INSERT, UPDATE, Clause
 from dimlake.parallel import for_each
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.metrics import NET_REVENUE_FORMULAS, with_commission
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import FACT_COLUMNS, Star, fact_revenue, sale_lines
+from dimlake.plans.star import BY_ORDER_YEAR, Star, fact_revenue
 
 logger = logging.getLogger(__name__)
 
-BY_ORDER_YEAR = Partitioning("order_date", "year")
-
 # Each dimension, and those of its attributes that stored sales are reported under.
 _DIMENSIONS = {
     "customer": ("segment",),
@@ -31,7 +26,6 @@ _DIMENSIONS = {
     "geography": ("nation", "region"),
 }
 
-_ARRIVAL_PREFIX = "arrived "
 _CUTOFF_PREFIX = "loaded before "
 
 
@@ -133,49 +127,3 @@ def _upsert(dimension: LakeTable, members: DataFrame) -> None:
     clauses = [Clause(UPDATE, differs), Clause(INSERT)]
     LakeTable.create(dimension.spark, dimension.path, members.schema)
     dimension.merge(members, members.columns[:1], clauses, unique_keys=True)
-
-
-def load_arrivals(
-    mirror: Mirror, path: str, partitioning: Partitioning = BY_ORDER_YEAR
-) -> LakeTable:
-    """Append the sales of each year of ``loaded_on`` to a fact as one commit, oldest year first.
-
-    A late line lands in the partition of its order date. A year is recorded in the commit that
-    loads it and is skipped from then on, so it must be complete when the job first sees it.
-    """
-    sales = sale_lines(mirror)
-    fact = LakeTable.create(
-        sales.sparkSession, path, sales.select(FACT_COLUMNS).schema, partitioning
-    )
-    years = [year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()]
-    if pending := sorted(set(years) - set(map(int, fact.applied_batches(_ARRIVAL_PREFIX)))):
-        due = sales.where(in_years("loaded_on", pending[0], pending[-1])).selectExpr(
-            *FACT_COLUMNS, f"'{_ARRIVAL_PREFIX}' || year(loaded_on) AS arrival"
-        )
-        loaded = fact.append_batches(due, "arrival", [f"{_ARRIVAL_PREFIX}{y}" for y in pending])
-        logger.info("loaded the arrivals of %s; the fact has %d rows", pending, loaded.total_rows)
-    return fact
-
-
-def arrival_report(fact: LakeTable) -> DataFrame:
-    """What each batch of ``load_arrivals`` added to each order month, and the total after it."""
-    batches = (
-        table_history(fact)
-        .where(F.col("batch").startswith(_ARRIVAL_PREFIX))
-        .selectExpr("version AS added_in", "int(substring_index(batch, ' ', -1)) AS load_year")
-    )
-    so_far = Window.partitionBy("order_month").orderBy("added_in")
-    return (
-        fact.read_with_lineage()
-        .groupBy("added_in", F.trunc("order_date", "month").alias("order_month"))
-        .agg(F.count("*").alias("added_lines"), total("net_revenue").alias("added_revenue"))
-        .join(batches, "added_in")
-        .select(
-            "load_year",
-            "order_month",
-            "added_lines",
-            "added_revenue",
-            F.sum("added_lines").over(so_far).alias("total_lines"),
-            F.sum("added_revenue").over(so_far).cast(TOTAL).alias("total_revenue"),
-        )
-    )

@@ -1,6 +1,7 @@
 """The usual analyses on a dimensional model: rankings, subtotals, comparisons and trends."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,23 @@ def drill_down(rows: DataFrame, levels: Sequence[str], measures: Mapping[str, Co
     return nodes.select("depth", *levels, *measures)
 
 
+def drill_across(
+    facts: Sequence[tuple[DataFrame, Sequence[str]]], keys: Sequence[str]
+) -> DataFrame:
+    """Sum the measures of several facts, each given with their names, by attributes they share.
+
+    The facts are stacked instead of joined, so none can multiply another's rows. A group that a
+    fact lacks gets 0.
+    """
+    columns = [rows.select(*keys, *measures) for rows, measures in facts]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
+    sums = [
+        F.coalesce(F.sum(measure.name), F.lit(0)).cast(measure.dataType).alias(measure.name)
+        for measure in stacked.drop(*keys).schema
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
+
+
 def year_over_year(totals: DataFrame, keys: Sequence[str], year: str, measure: str) -> DataFrame:
     """Add ``previous``, ``change`` and ``change_pct`` to one row per keys and year.
 

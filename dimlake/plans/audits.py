@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.dates import in_years
+from dimlake.functions.money import total
 from dimlake.operators import checks
 from dimlake.operators.joins import join_valid_at
 from dimlake.plans.dimensions import Dimensions, dim_date
-from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import Star
+from dimlake.plans.mirror import LINE_REFERENCES, Mirror
+from dimlake.plans.star import NET_REVENUE, Star
 from dimlake.sources.tables import union_all
 
 _LOSSES = ("no_order", "no_customer", "no_product", "no_supplier", "no_nation")
@@ -35,6 +36,21 @@ def key_audit(mirror: Mirror, partsupp: DataFrame, history: DataFrame) -> DataFr
     )
 
 
+def missing_members(mirror: Mirror) -> DataFrame:
+    """A worklist of the products and suppliers that lines name but the order system lacks."""
+    return union_all(
+        mirror.lineitem.groupBy(F.col(reference).alias("member_key"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total(NET_REVENUE).alias("net_revenue"),
+            F.min("loaded_on").alias("first_seen"),
+        )
+        .join(getattr(mirror, role), F.col("member_key") == F.col(key), "left_anti")
+        .select(F.lit(role).alias("dimension"), "*")
+        for role, (reference, key) in LINE_REFERENCES.items()
+    )
+
+
 def grain_check(mirror: Mirror, stars: Mapping[str, Star]) -> DataFrame:
     """Per star, where every order line went: into the fact, or lost at the first failed lookup.
 

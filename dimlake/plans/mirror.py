@@ -21,6 +21,9 @@ MIRROR_TABLES = {
     "region": "region",
 }
 
+# The members that an order line names directly: the line's column and the member's key.
+LINE_REFERENCES = {"product": ("l_partkey", "p_partkey"), "supplier": ("l_suppkey", "s_suppkey")}
+
 # A batch of order lines is small if it has at most this many lines per order of the mirror.
 SMALL_BATCH_SHARE = 0.1
 
@@ -45,6 +48,20 @@ class Mirror:
     def read(cls, spark: SparkSession, data_dir: str) -> "Mirror":
         return cls(**{role: read_table(spark, data_dir, n) for role, n in MIRROR_TABLES.items()})
 
+    def with_inferred_members(self) -> "Mirror":
+        """The mirror with a placeholder for each product and supplier that only order lines name.
+
+        A placeholder has just its key. A star built on this keeps those lines instead of dropping
+        them, and a later type 1 load fills the members in without touching the fact.
+        """
+        completed = {}
+        for role, (reference, key) in LINE_REFERENCES.items():
+            members = getattr(self, role)
+            named = self.lineitem.select(F.col(reference).alias(key)).distinct()
+            missing = named.join(members, key, "left_anti")
+            completed[role] = members.unionByName(missing, allowMissingColumns=True)
+        return replace(self, **completed)
+
     def for_batch(self, lines: DataFrame) -> "Mirror":
         """The mirror with a batch of order lines in place of all. Counting them runs a job.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dimlake.jobs import customer_changes
 from dimlake.jobs.star_load import store_customer_history
-from dimlake.jobs.versioned_star import BY_ORDER_YEAR
 from dimlake.lake import LakeTable
 from dimlake.operators import scd
 from dimlake.plans import anchor
@@ -21,7 +20,7 @@ from dimlake.plans.dimensions import (
     segment_changes,
 )
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import fact_revenue, order_totals
+from dimlake.plans.star import BY_ORDER_YEAR, fact_revenue, order_totals
 from dimlake.queries.common_sql import (
     CUSTOMER_VERSIONS,
     IN_CALENDAR,

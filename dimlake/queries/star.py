@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.jobs import star_load
-from dimlake.jobs.versioned_star import arrival_report, load_arrivals
+from dimlake.jobs.arrivals import arrival_report, load_arrivals
 from dimlake.plans.mirror import Mirror
 from dimlake.queries.common_sql import SALES, VERSION_KEY, historic_segment
 from dimlake.sources.catalog import Namespace

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs import customer_changes, metric_rollout, star_load
 from dimlake.jobs.aggregates import MirrorSales, refresh_all
-from dimlake.jobs.versioned_star import VersionedStar, load_arrivals
+from dimlake.jobs.arrivals import accumulate_fulfilment, load_arrivals
+from dimlake.jobs.versioned_star import VersionedStar
 from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
+from dimlake.plans.anchor import Question, compare_with_mirror
 from dimlake.plans.dimensions import Dimensions, dim_supplier
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
-from dimlake.plans.star import fact_sales
+from dimlake.plans.star import Star, fact_sales
+from dimlake.plans.supply import with_lead_times
 from dimlake.queries.aggregates import MV_MONTHLY_REVENUE_SQL
+from dimlake.queries.supply import ORDER_FULFILMENT_SNAPSHOT_SQL
 from dimlake.sources.export import read_export
 from tests.support import odd_tables
 from tests.support.results import assert_rows, parquet_files, rows_of, run_sql
@@ -136,6 +140,25 @@ def test_a_fact_loaded_in_one_go_cannot_be_caught_up(mirror, folder):
         VersionedStar.load(mirror, folder).catch_up(mirror, date(1998, 1, 1))
 
 
+def test_a_later_run_adds_late_lines_to_their_stored_orders(mirror, datasets, folder):
+    early, _ = mirror.split_by_arrival(date(1998, 1, 1))
+    first_run = accumulate_fulfilment(early, folder).version
+    for _ in range(2):
+        orders = accumulate_fulfilment(mirror, folder)
+    assert any(snapshot.updated_rows for snapshot in orders.log.history()[first_run:])
+    expected = run_sql(datasets["odd"], ORDER_FULFILMENT_SNAPSHOT_SQL)
+    assert_rows(with_lead_times(orders.read()), expected)
+
+
+def test_inferred_members_close_the_gap_between_star_and_mirror(mirror, namespace):
+    def gaps(star):
+        compared = compare_with_mirror(mirror, star, Question(1995, "AUTOMOBILE"))
+        return {row.difference for row in compared.collect()}
+
+    assert gaps(Star.of(mirror)) != {0}
+    assert gaps(star_load.load_star(mirror.with_inferred_members(), namespace)) == {0}
+
+
 def test_rewriting_a_plain_table_changes_only_its_version(spark, mirror, folder):
     source = MirrorSales(spark, odd_tables.write(folder, odd_tables.GEOGRAPHY))
     before = source.versions()
