@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.money import total
 from dimlake.lake import LakeTable
 from dimlake.operators.changes import INSERT, UPDATE, Clause
-from dimlake.operators.joins import fits_broadcast, join_valid_at
+from dimlake.operators.joins import join_valid_at, prefilter
 from dimlake.operators.sampling import reclassify_sample
 from dimlake.operators.scd import newest_values, scd2_rework
 from dimlake.plans.dimensions import (
@@ -62,12 +62,10 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
     new = altered.where("sign > 0").selectExpr(
         "customer_key", "customer_sk AS new_sk", "segment AS new_segment", "valid_from", "valid_to"
     )
-    sales, altered_keys = fact.read(before), old.select("customer_sk")
-    if fits_broadcast(altered_keys):
-        sales = sales.join(F.broadcast(altered_keys), "customer_sk", "left_semi")
     # Summing before the join leaves even the busiest customer one row per day.
     days = (
-        sales.groupBy("customer_sk", "order_date")
+        prefilter(fact.read(before), old.select("customer_sk"))
+        .groupBy("customer_sk", "order_date")
         .agg(F.count("*").alias("line_count"), total("net_revenue").alias("net_revenue"))
         .join(old, "customer_sk")
     )

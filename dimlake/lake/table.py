@@ -15,12 +15,22 @@ from dimlake.lake.log import CommitLog
 from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID, SegmentStore
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Properties, Snapshot, TableColumn
-from dimlake.operators import changes
-from dimlake.operators.changes import INSERT, UPDATE, Assignments, Clause
-from dimlake.operators.joins import broadcast_if_small
+from dimlake.operators.changes import (
+    INSERT,
+    UPDATE,
+    Assignments,
+    Clause,
+    backlog_actions,
+    merge_actions,
+    refuse_repeats,
+    same_key,
+    update_actions,
+    update_rows,
+)
+from dimlake.operators.joins import prefilter
 from dimlake.workspace import staged
 
-# From this many rows on, a merge measures its source so that it can avoid shuffling the table.
+# From this many rows on, it pays to drop the rows that a merge cannot match before they move.
 LARGE_TABLE_ROWS = 500_000
 
 # The most batches of a backlog that share one Spark job, which bounds the size of its plan.
@@ -119,11 +129,9 @@ class LakeTable:
         return rows.where(f"{identifier(column)} >= {low} AND {identifier(column)} < {high}")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The latest rows with one of the ``keys``. Few keys cost a scan, but no shuffle."""
-        snapshot, keys = self.snapshot(), keys.distinct()
-        if snapshot.total_rows >= LARGE_TABLE_ROWS:
-            keys = broadcast_if_small(keys)
-        return self._live_matching(snapshot, keys, null_safe=False).drop(*ROW_ID)
+        """The latest rows with one of the ``keys``. They cost a scan, but no large shuffle."""
+        rows = self._candidates(self.snapshot(), keys).drop(*ROW_ID)
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
     def read_with_lineage(self) -> DataFrame:
         """The latest rows, each with ``added_in``: the version that gave it its values."""
@@ -179,13 +187,13 @@ class LakeTable:
         """Assign values where the condition is true. All expressions see the old values."""
         if draft := self._draft("overwrite", batch):
             reborn = {**assignments, "_born": str(draft.version), "_row": "NULL"}
-            self._apply(draft, changes.update_actions(self._live(draft), reborn, where))
+            self._apply(draft, update_actions(self._live(draft), reborn, where))
         return self.snapshot()
 
     def backfill(self, assignments: Assignments) -> Snapshot:
         """Update all rows by writing the table anew, with no shuffle and no deletes left behind."""
         parent = self.snapshot()
-        rows = changes.update_rows(self.read(parent.version), assignments)
+        rows = update_rows(self.read(parent.version), assignments)
         draft = replace(parent.successor("overwrite"), segments=(), truncates=True)
         self._commit(entries.write_bulk(self.store, rows, [draft], UPDATE))
         return self.snapshot()
@@ -220,12 +228,12 @@ class LakeTable:
         match each other. ``properties`` are set in the same commit.
         """
         if draft := self._draft("overwrite", batch, properties):
-            source = source if unique_keys else changes.refuse_repeats(source, on)
+            source = source if unique_keys else refuse_repeats(source, on)
             clauses = _spelled_out(clauses, source, draft, born=str(draft.version))
             is_large = draft.total_rows >= LARGE_TABLE_ROWS
             with staged(source, "merge_source") if is_large else nullcontext(source) as rows:
-                target = self._merge_target(draft, rows.select(*on), null_safe)
-                self._apply(draft, changes.merge_actions(target, rows, on, clauses, null_safe))
+                target = self._candidates(draft, rows.select(*on))
+                self._apply(draft, merge_actions(target, rows, on, clauses, null_safe))
         return self.snapshot()
 
     def merge_batches(
@@ -245,8 +253,8 @@ class LakeTable:
         """
         for drafts in self._passes("overwrite", batches):
             due = _born_by_batch(source, batch_column, drafts)
-            backlog = changes.backlog_actions(
-                self._merge_target(drafts[0], due.select(*on).distinct(), null_safe=False),
+            backlog = backlog_actions(
+                self._candidates(drafts[0], due.select(*on)),
                 due,
                 on,
                 _spelled_out(clauses, due, drafts[0], born="source._born"),
@@ -332,21 +340,20 @@ class LakeTable:
     def _live(self, snapshot: Snapshot) -> DataFrame:
         return self.store.live_rows(snapshot.segments, snapshot.columns)
 
-    def _merge_target(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
-        """The live rows; of a large table only those with one of the keys."""
+    def _candidates(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The live rows that may have one of the keys: of a large table, few others."""
         if snapshot.total_rows < LARGE_TABLE_ROWS:
             return self._live(snapshot)
-        return self._live_matching(snapshot, broadcast_if_small(keys), null_safe)
-
-    def _live_matching(self, snapshot: Snapshot, keys: DataFrame, null_safe: bool) -> DataFrame:
-        """The live rows with one of the keys, picked out before deletes are applied."""
-        wanted = keys.alias("wanted")
-        matches = changes.same_key("wanted", "scanned", keys.columns, null_safe)
-        return self.store.live_rows(
-            snapshot.segments,
-            snapshot.columns,
-            narrow=lambda rows: rows.alias("scanned").join(wanted, matches, "left_semi"),
-        )
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            likely = prefilter(rows, keys)
+            if not snapshot.select(DELETES):
+                return likely
+            # Very many keys let most rows through, which must not be shuffled for the deletes too.
+            matches = same_key("likely", "wanted", keys.columns, null_safe=True)
+            return likely.alias("likely").join(keys.distinct().alias("wanted"), matches, "semi")
+
+        return self.store.live_rows(snapshot.segments, snapshot.columns, narrow)
 
     def _net_changes(self, old: Snapshot, new: Snapshot) -> tuple[DataFrame, DataFrame]:
         """The rows only in the old version and those only in the new, under the new schema."""

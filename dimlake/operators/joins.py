@@ -3,28 +3,46 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimlake.functions.sql import identifier
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_KEYS = 2_000_000
 
+_BITMAP_WORDS = 2**20
 _SLOT_DAYS = 32
 _LASTING_DAYS = 366
 _ANY_SLOT = -1
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether ``rows`` take at most ``max_bytes``. Measuring them runs a job.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows``, and mark them for broadcast only if they fit in ``max_bytes``.
 
-    It pays where Spark's estimate is far too high, as after an aggregation, and the other side of
-    a join would otherwise be shuffled whole.
+    This runs a job. It pays where Spark's estimate is far too high, as after an aggregation, and
+    the other side of the join would otherwise be shuffled whole.
     """
     text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
     size = rows.agg(F.sum(F.octet_length(text) + 8 * (len(rows.columns) + 1))).first()[0]
-    return (size or 0) <= max_bytes
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are measured to fit; else the join shuffles as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that no row of ``keys`` matches, so that a later join need not shuffle them.
+
+    Each key sets one bit of a bitmap, and a row passes if its bit is set. No match is ever lost.
+    The bitmap has a fixed size, which bounds its broadcast: more keys only let more rows through,
+    about 1.5% of the others per million keys. A session that forbids broadcasts gets no filter.
+    """
+    hash_alike = set(keys.dtypes) <= set(rows.dtypes)
+    broadcast_limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not hash_alike or broadcast_limit.startswith("-"):
+        return rows
+    digest = f"xxhash64({', '.join(map(identifier, keys.columns))})"
+    word, bit = f"shiftrightunsigned({digest}, 6) % {_BITMAP_WORDS}", f"int({digest} & 63)"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
+    )
+    is_set = F.expr(f"_word = {word} AND bit_get(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def join_valid_at(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

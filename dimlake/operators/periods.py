@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_WORD_BITS = 60
+
 
 def date_spine(spark: SparkSession, first: date, last: date, unit: str = "day") -> DataFrame:
     """One ``full_date`` per day, or per month, from ``first`` to ``last`` inclusive."""
@@ -55,6 +57,39 @@ def trailing_sums(
     )
 
 
+def trailing_presence(
+    facts: DataFrame, key: str, period: str, periods: range, length: int
+) -> DataFrame:
+    """Like ``trailing_sums``, but says only whether any fact ``is_present``, in longest runs.
+
+    Each fact sets one bit for every period that it counts in. An entity's state thus has a fixed
+    size, nothing is sorted, and its runs are the stretches of equal bits.
+    """
+
+    def bits_from(start: int) -> str:
+        def bit(at: str) -> str:
+            places = f"greatest(0, least({_WORD_BITS}, {start + _WORD_BITS} - ({at})))"
+            return f"shiftleft(1L, {places})"
+
+        counted_in = f"{bit(f'{period} + 1')} - {bit(f'{period} + {length + 1}')}"
+        return f"lpad(bin(bit_or({counted_in})), {_WORD_BITS}, '0')"
+
+    timeline = f"left({' || '.join(map(bits_from, periods[::_WORD_BITS]))}, {len(periods)})"
+    run_start = f"{periods[0]} + length(array_join(slice(runs, 1, nth), ''))"
+    return (
+        facts.groupBy(key)
+        .agg(F.expr(f"regexp_extract_all({timeline}, '0+|1+', 0) AS runs"))
+        .selectExpr("*", "posexplode_outer(runs) AS (nth, run)")
+        .selectExpr(key, f"{run_start} AS first_period", "run")
+        .selectExpr(
+            key,
+            "first_period",
+            "first_period + length(run) - 1 AS last_period",
+            "startswith(run, '1') AS is_present",
+        )
+    )
+
+
 def collapse_runs(runs: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Merge an entity's adjacent runs that have equal attributes; null equals null."""
     in_order = Window.partitionBy(key).orderBy("first_period")

@@ -19,7 +19,7 @@ from dimlake.functions.dates import (
     month_start,
 )
 from dimlake.operators.joins import join_valid_at
-from dimlake.operators.periods import collapse_runs, expand_runs, trailing_sums
+from dimlake.operators.periods import expand_runs, trailing_presence, trailing_sums
 from dimlake.operators.scd import scd2_as_of
 
 # The years whose months get a status. The calendar's first year only serves as look-back.
@@ -42,8 +42,14 @@ def activity_runs(
     order_totals: DataFrame, customers: DataFrame, months: range, rule: ActivityRule = STANDARD_RULE
 ) -> DataFrame:
     """The snapshot in short form: per buyer, runs of months with equal trailing figures."""
+    orders = order_totals.select(
+        "customer_key",
+        month_number("order_date").alias("month"),
+        F.lit(1).alias("orders"),
+        F.col("net_revenue").alias("revenue"),
+    )
     return (
-        _purchase_runs(order_totals, months, rule)
+        trailing_sums(orders, "customer_key", "month", ["orders", "revenue"], months, rule.months)
         .join(customers.select("customer_key", "customer_sk", "balance"), "customer_key")
         .selectExpr(
             "* EXCEPT (customer_key, balance)",
@@ -72,11 +78,11 @@ def status_intervals(
     order_totals: DataFrame, customers: DataFrame, months: range, rule: ActivityRule = STANDARD_RULE
 ) -> DataFrame:
     """One row per customer and longest run of months with the same status; the last stays open."""
-    buying = collapse_runs(
-        _purchase_runs(order_totals, months, rule).withColumn("is_active", F.col("orders") > 0),
-        "customer_key",
-        ["is_active"],
-    ).withColumnRenamed("customer_key", "buyer_key")
+    purchases = order_totals.select(
+        F.col("customer_key").alias("buyer_key"), month_number("order_date").alias("month")
+    )
+    presence = trailing_presence(purchases, "buyer_key", "month", months, rule.months)
+    buying = presence.withColumnRenamed("is_present", "is_active")
     # A customer who never bought, or whose balance is too low, gets one inactive interval.
     eligible = F.expr(f"customer_key = buyer_key AND balance > {rule.balance_above}")
     runs = customers.join(buying, eligible, "left").fillna(
@@ -135,15 +141,3 @@ def active_shipped_by_month(sale_lines: DataFrame, status: DataFrame, year: int)
         .groupBy("ship_month")
         .agg(F.count("*").alias("active_customers"))
     )
-
-
-def _purchase_runs(order_totals: DataFrame, months: range, rule: ActivityRule) -> DataFrame:
-    orders = order_totals.select(
-        "customer_key",
-        month_number("order_date").alias("month"),
-        F.lit(1).alias("orders"),
-        F.col("net_revenue").alias("revenue"),
-    )
-    return trailing_sums(
-        orders, "customer_key", "month", ["orders", "revenue"], months, rule.months
-    )

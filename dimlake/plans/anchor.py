@@ -5,14 +5,14 @@ that the star's load dropped lines. The type 2 star goes by the segment at the t
 so it is expected to differ as soon as customers have been reclassified.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.dates import in_years
 from dimlake.functions.money import TOTAL, format_amount, percent_of, to_cents, total
-from dimlake.operators.joins import join_valid_at
+from dimlake.operators.joins import join_valid_at, prefilter
 from dimlake.plans.dimensions import IN_CALENDAR
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import NET_REVENUE, Star
@@ -26,6 +26,20 @@ class Question:
     segment: str
 
 
+def focused(mirror: Mirror, question: Question, history: DataFrame | None = None) -> Mirror:
+    """The mirror without most of the order lines that count under no model.
+
+    Lines carry neither date nor customer, so Spark would otherwise shuffle all of them to learn it.
+    """
+    members = mirror.customer.where(F.col("c_mktsegment") == question.segment).select("c_custkey")
+    if history is not None:
+        ever = F.lit(question.segment).isin(F.col("mktsegment_old"), F.col("mktsegment_new"))
+        members = members.union(history.where(ever).select("c_custkey"))
+    of_year = mirror.orders.where(in_years("o_orderdate", question.year))
+    orders = prefilter(of_year, members.toDF("o_custkey")).selectExpr("o_orderkey AS l_orderkey")
+    return replace(mirror, lineitem=prefilter(mirror.lineitem, orders))
+
+
 def answer_on_mirror(mirror: Mirror, question: Question) -> DataFrame:
     """Net revenue, lines and customers per region. Products and suppliers need not be known."""
     orders = (

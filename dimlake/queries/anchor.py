@@ -8,7 +8,10 @@ from dimlake.plans.anchor import Question
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import Star
 from dimlake.queries.common_sql import SALES, brazilian, historic_segment, percent
-from dimlake.sources.tables import read_table
+from dimlake.sources.tables import read_table, table_bytes
+
+# From this size on, filtering the order lines first saves more than it costs.
+LARGE_LINES_BYTES = 256 * 1024 * 1024
 
 _FIGURES = """r_name AS region, round(sum(net), 2)::DECIMAL(28,2) AS net_revenue,
     count(*) AS line_count, count(DISTINCT c_custkey) AS customer_count"""
@@ -29,11 +32,28 @@ _ANSWERS = f"""{SALES}, on_mirror AS (
 )"""
 
 
+def _mirror(
+    spark: SparkSession, data_dir: str, question: Question, history: DataFrame | None = None
+) -> Mirror:
+    mirror = Mirror.read(spark, data_dir)
+    is_large = table_bytes(spark, data_dir, "oltp_lineitem") >= LARGE_LINES_BYTES
+    return anchor.focused(mirror, question, history) if is_large else mirror
+
+
+def _mirror_and_history_star(
+    spark: SparkSession, data_dir: str, question: Question
+) -> tuple[Mirror, Star]:
+    history = read_table(spark, data_dir, "customer_history")
+    mirror = _mirror(spark, data_dir, question, history)
+    return mirror, Star.of(mirror, history)
+
+
 def anchor_oltp(
     spark: SparkSession, data_dir: str, year: int = 1995, segment: str = "AUTOMOBILE"
 ) -> DataFrame:
     """A segment's net revenue, lines and customers per region on the mirror, largest first."""
-    answer = anchor.answer_on_mirror(Mirror.read(spark, data_dir), Question(year, segment))
+    question = Question(year, segment)
+    answer = anchor.answer_on_mirror(_mirror(spark, data_dir, question), question)
     return answer.orderBy(F.desc("net_revenue"), "region")
 
 
@@ -52,8 +72,9 @@ def anchor_star(
     spark: SparkSession, data_dir: str, year: int = 1995, segment: str = "AUTOMOBILE"
 ) -> DataFrame:
     """The answer of the type 1 star. It differs from the mirror's by the lines its load drops."""
-    mirror = Mirror.read(spark, data_dir)
-    return anchor.compare_with_mirror(mirror, Star.of(mirror), Question(year, segment))
+    question = Question(year, segment)
+    mirror = _mirror(spark, data_dir, question)
+    return anchor.compare_with_mirror(mirror, Star.of(mirror), question)
 
 
 ANCHOR_STAR_SQL = _against_mirror("on_star")
@@ -63,8 +84,9 @@ def anchor_scd2(
     spark: SparkSession, data_dir: str, year: int = 1995, segment: str = "AUTOMOBILE"
 ) -> DataFrame:
     """The answer of the type 2 star, by the segment at order time, against the mirror's."""
-    mirror, history = Mirror.read(spark, data_dir), read_table(spark, data_dir, "customer_history")
-    return anchor.compare_with_mirror(mirror, Star.of(mirror, history), Question(year, segment))
+    question = Question(year, segment)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    return anchor.compare_with_mirror(mirror, history_star, question)
 
 
 ANCHOR_SCD2_SQL = _against_mirror("on_history_star")
@@ -74,9 +96,9 @@ def anchor_reconcile(
     spark: SparkSession, data_dir: str, year: int = 1995, segment: str = "AUTOMOBILE"
 ) -> DataFrame:
     """Build both stars from the mirror, ask all three models, and reconcile them per region."""
-    mirror, history = Mirror.read(spark, data_dir), read_table(spark, data_dir, "customer_history")
-    stars = Star.of(mirror), Star.of(mirror, history)
-    return anchor.reconcile(mirror, *stars, Question(year, segment))
+    question = Question(year, segment)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    return anchor.reconcile(mirror, Star.of(mirror), history_star, question)
 
 
 ANCHOR_RECONCILE_SQL = f"""
@@ -97,8 +119,9 @@ def anchor_summary(
     region: str = "AMERICA",
 ) -> DataFrame:
     """A five-line note for executives on one region's revenue under both readings of a segment."""
-    mirror, history = Mirror.read(spark, data_dir), read_table(spark, data_dir, "customer_history")
-    return anchor.executive_note(mirror, Star.of(mirror, history), Question(year, segment), region)
+    question = Question(year, segment)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    return anchor.executive_note(mirror, history_star, question, region)
 
 
 ANCHOR_SUMMARY_SQL = f"""

@@ -70,7 +70,10 @@ def maintain_customer_history(
 def refresh_on_arrival(
     lines: DataFrame, mirror: Mirror, aggregate: StoredAggregate, folder: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Look each micro-batch of order lines up in the mirror, and add it to a stored aggregate."""
+    """Look each micro-batch of order lines up in the mirror, and add it to a stored aggregate.
+
+    The mirror's other tables stand still: files added to them are seen from the next run on.
+    """
 
     def add(batch_rows: DataFrame, batch: str) -> None:
         sales = order_totals(mirror.for_batch(batch_rows))

@@ -1,9 +1,16 @@
 import random
 from datetime import date
+from itertools import groupby
 
 import pytest
 
-from dimlake.operators.periods import collapse_runs, date_spine, expand_runs, trailing_sums
+from dimlake.operators.periods import (
+    collapse_runs,
+    date_spine,
+    expand_runs,
+    trailing_presence,
+    trailing_sums,
+)
 from tests.support.results import assert_rows
 
 
@@ -27,6 +34,22 @@ def test_trailing_sums_equal_summing_every_window(frame, length):
     )
 
 
+@pytest.mark.parametrize("length", [1, 12, 70])
+def test_trailing_presence_equals_looking_into_every_window(frame, length):
+    draw, periods = random.Random(length), range(100, 230)
+    facts = [(draw.randrange(9), draw.randrange(260)) for _ in range(60)]
+    facts += [(at, at) for at in (99 - length, 100 - length, 99, 158, 159, 160, 228, 229, 999)]
+
+    expected = []
+    for key in {fact[0] for fact in facts}:
+        counted = {at + n + 1 for k, at in facts if k == key for n in range(length)}
+        for is_present, run in groupby(periods, counted.__contains__):
+            run = list(run)
+            expected.append((key, run[0], run[-1], is_present))
+    runs = trailing_presence(frame("k int, at int", facts), "k", "at", periods, length)
+    assert_rows(runs, expected)
+
+
 def test_only_adjacent_runs_with_equal_attributes_merge(frame):
     runs = frame(
         "k int, state string, first_period int, last_period int",

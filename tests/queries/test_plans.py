@@ -13,10 +13,11 @@ from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
 from dimlake.plans.star import fact_sales
+from dimlake.queries import anchor
 from dimlake.sources.layout import Layout
 from dimlake.sources.tables import read_table
 from dimlake.workspace import materialize
-from tests.support.results import executed_plan, parquet_files, rows_of, shuffles
+from tests.support.results import executed_plan, parquet_files, rows_of, run_sql, shuffles
 
 REPORTS = [
     "anchor_reconcile",
@@ -66,6 +67,14 @@ def test_the_anchor_question_reaches_the_scans(spark, datasets, settings):
     assert f"struct<{line_columns}>" in plan
 
 
+@pytest.mark.parametrize("dataset", ["medium", "odd"])
+def test_filtering_large_order_lines_first_changes_no_figure(spark, datasets, monkeypatch, dataset):
+    monkeypatch.setattr(anchor, "LARGE_LINES_BYTES", 0)
+    result = anchor.anchor_reconcile(spark, datasets[dataset])
+    assert "xxhash64(l_orderkey" in executed_plan(result)
+    assert rows_of(result) == run_sql(datasets[dataset], anchor.ANCHOR_RECONCILE_SQL)
+
+
 def hot(rows, column, spread_by):
     every_third_is_1 = F.expr(f"IF({spread_by} % 3 = 0, 1, {column})")
     return materialize(rows.repartition(8).withColumn(column, every_third_is_1), "hot")
