@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 STATUS_DIMENSION = "dim_customer_status"
 MONTHLY_SNAPSHOT = "fact_customer_monthly"
 
+# A finished year is known by its _SUCCESS file, which some clusters switch off by default.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def load_status_dimension(
     mirror: Mirror,
@@ -58,7 +61,8 @@ def backfill_monthly_snapshot(
     pending = [y for y in years if y in reload or not folder.exists(f"snapshot_year={y}/_SUCCESS")]
     with staged(runs, "activity_runs") if len(pending) > 1 else nullcontext(runs) as stored_runs:
         for done, year in enumerate(pending, start=1):
-            activity.monthly_snapshot(stored_runs, months_of_years(year, year)).write.parquet(
+            rows = activity.monthly_snapshot(stored_runs, months_of_years(year, year))
+            rows.write.option(_MARK_SUCCESS, True).parquet(
                 f"{folder.root}/snapshot_year={year}", "overwrite", compression=COMPRESSION
             )
             logger.info("snapshot of %d written, %d of %d years", year, done, len(pending))

@@ -58,7 +58,9 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
     batch = f"customer versions {since} to {until}"
     before = next((s.version - 1 for s in fact.log.history() if s.batch == batch), fact.version)
     altered = dimension.changes(since, until)
-    old = altered.where("sign < 0").selectExpr("customer_sk", "customer_key", "segment old_segment")
+    old = altered.where("sign < 0").selectExpr(
+        "customer_sk", "customer_key", "segment AS old_segment"
+    )
     new = altered.where("sign > 0").selectExpr(
         "customer_key", "customer_sk AS new_sk", "segment AS new_segment", "valid_from", "valid_to"
     )

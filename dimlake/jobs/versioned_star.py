@@ -81,9 +81,11 @@ class VersionedStar:
         return fact_revenue(mirror, self._dimensions_at(self.versions()))
 
     def versions(self) -> Versions:
+        """The latest version of each of its tables."""
         return {"fact": self.fact.version} | {r: t.version for r, t in self.dimensions.items()}
 
     def rows(self, versions: Versions, definition: AggregateDefinition) -> DataFrame:
+        """The sales at those versions, with what the aggregate needs of their dimensions."""
         return self._sales(self.fact.read(versions["fact"]), versions, definition)
 
     def changes(

@@ -104,7 +104,11 @@ def partition_totals(table: LakeTable, column: str) -> DataFrame:
         lifetimes.join(members, F.expr("_version = written_for AND _partition <=> in_partition"))
         .where("retired_in IS NULL OR retired_in > in_version")
         .groupBy("in_version", "in_partition")
-        .agg(F.expr("sum(rows) live_rows"), F.expr("min(low) lowest"), F.expr("max(high) highest"))
+        .agg(
+            F.sum("rows").alias("live_rows"),
+            F.min("low").alias("lowest"),
+            F.max("high").alias("highest"),
+        )
         .join(file_groups(table), F.expr("in_version = version AND in_partition <=> partition"))
         .select(
             "version", "partition", "live_rows", "lowest", "highest", "file_count", "size_bytes"

@@ -35,6 +35,7 @@ class CompactionPolicy:
 
     @classmethod
     def of(cls, table: LakeTable) -> "CompactionPolicy":
+        """The table's own policy; what it does not set keeps its default."""
         properties = table.properties
         return cls(**{f.name: int(properties[f.name]) for f in fields(cls) if f.name in properties})
 

@@ -31,6 +31,7 @@ class TableColumn:
     def added(
         cls, name: str, sql_type: str, version: int, default: str | None = None
     ) -> "TableColumn":
+        """A column that a version adds, under a stored name that no earlier column had."""
         return cls(name, sql_type, f"_v{version}_{name}", version, default)
 
 
@@ -114,6 +115,7 @@ class Snapshot:
         return replace(self, columns=tuple(columns))
 
     def validate(self) -> None:
+        """Refuse columns or a partitioning that could not be read back."""
         names = [name.lower() for name in self.names]
         if not names or len(set(names)) < len(names) or any(n.startswith("_") for n in names):
             raise ValueError(f"columns need distinct names without a leading underscore: {names}")

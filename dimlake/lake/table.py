@@ -90,6 +90,7 @@ class LakeTable:
         return self.snapshot().properties
 
     def snapshot(self, version: int | None = None) -> Snapshot:
+        """The record of a readable version, by default the latest."""
         return self.log.snapshot(version)
 
     def applied_batches(self, prefix: str = "") -> set[str]:
@@ -282,6 +283,7 @@ class LakeTable:
         return self.log.commit(replace(draft, columns=(*draft.columns, column)))
 
     def rename_column(self, name: str, new_name: str) -> Snapshot:
+        """Show a column under another name from this version on. No file changes."""
         draft = self._alteration_of(name)
         columns = tuple(replace(c, name=new_name) if c.name == name else c for c in draft.columns)
         if draft.partitioning and draft.partitioning.column == name:
@@ -295,6 +297,7 @@ class LakeTable:
         return self.log.commit(replace(draft, columns=columns))
 
     def set_properties(self, properties: Properties) -> Snapshot:
+        """Add or change settings, such as ``compression`` or the compaction thresholds."""
         return self.log.commit(self.snapshot().successor("alter", properties=properties))
 
     def _alteration_of(self, column: str) -> Snapshot:

@@ -20,6 +20,7 @@ def require(findings: DataFrame, description: str, passed: str = "passed") -> No
 
 
 def require_count(description: str, actual: int, expected: int) -> None:
+    """Raise ``CheckFailed`` unless two row counts are equal."""
     if actual != expected:
         raise CheckFailed(f"{description}: {actual} rows instead of {expected}")
 
@@ -136,7 +137,8 @@ def compare_group_counts(before: DataFrame, after: DataFrame, keys: Sequence[str
         .union(after.select(*keys, F.lit(True)))
         .groupBy(*keys)
         .agg(
-            F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) rows_after")
+            F.expr("count_if(NOT is_after) AS rows_before"),
+            F.expr("count_if(is_after) AS rows_after"),
         )
         .selectExpr("*", "rows_after - rows_before AS row_change")
     )

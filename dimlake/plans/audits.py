@@ -107,7 +107,9 @@ def scan_volume(
     }
     return union_all(
         union_all(tables).selectExpr(
-            f"'{path}' AS access_path", "sum(rows) AS rows_touched", f"{len(tables) - 1} join_count"
+            f"'{path}' AS access_path",
+            "sum(rows) AS rows_touched",
+            f"{len(tables) - 1} AS join_count",
         )
         for path, tables in paths.items()
     )

@@ -77,6 +77,7 @@ def dim_geography(nation: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def dim_customer(customer: DataFrame) -> DataFrame:
+    """One row per customer, with today's values."""
     return _type1(
         customer,
         "customer_sk",
@@ -89,6 +90,7 @@ def dim_customer(customer: DataFrame) -> DataFrame:
 
 
 def dim_product(product: DataFrame) -> DataFrame:
+    """One row per product."""
     return _type1(
         product,
         "product_sk",
@@ -104,6 +106,7 @@ def dim_product(product: DataFrame) -> DataFrame:
 
 
 def dim_supplier(supplier: DataFrame) -> DataFrame:
+    """One row per supplier."""
     return _type1(
         supplier,
         "supplier_sk",

@@ -46,6 +46,7 @@ class Mirror:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Mirror":
+        """The mirror in a data folder."""
         return cls(**{role: read_table(spark, data_dir, n) for role, n in MIRROR_TABLES.items()})
 
     def with_inferred_members(self) -> "Mirror":

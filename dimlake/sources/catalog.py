@@ -31,9 +31,11 @@ class Namespace:
         return cls(spark, unique_name(label), new_folder(spark, label)).create()
 
     def qualified(self, table: str) -> str:
+        """The table's full name, quoted for SQL."""
         return f"{identifier(self.name)}.{identifier(table)}"
 
     def path(self, table: str) -> str:
+        """The folder that a table of this name is stored in."""
         if not table.isidentifier():
             raise ValueError(f"{table!r} is not a table name")
         return f"{self.folder}/{table}"

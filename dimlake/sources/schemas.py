@@ -31,9 +31,11 @@ class Schema:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
     def plus(self, *fields: Field) -> "Schema":
+        """The schema with more fields at its end."""
         return Schema(*self.fields, *fields)
 
     def only(self, *names: str) -> "Schema":
+        """The named fields, in the schema's order."""
         return Schema(*(field for field in self.fields if field.name in names))
 
     def optional(self) -> "Schema":

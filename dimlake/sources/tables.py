@@ -44,10 +44,11 @@ def table_fingerprints(spark: SparkSession, data_dir: str, names: Sequence[str])
 
     It serves as the version of a plain Parquet table. Only file listings are read.
     """
+    file_hash = F.xxhash64("path", "length", "modificationTime")
     listings = union_all(
         spark.read.format("binaryFile")
         .load(table_path(data_dir, name))
-        .select(F.lit(name).alias("name"), F.expr("xxhash64(path, length, modificationTime) file"))
+        .select(F.lit(name).alias("name"), file_hash.alias("file"))
         for name in names
     )
     return dict.fromkeys(names, 0) | dict(listings.groupBy("name").agg(F.bit_xor("file")).collect())

@@ -11,6 +11,8 @@ from dimlake.streaming.inbox import CATCH_UP, Pace, ParquetSink
 
 
 class Ingested(NamedTuple):
+    """The typed rows that a stream has loaded so far, and the lines that it set aside."""
+
     rows: DataFrame
     quarantine: DataFrame
 

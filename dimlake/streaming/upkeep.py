@@ -11,6 +11,7 @@ from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
 from dimlake.lake.maintenance import compact_if_due
 from dimlake.operators.changes import DELETE, INSERT, UPDATE, Clause, latest_per_key
+from dimlake.parallel import for_each
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import PRICED_LINE, order_totals
 from dimlake.plans.web_sales import SALE_KEY
@@ -31,28 +32,36 @@ def apply_sale_changes(
     """Merge each micro-batch of changes into ``sales`` as one version; the highest id per key wins.
 
     The table needs a ``last_change_id``. A deleted row has none any more, so deletes are also kept
-    in a ledger beside the table, which stops an older change from bringing the row back. Returns
-    the quarantine: the received changes whose operation is not I, U or D.
+    in a ledger beside the table, which stops an older change from bringing the row back. Changes
+    whose operation is not I, U or D go to the table ``<folder>/quarantine``, which is returned.
     """
-    ledger = LakeTable.create(
-        sales.spark, f"{sales.path}/deleted_keys", changes.select(*SALE_KEY, "change_id").schema
-    )
+    spark = sales.spark
+    ledger_schema = changes.select(*SALE_KEY, "change_id").schema
+    ledger = LakeTable.create(spark, f"{sales.path}/deleted_keys", ledger_schema)
+    quarantine = LakeTable.create(spark, f"{folder}/quarantine", changes.schema)
 
     def merge(batch_rows: DataFrame, batch: str) -> None:
         known = batch_rows.where(_KNOWN_OPERATION)
-        recorded = ledger.read_matching(known.select(SALE_KEY))
-        earlier_deletes = recorded.withColumn("operation", F.lit("D"))
-        candidates = known.unionByName(earlier_deletes, allowMissingColumns=True)
-        newest = latest_per_key(candidates, SALE_KEY, ["change_id"])
-        new_deletes = known.where("operation = 'D'").groupBy(SALE_KEY).max("change_id")
-        ledger.append(new_deletes.toDF(*SALE_KEY, "change_id"), batch=batch)
-        source = newest.withColumnRenamed("change_id", "last_change_id")
+        source = _deciding_changes(known, ledger.read_matching(known.select(SALE_KEY)))
+        deletes = known.where("operation = 'D'").groupBy(SALE_KEY)
+        additions = {
+            ledger: deletes.agg(F.max("change_id").alias("change_id")),
+            quarantine: batch_rows.where(f"NOT {_KNOWN_OPERATION}"),
+        }
+        for_each(spark, lambda table: table.append(additions[table], batch=batch), additions)
         sales.merge(source, SALE_KEY, _NEWEST_WINS, unique_keys=True, batch=batch)
-        compact_if_due(ledger)
-        compact_if_due(sales)
+        for table in (ledger, quarantine, sales):
+            compact_if_due(table)
 
-    received = apply_batches(changes, folder, merge, sales.applied_batches(), pace)
-    return received.where(f"NOT {_KNOWN_OPERATION}")
+    apply_batches(changes, folder, merge, sales.applied_batches(), pace)
+    return quarantine.read()
+
+
+def _deciding_changes(changes: DataFrame, earlier_deletes: DataFrame) -> DataFrame:
+    deletes = earlier_deletes.withColumn("operation", F.lit("D"))
+    candidates = changes.unionByName(deletes, allowMissingColumns=True)
+    newest = latest_per_key(candidates, SALE_KEY, ["change_id"])
+    return newest.withColumnRenamed("change_id", "last_change_id")
 
 
 def maintain_customer_history(
