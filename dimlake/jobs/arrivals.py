@@ -80,6 +80,7 @@ def arrival_report(fact: LakeTable) -> DataFrame:
 
 
 def _pending_years(mirror: Mirror, table: LakeTable) -> list[int]:
+    """The years of arrival that the table lacks. One row per year is collected."""
     arrived = {year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()}
     return sorted(arrived - set(map(int, table.applied_batches(_PREFIX))))
 

@@ -45,6 +45,7 @@ def merge_nights(table: LakeTable, change_folder: str) -> list[date]:
     commit that applies it, so a restart neither skips nor repeats one. Returns the nights merged.
     """
     changes = table.spark.read.schema(WEB_SALES_CHANGES.ddl).parquet(change_folder)
+    # One row per night, however many changes there are.
     delivered = {row.batch_date for row in changes.select("batch_date").distinct().collect()}
     applied = set(map(date.fromisoformat, table.applied_batches(NIGHT_PREFIX)))
     pending = sorted(delivered - applied)

@@ -94,16 +94,20 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: Mapping[str, str]
     )
 
 
-def check_scd2(dimension: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def check_scd2(dimension: DataFrame, members: DataFrame, key: str, weight: str = "1") -> DataFrame:
     """Audit a type 2 dimension: each member needs one current version, and no versions overlap.
 
     A version overlaps if it starts on or before the end of the one before it, by start and end.
-    Equal intervals are counted first, so a member with masses of copies stays cheap.
+    Equal intervals are counted first, so a member with masses of copies stays cheap. If they come
+    counted already, ``weight`` names the column with their number.
     """
     in_order = Window.partitionBy(key).orderBy("valid_from", "valid_to")
     per_member = (
         dimension.groupBy(key, "valid_from", "valid_to")
-        .agg(F.expr("count(*) AS copies"), F.expr("count_if(is_current) AS current_copies"))
+        .agg(
+            F.expr(f"sum({weight}) AS copies"),
+            F.expr(f"sum(IF(is_current, {weight}, 0)) AS current_copies"),
+        )
         .withColumn("previous_end", F.lag("valid_to").over(in_order))
         .groupBy(key)
         .agg(

@@ -32,7 +32,10 @@ def dashboard_queries(log: DataFrame) -> DataFrame:
 def latest_dashboard_queries(
     log: DataFrame, now: Column, within: timedelta = timedelta(hours=1), count: int = 20
 ) -> DataFrame:
-    """The ``count`` latest dashboard queries that started less than ``within`` before ``now``."""
+    """The ``count`` latest dashboard queries that started less than ``within`` before ``now``.
+
+    Each task keeps only its own latest, so just ``count`` rows reach the window that numbers them.
+    """
     latest_first = [F.desc("starttime"), F.desc("query_id")]
     recent = dashboard_queries(log.where(F.col("starttime") > now - F.lit(within)))
     return (
