@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dimlake.errors import DimlakeError
 from dimlake.sources.files import OwnedFolders
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -42,16 +44,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that only a ``with`` block needs. The copy goes afterwards."""
-    folders = OwnedFolders(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/dimlake")
+def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose copies are removed when the ``with`` block ends."""
+    folders = OwnedFolders(spark, f"{shared_folder(spark)}/dimlake")
     name = folders.claim(f"{label}_")
     try:
-        yield _stored(rows, f"{folders.root}/{name}")
+        yield lambda rows: _stored(rows, f"{folders.root}/{name}/{unique_name('table')}")
     finally:
         folders.remove_if_owned(name)
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that only a ``with`` block needs. The copy goes afterwards."""
+    with scratch(rows.sparkSession, label) as store:
+        yield store(rows)
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
