@@ -57,6 +57,9 @@ def test_a_higher_limit_admits_a_refused_file_without_repeating_others(odd_table
     assert_rows(load(1), [("l1.tbl", "loaded", 4), ("l2.tbl", "loaded", 1)])
     assert namespace.read("lineitem").count() == 5
     assert_rows(namespace.read(bulk_load.LOAD_LOG).groupBy("run").count().drop("run"), [(2,), (2,)])
+    load(1)
+    (tolerated,) = namespace.read(bulk_load.TOLERATED_LINES).collect()
+    assert tolerated.file_name == "l2.tbl" and tolerated.reason and tolerated.line_text
 
 
 def test_the_warehouse_runs_again_from_plain_files(spark, mirror, datasets, namespace, tmp_path):
