@@ -19,7 +19,6 @@ from dimlake.operators.changes import latest_per_key
 
 _BEGINNING = f"DATE '{BEGINNING_OF_TIME}'"
 _END = f"DATE '{END_OF_TIME}'"
-_MAX_VERSIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -132,15 +131,14 @@ def scd2_as_of(dimension: DataFrame, day: date | None = None) -> DataFrame:
 def version_key(key: str, serial: Column) -> Column:
     """The surrogate key of a member's n-th version: ``key * 10 + n`` for the first nine.
 
-    Further versions take numbers that end in 0, which that rule never gives. So no key depends on
-    other members, and none changes when a member gains versions.
+    Any further version takes a 60-bit hash of both, followed by a 0, in which that rule never ends.
+    So no key depends on other members, and none changes when a member gains versions. Even ten
+    million such versions collide with a chance below 1 in 20,000, and loads check for it.
     """
     member = F.col(key).cast("bigint")
-    return (
-        F.when(serial <= 9, member * 10 + serial)
-        .when(serial < _MAX_VERSIONS, (member * _MAX_VERSIONS + serial) * 10)
-        .otherwise(F.raise_error(f"a member cannot have {_MAX_VERSIONS} versions"))
-    )
+    digits = F.substring(F.md5(F.concat_ws(":", member, serial)), 1, 15)
+    hashed = F.conv(digits, 16, 10).cast("bigint") - 2**59
+    return F.when(serial <= 9, member * 10 + serial).otherwise(hashed * 10)
 
 
 def _evidence_of_changes(changes: DataFrame, tracking: Tracking) -> DataFrame:

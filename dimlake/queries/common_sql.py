@@ -94,7 +94,8 @@ dated AS (
 )"""
 
 VERSION_KEY = (
-    "if(version_no <= 9, customer_key * 10 + version_no, (customer_key * 100000 + version_no) * 10)"
+    "if(version_no <= 9, customer_key * 10 + version_no, "
+    f"(('0x' || md5(customer_key || ':' || version_no)[:15])::BIGINT - {2**59}) * 10)"
 )
 
 

@@ -100,3 +100,8 @@ def test_type_1_takes_the_newest_change_and_can_be_applied_again(frame):
     expected = [(1, "n", "newest", None, date(1996, 1, 1)), (2, "m", "today", "here", None)]
     assert_rows(once, expected)
     assert_rows(scd.scd1_apply(once, changes, TRACKING), expected)
+
+
+def test_huge_keys_can_have_any_number_of_versions(spark):
+    versions = spark.range(1, 150_001).selectExpr("id", "explode(array(1, 9e17)) AS k")
+    assert versions.select(scd.version_key("k", versions.id)).distinct().count() == 300_000
