@@ -107,7 +107,8 @@ def repartition(spark: SparkSession, args: Arguments) -> DataFrame:
 def expire(spark: SparkSession, args: Arguments) -> DataFrame:
     """Expire old versions, and list the folders that no retained version needs."""
     expiry = maintenance.expire_versions(LakeTable(spark, args.table), args.keep_last)
-    return local_frame(spark, [(folder,) for folder in expiry.left], "unneeded_folder string")
+    folders = [(folder, folder in expiry.removed) for folder in (*expiry.removed, *expiry.left)]
+    return local_frame(spark, folders, "unneeded_folder string, removed boolean")
 
 
 def _partitions(table: LakeTable) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.money import total
 from dimlake.lake import LakeTable
 from dimlake.operators.changes import INSERT, UPDATE, Clause
-from dimlake.operators.joins import join_valid_at, prefilter
+from dimlake.operators.joins import join_valid_at
 from dimlake.operators.sampling import reclassify_sample
 from dimlake.operators.scd import newest_values, scd2_rework
 from dimlake.plans.dimensions import (
@@ -33,7 +33,8 @@ def overwrite_segments(dimension: LakeTable, history: DataFrame) -> None:
 def start_customer_history(customer: DataFrame, path: str) -> LakeTable:
     """Store a type 2 dimension that has seen no change yet, unless the table exists."""
     no_history = local_frame(customer.sparkSession, [], TABLES["customer_history"].ddl)
-    return LakeTable.create_from(dim_customer_history(customer, no_history), path)
+    versions = dim_customer_history(customer, no_history)
+    return LakeTable.create_from(versions, path, properties={"sort_by": ["customer_key"]})
 
 
 def merge_segment_changes(
@@ -66,7 +67,7 @@ def restate_sales(fact: LakeTable, dimension: LakeTable, since: int) -> DataFram
     )
     # Summing before the join leaves even the busiest customer one row per day.
     days = (
-        prefilter(fact.read(before), old.select("customer_sk"))
+        fact.read(before)
         .groupBy("customer_sk", "order_date")
         .agg(F.count("*").alias("line_count"), total("net_revenue").alias("net_revenue"))
         .join(old, "customer_sk")

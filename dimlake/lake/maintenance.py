@@ -9,8 +9,10 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimlake.functions.sql import identifier
 from dimlake.lake.inspection import table_files
 from dimlake.lake.partitioning import Partitioning
+from dimlake.lake.publishing import republish
 from dimlake.lake.segments import ROW_ID
 from dimlake.lake.snapshot import DATA, DELETES, Partitions, Segment, Snapshot
 from dimlake.lake.table import LakeTable
@@ -18,9 +20,6 @@ from dimlake.parallel import for_each
 
 logger = logging.getLogger(__name__)
 
-# The most that one task reads under Spark's default settings.
-_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class CompactionPolicy:
@@ -132,8 +131,8 @@ def expire_versions(table: LakeTable, keep_last: int, purge_deleted_rows: bool =
     rewritten without them. The switch to the new files is one step, and files go only after it, so
     a stop at any point leaves the retained versions readable.
 
-    Only folders written through this same ``table`` object are removed. Those of earlier runs are
-    returned as ``left``, for a storage lifecycle rule or an operator to remove.
+    Only folders that this run wrote are removed, and published views are moved off them first.
+    Those of earlier runs are returned as ``left``, for a lifecycle rule or an operator to remove.
     """
     if keep_last < 1:
         raise ValueError("the latest version cannot expire")
@@ -143,6 +142,8 @@ def expire_versions(table: LakeTable, keep_last: int, purge_deleted_rows: bool =
         if purge_deleted_rows:
             base = _folded(table, base, {s.partition for s in base.select(DELETES)}, None)
         table.log.start_from(base)
+    else:
+        republish(table)
 
     retained = table.log.retained()
     needed = {segment for snapshot in retained for segment in snapshot.segments}
@@ -166,10 +167,10 @@ def _folded(
 ) -> Snapshot:
     """``snapshot`` with the live rows of the partitions rewritten, one task per new file.
 
-    A task takes whole input splits, which needs no shuffle and keeps rows in their order. Only a
-    target too small to be filled evenly that way makes rows move.
+    The files are consecutive ranges of the table's sort order, and then of the order of arrival.
     """
     target = target_file_bytes or CompactionPolicy.of(table).target_file_bytes
+    order = [*map(identifier, snapshot.sort_by), *ROW_ID]
 
     def fold(partition: int | None) -> list[Segment]:
         old = snapshot.select(partitions={partition})
@@ -178,8 +179,7 @@ def _folded(
         if files == data.files and not snapshot.select(DELETES, {partition}):
             return old
         rows = table.store.live_rows(old, snapshot.columns)
-        whole_splits = files == 1 or target >= 2 * _SPLIT_BYTES
-        rows = rows.coalesce(files) if whole_splits else rows.repartition(files)
+        rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
         placed = rows.withColumn("_partition", F.lit(partition).cast("int"))
         return table.store.write(placed, snapshot, snapshot.version, DATA)
 

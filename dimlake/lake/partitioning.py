@@ -22,7 +22,11 @@ class Partitioning:
 
     def sql(self, row: str | None = None) -> str:
         """The expression for the partition of a row, or of the row in the struct ``row``."""
-        time = identifier(self.column) if row is None else f"{row}.{identifier(self.column)}"
+        column = identifier(self.column)
+        return self.sql_of(column if row is None else f"{row}.{column}")
+
+    def sql_of(self, time: str) -> str:
+        """The expression for the partition of any date or time expression."""
         day = f"year({time}) * 10000 + month({time}) * 100 + day({time})"
         return f"year({time})" if self.unit == "year" else f"int(({day}) div {_UNITS[self.unit]})"
 

@@ -1,50 +1,99 @@
 """Give a versioned table a name in the catalog, so that it can be queried with plain SQL."""
 
+import json
 import re
 from dataclasses import astuple
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from dimlake.functions.sql import identifier
 from dimlake.lake.segments import ROW_ID, SEGMENT_COLUMNS, stored_ddl, visible_sql
-from dimlake.lake.snapshot import DATA, DELETES, Segment
-from dimlake.lake.table import LakeTable
+from dimlake.lake.snapshot import DATA, DELETES, Segment, Snapshot
 from dimlake.sources.catalog import Namespace
+from dimlake.sources.files import Folder
 from dimlake.workspace import unique_name
 
+if TYPE_CHECKING:
+    from dimlake.lake.table import LakeTable
 
-def publish(table: LakeTable, namespace: Namespace, name: str) -> DataFrame:
-    """Show the table's latest version as the view ``name``, until it is published again.
+_PUBLICATION = "publication"
 
-    The version's folders become the partitions of a new external table, and the view is then
-    switched to it. Readers see one version or the next, and need only Spark to read it.
+
+def publish(table: "LakeTable", namespace: Namespace, name: str) -> DataFrame:
+    """Show the table as the view ``name``, which follows every later commit until it is withdrawn.
+
+    A partitioned table also gets the table function ``<name>_between(start, end)``, which opens
+    only the partitions of that half-open time range; Spark finds it after ``USE <namespace>``. The
+    publication is recorded with the table, and each writer that sees the same catalog keeps it
+    current.
     """
-    snapshot = table.snapshot()
-    files = unique_name(f"{name}_files")
+    publication = unique_name(_PUBLICATION)
+    record = json.dumps([namespace.name, namespace.folder, name])
+    _records(table).publish_text(f"{publication}.json", record)
+    return _show_latest(table, namespace, name, publication)
+
+
+def republish(table: "LakeTable") -> None:
+    """Move the table's views to its latest version, unless they were withdrawn or replaced."""
+    records = _records(table)
+    for file_name in records.matching("*.json"):
+        database, folder, name = json.loads(records.read_text(file_name))
+        namespace = Namespace(table.spark, database, folder)
+        properties = namespace.details(name).get("table_properties") if namespace.has(name) else {}
+        if file_name == f"{(properties or {}).get(_PUBLICATION)}.json":
+            _show_latest(table, namespace, name, properties[_PUBLICATION])
+
+
+def withdraw(namespace: Namespace, name: str) -> None:
+    """Take a published table out of the catalog, if it is there. Its files stay."""
+    if namespace.spark.catalog.databaseExists(identifier(namespace.name)):
+        namespace.drop_view(name)
+        namespace.spark.sql(f"DROP FUNCTION IF EXISTS {namespace.qualified(f'{name}_between')}")
+        _drop_file_tables(namespace, name, keep=None)
+
+
+def _records(table: "LakeTable") -> Folder:
+    return Folder(table.spark, f"{table.path}/publications")
+
+
+def _show_latest(table: "LakeTable", namespace: Namespace, name: str, record: str) -> DataFrame:
+    """Register the version's folders as a new external table, and then switch the view to it.
+
+    Readers see one version or the next, and need only Spark to read it.
+    """
+    snapshot, files = table.snapshot(), unique_name(f"{name}_files")
     namespace.register(
         files, stored_ddl(snapshot.columns), table.store.root, partition_by=SEGMENT_COLUMNS
     )
     namespace.add_partitions(
         files, {table.store.location(s): _values(s) for s in snapshot.segments}
     )
+    stored, function = namespace.qualified(files), namespace.qualified(f"{name}_between")
+    view = namespace.create_view(name, _rows_sql(snapshot, stored), {_PUBLICATION: record})
+    table.spark.sql(f"DROP FUNCTION IF EXISTS {function}")
+    if snapshot.partitioning:
+        table.spark.sql(f"CREATE FUNCTION {function}{_range_function_sql(snapshot, stored)}")
+    _drop_file_tables(namespace, name, keep=files)
+    return view
+
 
+def _rows_sql(snapshot: Snapshot, files: str, partitions: str = "true") -> str:
     def content(kind: str) -> str:
-        return f"(SELECT * FROM {namespace.qualified(files)} WHERE _content = '{kind}')"
+        return f"(SELECT * FROM {files} WHERE _content = '{kind}' AND {partitions})"
 
     rows = content(DATA)
     if snapshot.select(DELETES):
         rows += f" LEFT ANTI JOIN {content(DELETES)} USING ({', '.join(ROW_ID)})"
-    columns = ", ".join(map(visible_sql, snapshot.columns))
-    view = namespace.create_view(name, f"SELECT {columns} FROM {rows}")
-    _drop_file_tables(namespace, name, keep=files)
-    return view
+    return f"SELECT {', '.join(map(visible_sql, snapshot.columns))} FROM {rows}"
 
 
-def withdraw(namespace: Namespace, name: str) -> None:
-    """Take a published table out of the catalog, if it is there. Its files stay."""
-    if namespace.spark.catalog.databaseExists(identifier(namespace.name)):
-        namespace.drop_view(name)
-        _drop_file_tables(namespace, name, keep=None)
+def _range_function_sql(snapshot: Snapshot, files: str) -> str:
+    partitioning, time = snapshot.partitioning, identifier(snapshot.partitioning.column)
+    first, last = map(partitioning.sql_of, ("_start", "_end - INTERVAL 1 MICROSECOND"))
+    rows = _rows_sql(snapshot, files, f"_partition >= {first} AND _partition <= {last}")
+    return f"""(_start timestamp_ntz, _end timestamp_ntz) RETURNS TABLE
+        RETURN SELECT * FROM ({rows}) WHERE {time} >= _start AND {time} < _end"""
 
 
 def _values(segment: Segment) -> dict[str, object]:

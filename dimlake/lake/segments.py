@@ -6,7 +6,7 @@ anti join away, on a key that is unique and so cannot be skewed, and the rows th
 two versions can be read without touching the rest of the table.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple
 from itertools import takewhile
 
@@ -23,8 +23,6 @@ SEGMENT_COLUMNS = ["_write", "_version", "_content", "_partition"]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 def stored_ddl(columns: Sequence[TableColumn]) -> str:
     """The schema of the files, followed by the columns that their folder names give."""
@@ -68,15 +66,10 @@ class SegmentStore:
             stored = local_frame(self.spark, [], stored_ddl(columns))
         return stored.selectExpr(*map(visible_sql, columns), *ROW_ID, *SEGMENT_COLUMNS)
 
-    def live_rows(
-        self,
-        segments: Sequence[Segment],
-        columns: Sequence[TableColumn],
-        narrow: Narrowing = lambda rows: rows,
-    ) -> DataFrame:
+    def live_rows(self, segments: Sequence[Segment], columns: Sequence[TableColumn]) -> DataFrame:
         """The rows that the segments add and do not retire: the given columns and ``ROW_ID``.
 
-        Partitions without deletes are plain scans. ``narrow`` drops unwanted rows before the join.
+        Partitions without deletes are plain scans.
         """
         deletes = [s for s in segments if s.content == DELETES]
         changed = {segment.partition for segment in deletes}
@@ -84,16 +77,16 @@ class SegmentStore:
         settled = [s for s in segments if s.content == DATA and s.partition not in changed]
         parts = []
         if settled or not pending:
-            parts.append(narrow(self.scan(settled, columns)))
+            parts.append(self.scan(settled, columns))
         if pending:
             retired = self.scan(deletes, []).select(ROW_ID)
-            parts.append(narrow(self.scan(pending, columns)).join(retired, ROW_ID, "left_anti"))
+            parts.append(self.scan(pending, columns).join(retired, ROW_ID, "left_anti"))
         return union_all(parts).select(*[identifier(column.name) for column in columns], *ROW_ID)
 
     def write(
         self, rows: DataFrame, snapshot: Snapshot, version: int | None, content: str | None
     ) -> list[Segment]:
-        """Write rows into a fresh folder, as they are distributed.
+        """Write rows into a fresh folder, as they are distributed and in the table's sort order.
 
         ``rows`` has the snapshot's columns, ``ROW_ID``, ``_version``, ``_content`` and
         ``_partition``. Naming the ``version`` and ``content`` that all rows share spares Spark
@@ -105,6 +98,8 @@ class SegmentStore:
             target += f"/{levels.pop(0)}={shared}"
         stored = [f"{identifier(c.name)} AS {identifier(c.stored_as)}" for c in snapshot.columns]
         compression = snapshot.properties.get("compression", COMPRESSION)
+        if snapshot.sort_by:
+            rows = rows.sortWithinPartitions(*levels, *map(identifier, snapshot.sort_by))
         files = rows.selectExpr(*stored, *ROW_ID, *levels)
         files.write.parquet(target, partitionBy=levels, compression=compression)
         return self._segments_in(folder)
@@ -114,7 +109,7 @@ class SegmentStore:
         return self._segments_in("_write=*")
 
     def remove_if_own(self, segment: Segment) -> bool:
-        """Remove a segment if this very object wrote it."""
+        """Remove a segment if this run wrote it."""
         return self._folder.remove_if_owned(_relative_path(segment))
 
     def _segments_in(self, writes: str) -> list[Segment]:

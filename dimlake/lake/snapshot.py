@@ -1,9 +1,11 @@
 """What a commit records: the table's columns, its settings and the folders that hold its rows."""
 
 import json
+import re
 from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from dimlake.lake.partitioning import Partitioning
 
@@ -14,6 +16,21 @@ Partitions = Container[int | None]
 Properties = Mapping[str, object]
 
 
+class BatchNumber(NamedTuple):
+    series: str
+    number: int
+
+
+def numbered_batch(series: str, number: int) -> str:
+    """The name of a batch of a series whose numbers only rise."""
+    return f"{series} #{number}"
+
+
+def batch_number(batch: str | None) -> BatchNumber | None:
+    parts = re.fullmatch(r"(.+) #([0-9]+)", batch or "")
+    return parts and BatchNumber(parts[1], int(parts[2]))
+
+
 @dataclass(frozen=True)
 class TableColumn:
     """A column and the name it has in the files, which never changes and is never used twice.
@@ -51,7 +68,8 @@ class Snapshot:
 
     ``operation`` is ``create``, ``alter`` (metadata only), ``append``, ``overwrite`` (rows changed)
     or ``replace`` (files changed, rows did not). ``truncates`` marks an overwrite that let go of
-    all earlier rows at once, without writing deletes for them.
+    all earlier rows at once, without writing deletes for them. ``last_numbers`` has the highest
+    batch applied so far of each numbered series.
     """
 
     version: int
@@ -67,11 +85,21 @@ class Snapshot:
     deleted_rows: int = 0
     batch: str | None = None
     truncates: bool = False
+    last_numbers: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def dtypes(self) -> list[tuple[str, str]]:
+        return [(column.name, column.type) for column in self.columns]
+
+    @property
+    def sort_by(self) -> list[str]:
+        """The columns that order each new file, as far as the table still has them."""
+        return [name for name in self.properties.get("sort_by", ()) if name in self.names]
+
     @property
     def partitions(self) -> set[int | None]:
         return {segment.partition for segment in self.segments}
@@ -81,6 +109,10 @@ class Snapshot:
         """The expression for a row's partition; all rows of an unpartitioned table share null."""
         return self.partitioning.sql() if self.partitioning else "CAST(NULL AS int)"
 
+    def last_number(self, series: str) -> int:
+        """The highest batch of a series that is applied, or -1."""
+        return self.last_numbers.get(series, -1)
+
     def select(
         self, content: str | None = None, partitions: Partitions | None = None
     ) -> list[Segment]:
@@ -106,6 +138,7 @@ class Snapshot:
             segments=self.segments,
             total_rows=self.total_rows,
             batch=batch,
+            last_numbers=dict(filter(None, [*self.last_numbers.items(), batch_number(batch)])),
         )
 
     def with_schema(self, dtypes: Iterable[tuple[str, str]]) -> "Snapshot":

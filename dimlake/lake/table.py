@@ -1,7 +1,6 @@
 """A table whose every change is one all-or-nothing, numbered version."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -10,11 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.functions.sql import Expression, identifier, once, string_literal
-from dimlake.lake import entries
+from dimlake.lake import entries, publishing
 from dimlake.lake.log import CommitLog
 from dimlake.lake.partitioning import Partitioning
 from dimlake.lake.segments import ROW_ID, SegmentStore
-from dimlake.lake.snapshot import DATA, DELETES, Partitions, Properties, Snapshot, TableColumn
+from dimlake.lake.snapshot import (
+    DATA,
+    DELETES,
+    Partitions,
+    Properties,
+    Snapshot,
+    TableColumn,
+    batch_number,
+)
 from dimlake.operators.changes import (
     INSERT,
     UPDATE,
@@ -23,16 +30,12 @@ from dimlake.operators.changes import (
     backlog_actions,
     merge_actions,
     refuse_repeats,
-    same_key,
     update_actions,
     update_rows,
 )
-from dimlake.operators.joins import prefilter
+from dimlake.operators.joins import within_range_of
 from dimlake.workspace import staged
 
-# From this many rows on, it pays to drop the rows that a merge cannot match before they move.
-LARGE_TABLE_ROWS = 500_000
-
 # The most batches of a backlog that share one Spark job, which bounds the size of its plan.
 BATCHES_PER_PASS = 12
 
@@ -43,6 +46,8 @@ class LakeTable:
     Files are only ever added, so a frame returned by a read keeps showing the version it was made
     for, and a write stores only the rows it changes. A write may name the ``batch`` it applies; if
     that batch is already committed, the write does nothing. Writes return the latest snapshot.
+    Batches named by ``numbered_batch`` must come in rising order, and are checked without reading
+    the table's history.
 
     There is one writer at a time. A second one gets ``CommitConflict`` and changes nothing.
     """
@@ -50,7 +55,7 @@ class LakeTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.log = CommitLog(spark, path)
+        self.log = CommitLog(spark, path, after_change=lambda: publishing.republish(self))
         self.store = SegmentStore(spark, path)
 
     @classmethod
@@ -73,10 +78,14 @@ class LakeTable:
 
     @classmethod
     def create_from(
-        cls, rows: DataFrame, path: str, partitioning: Partitioning | None = None
+        cls,
+        rows: DataFrame,
+        path: str,
+        partitioning: Partitioning | None = None,
+        properties: Properties | None = None,
     ) -> "LakeTable":
         """Create a table with ``rows`` as version 1. A rerun finds it done and changes nothing."""
-        table = cls.create(rows.sparkSession, path, rows.schema, partitioning)
+        table = cls.create(rows.sparkSession, path, rows.schema, partitioning, properties)
         if table.version == 0:
             table.append(rows)
         return table
@@ -130,7 +139,7 @@ class LakeTable:
         return rows.where(f"{identifier(column)} >= {low} AND {identifier(column)} < {high}")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The latest rows with one of the ``keys``. They cost a scan, but no large shuffle."""
+        """The latest rows with one of the ``keys``. Data outside their range is skipped."""
         rows = self._candidates(self.snapshot(), keys).drop(*ROW_ID)
         return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
@@ -231,8 +240,7 @@ class LakeTable:
         if draft := self._draft("overwrite", batch, properties):
             source = source if unique_keys else refuse_repeats(source, on)
             clauses = _spelled_out(clauses, source, draft, born=str(draft.version))
-            is_large = draft.total_rows >= LARGE_TABLE_ROWS
-            with staged(source, "merge_source") if is_large else nullcontext(source) as rows:
+            with staged(source, "merge_source") as rows:
                 target = self._candidates(draft, rows.select(*on))
                 self._apply(draft, merge_actions(target, rows, on, clauses, null_safe))
         return self.snapshot()
@@ -297,7 +305,7 @@ class LakeTable:
         return self.log.commit(replace(draft, columns=columns))
 
     def set_properties(self, properties: Properties) -> Snapshot:
-        """Add or change settings, such as ``compression`` or the compaction thresholds."""
+        """Add or change settings, such as ``compression``, ``sort_by`` or compaction limits."""
         return self.log.commit(self.snapshot().successor("alter", properties=properties))
 
     def _alteration_of(self, column: str) -> Snapshot:
@@ -311,9 +319,11 @@ class LakeTable:
     ) -> Snapshot | None:
         """A draft of the next version, or None if the batch is already applied."""
         parent = self.snapshot()
-        if batch is not None and batch in self.applied_batches():
-            return None
-        return parent.successor(operation, batch, properties)
+        if numbered := batch_number(batch):
+            applied = numbered.number <= parent.last_number(numbered.series)
+        else:
+            applied = batch is not None and batch in self.applied_batches()
+        return None if applied else parent.successor(operation, batch, properties)
 
     def _passes(self, operation: str, batches: Sequence[str]) -> Iterator[list[Snapshot]]:
         """Drafts of the next versions for the batches not yet applied, one list per Spark job."""
@@ -344,19 +354,8 @@ class LakeTable:
         return self.store.live_rows(snapshot.segments, snapshot.columns)
 
     def _candidates(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The live rows that may have one of the keys: of a large table, few others."""
-        if snapshot.total_rows < LARGE_TABLE_ROWS:
-            return self._live(snapshot)
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            likely = prefilter(rows, keys)
-            if not snapshot.select(DELETES):
-                return likely
-            # Very many keys let most rows through, which must not be shuffled for the deletes too.
-            matches = same_key("likely", "wanted", keys.columns, null_safe=True)
-            return likely.alias("likely").join(keys.distinct().alias("wanted"), matches, "semi")
-
-        return self.store.live_rows(snapshot.segments, snapshot.columns, narrow)
+        """The live rows in the range of the keys. Files sorted by them are mostly skipped."""
+        return self._live(snapshot).where(within_range_of(keys, snapshot.dtypes))
 
     def _net_changes(self, old: Snapshot, new: Snapshot) -> tuple[DataFrame, DataFrame]:
         """The rows only in the old version and those only in the new, under the new schema."""

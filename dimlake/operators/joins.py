@@ -1,14 +1,17 @@
 """Joins that need more care than a plain ``DataFrame.join``."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.functions.sql import identifier
+from dimlake.functions.sql import identifier, string_literal
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_KEYS = 2_000_000
 
-_BITMAP_WORDS = 2**20
+_EXACT_AS_TEXT = re.compile(r"\w*int|decimal.*|date|timestamp_ntz|string")
 _SLOT_DAYS = 32
 _LASTING_DAYS = 366
 _ANY_SLOT = -1
@@ -25,24 +28,28 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows that no row of ``keys`` matches, so that a later join need not shuffle them.
+def within_range_of(keys: DataFrame, dtypes: Collection[tuple[str, str]]) -> str:
+    """A condition that every row with one of the ``keys`` meets, and that a scan can skip data by.
 
-    Each key sets one bit of a bitmap, and a row passes if its bit is set. No match is ever lost.
-    The bitmap has a fixed size, which bounds its broadcast: more keys only let more rows through,
-    about 1.5% of the others per million keys. A session that forbids broadcasts gets no filter.
+    It bounds each column of ``dtypes`` that the keys have under the same plain type. Finding the
+    bounds runs a job.
     """
-    hash_alike = set(keys.dtypes) <= set(rows.dtypes)
-    broadcast_limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if not hash_alike or broadcast_limit.startswith("-"):
-        return rows
-    digest = f"xxhash64({', '.join(map(identifier, keys.columns))})"
-    word, bit = f"shiftrightunsigned({digest}, 6) % {_BITMAP_WORDS}", f"int({digest} & 63)"
-    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
-    )
-    is_set = F.expr(f"_word = {word} AND bit_get(_bits, {bit}) = 1")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    bounded = {
+        identifier(name): sql_type
+        for name, sql_type in keys.dtypes
+        if (name, sql_type) in dtypes and _EXACT_AS_TEXT.fullmatch(sql_type)
+    }
+    extremes = [f"struct(string(min({c})), string(max({c})), bool_or(isnull({c})))" for c in bounded]
+    conditions = ["true"]
+    for (column, sql_type), (*ends, has_null) in zip(
+        bounded.items(), keys.selectExpr(*extremes, "count(*)").first()
+    ):
+        low, high = (
+            "NULL" if end is None else f"CAST({string_literal(end)} AS {sql_type})" for end in ends
+        )
+        or_null = f" OR {column} IS NULL" if has_null else ""
+        conditions.append(f"({column} >= {low} AND {column} <= {high}{or_null})")
+    return " AND ".join(conditions)
 
 
 def join_valid_at(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

@@ -8,10 +8,7 @@ from dimlake.plans.anchor import Question
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import Star
 from dimlake.queries.common_sql import SALES, brazilian, historic_segment, percent
-from dimlake.sources.tables import read_table, table_bytes
-
-# From this size on, filtering the order lines first saves more than it costs.
-LARGE_LINES_BYTES = 256 * 1024 * 1024
+from dimlake.sources.tables import read_table
 
 _FIGURES = """r_name AS region, round(sum(net), 2)::DECIMAL(28,2) AS net_revenue,
     count(*) AS line_count, count(DISTINCT c_custkey) AS customer_count"""
@@ -32,20 +29,9 @@ _ANSWERS = f"""{SALES}, on_mirror AS (
 )"""
 
 
-def _mirror(
-    spark: SparkSession, data_dir: str, question: Question, history: DataFrame | None = None
-) -> Mirror:
+def _mirror_and_history_star(spark: SparkSession, data_dir: str) -> tuple[Mirror, Star]:
     mirror = Mirror.read(spark, data_dir)
-    is_large = table_bytes(spark, data_dir, "oltp_lineitem") >= LARGE_LINES_BYTES
-    return anchor.focused(mirror, question, history) if is_large else mirror
-
-
-def _mirror_and_history_star(
-    spark: SparkSession, data_dir: str, question: Question
-) -> tuple[Mirror, Star]:
-    history = read_table(spark, data_dir, "customer_history")
-    mirror = _mirror(spark, data_dir, question, history)
-    return mirror, Star.of(mirror, history)
+    return mirror, Star.of(mirror, read_table(spark, data_dir, "customer_history"))
 
 
 def anchor_oltp(
@@ -53,7 +39,7 @@ def anchor_oltp(
 ) -> DataFrame:
     """A segment's net revenue, lines and customers per region on the mirror, largest first."""
     question = Question(year, segment)
-    answer = anchor.answer_on_mirror(_mirror(spark, data_dir, question), question)
+    answer = anchor.answer_on_mirror(Mirror.read(spark, data_dir), question)
     return answer.orderBy(F.desc("net_revenue"), "region")
 
 
@@ -73,7 +59,7 @@ def anchor_star(
 ) -> DataFrame:
     """The answer of the type 1 star. It differs from the mirror's by the lines its load drops."""
     question = Question(year, segment)
-    mirror = _mirror(spark, data_dir, question)
+    mirror = Mirror.read(spark, data_dir)
     return anchor.compare_with_mirror(mirror, Star.of(mirror), question)
 
 
@@ -85,7 +71,7 @@ def anchor_scd2(
 ) -> DataFrame:
     """The answer of the type 2 star, by the segment at order time, against the mirror's."""
     question = Question(year, segment)
-    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir)
     return anchor.compare_with_mirror(mirror, history_star, question)
 
 
@@ -97,7 +83,7 @@ def anchor_reconcile(
 ) -> DataFrame:
     """Build both stars from the mirror, ask all three models, and reconcile them per region."""
     question = Question(year, segment)
-    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir)
     return anchor.reconcile(mirror, Star.of(mirror), history_star, question)
 
 
@@ -120,7 +106,7 @@ def anchor_summary(
 ) -> DataFrame:
     """A five-line note for executives on one region's revenue under both readings of a segment."""
     question = Question(year, segment)
-    mirror, history_star = _mirror_and_history_star(spark, data_dir, question)
+    mirror, history_star = _mirror_and_history_star(spark, data_dir)
     return anchor.executive_note(mirror, history_star, question, region)
 
 

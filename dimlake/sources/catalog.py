@@ -149,7 +149,7 @@ class Namespace:
             self.qualified(table),
             format="parquet",
             mode="overwrite",
-            path=Folder(self.spark, self.path(table)).uri,
+            path=self._folder_to_write(table).uri,
             compression=COMPRESSION,
         )
         return self.read(table)
@@ -165,9 +165,12 @@ class Namespace:
             )
         rows.write.insertInto(self.qualified(table))
 
-    def create_view(self, view: str, query: str) -> DataFrame:
+    def create_view(
+        self, view: str, query: str, properties: Mapping[str, object] | None = None
+    ) -> DataFrame:
         """Publish or replace a stored query, and return the view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        clause = f"TBLPROPERTIES ({_pairs(properties)})" if properties else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} {clause} AS {query}")
         return self.read(view)
 
     def drop_view(self, view: str) -> None:
@@ -191,11 +194,24 @@ class Namespace:
             f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_pairs(properties)})"
         )
 
-    def analyze(self, table: str) -> int:
-        """Store the table's size and row count for the optimizer, and return the row count."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS")
+    def analyze(self, table: str, columns: bool = False) -> int:
+        """Store the table's size and row count for the optimizer, and return the row count.
+
+        With ``columns``, it also gets each column's extremes, nulls and distinct values.
+        """
+        scope = "FOR ALL COLUMNS" if columns else ""
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS {scope}")
         return self.details(table)["statistics"]["num_rows"]
 
+    def _folder_to_write(self, table: str) -> Folder:
+        """The table's usual folder, or a fresh one if another name, such as a backup, holds it."""
+        usual = Folder(self.spark, self.path(table))
+        others = [name for name in self.tables() if name != table.lower()] if usual.exists() else []
+        locations = filter(None, (self.details(name).get("location") for name in others))
+        if any(Folder(self.spark, location).uri == usual.uri for location in locations):
+            return Folder(self.spark, self.path(unique_name(table)))
+        return usual
+
     def _location(self, path: str) -> str:
         # The catalog would take a relative path to lie inside its own warehouse folder.
         return f"LOCATION {string_literal(Folder(self.spark, path).uri)}"

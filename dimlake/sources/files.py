@@ -4,7 +4,7 @@ Table rows never pass through here.
 """
 
 import uuid
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -70,21 +70,21 @@ class Folder:
 
 
 class OwnedFolders(Folder):
-    """A folder that hands out fresh sub-folders, and can remove only those that it handed out."""
+    """A folder that hands out fresh sub-folders, and removes only those handed out in this run."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._owned: set[str] = set()
+    _claimed: ClassVar[set[str]] = set()
 
     def claim(self, prefix: str) -> str:
         """The name of a sub-folder that nobody has used before."""
         name = f"{prefix}{uuid.uuid4().hex[:12]}"
-        self._owned.add(name)
+        self._claimed.add(name)
         return name
 
     def remove_if_owned(self, relative: str) -> bool:
         """Remove a path inside a claimed sub-folder. Any other path is left alone."""
         top, *below = relative.split("/")
-        if top not in self._owned or ".." in below:
+        if top not in self._claimed or ".." in below:
             return False
+        if not below:
+            self._claimed.discard(top)
         return self._file_system.delete(self._path(relative), True)

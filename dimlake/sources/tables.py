@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dimlake.sources.files import Folder
 from dimlake.sources.schemas import TABLES
 
 
@@ -18,11 +17,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a table's files."""
-    return Folder(spark, table_path(data_dir, name)).size().bytes
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
     return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))

@@ -8,16 +8,20 @@ Compared with ``foreachBatch``, a merge reads a stored batch instead of recomput
 stay available for audits, and no callback port is opened in the Python process.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dimlake.lake.snapshot import numbered_batch
 from dimlake.sources.catalog import COMPRESSION
+from dimlake.sources.files import Folder
+from dimlake.workspace import unique_name
 
-_BATCH_PREFIX = "received "
+_SERIES_FILE = "series"
 
 
 @dataclass(frozen=True)
@@ -77,30 +81,33 @@ def apply_batches(
     stream: DataFrame,
     folder: str,
     apply: Callable[[DataFrame, str], None],
-    already_applied: Collection[str],
+    last_applied: Callable[[str], int],
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Call ``apply(rows, batch)`` for every micro-batch not yet applied, oldest first.
 
-    ``apply`` must record ``batch`` in its last commit. Returns everything the inbox has received.
+    The batches of an inbox are a numbered series. ``apply`` must record ``batch`` in its last
+    commit, and ``last_applied`` tell the highest number so recorded for a series; nothing else has
+    to be remembered, however long the stream runs. Returns everything the inbox has received.
     """
-    # In a stream, the current time is that of the micro-batch and is kept in the checkpoint.
-    stamped = stream.withColumn("received_ms", F.unix_millis(F.current_timestamp()))
+    files = Folder(stream.sparkSession, folder)
+    files.publish_text(_SERIES_FILE, unique_name("inbox"))
+    series = files.read_text(_SERIES_FILE)
+    applied = last_applied(series)
+
+    # In a stream, the current time is that of the micro-batch and is kept in the checkpoint. The
+    # lead keeps the numbers rising after a restart on a machine whose clock is behind.
+    lead = max(0, applied + 1 - time.time_ns() // 10**6)
+    stamped = stream.withColumn("received_ms", F.unix_millis(F.current_timestamp()) + lead)
     inbox = ParquetSink(stamped, folder, ["received_ms"])
-    done = {
-        int(batch.removeprefix(_BATCH_PREFIX))
-        for batch in already_applied
-        if batch.startswith(_BATCH_PREFIX)
-    }
 
     def apply_new_batches() -> None:
-        waiting = inbox.read()
-        if done:
-            waiting = waiting.where(f"received_ms NOT IN ({', '.join(map(str, done))})")
+        nonlocal applied
+        waiting = inbox.read().where(F.col("received_ms") > applied)
         for (stamp,) in sorted(waiting.select("received_ms").distinct().collect()):
             rows = waiting.where(F.col("received_ms") == stamp).drop("received_ms")
-            apply(rows, f"{_BATCH_PREFIX}{stamp}")
-            done.add(stamp)
+            apply(rows, numbered_batch(series, stamp))
+            applied = stamp
 
     inbox.fill(pace, apply_new_batches)
     return inbox.read()

@@ -53,7 +53,7 @@ def apply_sale_changes(
         for table in (ledger, quarantine, sales):
             compact_if_due(table)
 
-    apply_batches(changes, folder, merge, sales.applied_batches(), pace)
+    apply_batches(changes, folder, merge, sales.snapshot().last_number, pace)
     return quarantine.read()
 
 
@@ -73,7 +73,7 @@ def maintain_customer_history(
         merge_segment_changes(dimension, batch_rows, batch)
         compact_if_due(dimension)
 
-    apply_batches(history, folder, merge, dimension.applied_batches(), pace)
+    apply_batches(history, folder, merge, dimension.snapshot().last_number, pace)
 
 
 def refresh_on_arrival(
@@ -93,6 +93,6 @@ def refresh_on_arrival(
             aggregate.apply(sales.withColumn("sign", F.lit(1)), versions, batch)
 
     priced = lines.select(PRICED_LINE)
-    received = apply_batches(priced, folder, add, aggregate.applied_batches(), pace)
+    received = apply_batches(priced, folder, add, aggregate.last_number, pace)
     if aggregate.reflected_versions() is None:
         aggregate.rebuild(order_totals(mirror.for_batch(received)), {"batches": 0})

@@ -85,11 +85,8 @@ class Model:
         assert replayed == Counter(self.states[-1].values())
 
 
-@pytest.mark.parametrize(("seed", "large_from"), [(1, 0), (2, 1000)])
-def test_every_retained_version_matches_the_model(
-    table, loaded, frame, monkeypatch, seed, large_from
-):
-    monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", large_from)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_every_retained_version_matches_the_model(table, loaded, frame, monkeypatch, seed):
     monkeypatch.setattr(table_module, "BATCHES_PER_PASS", 2)
     model = Model(table, loaded, frame, seed)
     steps = [

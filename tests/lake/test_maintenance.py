@@ -6,6 +6,7 @@ import pytest
 from dimlake.errors import VersionUnavailable
 from dimlake.lake import LakeTable, Partitioning, inspection, maintenance
 from dimlake.lake.publishing import publish, withdraw
+from dimlake.sources.files import OwnedFolders
 from tests.support.results import assert_rows, parquet_files, rows_of
 
 
@@ -99,7 +100,13 @@ def test_expiry_frees_files_and_purges_old_values(fragmented):
         fragmented.read(1)
 
 
-def test_expiry_lists_but_keeps_the_files_of_other_runs(spark, fragmented):
+def test_a_table_reopened_in_the_same_run_frees_its_files(spark, fragmented):
+    expiry = maintenance.expire_versions(LakeTable(spark, fragmented.path), keep_last=1)
+    assert expiry.removed and not expiry.left
+
+
+def test_expiry_lists_but_keeps_the_files_of_other_runs(spark, fragmented, monkeypatch):
+    monkeypatch.setattr(OwnedFolders, "_claimed", set())
     files = parquet_files(fragmented.path)
     expiry = maintenance.expire_versions(LakeTable(spark, fragmented.path), keep_last=1)
     assert expiry.left and not expiry.removed
@@ -125,14 +132,31 @@ def test_a_stop_during_expiry_leaves_retained_versions_readable(
     assert_rows(fragmented.read(), expected)
 
 
-def test_a_published_view_shows_one_version_until_it_is_published_again(table, loaded, namespace):
+def test_a_published_view_follows_its_table_until_it_is_withdrawn(spark, table, namespace):
     publish(table, namespace, "sales")
-    table.delete("k = 1")
-    table.add_column("rate", "int", default="3")
-    assert_rows(namespace.read("sales"), loaded)
-
-    assert_rows(publish(table, namespace, "sales"), rows_of(table.read()))
+    writer = LakeTable(spark, table.path)
+    for change in (
+        lambda: writer.delete("k = 1"),
+        lambda: writer.add_column("rate", "int", default="3"),
+        lambda: maintenance.compact(writer),
+        lambda: maintenance.expire_versions(writer, keep_last=1),
+    ):
+        change()
+        assert_rows(namespace.read("sales"), rows_of(table.read()))
     assert len(namespace.tables()) == 2
+
     withdraw(namespace, "sales")
+    writer.delete("k = 2")
     assert namespace.tables() == []
-    assert table.read().count() == 3
+    assert table.read().count() == 2
+
+
+def test_a_range_of_a_published_table_opens_one_year(spark, table, loaded, namespace):
+    publish(table, namespace, "sales")
+    table.delete("k = 3")
+    for file in parquet_files(table.path):
+        if "_partition=2000" not in str(file):
+            file.write_text("spoiled for this test, so that opening it fails")
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(namespace.name)
+    assert_rows(reader.sql("FROM sales_between('2000-01-01', '2001-01-01')"), loaded[1:2])

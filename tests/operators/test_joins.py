@@ -5,8 +5,8 @@ from itertools import pairwise
 import pytest
 
 from dimlake.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
-from dimlake.operators.joins import broadcast_if_small, join_valid_at, not_in, prefilter
-from tests.support.results import assert_rows, executed_plan, shuffles
+from dimlake.operators.joins import broadcast_if_small, join_valid_at, not_in, within_range_of
+from tests.support.results import assert_rows, executed_plan
 
 DAY = timedelta(days=1)
 
@@ -63,17 +63,11 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, settings, limit, j
     )
 
 
-def test_a_prefilter_keeps_every_match_and_moves_only_the_keys(spark):
-    rows = spark.range(100_000).selectExpr("nullif(id, 7) AS k", "string(id % 3) AS part")
-    keys = rows.where("k % 100 = 0 OR k IS NULL")
-    kept = prefilter(rows, keys)
+def test_the_range_of_some_keys_holds_them_all_and_nothing_beyond(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 7) AS k", """'it\\'s ' || id % 3 AS part""")
+    keys = rows.where("k IN (100, 110) OR k IS NULL")
+    kept = rows.where(within_range_of(keys, rows.dtypes))
     assert keys.exceptAll(kept).isEmpty()
-    assert kept.count() < 1.05 * keys.count()
-    assert len(shuffles(kept)) == 1
-
-
-def test_a_prefilter_steps_aside_if_types_differ_or_broadcasts_are_off(spark, settings):
-    rows = spark.range(9)
-    assert prefilter(rows, spark.range(3).selectExpr("int(id) AS id")) is rows
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert prefilter(rows, spark.range(3)) is rows
+    assert kept.count() == 9
+    assert rows.where(within_range_of(keys.limit(0), rows.dtypes)).isEmpty()
+    assert within_range_of(keys.selectExpr("string(k) AS k"), rows.dtypes) == "true"

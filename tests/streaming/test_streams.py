@@ -159,6 +159,6 @@ def test_a_running_stream_applies_batches_as_they_arrive(spark, folder):
 
     source.deliver([(0, "first")])
     pace = Pace(lambda: len(seen) < 2 and time.monotonic() < deadline, poll_seconds=0.2)
-    apply_batches(source.stream, f"{folder}/inbox", apply, (), pace)
+    apply_batches(source.stream, f"{folder}/inbox", apply, lambda series: -1, pace)
     assert seen == ["first", "second"]
     assert not spark.streams.active
