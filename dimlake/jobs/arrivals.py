@@ -1,16 +1,18 @@
 """Load facts from order lines as they reached the warehouse, one commit per year of ``loaded_on``.
 
-A year is recorded in the commit that loads it and is skipped from then on, so it must be complete
-when a job first sees it.
+A commit records the last day that it took and how many lines, so a later run goes on from the next
+day, also in the middle of a year. A day that has gained lines since it was taken stops the job.
 """
 
 import logging
+from collections import Counter
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimlake.functions.dates import in_years
+from dimlake.errors import CheckFailed
 from dimlake.functions.money import TOTAL, total
 from dimlake.lake import LakeTable, Partitioning
 from dimlake.lake.inspection import table_history
@@ -20,7 +22,7 @@ from dimlake.plans.supply import ADD_PROGRESS, order_progress
 
 logger = logging.getLogger(__name__)
 
-_PREFIX = "arrived "
+_PREFIX = "arrived until "
 
 
 def load_arrivals(
@@ -29,11 +31,11 @@ def load_arrivals(
     """Append each year's sales to a fact. A late line lands in the partition of its order date."""
     spark = mirror.lineitem.sparkSession
     fact = LakeTable.create(spark, path, fact_sales(mirror).schema, partitioning)
-    if years := _pending_years(mirror, fact):
-        sales = sale_lines(_arrived_in(mirror, years))
-        due = sales.select(*FACT_COLUMNS, _batch_of(F.year("loaded_on")))
-        loaded = fact.append_batches(due, "batch", [f"{_PREFIX}{year}" for year in years])
-        logger.info("loaded the arrivals of %s; the fact has %d rows", years, loaded.total_rows)
+    arrived, batches = _pending(mirror, fact)
+    if batches:
+        due = sale_lines(arrived).select(*FACT_COLUMNS, _batch_of(F.year("loaded_on"), batches))
+        loaded = fact.append_batches(due, "batch", list(batches.values()))
+        logger.info("loaded arrivals of %s; the fact has %d rows", list(batches), loaded.total_rows)
     return fact
 
 
@@ -41,17 +43,17 @@ def accumulate_fulfilment(mirror: Mirror, path: str) -> LakeTable:
     """Keep an accumulating snapshot: one row per order, revised whenever more of its lines come."""
     schema = order_progress(mirror).drop("arrival_year").schema
     orders = LakeTable.create(mirror.lineitem.sparkSession, path, schema, BY_ORDER_YEAR)
-    if years := _pending_years(mirror, orders):
-        progress = order_progress(_arrived_in(mirror, years))
+    arrived, batches = _pending(mirror, orders)
+    if batches:
         merged = orders.merge_batches(
-            progress.select("*", _batch_of(F.col("arrival_year"))),
+            order_progress(arrived).select("*", _batch_of(F.col("arrival_year"), batches)),
             ["order_number"],
             ADD_PROGRESS,
             "batch",
-            [f"{_PREFIX}{year}" for year in years],
+            list(batches.values()),
             newest_by="last_loaded_on",
         )
-        logger.info("merged the arrivals of %s into %d orders", years, merged.total_rows)
+        logger.info("merged the arrivals of %s into %d orders", list(batches), merged.total_rows)
     return orders
 
 
@@ -60,14 +62,14 @@ def arrival_report(fact: LakeTable) -> DataFrame:
     batches = (
         table_history(fact)
         .where(F.col("batch").startswith(_PREFIX))
-        .selectExpr("version AS added_in", "int(substring_index(batch, ' ', -1)) AS load_year")
+        .selectExpr("version AS added_in", f"int(substr(batch, {len(_PREFIX) + 1}, 4)) AS load_year")
     )
-    so_far = Window.partitionBy("order_month").orderBy("added_in")
+    so_far = Window.partitionBy("order_month").orderBy("load_year")
     return (
         fact.read_with_lineage()
-        .groupBy("added_in", F.trunc("order_date", "month").alias("order_month"))
-        .agg(F.count("*").alias("added_lines"), total("net_revenue").alias("added_revenue"))
         .join(batches, "added_in")
+        .groupBy("load_year", F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.count("*").alias("added_lines"), total("net_revenue").alias("added_revenue"))
         .select(
             "load_year",
             "order_month",
@@ -79,16 +81,29 @@ def arrival_report(fact: LakeTable) -> DataFrame:
     )
 
 
-def _pending_years(mirror: Mirror, table: LakeTable) -> list[int]:
-    """The years of arrival that the table lacks. One row per year is collected."""
-    arrived = {year for (year,) in mirror.lineitem.select(F.year("loaded_on")).distinct().collect()}
-    return sorted(arrived - set(map(int, table.applied_batches(_PREFIX))))
-
-
-def _arrived_in(mirror: Mirror, years: list[int]) -> Mirror:
-    lines = mirror.lineitem.where(in_years("loaded_on", years[0], years[-1]))
-    return replace(mirror, lineitem=lines)
-
-
-def _batch_of(year: Column) -> Column:
-    return F.concat(F.lit(_PREFIX), year.cast("string")).alias("batch")
+def _pending(mirror: Mirror, table: LakeTable) -> tuple[Mirror, dict[int, str]]:
+    """The mirror with the lines that the table lacks, and the batch that each year of them makes.
+
+    One row per day of arrival is collected.
+    """
+    per_day = sorted(mirror.lineitem.groupBy("loaded_on").count().collect())
+    taken_until = date.min
+    for batch in sorted(table.applied_batches(_PREFIX)):
+        last_day, taken = date.fromisoformat(batch[:10]), int(batch.split()[1])
+        if sum(lines for day, lines in per_day if taken_until < day <= last_day) > taken:
+            raise CheckFailed(f"more lines arrived until {last_day} than the {taken} once loaded")
+        taken_until = last_day
+
+    last_days, sizes = {}, Counter()
+    for day, lines in per_day:
+        if day > taken_until:
+            last_days[day.year] = day
+            sizes[day.year] += lines
+    batches = {year: f"{_PREFIX}{day}: {sizes[year]} lines" for year, day in last_days.items()}
+    arrived = mirror.lineitem.where(f"loaded_on > DATE '{taken_until}'")
+    return replace(mirror, lineitem=arrived), batches
+
+
+def _batch_of(year: Column, batches: dict[int, str]) -> Column:
+    names = F.map_from_arrays(F.lit(list(batches)), F.lit(list(batches.values())))
+    return names[year].alias("batch")

@@ -29,7 +29,7 @@ def load_sales(sales: DataFrame, path: str, track_changes: bool = False) -> Lake
     """
     if track_changes:
         sales = sales.selectExpr("*", "bigint(NULL) AS last_change_id")
-    return LakeTable.create_from(sales, path, BY_SALE_YEAR)
+    return LakeTable.create_from(sales, path, BY_SALE_YEAR, {"sort_by": list(SALE_KEY)})
 
 
 def file_by_night(changes: DataFrame, folder: str) -> str:
@@ -42,22 +42,29 @@ def merge_nights(table: LakeTable, change_folder: str) -> list[date]:
     """Merge every night that the table has not seen, oldest first, each as one version.
 
     Of a night's changes to one key, the highest ``change_id`` counts. A night is recorded in the
-    commit that applies it, so a restart neither skips nor repeats one. Returns the nights merged.
+    commit that applies it, so a restart neither skips nor repeats one. A night that arrives after a
+    later one, or that has grown since it was merged, stops the job. Returns the nights merged.
     """
     changes = table.spark.read.schema(WEB_SALES_CHANGES.ddl).parquet(change_folder)
     # One row per night, however many changes there are.
-    delivered = {row.batch_date for row in changes.select("batch_date").distinct().collect()}
-    applied = set(map(date.fromisoformat, table.applied_batches(NIGHT_PREFIX)))
-    pending = sorted(delivered - applied)
+    delivered = dict(changes.groupBy("batch_date").count().collect())
+    applied = {
+        date.fromisoformat(batch[:10]): int(batch.split()[1])
+        for batch in table.applied_batches(NIGHT_PREFIX)
+    }
+    if grown := sorted(night for night in applied if delivered.get(night, 0) > applied[night]):
+        raise CheckFailed(f"the file of {grown[0]} has grown since it was merged")
+    pending = sorted(delivered.keys() - applied)
     if pending and applied and pending[0] < max(applied):
         raise CheckFailed(f"the file of {pending[0]} arrived after {max(applied)} was merged")
     if pending:
+        nights = [f"{NIGHT_PREFIX}{night}: {delivered[night]} changes" for night in pending]
+        names = " ".join(f"WHEN DATE '{day}' THEN '{name}'" for day, name in zip(pending, nights))
         due = changes.where(F.col("batch_date") >= pending[0]).selectExpr(
             "* EXCEPT (change_id, batch_date)",
             "change_id AS last_change_id",
-            f"'{NIGHT_PREFIX}' || batch_date AS night",
+            f"CASE batch_date {names} END AS night",
         )
-        nights = [f"{NIGHT_PREFIX}{night}" for night in pending]
         merged = table.merge_batches(
             due, SALE_KEY, FLAGGED_MERGE, "night", nights, newest_by="last_change_id"
         )

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs import customer_changes, metric_rollout, star_load
 from dimlake.jobs.aggregates import MirrorSales, refresh_all
-from dimlake.jobs.arrivals import accumulate_fulfilment, load_arrivals
+from dimlake.jobs.arrivals import accumulate_fulfilment, arrival_report, load_arrivals
 from dimlake.jobs.versioned_star import VersionedStar
 from dimlake.lake import LakeTable
 from dimlake.lake.aggregates import StoredAggregate
 from dimlake.plans.anchor import Question, compare_with_mirror
 from dimlake.plans.dimensions import Dimensions, dim_supplier
+from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
 from dimlake.plans.star import Star, fact_sales
 from dimlake.plans.supply import with_lead_times
 from dimlake.queries.aggregates import MV_MONTHLY_REVENUE_SQL
+from dimlake.queries.star import FACT_INCREMENTAL_LOAD_SQL
 from dimlake.queries.supply import ORDER_FULFILMENT_SNAPSHOT_SQL
 from dimlake.sources.export import read_export
 from tests.support import odd_tables
@@ -150,6 +152,20 @@ def test_a_later_run_adds_late_lines_to_their_stored_orders(mirror, datasets, fo
     assert_rows(with_lead_times(orders.read()), expected)
 
 
+def test_a_run_in_mid_year_and_a_later_one_equal_one_full_load(spark, datasets, folder):
+    data, mirror = datasets["small"], Mirror.read(spark, datasets["small"])
+    for delivered in (mirror.split_by_arrival(date(1997, 6, 15))[0], mirror):
+        orders = accumulate_fulfilment(delivered, f"{folder}/orders")
+        fact = load_arrivals(delivered, f"{folder}/fact")
+    assert_rows(with_lead_times(orders.read()), run_sql(data, ORDER_FULFILMENT_SNAPSHOT_SQL))
+    assert_rows(arrival_report(fact), run_sql(data, FACT_INCREMENTAL_LOAD_SQL))
+    assert rows_of(fact.read()) == rows_of(fact_sales(mirror))
+
+    backdated = replace(mirror, lineitem=mirror.lineitem.union(mirror.lineitem.limit(1)))
+    with pytest.raises(CheckFailed, match="more lines arrived"):
+        load_arrivals(backdated, fact.path)
+
+
 def test_inferred_members_close_the_gap_between_star_and_mirror(mirror, namespace):
     def gaps(star):
         compared = compare_with_mirror(mirror, star, Question(1995, "AUTOMOBILE"))

@@ -36,6 +36,13 @@ def test_a_night_that_arrives_after_a_later_one_is_refused(run):
         run("true")
 
 
+def test_a_night_that_has_grown_since_it_was_merged_is_refused(run, odd_table):
+    newest = odd_table("web_sales_changes").where("day(batch_date) = 2").agg({"change_id": "max"})
+    run(f"day(batch_date) = 2 AND change_id < {newest.first()[0]}")
+    with pytest.raises(CheckFailed, match="2003-01-02 has grown"):
+        run("true")
+
+
 def test_the_warehouse_view_stores_nothing_and_can_be_withdrawn_twice(run, namespace):
     table, _ = run("false")
     assert web_sales.publish_warehouse_view(table, namespace, [11]).first() == (11, 2)
