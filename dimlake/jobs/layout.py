@@ -4,7 +4,6 @@ import math
 import statistics
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +11,28 @@ from pyspark.sql import functions as F
 from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs.star_load import FACT, read_star
 from dimlake.operators import checks
-from dimlake.operators.distribution import heavy_keys, interleave
+from dimlake.operators.distribution import interleave
 from dimlake.plans import revenue
 from dimlake.plans.query_log import DASHBOARD_TARGET_MS
 from dimlake.plans.star import Star
 from dimlake.sources.catalog import Namespace
 from dimlake.sources.layout import Layout
-from dimlake.sources.tables import local_frame, union_all
+from dimlake.sources.tables import local_frame
 from dimlake.workspace import materialize, unique_name
 
 FOR_CUSTOMER_JOINS = Layout(distribute_by="customer_sk", sort_by=("date_sk",))
-FOR_DASHBOARD = Layout(distribute_by="date_sk", sort_by=("date_sk", "geography_sk"))
+FOR_DASHBOARD = Layout(
+    range_by=("date_sk", "geography_sk", "order_number"), sort_by=("date_sk", "geography_sk")
+)
 
 # Where a stored row lies. It tells even exact copies apart, and is the same in every task attempt.
 ROW_ADDRESS = ("_metadata.file_name", "_metadata.row_index")
 
-OVERFLOW = f"{FACT}_overflow"
 ROWS_PER_BUCKET = 4_000_000
+
+# The most buckets that Spark accepts by default.
 _MAX_BUCKETS = 100_000
+_SHARES_PER_BUCKET = 4
 
 
 def backup_of(table: str) -> str:
@@ -82,41 +85,33 @@ def roll_back(namespace: Namespace, table: str) -> None:
 def store_colocated(
     star: Star, namespace: Namespace, max_fact_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> None:
-    """Store the fact and the customer dimension in the same buckets of ``customer_sk``.
+    """Store the fact and the customer dimension in the same buckets of ``customer_share``.
 
-    One task reads a whole bucket, so a customer with more sales than a bucket should hold would
-    stall every query. Such customers' sales get a partition of their own, which is also registered
-    as an overflow table without buckets and is read from there in ordinary splits.
+    One task reads a whole bucket, so no customer may fill much of one. A customer's orders are
+    dealt into as many *shares* as that takes, which for nearly all is one, and its dimension row is
+    stored once per share.
     """
-    spark, fact = namespace.spark, star.fact
-    buckets = max(math.ceil(max_fact_rows / rows_per_bucket), spark.sparkContext.defaultParallelism)
-    layout = Layout("customer_sk", ("customer_sk",), min(buckets, _MAX_BUCKETS))
-    namespace.drop_table(OVERFLOW)
-    namespace.save("dim_customer", star.dimensions.customer, layout)
-
-    bucket_rows = max(rows_per_bucket, max_fact_rows // layout.buckets)
-    heavy = None
-    if max_fact_rows > bucket_rows:
-        heavy = materialize(heavy_keys(fact, "customer_sk", bucket_rows), "heavy_customers")
-    if heavy is None or heavy.isEmpty():
-        namespace.save(FACT, fact, layout)
-        return
-
-    # There are fewer heavy customers than buckets, which bounds the broadcast.
-    flags = F.broadcast(heavy.withColumn("is_heavy", F.lit(True)))
-    flagged = fact.join(flags, "customer_sk", "left").fillna({"is_heavy": False})
-    namespace.save(FACT, flagged, replace(layout, partition_by=("is_heavy",)))
-    namespace.register(
-        OVERFLOW, fact.schema.toNullable().toDDL(), f"{namespace.path(FACT)}/is_heavy=true"
-    )
+    cores = namespace.spark.sparkContext.defaultParallelism
+    buckets = min(max(math.ceil(max_fact_rows / rows_per_bucket), cores), _MAX_BUCKETS)
+    share_rows = max_fact_rows // (buckets * _SHARES_PER_BUCKET) + 1
+    needed = star.fact.groupBy("customer_sk").agg(F.ceil(F.count("*") / share_rows).alias("shares"))
+    # Fewer customers than there are shares in all buckets need a second one.
+    heavy = F.broadcast(materialize(needed.where("shares > 1"), "heavy_customers"))
+
+    def store(table: str, rows: DataFrame, share: str) -> None:
+        shared = rows.join(heavy, "customer_sk", "left").fillna({"shares": 1})
+        keyed = shared.withColumn("share", F.expr(share)).select(
+            *rows.columns, F.concat_ws("/", "customer_sk", "share").alias("customer_share")
+        )
+        namespace.save(table, keyed, Layout("customer_share", ("customer_share",), buckets))
+
+    store("dim_customer", star.dimensions.customer, "explode(sequence(0, shares - 1))")
+    store(FACT, star.fact, "pmod(xxhash64(order_number), shares)")
 
 
 def colocated_statements(namespace: Namespace) -> DataFrame:
-    """Every customer's statement from ``store_colocated``. No bucketed row is shuffled."""
-    customers, facts = namespace.read("dim_customer"), [namespace.read(FACT)]
-    if namespace.has(OVERFLOW):
-        facts = [facts[0].where("NOT is_heavy"), namespace.read(OVERFLOW)]
-    return union_all(revenue.customer_statements(fact, customers) for fact in facts)
+    """Every customer's statement from ``store_colocated``. No stored row is shuffled."""
+    return revenue.customer_statements(namespace.read(FACT), namespace.read("dim_customer"))
 
 
 def benchmark_dashboard(star: Namespace, runs: int = 3) -> DataFrame:

@@ -43,11 +43,6 @@ def distribution_skew(
     )
 
 
-def heavy_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """The keys with more than ``min_rows`` rows: fewer than the row count over ``min_rows``."""
-    return rows.groupBy(key).count().where(F.col("count") > min_rows).select(key)
-
-
 def with_zone(rows: DataFrame, columns: Sequence[str], bits: int = 4) -> DataFrame:
     """Add ``zone``, a Z-order number that gives integer or date columns equal weight.
 

@@ -13,13 +13,15 @@ class Layout:
     Rows with the same ``distribute_by`` value are written together, and each file is ordered by
     ``sort_by`` so that readers can skip most of it. With ``buckets`` the catalog also records the
     distribution, and tables that share it are joined without a shuffle. Each value of
-    ``partition_by`` gets a folder of its own.
+    ``partition_by`` gets a folder of its own. With ``range_by`` in place of a distribution key,
+    the files hold consecutive ranges of those columns, so a filter on the first skips whole files.
     """
 
     distribute_by: str | None = None
     sort_by: tuple[str, ...] = ()
     buckets: int | None = None
     partition_by: tuple[str, ...] = ()
+    range_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.buckets and not self.distribute_by:
@@ -41,7 +43,9 @@ class Layout:
         return writer.sortBy(*self.sort_by) if self.sort_by else writer
 
     def _clustered(self, rows: DataFrame) -> DataFrameWriter:
-        if self.distribute_by:
+        if self.range_by:
+            rows = rows.repartitionByRange(*self.range_by)
+        elif self.distribute_by:
             rows = rows.hint("rebalance", self.distribute_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -5,6 +5,7 @@ import pytest
 
 from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs import layout
+from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import Star
 from dimlake.queries.layout import COLOCATED_CUSTOMER_REVENUE_SQL
 from dimlake.sources.layout import Layout
@@ -58,18 +59,36 @@ def test_a_second_promotion_keeps_the_first_backup(spark, namespace):
     assert [namespace.read(table).count() for table in namespace.tables()] == [9, 9, 9]
 
 
-def test_statements_come_from_colocated_tables_without_any_exchange(mirror, namespace):
-    layout.store_colocated(Star.of(mirror), namespace, mirror.lineitem.count())
-    plan = executed_plan(layout.colocated_statements(namespace))
-    assert "Exchange" not in plan
-    assert plan.count("Bucketed: true") == 2
+def test_saving_a_promoted_table_leaves_its_backup_alone(spark, namespace):
+    namespace.save("t", spark.range(99))
+    layout.promote(namespace, "t", layout.rebuild(namespace, "t", Layout("id")))
+    assert namespace.save("t", spark.range(5)).count() == 5
+    layout.roll_back(namespace, "t")
+    assert namespace.read("t").count() == 99
 
 
-def test_a_heavy_customer_is_kept_out_of_the_buckets(mirror, namespace, datasets):
-    layout.store_colocated(Star.of(mirror), namespace, mirror.lineitem.count(), rows_per_bucket=10)
-    assert_rows(namespace.read(layout.OVERFLOW).select("customer_sk").distinct(), [(1,)])
-    expected = run_sql(datasets["odd"], COLOCATED_CUSTOMER_REVENUE_SQL)
-    assert_rows(layout.colocated_statements(namespace), expected)
+def test_files_rebuilt_for_dates_cover_consecutive_ranges(spark, datasets, namespace, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fact = Star.of(Mirror.read(spark, datasets["small"])).fact
+    namespace.save("t", fact, layout.FOR_CUSTOMER_JOINS)
+    rebuilt = layout.rebuild(namespace, "t", layout.FOR_DASHBOARD)
+    files = sorted(column_per_file(namespace.path(rebuilt), "date_sk"))
+    assert len(files) == 8
+    assert all(a <= b for a, b in pairwise(day for days in files for day in days))
+
+
+def test_a_heavy_customer_spans_buckets_and_only_subtotals_move(spark, datasets, namespace):
+    mirror = Mirror.read(spark, datasets["small"])
+    layout.store_colocated(Star.of(mirror), namespace, mirror.lineitem.count(), rows_per_bucket=100)
+    fact = namespace.read("fact_sales").selectExpr("customer_sk", "_metadata.file_name")
+    heaviest = fact.groupBy("customer_sk").count().orderBy("count", ascending=False).first()[0]
+    assert fact.where(fact.customer_sk == heaviest).distinct().count() > 2
+
+    statements = layout.colocated_statements(namespace)
+    above_join, below_join = executed_plan(statements).split("SortMergeJoin")
+    assert (above_join.count("Exchange"), below_join.count("Exchange")) == (1, 0)
+    assert below_join.count("Bucketed: true") == 2
+    assert_rows(statements, run_sql(datasets["small"], COLOCATED_CUSTOMER_REVENUE_SQL))
 
 
 def test_alternatives_that_disagree_are_not_timed(spark):
