@@ -22,10 +22,13 @@ _FIGURES = {
 
 
 def collect_statistics(namespace: Namespace, tables: Sequence[str]) -> None:
-    """Give the optimizer each table's size, and store each column's figures as a table property."""
+    """Give the optimizer its table and column statistics, and keep finer ones as table properties.
+
+    Spark's own count text in bytes, and estimate distinct values only to about 5%.
+    """
 
     def collect(table: str) -> None:
-        namespace.analyze(table)
+        namespace.analyze(table, columns=True)
         columns = column_statistics(namespace.read(table)).collect()
         namespace.set_properties(
             table,

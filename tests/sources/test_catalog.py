@@ -1,6 +1,7 @@
 import pytest
 
 from dimlake.errors import DimlakeError
+from dimlake.jobs.statistics import collect_statistics
 from dimlake.sources.catalog import Namespace
 from tests.support.results import assert_rows, parquet_files
 
@@ -64,3 +65,10 @@ def test_a_folder_name_may_need_quoting(spark, namespace, frame, folder):
 def test_a_table_cannot_lie_outside_its_namespace(namespace, frame):
     with pytest.raises(ValueError, match="not a table name"):
         namespace.save("..", frame("a int", []))
+
+
+def test_collected_statistics_reach_the_optimizer(spark, namespace):
+    namespace.save("t", spark.range(3, 13))
+    collect_statistics(namespace, ["t"])
+    figures = dict(spark.sql(f"DESCRIBE EXTENDED {namespace.qualified('t')} id").collect())
+    assert [figures[name] for name in ("min", "max", "distinct_count")] == ["3", "12", "10"]
