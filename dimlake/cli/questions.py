@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dimlake import queries
 from dimlake.cli.arguments import Arguments, Commands, add_command
 from dimlake.lake import LakeTable
-from dimlake.plans.views import register_views
+from dimlake.plans import anchor
+from dimlake.plans.mirror import Mirror
+from dimlake.plans.star import Star
+from dimlake.plans.views import register_star, register_views
 from dimlake.queries.anchor import anchor_reconcile
 
 
@@ -17,6 +20,7 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, sql, "data")
     parser.add_argument("statement")
+    parser.add_argument("--star", help="answer from the star that load-star wrote to this folder")
     parser.add_argument(
         "--versioned",
         nargs=2,
@@ -29,6 +33,12 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, reconcile, "data")
     parser.add_argument("--year", type=int, default=1995)
     parser.add_argument("--segment", default="AUTOMOBILE")
+    parser.add_argument(
+        "--stars",
+        nargs=2,
+        metavar=("TYPE_1", "TYPE_2"),
+        help="the folders of two stored stars; without them, both are derived from the mirror",
+    )
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -45,6 +55,8 @@ def list_queries(spark: SparkSession, args: Arguments) -> None:
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement on the source tables and the sales models."""
     register_views(spark, args.data)
+    if args.star:
+        register_star(spark, args.star)
     for name, folder in args.versioned:
         LakeTable(spark, folder).read().createOrReplaceTempView(name)
     return spark.sql(args.statement)
@@ -52,4 +64,8 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the revenue question on all three models and reconcile the figures."""
-    return anchor_reconcile(spark, args.data, args.year, args.segment).orderBy("region")
+    if not args.stars:
+        return anchor_reconcile(spark, args.data, args.year, args.segment).orderBy("region")
+    stars = [Star.read(spark, folder) for folder in args.stars]
+    question = anchor.Question(args.year, args.segment)
+    return anchor.reconcile(Mirror.read(spark, args.data), *stars, question).orderBy("region")

@@ -74,16 +74,19 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def check_foreign_key(
+    child: DataFrame, parent: DataFrame, on: Mapping[str, str], weight: str = "1"
+) -> DataFrame:
     """Count the child rows, and their distinct keys, that have no parent.
 
     ``on`` maps the child's columns to the parent's unique key. The child is counted per key before
-    the join, so a hot key crosses the shuffle as one row per task.
+    the join, so a hot key crosses the shuffle as one row per task. If it comes counted already,
+    ``weight`` names the count.
     """
     parents = parent.select([F.col(theirs).alias(ours) for ours, theirs in on.items()])
     return (
         child.groupBy(*on)
-        .agg(F.count("*").alias("child_rows"))
+        .agg(F.expr(f"sum({weight}) AS child_rows"))
         .join(parents.withColumn("found", F.lit(True)), list(on), "left")
         .selectExpr(
             "coalesce(sum(child_rows), 0) AS checked_rows",

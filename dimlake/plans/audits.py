@@ -17,14 +17,28 @@ from dimlake.sources.tables import union_all
 _LOSSES = ("no_order", "no_customer", "no_product", "no_supplier", "no_nation")
 
 
-def key_audit(mirror: Mirror, partsupp: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per foreign key of the order system, with the rows and keys that have no parent."""
-    lines, offer = mirror.lineitem, {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}
+def line_references(lineitem: DataFrame) -> DataFrame:
+    """The order ``lines`` per order, and per product and supplier, counted in one scan."""
+    groups = [["l_orderkey"], ["l_partkey", "l_suppkey"]]
+    return lineitem.groupingSets(groups, *groups[0], *groups[1]).agg(
+        F.count("*").alias("lines"), (F.grouping("l_orderkey") == 0).alias("per_order")
+    )
+
+
+def key_audit(
+    mirror: Mirror, references: DataFrame, partsupp: DataFrame, history: DataFrame
+) -> DataFrame:
+    """One row per foreign key of the order system, with the rows and keys that have no parent.
+
+    ``references`` is what ``line_references`` gives, best stored, as four of the checks read it.
+    """
+    orders, offers = references.where("per_order"), references.where("NOT per_order")
+    offer = {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}
     foreign_keys = {
-        "line_order": (lines, mirror.orders, {"l_orderkey": "o_orderkey"}),
-        "line_product": (lines, mirror.product, {"l_partkey": "p_partkey"}),
-        "line_supplier": (lines, mirror.supplier, {"l_suppkey": "s_suppkey"}),
-        "line_partsupp": (lines, partsupp, offer),
+        "line_order": (orders, mirror.orders, {"l_orderkey": "o_orderkey"}, "lines"),
+        "line_product": (offers, mirror.product, {"l_partkey": "p_partkey"}, "lines"),
+        "line_supplier": (offers, mirror.supplier, {"l_suppkey": "s_suppkey"}, "lines"),
+        "line_partsupp": (offers, partsupp, offer, "lines"),
         "order_customer": (mirror.orders, mirror.customer, {"o_custkey": "c_custkey"}),
         "history_customer": (history, mirror.customer, {"c_custkey": "c_custkey"}),
         "customer_nation": (mirror.customer, mirror.nation, {"c_nationkey": "n_nationkey"}),

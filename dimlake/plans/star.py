@@ -10,9 +10,9 @@ shuffle on both sides, which lets it split the partition of a hot customer or pr
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.functions.dates import date_key
@@ -89,6 +89,21 @@ class Star:
         dimensions = Dimensions.of(mirror, history)
         return cls(fact_sales(mirror, dimensions), dimensions)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Star":
+        """The star that a load has stored in a folder. Reports on it never touch the mirror."""
+        tables = ["fact_sales", *(f"dim_{role.name}" for role in fields(Dimensions))]
+        fact, *dimensions = (spark.read.parquet(f"{folder}/{table}") for table in tables)
+        return cls(fact, Dimensions(*dimensions))
+
+    def orders(self) -> DataFrame:
+        """One row per order with sales: its customer, its date and its net revenue."""
+        return (
+            self.fact.groupBy("order_number", "customer_sk", "order_date")
+            .agg(F.sum("net_revenue").alias("net_revenue"))
+            .join(self.dimensions.customer.select("customer_sk", "customer_key"), "customer_sk")
+        )
+
     def sales(self) -> DataFrame:
         """The fact with the customer's segment, nation and region."""
         customers = self.dimensions.customer.select("customer_sk", "customer_key", "segment")

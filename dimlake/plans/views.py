@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.functions.dates import months_of_years
-from dimlake.plans import activity
+from dimlake.operators.scd import scd2_as_of
+from dimlake.plans import activity, revenue
 from dimlake.plans.dimensions import dim_date
 from dimlake.plans.metrics import with_commission
 from dimlake.plans.mirror import MIRROR_TABLES, Mirror
@@ -12,27 +13,44 @@ from dimlake.sources.files import Folder
 from dimlake.sources.schemas import TABLES
 from dimlake.sources.tables import read_table, table_path
 
+_CUSTOMER_ATTRIBUTES = ("customer_sk", "customer_key", "name", "segment", "balance", "nation_key")
 
-def model_views(mirror: Mirror, history: DataFrame) -> dict[str, DataFrame]:
-    """Both stars and both models of customer activity, as plans over the mirror."""
-    star, history_star = Star.of(mirror), Star.of(mirror, history)
+
+def star_views(star: Star, orders: DataFrame) -> dict[str, DataFrame]:
+    """A star's tables, and both models of customer activity as plans over its ``orders``."""
     dimensions = with_commission(star.dimensions)
+    customers = scd2_as_of(dimensions.customer) if dimensions.keeps_history else dimensions.customer
     months = months_of_years(activity.FIRST_STATUS_YEAR, activity.LAST_STATUS_YEAR)
-    buying = order_totals(mirror), dimensions.customer, months
+    buying = orders, customers.select(*_CUSTOMER_ATTRIBUTES), months
     return {
-        "dim_date": dim_date(history.sparkSession),
+        "dim_date": dim_date(orders.sparkSession),
         "dim_customer": dimensions.customer,
         "dim_product": dimensions.product,
         "dim_supplier": dimensions.supplier,
         "dim_geography": dimensions.geography,
         "fact_sales": star.fact,
-        "dim_customer_history": history_star.dimensions.customer,
-        "fact_sales_history": history_star.fact,
         "dim_customer_status": activity.status_intervals(*buying),
         "fact_customer_monthly": activity.monthly_snapshot(activity.activity_runs(*buying), months),
+        "executive_dashboard": revenue.dashboard_view(revenue.monthly_revenue(star.sales())),
     }
 
 
+def model_views(mirror: Mirror, history: DataFrame) -> dict[str, DataFrame]:
+    """``star_views`` and the type 2 star, as plans over the mirror."""
+    history_star = Star.of(mirror, history)
+    return star_views(Star.of(mirror), order_totals(mirror)) | {
+        "dim_customer_history": history_star.dimensions.customer,
+        "fact_sales_history": history_star.fact,
+    }
+
+
+def register_star(spark: SparkSession, folder: str) -> None:
+    """Make the temporary views of ``star_views`` read a stored star."""
+    star = Star.read(spark, folder)
+    for name, rows in star_views(star, star.orders()).items():
+        rows.createOrReplaceTempView(name)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make temporary views of a data folder's tables and of the models, and return their names."""
     present = [name for name in TABLES if Folder(spark, table_path(data_dir, name)).exists()]

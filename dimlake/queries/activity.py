@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimlake.functions.dates import months_of_years
+from dimlake.functions.dates import in_years, months_of_years
 from dimlake.jobs.customer_activity import backfill_monthly_snapshot, load_status_dimension
 from dimlake.jobs.lapse_model import score_customers
 from dimlake.plans import activity
@@ -16,6 +16,7 @@ from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import order_totals, sale_lines
 from dimlake.queries.common_sql import SALES
 from dimlake.sources.catalog import Namespace
+from dimlake.workspace import materialize
 
 STATUS_MONTHS = months_of_years(FIRST_STATUS_YEAR, LAST_STATUS_YEAR)
 
@@ -35,15 +36,12 @@ _JUDGED = f"""{SALES}, grid AS (
 )"""
 
 
-def _snapshot(mirror: Mirror, months: range) -> DataFrame:
-    runs = activity.activity_runs(order_totals(mirror), dim_customer(mirror.customer), months)
+def _snapshot(mirror: Mirror, months: range, orders: DataFrame | None = None) -> DataFrame:
+    orders = order_totals(mirror) if orders is None else orders
+    runs = activity.activity_runs(orders, dim_customer(mirror.customer), months)
     return activity.monthly_snapshot(runs, months)
 
 
-def _status(mirror: Mirror, months: range) -> DataFrame:
-    return activity.status_intervals(order_totals(mirror), dim_customer(mirror.customer), months)
-
-
 def customer_status_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's intervals of being active or inactive as a type 2 dimension."""
     return load_status_dimension(Mirror.read(spark, data_dir), Namespace.scratch(spark, "star"))
@@ -81,7 +79,10 @@ FROM judged WHERE is_buyer"""
 def active_on_date(spark: SparkSession, data_dir: str, day: date = date(1996, 6, 1)) -> DataFrame:
     """Active customers on a day, counted on the status dimension and on the snapshot."""
     mirror, months = Mirror.read(spark, data_dir), months_of_years(day.year, day.year)
-    return activity.active_on_date(_status(mirror, months), _snapshot(mirror, months), day)
+    figures = order_totals(mirror).select("customer_key", "order_date", "net_revenue")
+    orders = materialize(figures, "order_totals")
+    status = activity.status_intervals(orders, dim_customer(mirror.customer), months)
+    return activity.active_on_date(status, _snapshot(mirror, months, orders), day)
 
 
 ACTIVE_ON_DATE_SQL = f"WITH {_JUDGED} " + " UNION ALL ".join(
@@ -113,8 +114,12 @@ def active_shipped_by_month(
     """Per month, the customers of a segment who had goods shipped while they were active."""
     mirror = Mirror.read(spark, data_dir)
     mirror = replace(mirror, customer=mirror.customer.where(F.col("c_mktsegment") == segment))
-    status = _status(mirror, months_of_years(year, year))
-    return activity.active_shipped_by_month(sale_lines(mirror), status, year)
+    relevant = in_years("order_date", year - 1, year) | in_years("ship_date", year)
+    by_month = [F.trunc(day, "month").alias(day) for day in ("order_date", "ship_date")]
+    sales = sale_lines(mirror).where(relevant).select("customer_key", *by_month).distinct()
+    sales, customers = materialize(sales, "sale_months"), dim_customer(mirror.customer)
+    status = activity.status_intervals(sales, customers, months_of_years(year, year))
+    return activity.active_shipped_by_month(sales, status, year)
 
 
 ACTIVE_SHIPPED_BY_MONTH_SQL = f"""

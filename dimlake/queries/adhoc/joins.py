@@ -112,10 +112,16 @@ def supplier_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     shipped = (
         read_table(spark, data_dir, "oltp_lineitem")
         .groupBy(F.expr("l_suppkey AS s_suppkey"), F.trunc("l_shipdate", "month").alias("month"))
-        .agg(F.count("*").alias("lines"))
+        .count()
+        .where("month IS NOT NULL")
+        .groupBy("s_suppkey")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("per_month"))
+    )
+    return (
+        suppliers.join(shipped, "s_suppkey", "left")
+        .withColumn("month", F.explode(months))
+        .selectExpr("s_suppkey", "month", "coalesce(per_month[month], 0) AS lines")
     )
-    grid = suppliers.select("s_suppkey", F.explode(months).alias("month"))
-    return grid.join(shipped, ["s_suppkey", "month"], "left").fillna({"lines": 0})
 
 
 SUPPLIER_MONTH_GRID_SQL = """

@@ -18,7 +18,9 @@ def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break each of the mirror's unenforced foreign keys."""
     partsupp = read_table(spark, data_dir, "oltp_partsupp")
     history = read_table(spark, data_dir, "customer_history")
-    return audits.key_audit(Mirror.read(spark, data_dir), partsupp, history)
+    mirror = Mirror.read(spark, data_dir)
+    references = materialize(audits.line_references(mirror.lineitem), "line_references")
+    return audits.key_audit(mirror, references, partsupp, history)
 
 
 DECLARED_KEY_AUDIT_SQL = " UNION ALL ".join(

@@ -13,11 +13,10 @@ from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
 from dimlake.plans.star import fact_sales
-from dimlake.queries import anchor
 from dimlake.sources.layout import Layout
 from dimlake.sources.tables import read_table
 from dimlake.workspace import materialize
-from tests.support.results import executed_plan, parquet_files, rows_of, run_sql, shuffles
+from tests.support.results import executed_plan, parquet_files, rows_of, shuffles
 
 REPORTS = [
     "anchor_reconcile",
@@ -67,12 +66,13 @@ def test_the_anchor_question_reaches_the_scans(spark, datasets, settings):
     assert f"struct<{line_columns}>" in plan
 
 
-@pytest.mark.parametrize("dataset", ["medium", "odd"])
-def test_filtering_large_order_lines_first_changes_no_figure(spark, datasets, monkeypatch, dataset):
-    monkeypatch.setattr(anchor, "LARGE_LINES_BYTES", 0)
-    result = anchor.anchor_reconcile(spark, datasets[dataset])
-    assert "xxhash64(l_orderkey" in executed_plan(result)
-    assert rows_of(result) == run_sql(datasets[dataset], anchor.ANCHOR_RECONCILE_SQL)
+@pytest.mark.parametrize(
+    "name", ["declared_key_audit", "active_on_date", "active_shipped_by_month"]
+)
+def test_a_report_with_several_parts_answers_them_from_one_summary(spark, datasets, name):
+    files = queries.available()[name](spark, datasets["small"]).inputFiles()
+    assert not any("oltp_lineitem" in file for file in files)
+    assert len({file.rpartition("/")[0] for file in files if "/part-" in file}) == 1
 
 
 def hot(rows, column, spread_by):

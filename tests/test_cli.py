@@ -35,6 +35,17 @@ def test_another_year_and_segment_are_reconciled(run, datasets):
     assert (row["region"], row["n1_oltp"], row["verdict"]) == ("AMERICA", 95, "all_equal")
 
 
+def test_stored_stars_answer_as_the_derived_ones_do(run, datasets, folder):
+    data, stars = ("--data", datasets["odd"]), [f"{folder}/today", f"{folder}/history"]
+    run("load-star", *data, "--folder", stars[0], "--namespace", unique_name("star"))
+    run("load-star", *data, "--folder", stars[1], "--namespace", unique_name("star"), "--history")
+    assert run("reconcile", *data, "--stars", *stars) == run("reconcile", *data) != []
+    for view in ("executive_dashboard", "dim_customer_status", "fact_customer_monthly"):
+        statement = f"SELECT * FROM {view} ORDER BY ALL"
+        stored = run("sql", "--data", datasets["empty"], "--star", stars[0], statement)
+        assert stored == run("sql", *data, statement) != []
+
+
 def test_staged_text_is_loaded(run, datasets, folder):
     run("stage-raw", "--data", datasets["odd"], "--folder", folder)
     totals = run("load-mirror", "--landing", f"{folder}/raw", "--folder", f"{folder}/mirror")
