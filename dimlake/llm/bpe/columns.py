@@ -10,9 +10,6 @@ from dimlake.llm.bpe.vocabulary import Vocabulary
 from dimlake.llm.support.arrays import batches, offsets_of, to_structs
 from dimlake.llm.support.documents import doc_id, text_function
 
-# A piece that recurs within this much text is encoded once.
-ENCODING_SLICE_BYTES = 4 * 2**20
-
 _DECODING_SLICE_IDS = 2**20
 
 
@@ -30,8 +27,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text."""
-    function = text_function(vocabulary.encode, "array<int>", ENCODING_SLICE_BYTES)
-    return function(text)
+    return text_function(vocabulary.encode, "array<int>")(text)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -54,4 +50,4 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
         return to_structs(token_ids=ids, decoded=vocabulary.decode(ids))
 
     returns = "struct<token_ids: array<int>, decoded: string>"
-    return text_function(both, returns, ENCODING_SLICE_BYTES)(text)
+    return text_function(both, returns)(text)

@@ -47,19 +47,17 @@ def look_up(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     return joined.drop(key), finding
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into slices of whole texts, so that working arrays stay small."""
-    return batches(offsets_of(pc.binary_length(texts).to_numpy()), limit)
+    return batches(offsets_of(pc.binary_length(texts).to_numpy()), SLICE_BYTES)
 
 
-def text_function(
-    compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function of a text and any further columns, from a function of Arrow arrays."""
 
     def by_slices(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in inputs:
-            for part in text_slices(rows.field(0), slice_bytes):
+            for part in text_slices(rows.field(0)):
                 yield compute(*rows[part].flatten())
 
     function = F.arrow_udf(by_slices, returns)

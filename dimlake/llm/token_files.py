@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimlake.llm.bpe import Vocabulary
-from dimlake.llm.bpe.columns import ENCODING_SLICE_BYTES
 from dimlake.llm.support.arrays import to_lists
 from dimlake.llm.support.documents import doc_id, text_of, text_slices
 from dimlake.llm.support.storage import list_files, locate, write_files
@@ -55,7 +54,7 @@ def write_token_files(
     """
 
     def render(rows: pa.RecordBatch) -> Iterator[bytes]:
-        for part in text_slices(rows["text"], ENCODING_SLICE_BYTES):
+        for part in text_slices(rows["text"]):
             ids = vocabulary.encode(rows["text"][part], special_tokens=False)
             flat = ids.values.to_numpy().astype(layout.dtype)
             yield np.insert(flat, ids.offsets.to_numpy()[1:], layout.separator).tobytes()
