@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need numpy and Arrow but not this package.
+# Task code travels with the job, so executors need the libraries it uses but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
