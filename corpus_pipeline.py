@@ -3,13 +3,18 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it
 kept. All but the last return the columns of ``documents``. The operators that they call say what
 becomes of nulls, empty and long texts, ties, repeated rows, empty tables and further columns.
+
+Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.llm import bpe, decontamination, jaccard, line_templates, quality
 from dimlake.llm.support.documents import read_corpus_table, text_of
+from dimlake.session import build_session
 from dimlake.workspace import materialize, scratch
 
 TOKENIZER = "word_bpe_49k.json"
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the new folder that gets the tokens, as Parquet")
+    folders = parser.parse_args(arguments)
+    run(build_session(), folders.data).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
