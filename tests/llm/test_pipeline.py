@@ -63,7 +63,8 @@ def test_each_stage_takes_its_own_cases_and_no_others(spark, folder, prose):
 
 
 def test_a_run_gives_the_tokens_of_the_clean_prose(spark, folder, prose):
-    rows = corpus_pipeline.run(spark, folder).collect()
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    rows = spark.read.parquet(f"{folder}/tokens").collect()
     texts = [(row.doc_id, row.decoded.replace(" ", "").replace("</w>", " ")) for row in rows]
     assert in_order(texts) == in_order((n, f"{prose[n]} ") for n in [*CLEAN, LONG, None])
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in rows)
