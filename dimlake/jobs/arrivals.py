@@ -62,7 +62,7 @@ def arrival_report(fact: LakeTable) -> DataFrame:
     batches = (
         table_history(fact)
         .where(F.col("batch").startswith(_PREFIX))
-        .selectExpr("version AS added_in", f"int(substr(batch, {len(_PREFIX) + 1}, 4)) AS load_year")
+        .selectExpr("version AS added_in", "int(regexp_substr(batch, '[0-9]{4}')) AS load_year")
     )
     so_far = Window.partitionBy("order_month").orderBy("load_year")
     return (

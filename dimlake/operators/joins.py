@@ -39,7 +39,7 @@ def within_range_of(keys: DataFrame, dtypes: Collection[tuple[str, str]]) -> str
         for name, sql_type in keys.dtypes
         if (name, sql_type) in dtypes and _EXACT_AS_TEXT.fullmatch(sql_type)
     }
-    extremes = [f"struct(string(min({c})), string(max({c})), bool_or(isnull({c})))" for c in bounded]
+    extremes = [f"struct(string(min({c})), string(max({c})), any(isnull({c})))" for c in bounded]
     conditions = ["true"]
     for (column, sql_type), (*ends, has_null) in zip(
         bounded.items(), keys.selectExpr(*extremes, "count(*)").first()

@@ -79,7 +79,7 @@ def table_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.compact(table)
     return (
         inspection.table_history(LakeTable(spark, table.path))
-        .withColumn("batch", F.substring_index("batch", " ", -1).cast("date"))
+        .withColumn("batch", F.regexp_substr("batch", F.lit(r"\d{4}-\d\d-\d\d")).cast("date"))
         .withColumnRenamed("batch", "batch_date")
         .drop("is_readable")
     )
