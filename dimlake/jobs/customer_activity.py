@@ -1,4 +1,4 @@
-"""Store the two models of customer activity."""
+"""Store the two models of customer activity, from the mirror or from a stored type 1 star."""
 
 import logging
 from collections.abc import Collection
@@ -12,10 +12,10 @@ from dimlake.plans import activity
 from dimlake.plans.activity import FIRST_STATUS_YEAR, LAST_STATUS_YEAR
 from dimlake.plans.dimensions import dim_customer
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import order_totals
+from dimlake.plans.star import Star, order_totals
 from dimlake.sources.catalog import COMPRESSION, Namespace
 from dimlake.sources.files import Folder
-from dimlake.workspace import staged
+from dimlake.workspace import scratch, staged
 
 logger = logging.getLogger(__name__)
 
@@ -27,22 +27,24 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def load_status_dimension(
-    mirror: Mirror,
+    sales: Mirror | Star,
     star: Namespace,
     first_year: int = FIRST_STATUS_YEAR,
     last_year: int = LAST_STATUS_YEAR,
 ) -> DataFrame:
     """Store every customer's status intervals with gap-free keys, replacing an earlier table."""
     intervals = activity.status_intervals(
-        order_totals(mirror), dim_customer(mirror.customer), months_of_years(first_year, last_year)
+        *_orders_and_customers(sales), months_of_years(first_year, last_year)
     )
-    star.save(STATUS_DIMENSION, number_rows(intervals, ["customer_key", "valid_from"], "status_sk"))
+    with scratch(star.spark, "status") as store:
+        keyed = number_rows(intervals, ["customer_key", "valid_from"], "status_sk", store)
+        star.save(STATUS_DIMENSION, keyed)
     star.analyze(STATUS_DIMENSION)
     return star.read(STATUS_DIMENSION)
 
 
 def backfill_monthly_snapshot(
-    mirror: Mirror,
+    sales: Mirror | Star,
     star: Namespace,
     first_year: int = FIRST_STATUS_YEAR,
     last_year: int = LAST_STATUS_YEAR,
@@ -56,7 +58,7 @@ def backfill_monthly_snapshot(
     """
     years = range(first_year, last_year + 1)
     months = months_of_years(first_year, last_year)
-    runs = activity.activity_runs(order_totals(mirror), dim_customer(mirror.customer), months)
+    runs = activity.activity_runs(*_orders_and_customers(sales), months)
     folder = Folder(star.spark, star.path(MONTHLY_SNAPSHOT))
     pending = [y for y in years if y in reload or not folder.exists(f"snapshot_year={y}/_SUCCESS")]
     with staged(runs, "activity_runs") if len(pending) > 1 else nullcontext(runs) as stored_runs:
@@ -76,3 +78,11 @@ def backfill_monthly_snapshot(
     star.refresh(MONTHLY_SNAPSHOT)
     logger.info("the snapshot has %d rows", star.analyze(MONTHLY_SNAPSHOT))
     return star.read(MONTHLY_SNAPSHOT).drop("snapshot_year")
+
+
+def _orders_and_customers(sales: Mirror | Star) -> tuple[DataFrame, DataFrame]:
+    if isinstance(sales, Mirror):
+        return order_totals(sales), dim_customer(sales.customer)
+    if sales.dimensions.keeps_history:
+        raise ValueError("activity is judged on customers as they are today, so on a type 1 star")
+    return sales.orders(), sales.dimensions.customer

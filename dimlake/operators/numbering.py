@@ -5,22 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimlake.workspace import materialize
+from dimlake.workspace import Store, materialize
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, store: Store | None = None
+) -> DataFrame:
     """Add a first column ``name`` that counts from 1 in the given order.
 
     Rows are sorted into ranges and numbered inside each, and every range is then shifted by the
     rows before it. The sorted rows are written first, so the ranges that are counted are the very
-    ones that are shifted, even if executors are lost in between.
+    ones that are shifted, even if executors are lost in between. A caller that needs the result
+    only for a while passes the ``store`` of its ``scratch``, and so leaves no copy behind.
     """
-    ranges = materialize(
-        rows.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        ),
-        "numbering",
+    placed = rows.orderBy(*order_by).withColumns(
+        {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     )
+    ranges = store(placed) if store else materialize(placed, "numbering")
     # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = ranges.groupBy("_range").agg(
         F.count("*").alias("rows"), F.max("_position").alias("last_position")

@@ -123,10 +123,11 @@ def active_by_month(snapshot: DataFrame) -> DataFrame:
     return counts.select(year_month.alias("year_month"), "active_customers")
 
 
-def long_term_active(snapshot: DataFrame, min_months: int = 24) -> DataFrame:
-    """The number of customers active in at least ``min_months`` months, consecutive or not."""
-    months_active = snapshot.where("is_active").groupBy("customer_sk").count()
-    return months_active.agg(F.count_if(F.col("count") >= min_months).alias("long_term_customers"))
+def long_term_active(runs: DataFrame, min_months: int = 24) -> DataFrame:
+    """The number of customers whose active ``activity_runs`` add up to ``min_months`` or more."""
+    months = F.expr("sum(last_period - first_period + 1) AS months")
+    active = runs.where("is_active").groupBy("customer_sk").agg(months)
+    return active.agg(F.count_if(F.col("months") >= min_months).alias("long_term_customers"))
 
 
 def active_shipped_by_month(sale_lines: DataFrame, status: DataFrame, year: int) -> DataFrame:

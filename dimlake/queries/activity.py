@@ -132,8 +132,10 @@ WHERE is_active AND year(l_shipdate) = 1997 AND c_mktsegment = 'AUTOMOBILE' GROU
 
 def long_term_active(spark: SparkSession, data_dir: str, min_months: int = 24) -> DataFrame:
     """The number of customers who were active in at least ``min_months`` months."""
-    snapshot = _snapshot(Mirror.read(spark, data_dir), STATUS_MONTHS)
-    return activity.long_term_active(snapshot, min_months)
+    mirror = Mirror.read(spark, data_dir)
+    customers = dim_customer(mirror.customer)
+    runs = activity.activity_runs(order_totals(mirror), customers, STATUS_MONTHS)
+    return activity.long_term_active(runs, min_months)
 
 
 LONG_TERM_ACTIVE_SQL = f"""

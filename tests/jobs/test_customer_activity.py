@@ -3,13 +3,19 @@ from datetime import date
 from pathlib import Path
 
 from dimlake.functions.dates import date_from_key, months_of_years
-from dimlake.jobs.customer_activity import MONTHLY_SNAPSHOT, backfill_monthly_snapshot
+from dimlake.jobs.customer_activity import (
+    MONTHLY_SNAPSHOT,
+    backfill_monthly_snapshot,
+    load_status_dimension,
+)
 from dimlake.jobs.lapse_model import MODEL, score_customers
+from dimlake.jobs.star_load import load_star
 from dimlake.operators.joins import join_valid_at
 from dimlake.plans import activity
 from dimlake.plans.dimensions import dim_customer
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import order_totals
+from dimlake.queries.activity import CUSTOMER_STATUS_DIMENSION_SQL
 from dimlake.queries.common_sql import SALES
 from tests.support.results import assert_rows, in_order, parquet_files, rows_of, run_sql
 
@@ -88,3 +94,8 @@ def test_lapse_scores_rank_a_held_out_year_that_they_never_saw(spark, datasets,
 def test_without_earlier_years_every_lapse_score_is_a_half(mirror, namespace):
     scores = score_customers(mirror, namespace, 1996, first_year=1996)
     assert_rows(scores.select("lapse_score").distinct(), [(0.5,)])
+
+
+def test_the_status_dimension_can_be_built_from_a_stored_star(mirror, datasets, namespace):
+    status = load_status_dimension(load_star(mirror, namespace), namespace)
+    assert_rows(status, run_sql(datasets["odd"], CUSTOMER_STATUS_DIMENSION_SQL))
