@@ -96,7 +96,7 @@ class Vocabulary:
         return to_lists(ids[left].astype(np.int32), offsets_of(row_sums(left, offsets)))
 
     def _merge_fragments(self, ids: np.ndarray, is_start: np.ndarray) -> None:
-        """Merge in place. In each round, every unfinished fragment merges its best-ranked pair."""
+        """Merge in place. In each pass, every unfinished fragment merges its best-ranked pair."""
         never = len(self._merged)
         places = np.arange(len(ids))
         while len(places):
