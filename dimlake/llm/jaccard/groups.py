@@ -83,7 +83,9 @@ def _groups(
         )
         sets = profiles.join(kinds.select("node", "weight"), "node")
         links = store(link_sets(sets, threshold, tile_bytes, store))
-        results = texts.join(_linked_kinds(kinds, links, store), "kind", "left").drop("node")
+        # Only a join of two plain tables lets Spark split the copies of a hot text over tasks.
+        results = texts.join(_linked_kinds(kinds, links, store), "kind", "left")
+        results = store(results.drop("kind", "node", "home"))
         groups = rows.join(results, "digest").selectExpr(
             "key",
             "size AS n_shingles",
