@@ -10,7 +10,7 @@ rows in it, so a task that runs again reports the same.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -116,18 +116,17 @@ class Blocks:
         arrow_schema = to_arrow_schema(schema)
         value_types = [answer.value_type for answer in answers]
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, rows, *answered in zip(*batch.columns):
-                    values = [
-                        unpack(parts.values, dtype)[0] if parts.is_valid else np.empty(0, dtype)
-                        for parts, dtype in zip(answered, value_types)
-                    ]
-                    made = pa.record_batch(function(rows.values, *values))
-                    made = made.append_column("block", pa.repeat(block, len(made)))
-                    yield made.cast(arrow_schema)
+        def run(one_row: pa.Table) -> pa.Table:
+            block, rows, *answered = (column[0] for column in one_row.columns)
+            values = [
+                unpack(parts.values, dtype)[0] if parts.is_valid else np.empty(0, dtype)
+                for parts, dtype in zip(answered, value_types)
+            ]
+            made = pa.table(function(rows.values, *values))
+            return made.append_column("block", pa.repeat(block, len(made))).cast(arrow_schema)
 
         blocks = self._blocks
         for number, answer in enumerate(answers):
             blocks = blocks.join(answer.rows.toDF("block", f"answers_{number}"), "block", "left")
-        return blocks.mapInArrow(run, schema)
+        # This grouping moves nothing. It makes Spark hand over one block at a time, not a batch.
+        return blocks.groupBy("block").applyInArrow(run, schema)
