@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.errors import DimlakeError
 from dimlake.sources.files import OwnedFolders
 
-Store = Callable[[DataFrame], DataFrame]
+
+class Store(Protocol):
+    """Writes rows and returns a frame that reads them. Partition columns come last in it."""
+
+    def __call__(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame: ...
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +53,12 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function like ``materialize`` whose copies are removed when the ``with`` block ends."""
     folders = OwnedFolders(spark, f"{shared_folder(spark)}/dimlake")
     name = folders.claim(f"{label}_")
+
+    def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return _stored(rows, f"{folders.root}/{name}/{unique_name('table')}", partition_by)
+
     try:
-        yield lambda rows: _stored(rows, f"{folders.root}/{name}/{unique_name('table')}")
+        yield store
     finally:
         folders.remove_if_owned(name)
 
@@ -61,6 +70,6 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield store(rows)
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _stored(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

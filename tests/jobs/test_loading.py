@@ -4,7 +4,8 @@ from dimlake.errors import CheckFailed, MissingInput
 from dimlake.jobs import bulk_load, lake_setup, raw_zone
 from dimlake.jobs.warehouse import SALES_DATASETS, run_warehouse
 from dimlake.queries.loading import LANDING_TO_DASHBOARD_SQL
-from dimlake.sources.schemas import LINEITEM, SUPPLIER
+from dimlake.sources.delimited import read_lines
+from dimlake.sources.schemas import LINEITEM, SUPPLIER, Field, Schema
 from tests.support.odd_tables import ODD_ROWS
 from tests.support.results import assert_rows, parquet_files, rows_of, run_sql
 
@@ -62,6 +63,29 @@ def test_a_higher_limit_admits_a_refused_file_without_repeating_others(odd_table
     assert tolerated.file_name == "l2.tbl" and tolerated.reason and tolerated.line_text
 
 
+def test_deliveries_are_read_once_so_later_changes_cannot_slip_in(
+    spark, namespace, tmp_path, monkeypatch
+):
+    delivery, judge_files = tmp_path / "delivery.tbl", bulk_load.judge_files
+    delivery.write_text("1|\nx|\n")
+
+    def judge_after_a_change(*arguments):
+        delivery.write_text("7|\n8|\n")
+        return judge_files(*arguments)
+
+    monkeypatch.setattr(bulk_load, "judge_files", judge_after_a_change)
+    lines = read_lines(spark, str(delivery)).selectExpr(
+        "*", "1L AS line_number", "explode(array('a', 'b')) AS dataset"
+    )
+    schemas = dict.fromkeys("ab", Schema(Field("k", "int")))
+    log = bulk_load.load_files_within_limit(lines, namespace, 1, schemas)
+
+    assert_rows(log.select("dataset", "bad_lines", "rows_loaded"), [("a", 1, 1), ("b", 1, 1)])
+    assert_rows(namespace.read("b"), [("delivery.tbl", 1)])
+    tolerated = namespace.read(bulk_load.TOLERATED_LINES).select("dataset", "line_text")
+    assert_rows(tolerated, [("a", "x|"), ("b", "x|")])
+
+
 def test_the_warehouse_runs_again_from_plain_files(spark, mirror, datasets, namespace, tmp_path):
     for file_name, _, dataset, text in ODD_ROWS["landing_lines"]:
         if dataset in SALES_DATASETS:
