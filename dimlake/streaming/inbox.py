@@ -48,11 +48,16 @@ class ParquetSink:
         self._partition_by = list(partition_by)
 
     def fill(self, pace: Pace, on_progress: Callable[[], None] = lambda: None) -> None:
-        """Run the stream, calling ``on_progress`` at every poll and once more after its end."""
-        query = self._start(pace)
+        """Run the stream, calling ``on_progress`` at the first poll, after new rows and at the end.
+
+        A poll that finds the stream where it was touches none of the sink's files.
+        """
+        query, reported = self._start(pace), None
         try:
             while not query.awaitTermination(pace.poll_seconds):
-                on_progress()
+                if (reached := _offsets_reached(query)) != reported:
+                    on_progress()
+                    reported = reached
                 if pace.keep_running and not pace.keep_running():
                     break
         finally:
@@ -77,6 +82,11 @@ class ParquetSink:
         )
 
 
+def _offsets_reached(query: StreamingQuery) -> list[str]:
+    progress = query.lastProgress
+    return [source.endOffset for source in progress.sources] if progress else []
+
+
 def apply_batches(
     stream: DataFrame,
     folder: str,

@@ -17,7 +17,7 @@ from dimlake.queries import streams
 from dimlake.sources.schemas import ORDERS, Field, Schema
 from dimlake.sources.tables import read_table, stream_table, table_path
 from dimlake.streaming import upkeep
-from dimlake.streaming.inbox import Pace, apply_batches
+from dimlake.streaming.inbox import Pace, ParquetSink, apply_batches
 from dimlake.streaming.ingest import ingest_lines, stream_text_files
 from tests.support.odd_tables import ODD_ROWS, arrow_table
 from tests.support.results import assert_matches_sql, assert_rows
@@ -162,3 +162,15 @@ def test_a_running_stream_applies_batches_as_they_arrive(spark, folder):
     apply_batches(source.stream, f"{folder}/inbox", apply, lambda series: -1, pace)
     assert seen == ["first", "second"]
     assert not spark.streams.active
+
+
+def test_an_idle_stream_leaves_its_sink_alone(spark, folder):
+    source, counts, idle_polls = Source(spark, folder, "region"), [], iter(range(20, -1, -1))
+    sink, deadline = ParquetSink(source.stream, f"{folder}/sink", []), time.monotonic() + 120
+
+    def keep_running():
+        return next(idle_polls) if 1 in counts else time.monotonic() < deadline
+
+    source.deliver([(0, "only")])
+    sink.fill(Pace(keep_running, poll_seconds=0.1), lambda: counts.append(sink.read().count()))
+    assert counts[-1] == 1 and len(counts) <= 3
