@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from dimlake.functions.sql import named
 
+_RANKING_SHARES = 1024
+
 
 def top_n_per_group(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a group may be of any size as long
-    as ``n`` stays within ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    A group is first ranked in shares, by the partitions that its rows come from. Only the first
+    ``n`` of each share meet in one task, so a group may be of any size, whatever ``n`` is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+    def first_of(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        return candidates.withColumn("place", place).where(F.col("place") <= n)
+
+    shares = rows.withColumn("_share", F.spark_partition_id() % _RANKING_SHARES)
+    return first_of(first_of(shares, [*keys, "_share"]).drop("_share"), keys)
 
 
 def drill_down(rows: DataFrame, levels: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:

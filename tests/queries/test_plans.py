@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimlake import queries
 from dimlake.jobs.versioned_star import VersionedStar
+from dimlake.operators.analytics import top_n_per_group
 from dimlake.plans import activity
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
@@ -132,6 +133,17 @@ def test_a_hot_distribution_key_is_written_by_several_tasks(spark, namespace, se
     assert len(parquet_files(namespace.folder)) >= 8
 
 
+@pytest.mark.parametrize("n", [3, 1500])
+def test_a_hot_group_is_ranked_in_shares_first(spark, n):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("int(id = 0) AS k", "id * 7919 % 40000 AS v")
+    top = top_n_per_group(rows, ["k"], [F.desc("v")], n)
+    assert sorted(top.collect(), key=lambda row: (row.k, row.place)) == [
+        (0, 40_000 - place, place) for place in range(1, n + 1)
+    ] + [(1, 0, 1)]
+    whole_group, shares = re.findall(r"Exchange hashpartitioning\((.*?)\)", executed_plan(top))
+    assert "_share" in shares and "_share" not in whole_group
+
+
 def test_a_snapshot_is_expanded_from_its_runs_without_a_shuffle(spark):
     runs = spark.range(9).selectExpr(
         "id AS customer_sk",
