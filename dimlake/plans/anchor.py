@@ -6,6 +6,7 @@ so it is expected to differ as soon as customers have been reclassified.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def answer_on_mirror(mirror: Mirror, question: Question) -> DataFrame:
 
 def answer_on_star(star: Star, question: Question) -> DataFrame:
     """The same figures from a star of either type."""
-    return _answer(star.sales(), question)
+    of_year = star.between(date(question.year, 1, 1), date(question.year + 1, 1, 1))
+    return _answer(of_year.sales(), question)
 
 
 def compare_with_mirror(mirror: Mirror, star: Star, question: Question) -> DataFrame:

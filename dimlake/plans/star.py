@@ -10,7 +10,8 @@ shuffle on both sides, which lets it split the partition of a hot customer or pr
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ from dimlake.lake import Partitioning
 from dimlake.operators.joins import join_valid_at
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
+from dimlake.sources.schemas import MONEY
 
 NET_REVENUE = "CAST(l_extendedprice * (1 - l_discount) AS decimal(18,4))"
 
 BY_ORDER_YEAR = Partitioning("order_date", "year")
+BY_ORDER_MONTH = Partitioning("order_date", "month")
 
 MEASURES = ("quantity", "gross_revenue", "net_revenue", "taxed_revenue", "line_count")
 
@@ -38,27 +41,31 @@ PRICED_LINE = [
     "l_tax",
 ]
 
-FACT_COLUMNS = [
-    "date_sk",
-    "customer_sk",
-    "product_sk",
-    "supplier_sk",
-    "geography_sk",
-    "order_number",
-    "line_number",
-    "quantity",
-    "extended_price",
-    "discount",
-    "tax",
-    "gross_revenue",
-    "net_revenue",
-    "taxed_revenue",
-    "return_flag",
-    "line_status",
-    "ship_date",
-    "receipt_date",
-    "order_date",
-]
+_FACT_TYPES = {
+    "date_sk": "int",
+    "customer_sk": "bigint",
+    "product_sk": "bigint",
+    "supplier_sk": "bigint",
+    "geography_sk": "int",
+    "order_number": "bigint",
+    "line_number": "int",
+    "quantity": MONEY,
+    "extended_price": MONEY,
+    "discount": MONEY,
+    "tax": MONEY,
+    "gross_revenue": "decimal(18,4)",
+    "net_revenue": "decimal(18,4)",
+    "taxed_revenue": "decimal(18,4)",
+    "return_flag": "string",
+    "line_status": "string",
+    "ship_date": "date",
+    "receipt_date": "date",
+    "order_date": "date",
+}
+FACT_COLUMNS = list(_FACT_TYPES)
+
+# The order month as the number yyyyMM. A stored fact has a folder for each.
+MONTH_KEY = "month_sk"
 
 # The part of the fact that revenue reports need: its keys, its return flag and the summed measures.
 REVENUE_COLUMNS = [
@@ -92,9 +99,23 @@ class Star:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Star":
         """The star that a load has stored in a folder. Reports on it never touch the mirror."""
-        tables = ["fact_sales", *(f"dim_{role.name}" for role in fields(Dimensions))]
-        fact, *dimensions = (spark.read.parquet(f"{folder}/{table}") for table in tables)
-        return cls(fact, Dimensions(*dimensions))
+        # A fact without sales has no file to take its schema from.
+        ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in _FACT_TYPES.items())
+        fact = spark.read.schema(f"{ddl}, {MONTH_KEY} int").parquet(f"{folder}/fact_sales")
+        tables = (spark.read.parquet(f"{folder}/dim_{role.name}") for role in fields(Dimensions))
+        return cls(fact, Dimensions(*tables))
+
+    def between(self, start: date, end: date) -> "Star":
+        """The star of the sales ordered from ``start`` up to, but not including, ``end``.
+
+        Of a fact that is stored by month, only the folders of those months are opened.
+        """
+        fact = self.fact.where((F.col("order_date") >= start) & (F.col("order_date") < end))
+        if MONTH_KEY in fact.columns:
+            month, months = F.col(MONTH_KEY), BY_ORDER_MONTH.partitions_between(start, end)
+            # The month reads as null in a fact that was stored without it.
+            fact = fact.where(month.isNull() | month.between(months.start, months.stop - 1))
+        return replace(self, fact=fact)
 
     def orders(self) -> DataFrame:
         """One row per order with sales: its customer, its date and its net revenue."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimlake.jobs import star_load
 from dimlake.jobs.arrivals import arrival_report, load_arrivals
 from dimlake.plans.mirror import Mirror
+from dimlake.plans.star import FACT_COLUMNS
 from dimlake.queries.common_sql import SALES, VERSION_KEY, historic_segment
 from dimlake.sources.catalog import Namespace
 from dimlake.sources.tables import read_table, union_all
@@ -67,7 +68,7 @@ UNION ALL SELECT 'geography', n_nationkey, n_name, r_name, NULL, n_nationkey
 def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole star, and read its fact: one row per sale with keys and revenues."""
     star = star_load.load_star(Mirror.read(spark, data_dir), Namespace.scratch(spark, "star"))
-    return star.fact.drop("order_date")
+    return star.fact.select(FACT_COLUMNS).drop("order_date")
 
 
 STAR_FACT_LOAD_SQL = f"""

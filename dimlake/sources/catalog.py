@@ -151,6 +151,7 @@ class Namespace:
             mode="overwrite",
             path=self._folder_to_write(table).uri,
             compression=COMPRESSION,
+            partitionOverwriteMode="static",
         )
         return self.read(table)
 

@@ -16,7 +16,7 @@ from dimlake.plans.anchor import Question, compare_with_mirror
 from dimlake.plans.dimensions import Dimensions, dim_supplier
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
-from dimlake.plans.star import Star, fact_sales
+from dimlake.plans.star import MONTH_KEY, Star, fact_sales
 from dimlake.plans.supply import with_lead_times
 from dimlake.queries.aggregates import MV_MONTHLY_REVENUE_SQL
 from dimlake.queries.star import FACT_INCREMENTAL_LOAD_SQL
@@ -33,6 +33,26 @@ def test_loading_a_star_again_gives_the_same_tables(mirror, odd_table, namespace
     assert all("statistics" in namespace.details(table) for table in namespace.tables())
 
 
+def test_one_month_of_a_stored_star_opens_only_its_folder(spark, datasets, namespace, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    mirror, march = Mirror.read(spark, datasets["small"]), (date(1995, 3, 1), date(1995, 4, 1))
+    expected = rows_of(fact_sales(mirror).where("date_sk div 100 = 199503"))
+    assert_rows(Star.of(mirror).between(*march).fact, expected)
+    for star in (star_load.load_star(mirror, namespace), Star.read(spark, namespace.folder)):
+        sales = star.between(*march).fact.drop(MONTH_KEY)
+        assert rows_of(sales) == expected != []
+        scan = sales._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numPartitions").value() == 1
+
+
+def test_a_reload_leaves_no_month_of_the_load_before(spark, mirror, namespace, settings):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    stored = star_load.load_star(mirror, namespace).fact.dtypes
+    star_load.load_star(replace(mirror, lineitem=mirror.lineitem.limit(0)), namespace)
+    fact = Star.read(spark, namespace.folder).fact
+    assert (fact.count(), fact.dtypes) == (0, stored)
+
+
 def test_the_fact_takes_its_keys_from_the_dimensions(mirror):
     plain = Dimensions.of(mirror)
     rekeyed = {
