@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from dimlake.llm import queries
 from tests.llm.test_secrets import PLAIN_RULES, known_secrets
-from tests.support.results import assert_rows, in_order, sql_beside
+from tests.support.results import assert_rows, executed_plan, in_order, rows_of, sql_beside
 
 WITH_SQL = [
     queries.archived_pages,
@@ -18,6 +18,11 @@ WITH_SQL = [
     queries.near_duplicate_groups,
     queries.quality_verdicts,
 ]
+JOINING_FINDINGS_TO_ROWS = [
+    queries.license_labels,
+    queries.boilerplate_lines,
+    queries.benchmark_contamination,
+]
 
 
 def sha256(content):
@@ -56,6 +61,15 @@ def test_the_leading_columns_match_the_sql(spark, data, query):
     assert in_order(result.fetchall()) == in_order(expected.fetchall())
 
 
+@pytest.mark.parametrize("query", JOINING_FINDINGS_TO_ROWS, ids=lambda query: query.__name__)
+def test_findings_too_large_to_broadcast_give_the_same_rows(spark, data, settings, query):
+    expected = rows_of(query(spark, data[0]))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = query(spark, data[0])
+    assert_rows(shuffled, expected)
+    assert "Broadcast" not in executed_plan(shuffled)
+
+
 def test_token_digests_are_those_of_the_library(spark, data, texts, tokenizer_dir):
     library = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER}")
     expected = []
