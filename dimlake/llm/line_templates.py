@@ -72,14 +72,13 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 def _dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     with scratch(docs.sparkSession, "lines") as store:
-        places, templates, recurring = _parse(docs, tree, store)
-        forms = store(templates.join(recurring, "template_id").select(_FORM))
-        dropped = places.join(forms, _FORM).groupBy("key")
+        followers, _, recurring = _parse(docs, tree, store)
+        dropped = followers.join(recurring, "template_id", "left_semi").groupBy("key")
         return materialize(dropped.agg(F.expr("sort_array(collect_set(number)) lines")), "lines")
 
 
 def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame, ...]:
-    """Where each form of line stands, which template a form follows, and which templates recur.
+    """Where the lines that follow a template stand, each form's template, and those that recur.
 
     Counts are stored before they are joined back, so that Spark can split the join of a hot line.
     """
@@ -90,15 +89,16 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
         counted = rows.groupBy(column).agg(F.count_distinct("key.text_hash").alias("n_documents"))
         return store(counted.where(F.col("n_documents") >= tree.min_documents))
 
-    lines = _masked_lines(docs, tree.depth)
-    places = store(lines.drop("masked"))
+    lines, form = _masked_lines(docs, tree.depth), F.xxhash64("masked").alias("form")
+    places = store(lines.select("key", "number", "leaf", form))
     forms = store(
         lines.join(in_enough_documents(places, "leaf"), "leaf", "left_semi")
-        .groupBy(*_FORM, "masked")
+        .groupBy("leaf", form, "masked")
         .agg(F.count_distinct("key.text_hash").alias("documents"))
     )
     templates = store(_generalise(forms, tree, store))
-    return places, templates, in_enough_documents(places.join(templates, _FORM), "template_id")
+    followers = store(places.join(templates, _FORM).select("key", "number", "template_id"))
+    return followers, templates, in_enough_documents(followers, "template_id")
 
 
 def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -116,7 +116,7 @@ def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select("key", "number", once(masked=masked))
         .where("masked != ''")
-        .withColumns({"leaf": leaf, "form": F.xxhash64("masked")})
+        .withColumn("leaf", leaf)
     )
 
 
