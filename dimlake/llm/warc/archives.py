@@ -32,9 +32,9 @@ def write_archives(
     ``captured_at`` names a column of capture times. Returns where each page went.
 
     A null html is an empty payload, a missing time is the Unix epoch, and a null or empty URL is
-    read back as null. Spaces and control characters in a URL are percent-encoded. A null page id
-    comes after all others. Rows that tie for the smallest id are all responses, and repeated rows
-    give repeated records. Other columns are ignored, and no rows give no files.
+    read back as null. Spaces, control characters and angle brackets in a URL are percent-encoded.
+    A null page id comes after all others. Rows that tie for the smallest id are all responses, and
+    repeated rows give repeated records. Other columns are ignored, and no rows give no files.
     """
     time = F.unix_micros(F.col(captured_at).cast("timestamp")) if captured_at else F.lit(None)
     visit = F.struct(

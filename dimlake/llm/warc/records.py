@@ -17,7 +17,7 @@ _READ_BYTES = 2**14
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _NO_URL = "about:invalid"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f<>]")
 
 
 class Visit(NamedTuple):
@@ -77,13 +77,12 @@ def read_captures(stream: BinaryIO) -> Iterator[dict]:
             size, digest = len(payload), payload_digest(payload)
         if declared and declared[1] != digest:
             raise ValueError(f"the payload at byte {offset} does not match its digest")
-        url = headers["warc-target-uri"]
         yield {
             "offset": offset,
             "length": length,
             "record_type": kind,
-            "url": None if url == _NO_URL else url,
-            "captured_at": datetime.fromisoformat(headers["warc-date"]),
+            "url": _target_url(headers, offset),
+            "captured_at": _capture_time(headers, offset),
             "page_id": _number(headers, "warc-page-id"),
             "refers_to": _number(headers, "warc-refers-to-page-id"),
             "payload_bytes": size,
@@ -92,6 +91,22 @@ def read_captures(stream: BinaryIO) -> Iterator[dict]:
         }
 
 
+def _target_url(headers: dict[str, str], offset: int) -> str | None:
+    """The URL, without the angle brackets that some writers of WARC 1.0 put around it."""
+    if (url := headers.get("warc-target-uri")) is None:
+        raise ValueError(f"the record at byte {offset} names no URL")
+    if url.startswith("<") and url.endswith(">"):
+        url = url[1:-1]
+    return None if url == _NO_URL else url
+
+
+def _capture_time(headers: dict[str, str], offset: int) -> datetime:
+    try:
+        return datetime.fromisoformat(headers.get("warc-date", ""))
+    except ValueError as error:
+        raise ValueError(f"the record at byte {offset} has no valid date") from error
+
+
 def _head(first_line: str, headers: dict) -> bytes:
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import itertools
 import random
 from datetime import UTC, datetime, timedelta
@@ -14,6 +15,7 @@ from pyspark import TaskContext
 from dimlake.llm.support.storage import write_files
 from dimlake.llm.warc import capture_histories, read_archives, write_archives
 from dimlake.llm.warc.index import merge_runs, url_key
+from dimlake.llm.warc.records import Visit, read_captures, render_record
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support.results import assert_rows
 
@@ -120,6 +122,36 @@ def test_an_archive_damaged_for_this_test_fails_the_read(spark, frame, folder, d
         read_archives(spark, folder).collect()
 
 
+def captures_with(header, replacement):
+    """Read a record made up for the test, in which one header line is replaced."""
+    record = gzip.decompress(render_record(Visit(1, 0, "http://example.com/"), b"abc", None))
+    lines = [replacement if line.startswith(header) else line for line in record.split(b"\r\n")]
+    return list(read_captures(io.BytesIO(gzip.compress(b"\r\n".join(lines)))))
+
+
+def test_a_url_in_angle_brackets_joins_the_history_of_the_bare_one():
+    [capture] = captures_with(b"WARC-Target-URI", b"WARC-Target-URI: <http://example.com/a>")
+    assert url_key(capture["url"]) == "com,example)/a"
+
+
+def test_angle_brackets_of_a_written_url_are_not_taken_for_such_a_wrapping():
+    [capture] = read_captures(io.BytesIO(render_record(Visit(1, 0, "<u>"), b"", None)))
+    assert capture["url"] == "%3Cu%3E"
+
+
+@pytest.mark.parametrize(
+    "header, replacement, complaint",
+    [
+        (b"WARC-Target-URI", b"Other: 1", "byte 0 names no URL"),
+        (b"WARC-Date", b"Other: 1", "byte 0 has no valid date"),
+        (b"WARC-Date", b"WARC-Date: yesterday", "byte 0 has no valid date"),
+    ],
+)
+def test_a_capture_without_url_or_date_is_reported_with_its_place(header, replacement, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        captures_with(header, replacement)
+
+
 def test_a_task_that_is_lost_while_writing_leaves_no_visible_file(spark, folder):
     def render(batch):
         yield bytes(len(batch))
