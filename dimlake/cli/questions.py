@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimlake import queries
 from dimlake.cli.arguments import Arguments, Commands, add_command
 from dimlake.lake import LakeTable
-from dimlake.plans import anchor
+from dimlake.plans import anchor, audits
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.star import Star
 from dimlake.plans.views import register_star, register_views
@@ -40,6 +40,9 @@ def add_commands(commands: Commands) -> None:
         help="the folders of two stored stars; without them, both are derived from the mirror",
     )
 
+    parser = add_command(commands, check_grain, "data")
+    parser.add_argument("--stars", nargs="+", required=True, help="the folders of stored stars")
+
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query."""
@@ -69,3 +72,9 @@ def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     stars = [Star.read(spark, folder) for folder in args.stars]
     question = anchor.Question(args.year, args.segment)
     return anchor.reconcile(Mirror.read(spark, args.data), *stars, question).orderBy("region")
+
+
+def check_grain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Account for every order line that stored stars have lost or repeated."""
+    stars = {folder: Star.read(spark, folder) for folder in args.stars}
+    return audits.grain_check(Mirror.read(spark, args.data), stars).orderBy("model")

@@ -1,12 +1,13 @@
 """Audits of the sales models: broken keys, lost lines and the cost of each access path."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.dates import in_years
 from dimlake.functions.money import total
+from dimlake.functions.sql import once
 from dimlake.operators import checks
 from dimlake.operators.joins import join_valid_at
 from dimlake.plans.dimensions import Dimensions, dim_date
@@ -14,7 +15,8 @@ from dimlake.plans.mirror import LINE_REFERENCES, Mirror
 from dimlake.plans.star import NET_REVENUE, Star
 from dimlake.sources.tables import union_all
 
-_LOSSES = ("no_order", "no_customer", "no_product", "no_supplier", "no_nation")
+_GRAIN = ["order_number", "line_number"]
+_LOOKUPS = ("order", "customer", "product", "supplier", "nation")
 
 
 def line_references(lineitem: DataFrame) -> DataFrame:
@@ -68,21 +70,24 @@ def missing_members(mirror: Mirror) -> DataFrame:
 def grain_check(mirror: Mirror, stars: Mapping[str, Star]) -> DataFrame:
     """Per star, where every order line went: into the fact, or lost at the first failed lookup.
 
-    ``grain_ok`` holds if no line was lost and no order line is in the fact twice.
+    ``grain_ok`` holds if no line was lost and no order line is in the fact twice. Each fact is
+    counted on its own, and the losses of all stars are found in one pass over the order lines.
     """
-    findings = []
-    for model, star in stars.items():
-        kept = checks.check_unique(star.fact, ["order_number", "line_number"])
-        findings.append(
-            kept.unionByName(_losses(mirror, star.dimensions), allowMissingColumns=True).selectExpr(
-                f"'{model}' AS model",
-                "sum(source_rows) AS source_rows",
-                "sum(row_count) AS fact_rows",
-                *[f"sum({name}) AS {name}" for name in (*_LOSSES, "repeated_keys")],
-            )
-        )
-    return union_all(findings).selectExpr(
-        "*", "fact_rows = source_rows AND repeated_keys = 0 AS grain_ok"
+    kept = union_all(
+        checks.check_unique(star.fact, _GRAIN).withColumn("model", F.lit(model))
+        for model, star in stars.items()
+    )
+    counts = {
+        "source_rows": "lines",
+        "fact_rows": "row_count",
+        **{f"no_{lookup}": f"IF(lost_at = '{lookup}', lines, 0)" for lookup in _LOOKUPS},
+        "repeated_keys": "repeated_keys",
+    }
+    return (
+        kept.unionByName(_losses(mirror, stars), allowMissingColumns=True)
+        .groupBy("model")
+        .agg(*[F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in counts.items()])
+        .selectExpr("*", "fact_rows = source_rows AND repeated_keys = 0 AS grain_ok")
     )
 
 
@@ -135,31 +140,48 @@ def count_sales_per_month(sales: DataFrame) -> DataFrame:
     return sales.groupBy(month, "region", "segment").agg(F.sum("line_count").alias("line_count"))
 
 
-def _losses(mirror: Mirror, dimensions: Dimensions) -> DataFrame:
-    """All order lines, and those lost at each lookup."""
-    customers = dimensions.customer.join(F.broadcast(dimensions.geography), "nation_key", "left")
-    orders = mirror.orders.selectExpr(
-        "o_orderkey AS l_orderkey", "o_custkey AS customer_key", "o_orderdate"
+def _losses(mirror: Mirror, stars: Mapping[str, Star]) -> DataFrame:
+    """Counts of order ``lines`` per ``model``, with the lookup that they are ``lost_at``, if any.
+
+    A column ``<lookup>_in`` has one bit for each star in which that lookup succeeds.
+    """
+    bits = {1 << number: star.dimensions for number, star in enumerate(stars.values())}
+    lines = mirror.lineitem
+    for role, (reference, _) in LINE_REFERENCES.items():
+        members = [
+            getattr(dimensions, role).selectExpr(f"{role}_key AS {reference}", f"{bit}L {role}_in")
+            for bit, dimensions in bits.items()
+        ]
+        lines = lines.join(_merge_bits(members), reference, "left")
+
+    orders = [mirror.orders.selectExpr("o_orderkey", f"{sum(bits)}L", "0L", "0L")]
+    orders += [_buyer_bits(mirror.orders, dimensions, bit) for bit, dimensions in bits.items()]
+    orders = [rows.toDF("l_orderkey", "order_in", "customer_in", "nation_in") for rows in orders]
+    failures = [f"WHEN getbit(coalesce({name}_in, 0), star) = 0 THEN '{name}'" for name in _LOOKUPS]
+    return (
+        lines.groupBy("l_orderkey", "product_in", "supplier_in")
+        .agg(F.count("*").alias("lines"))
+        .join(_merge_bits(orders), "l_orderkey", "left")
+        .select("*", F.posexplode(F.lit(list(stars))).alias("star", "model"))
+        .selectExpr("model", "lines", f"CASE {' '.join(failures)} END AS lost_at")
     )
+
+
+def _buyer_bits(orders: DataFrame, dimensions: Dimensions, bit: int) -> DataFrame:
+    """The orders whose customer a star knows, with its bit for order, customer and nation."""
+    customers = dimensions.customer.join(F.broadcast(dimensions.geography), "nation_key", "left")
+    orders = orders.selectExpr("o_orderkey", "o_custkey AS customer_key", "o_orderdate")
     if dimensions.keeps_history:
         matched = join_valid_at(orders, customers, "customer_key", "o_orderdate")
-        keys = matched.select("l_orderkey", "customer_sk", "geography_sk")
-        orders = orders.join(keys.dropDuplicates(["l_orderkey"]), "l_orderkey", "left")
     else:
-        orders = orders.join(customers, "customer_key", "left")
-    products = dimensions.product.selectExpr("product_key AS l_partkey", "true AS has_product")
-    suppliers = dimensions.supplier.selectExpr("supplier_key AS l_suppkey", "true AS has_supplier")
-    witnesses = ("customer_key", "customer_sk", "has_product", "has_supplier", "geography_sk")
-    first_loss = " ".join(f"WHEN {w} IS NULL THEN '{loss}'" for w, loss in zip(witnesses, _LOSSES))
-    return (
-        mirror.lineitem.join(products, "l_partkey", "left")
-        .join(suppliers, "l_suppkey", "left")
-        .groupBy("l_orderkey", "has_product", "has_supplier")
-        .agg(F.count("*").alias("lines"))
-        .join(orders, "l_orderkey", "left")
-        .selectExpr("lines", f"CASE {first_loss} END AS loss")
-        .selectExpr(
-            "coalesce(sum(lines), 0) AS source_rows",
-            *[f"coalesce(sum(IF(loss = '{name}', lines, 0)), 0) AS {name}" for name in _LOSSES],
-        )
-    )
+        matched = orders.join(customers, "customer_key")
+    located = f"IF(geography_sk IS NULL, 0L, {bit}L)"
+    return matched.selectExpr("o_orderkey", f"{bit}L", f"{bit}L", located)
+
+
+def _merge_bits(tables: Sequence[DataFrame]) -> DataFrame:
+    """One row per value of the first column, with all bits that the other columns have for it."""
+    key, *masks = tables[0].columns
+    merged = union_all(tables).groupBy(key).agg(*[F.bit_or(mask).alias(mask) for mask in masks])
+    # Spark splits the join of a hot key only if this side is shuffled anew, as new columns are.
+    return merged.select(once(**{name: name for name in merged.columns}))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from dimlake import queries
 from dimlake.jobs.versioned_star import VersionedStar
 from dimlake.operators.analytics import top_n_per_group
-from dimlake.plans import activity
+from dimlake.plans import activity, audits
 from dimlake.plans.dimensions import Dimensions
 from dimlake.plans.mirror import Mirror
 from dimlake.plans.revenue import DASHBOARD, MONTHLY_REVENUE_V2
-from dimlake.plans.star import fact_sales
+from dimlake.plans.star import Star, fact_sales
 from dimlake.sources.layout import Layout
 from dimlake.sources.tables import read_table
 from dimlake.workspace import materialize
@@ -102,6 +102,32 @@ def test_a_hot_customer_and_product_are_split_over_tasks(spark, datasets, settin
     assert rows_of(fact) == expected
 
 
+def test_stored_stars_are_audited_in_one_pass_that_splits_a_hot_product(spark, datasets, settings):
+    mirror = Mirror.read(spark, datasets["medium"])
+    mirror = replace(mirror, lineitem=hot(mirror.lineitem, "l_partkey", "l_orderkey"))
+    whole = Dimensions.of(mirror)
+    models = {
+        "whole": whole,
+        "fewer products": replace(whole, product=whole.product.where("product_key % 2 = 0")),
+        "fewer nations": replace(whole, geography=whole.geography.where("nation_key > 5")),
+    }
+    stars = {
+        model: Star(materialize(fact_sales(mirror, dimensions), "fact"), dimensions)
+        for model, dimensions in models.items()
+    }
+
+    settings(AS_IF_LARGE)
+    audit = audits.grain_check(mirror, stars)
+    assert "l_partkey" in split_join_keys(audit)
+    assert executed_plan(audit).count("FileScan parquet [l_orderkey") == 1
+    rows = {row.model: row for row in audit.collect()}
+    for row in rows.values():
+        lost = sum(row[name] for name in audit.columns if name.startswith("no_"))
+        assert row.fact_rows + lost == row.source_rows == mirror.lineitem.count()
+    assert rows["fewer products"].no_product > rows["whole"].no_product
+    assert rows["fewer nations"].no_nation > rows["whole"].no_nation
+
+
 def test_a_hot_supplier_is_split_and_only_looked_up_when_needed(spark, datasets, settings, folder):
     mirror = Mirror.read(spark, datasets["medium"])
     lines = hot(mirror.lineitem, "l_suppkey", "l_orderkey")

@@ -40,6 +40,9 @@ def test_stored_stars_answer_as_the_derived_ones_do(run, datasets, folder):
     run("load-star", *data, "--folder", stars[0], "--namespace", unique_name("star"))
     run("load-star", *data, "--folder", stars[1], "--namespace", unique_name("star"), "--history")
     assert run("reconcile", *data, "--stars", *stars) == run("reconcile", *data) != []
+    audited = {row.pop("model"): row for row in run("check-grain", *data, "--stars", *stars)}
+    derived = {row.pop("model"): row for row in run("query", "fact_grain_check", *data)}
+    assert [audited[star] for star in stars] == [derived["type1"], derived["type2"]]
     for view in ("executive_dashboard", "dim_customer_status", "fact_customer_monthly"):
         statement = f"SELECT * FROM {view} ORDER BY ALL"
         stored = run("sql", "--data", datasets["empty"], "--star", stars[0], statement)
