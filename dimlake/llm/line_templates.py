@@ -4,6 +4,9 @@ Lines are parsed as log lines are, by a tree of fixed depth (He et al., 2017). W
 masked first. A line's number of tokens and its leading tokens then lead to a *leaf*, and within the
 leaf, tokens that few of its lines have in that place are generalised to ``<*>``. Unlike a parser
 that takes lines one by one, this decides from counts, so the order of the rows does not matter.
+
+The tree is built twice. The first counts texts, and shows which of them may be near copies. The
+second counts each family of near copies once, so that its prose is not taken for boilerplate.
 """
 
 from typing import NamedTuple
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.sql import once
 from dimlake.llm.support.documents import doc_id, look_up, row_key, text_of
 from dimlake.llm.support.expressions import let
+from dimlake.llm.support.near_copies import near_copy_families
 from dimlake.workspace import Store, materialize, scratch
 
 VARIABLE = "<*>"
@@ -27,6 +31,7 @@ class TemplateTree(NamedTuple):
 
     ``depth`` leading tokens choose the leaf, and at least the share ``similarity`` of a template's
     tokens is constant. A template recurs if ``min_documents`` different texts have a line of it.
+    Near copies of a text do not count as different.
     """
 
     min_documents: int = 10
@@ -47,8 +52,8 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
     Lines end at line feeds, and tokens at ASCII white space. Every line of a recurring template
     goes, also the first. Blank lines stay, and a line without letters, such as a row of figures,
-    recurs only as it stands. Exact copies of a text, repeated rows among them, count as one
-    document: they are left for document deduplication and do not wipe each other out.
+    recurs only as it stands. Exact and near copies of a text, repeated rows among them, count as
+    one document: they are left for document deduplication and do not wipe each other out.
 
     A null text stays null, and like an empty one has no lines. Long texts and lines are parsed
     whole. Each row gets the result of its own text, whether its id is null or repeated. Other
@@ -85,20 +90,39 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
     if tree.min_documents < 2 or tree.depth < 0 or not 0 < tree.similarity <= 1:
         raise ValueError(f"impossible settings: {tree}")
 
-    def in_enough_documents(rows: DataFrame, column: str) -> DataFrame:
-        counted = rows.groupBy(column).agg(F.count_distinct("key.text_hash").alias("n_documents"))
+    def in_enough_documents(rows: DataFrame, column: str, document: str) -> DataFrame:
+        counted = rows.groupBy(column).agg(F.count_distinct(document).alias("n_documents"))
         return store(counted.where(F.col("n_documents") >= tree.min_documents))
 
     lines, form = _masked_lines(docs, tree.depth), F.xxhash64("masked").alias("form")
-    places = store(lines.select("key", "number", "leaf", form))
+    places = store(lines.select("key", "length", "number", "leaf", form))
     forms = store(
-        lines.join(in_enough_documents(places, "leaf"), "leaf", "left_semi")
+        lines.join(in_enough_documents(places, "leaf", "key.text_hash"), "leaf", "left_semi")
         .groupBy("leaf", form, "masked")
         .agg(F.count_distinct("key.text_hash").alias("documents"))
     )
+    drafts = store(_generalise(forms, tree, store).drop("template"))
+    # Folding near copies only lowers supports, so a leaf without a draft gets no template.
+    leaves = store(drafts.select("leaf").distinct())
+    suspects = store(places.join(leaves, "leaf", "left_semi"))
+    holders = _holders(suspects.join(drafts, _FORM), "template_id")
+    families = near_copy_families(docs, store(holders), store)
+
+    suspects = store(_with_family(suspects, families))
+    counts = suspects.groupBy(_FORM).agg(F.count_distinct("family").alias("documents"))
+    forms = store(forms.drop("documents").join(leaves, "leaf", "left_semi").join(counts, _FORM))
     templates = store(_generalise(forms, tree, store))
-    followers = store(places.join(templates, _FORM).select("key", "number", "template_id"))
-    return followers, templates, in_enough_documents(followers, "template_id")
+    followers = store(suspects.join(templates.drop("template"), _FORM).drop(*_FORM))
+    return followers, templates, in_enough_documents(followers, "template_id", "family")
+
+
+def _holders(places: DataFrame, line_id: str) -> DataFrame:
+    return places.select(F.col(line_id).alias("line_id"), "key.text_hash", "length")
+
+
+def _with_family(places: DataFrame, families: DataFrame) -> DataFrame:
+    joined = places.join(families, F.col("key.text_hash") == F.col("text_hash"), "left")
+    return joined.withColumn("family", F.coalesce("family", "key.text_hash")).drop("text_hash")
 
 
 def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -113,8 +137,9 @@ def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
     leaf = F.xxhash64(_occurrences(F.col("masked"), " "), F.substring_index("masked", " ", depth))
     return (
         docs.select(row_key().alias("key"), text_of().alias("text"))
-        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("key", "number", once(masked=masked))
+        .withColumn("length", F.octet_length("text"))
+        .select("key", "length", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("key", "length", "number", once(masked=masked))
         .where("masked != ''")
         .withColumn("leaf", leaf)
     )

@@ -35,6 +35,14 @@ def made_up_words(random, count, vocabulary=10**6):
     return [str(random.randrange(vocabulary)).translate(letters) for _ in range(count)]
 
 
+def near_copy(random, text, edits):
+    """The text with so many of its words replaced by made-up ones."""
+    parts = re.split(r"(\s+)", text)
+    for place in random.sample(range(0, len(parts), 2), edits):
+        parts[place] = made_up_words(random, 1)[0]
+    return "".join(parts)
+
+
 def with_clashing_columns(frame):
     names = [*CLASHING_NAMES, "odd.name"]
     return frame.select("*", *(F.lit("extra").alias(name) for name in names))

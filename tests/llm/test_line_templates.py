@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
+from itertools import product
 
 import pytest
+from pyspark.sql import SparkSession
 
 from dimlake.llm.line_templates import (
     TemplateTree,
@@ -12,7 +15,7 @@ from dimlake.llm.line_templates import (
     find_recurring_lines,
     recurring_templates,
 )
-from tests.llm.support import ODD_TEXTS, made_up_words, with_clashing_columns, words_of
+from tests.llm.support import ODD_TEXTS, made_up_words, near_copy, with_clashing_columns, words_of
 from tests.support.results import assert_rows, executed_plan
 
 
@@ -21,12 +24,28 @@ def form_of(line):
     return tuple(words_of(masked if any(map(str.isalpha, masked)) else line))
 
 
-def brute_force(rows, tree):
-    texts = {text for _, text in rows if text}
+def families_of(texts, groups):
+    @cache
+    def shingles(text):
+        words = words_of(text.lower())
+        return {tuple(words[start : start + 3]) for start in range(max(len(words) - 2, 1))}
+
+    families = {text: frozenset([text]) for text in texts}
+    for group in groups:
+        for text, end in product(group, [min(group, key=texts.get), max(group, key=texts.get)]):
+            shorter, longer = sorted([texts[text][0], texts[end][0]])
+            own, theirs = shingles(text), shingles(end)
+            if longer <= 2 * shorter and 5 * len(own & theirs) >= 3 * len(own | theirs):
+                joined = families[text] | families[end]
+                families.update(dict.fromkeys(joined, joined))
+    return families
+
+
+def templates_of(counted_as, tree):
     holders = defaultdict(set)
-    for text in texts:
+    for text, document in counted_as.items():
         for form in filter(None, map(form_of, text.split("\n"))):
-            holders[form].add(text)
+            holders[form].add(document)
 
     def cells(form):
         return [(len(form), form[: tree.depth], *place) for place in enumerate(form)]
@@ -42,6 +61,20 @@ def brute_force(rows, tree):
             least = max(weakest / 2, tree.min_documents)
             templates[form] = tuple(t if n >= least else "<*>" for t, n in zip(form, supports))
             followers[templates[form]] |= own
+    return templates, followers
+
+
+def lengths_and_hashes(texts):
+    frame = SparkSession.active().createDataFrame([(text,) for text in texts], "text string")
+    rows = frame.selectExpr("text", "xxhash64(text)").collect()
+    return {text: (len(text.encode()), text_hash) for text, text_hash in rows}
+
+
+def brute_force(rows, tree):
+    texts = lengths_and_hashes({text for _, text in rows if text})
+    _, drafts = templates_of({text: text for text in texts}, tree)
+    families = families_of(texts, drafts.values())
+    templates, followers = templates_of(families, tree)
     gone = {form for form, t in templates.items() if len(followers[t]) >= tree.min_documents}
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
@@ -76,6 +109,20 @@ def test_a_line_must_be_in_enough_different_texts(documents):
     assert_rows(changed, [(0, "a"), (1, "b"), (2, "c")])
 
 
+def test_near_copies_keep_their_prose_and_lose_their_boilerplate(documents):
+    draw = random.Random(3)
+    original = "\n".join(" ".join(made_up_words(draw, 20)) for _ in range(12))
+    prose = [original, *(near_copy(draw, original, 4) for _ in range(60))]
+    for line in original.split("\n") * 2:
+        prose.append(original.replace(line, " ".join(made_up_words(draw, 20))))
+    texts = [f"{text}\nPosted by someone last night" for text in prose]
+    for name in made_up_words(draw, 9):
+        prose.append(" ".join(made_up_words(draw, 240)))
+        texts.append(f"{prose[-1]}\nPosted by {name} last night")
+    assert_rows(drop_recurring_lines(documents(texts)), enumerate(prose))
+    assert_rows(recurring_templates(documents(texts)), [("Posted by <*> last night", 10)])
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(3, 1, 0.5)])
 def test_the_generated_corpus_loses_what_plain_python_takes(corpus, tree):
     docs = corpus("documents")

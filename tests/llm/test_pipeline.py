@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from dimlake.workspace import materialize
-from tests.llm.support import ODD_TEXTS, made_up_words, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, made_up_words, near_copy, with_clashing_columns
 from tests.support.results import in_order
 
 CLEAN = range(40)
@@ -70,6 +70,26 @@ def test_a_run_gives_the_tokens_of_the_clean_prose(spark, folder, prose):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in rows)
 
 
+def words_left(spark, frame, folder, texts, items=()):
+    """The words that a run leaves of each text, beside junk for the classifier to learn from."""
+    draw = random.Random(0)
+    junk = ["### ".join(made_up_words(draw, 80)) for _ in range(20)]
+    docs = list(enumerate([*texts, *junk]))
+    labels = [(n, int(n < len(texts))) for n, _ in docs]
+    write_tables(frame, folder, docs, labels, list(enumerate(items)))
+    rows = corpus_pipeline.run(spark, folder).collect()
+    return {row.doc_id: row.decoded.replace(" ", "").replace("</w>", " ").split() for row in rows}
+
+
+def test_the_first_of_hundreds_of_near_copies_stays_with_its_prose(spark, frame, folder):
+    draw = random.Random(2)
+    prose = [" ".join(made_up_words(draw, 80)) for _ in range(20)]
+    prose.append("\n".join(" ".join(made_up_words(draw, count)) for count in (23, 147, 60)))
+    copies = [near_copy(draw, prose[-1], 2 + n % 3) for n in range(300)]
+    texts = [f"{text}\nlike mail {n}" for n, text in enumerate([*prose, *copies])]
+    assert words_left(spark, frame, folder, texts) == dict(enumerate(map(str.split, prose)))
+
+
 def test_empty_tables(spark, frame, folder):
     write_tables(frame, folder, [], [], [])
     assert corpus_pipeline.run(spark, folder).count() == 0
