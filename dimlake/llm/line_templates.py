@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from dimlake.functions.sql import once
 from dimlake.llm.support.documents import doc_id, look_up, row_key, text_of
 from dimlake.llm.support.expressions import let
-from dimlake.llm.support.near_copies import near_copy_families
+from dimlake.llm.support.near_copies import NEAR_COPIES, RELATED, compare_holders, families_at
 from dimlake.workspace import Store, materialize, scratch
 
 VARIABLE = "<*>"
 
 _WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*"
 _FORM = ["leaf", "form"]
+_PLACE = ["key", "number"]
 
 
 class TemplateTree(NamedTuple):
@@ -31,12 +32,14 @@ class TemplateTree(NamedTuple):
 
     ``depth`` leading tokens choose the leaf, and at least the share ``similarity`` of a template's
     tokens is constant. A template recurs if ``min_documents`` different texts have a line of it.
-    Near copies of a text do not count as different.
+    A line of at least ``long_line`` tokens also recurs if two unrelated texts have it word for
+    word. Near copies of a text do not count as different.
     """
 
     min_documents: int = 10
     depth: int = 2
     similarity: float = 0.6
+    long_line: int = 5
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -55,6 +58,10 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     recurs only as it stands. Exact and near copies of a text, repeated rows among them, count as
     one document: they are left for document deduplication and do not wipe each other out.
 
+    A long line that two unrelated texts have word for word goes as well, with two exceptions. A
+    text that is half made of such lines is their source or an excerpt: it keeps them and does not
+    count. And related texts lose such a line only if all of them have it, so that they stay alike.
+
     A null text stays null, and like an empty one has no lines. Long texts and lines are parsed
     whole. Each row gets the result of its own text, whether its id is null or repeated. Other
     columns are ignored, and no rows give no rows.
@@ -87,7 +94,8 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
 
     Counts are stored before they are joined back, so that Spark can split the join of a hot line.
     """
-    if tree.min_documents < 2 or tree.depth < 0 or not 0 < tree.similarity <= 1:
+    too_small = tree.min_documents < 2 or tree.depth < 0 or tree.long_line < 1
+    if too_small or not 0 < tree.similarity <= 1:
         raise ValueError(f"impossible settings: {tree}")
 
     def in_enough_documents(rows: DataFrame, column: str, document: str) -> DataFrame:
@@ -95,7 +103,12 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
         return store(counted.where(F.col("n_documents") >= tree.min_documents))
 
     lines, form = _masked_lines(docs, tree.depth), F.xxhash64("masked").alias("form")
-    places = store(lines.select("key", "length", "number", "leaf", form))
+    is_long = _occurrences(F.col("spaced"), " ") + 1 >= tree.long_line
+    wording = F.when(is_long, F.xxhash64("leaf", "spaced")).alias("wording")
+    size = F.octet_length("spaced").alias("size")
+    places = store(lines.select("key", "length", "number", "leaf", form, wording, size))
+    long_lines = places.where("wording IS NOT NULL").drop(*_FORM)
+    repeats = store(_shared(long_lines, "key.text_hash", store))
     forms = store(
         lines.join(in_enough_documents(places, "leaf", "key.text_hash"), "leaf", "left_semi")
         .groupBy("leaf", form, "masked")
@@ -104,16 +117,46 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
     drafts = store(_generalise(forms, tree, store).drop("template"))
     # Folding near copies only lowers supports, so a leaf without a draft gets no template.
     leaves = store(drafts.select("leaf").distinct())
-    suspects = store(places.join(leaves, "leaf", "left_semi"))
+    suspects = store(places.drop("wording", "size").join(leaves, "leaf", "left_semi"))
     holders = _holders(suspects.join(drafts, _FORM), "template_id")
-    families = near_copy_families(docs, store(holders), store)
+    pairs = compare_holders(docs, store(holders.union(_holders(repeats, "wording"))), store)
 
-    suspects = store(_with_family(suspects, families))
+    suspects = store(_with_family(suspects, families_at(NEAR_COPIES, pairs, store)))
     counts = suspects.groupBy(_FORM).agg(F.count_distinct("family").alias("documents"))
     forms = store(forms.drop("documents").join(leaves, "leaf", "left_semi").join(counts, _FORM))
     templates = store(_generalise(forms, tree, store))
-    followers = store(suspects.join(templates.drop("template"), _FORM).drop(*_FORM))
-    return followers, templates, in_enough_documents(followers, "template_id", "family")
+    followers = store(suspects.join(templates, _FORM).select(*_PLACE, "template_id", "family"))
+    recurring = in_enough_documents(followers, "template_id", "family")
+
+    taken = followers.join(recurring, "template_id", "left_semi").select(_PLACE)
+    rest = store(repeats.distinct().join(taken.distinct(), _PLACE, "left_anti"))
+    quotes, quoted = _word_for_word(rest, families_at(RELATED, pairs, store), store)
+    return (
+        store(followers.drop("family").union(quotes)),
+        templates.select("template_id", "template").union(lines.select(wording, "spaced")),
+        store(recurring.union(quoted)),
+    )
+
+
+def _word_for_word(places: DataFrame, families: DataFrame, store: Store) -> tuple[DataFrame, ...]:
+    """Where long lines may go, and the wordings that unrelated texts share, with their counts."""
+    shared = store(_shared(store(_with_family(places, families)), "family", store))
+    sizes = shared.groupBy("key", "length").agg(F.sum("size").alias("size"))
+    asides = store(shared.join(sizes.where("2 * size < length"), "key", "left_semi"))
+    holders = F.count_distinct("key.text_hash").alias("holders")
+    held = store(asides.groupBy("wording", "family").agg(holders))
+    others = store(families.groupBy("family").agg(F.count("*").alias("others")))
+    by_all = store(held.join(others, "family", "left").where("holders > coalesce(others, 0)"))
+    return (
+        asides.join(by_all, ["wording", "family"], "left_semi").select(*_PLACE, "wording"),
+        held.groupBy("wording").agg(F.count("*").alias("n_documents")).where("n_documents > 1"),
+    )
+
+
+def _shared(places: DataFrame, document: str, store: Store) -> DataFrame:
+    """The places of the wordings that more than one ``document`` has."""
+    wordings = places.groupBy("wording").agg((F.min(document) != F.max(document)).alias("shared"))
+    return places.join(store(wordings.where("shared")), "wording", "left_semi")
 
 
 def _holders(places: DataFrame, line_id: str) -> DataFrame:
@@ -126,20 +169,22 @@ def _with_family(places: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
-    line = F.col("line")
-    spaced = F.trim(F.regexp_replace(line, r"\s{2,}|[^\S ]", " "))
+    line, spaced = F.col("line"), F.col("spaced")
     masked = let(
         F.regexp_replace(spaced, _WORD_WITH_DIGIT, VARIABLE),
         lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(spaced),
     )
     is_plain = ~line.rlike(r"[0-9\t\x0B\f\r]") & ~line.contains("  ")
-    masked = F.when(is_plain, F.trim(line)).otherwise(masked)
+    respaced = F.when(F.col("plain"), line).otherwise(F.regexp_replace(line, r"\s{2,}|[^\S ]", " "))
+    masked = F.when(F.col("plain"), spaced).otherwise(masked)
     leaf = F.xxhash64(_occurrences(F.col("masked"), " "), F.substring_index("masked", " ", depth))
     return (
         docs.select(row_key().alias("key"), text_of().alias("text"))
         .withColumn("length", F.octet_length("text"))
         .select("key", "length", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("key", "length", "number", once(masked=masked))
+        .select("*", once(plain=is_plain))
+        .select("key", "length", "number", "plain", once(spaced=F.trim(respaced)))
+        .select("key", "length", "number", "spaced", once(masked=masked))
         .where("masked != ''")
         .withColumn("leaf", leaf)
     )

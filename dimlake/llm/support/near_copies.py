@@ -14,14 +14,17 @@ from dimlake.llm.support.documents import row_key, text_of
 from dimlake.workspace import Store
 
 SHINGLE_WORDS = 3
-SIMILARITY = 0.6
+NEAR_COPIES = 0.6
 
+# Texts of one length reach this when about half of each is in the other.
+RELATED = 0.3
 
-def near_copy_families(docs: DataFrame, holders: DataFrame, store: Store) -> DataFrame:
-    """``text_hash`` and ``family``, its smallest hash, for all other texts of each family.
+
+def compare_holders(docs: DataFrame, holders: DataFrame, store: Store) -> DataFrame:
+    """Pairs of ``text_hash`` and ``other``, with their ``shared`` and ``total`` shingles.
 
     ``holders`` lists under each ``line_id`` the ``text_hash`` and ``length`` of texts that have it.
-    Two texts are linked if their shingles are similar and neither is over twice as long.
+    Two texts are not compared if one is over twice as long.
     """
     text = F.struct("length", "text_hash")
     ends = store(holders.groupBy("line_id").agg(F.array(F.min(text), F.max(text)).alias("ends")))
@@ -31,7 +34,9 @@ def near_copy_families(docs: DataFrame, holders: DataFrame, store: Store) -> Dat
         .where("text_hash != other.text_hash")
         .where("length <= 2L * other.length AND other.length <= 2L * length")
         .selectExpr("text_hash", "other.text_hash AS other")
-        .distinct()
+        .groupBy(F.least("text_hash", "other"), F.greatest("text_hash", "other"))
+        .agg(F.min("text_hash").alias("text_hash"), F.max("other").alias("other"))
+        .select("text_hash", "other")
     )
     compared = pairs.select(F.explode(F.array("text_hash", "other")).alias("text_hash")).distinct()
     sets = store(
@@ -42,13 +47,17 @@ def near_copy_families(docs: DataFrame, holders: DataFrame, store: Store) -> Dat
         .select("text_hash", _shingles(F.col("words")).alias("own"))
     )
     # Only a join of two plain tables lets Spark split the pairs of a large family over tasks.
-    links = store(
+    return store(
         store(pairs.join(sets, "text_hash"))
         .join(sets.toDF("other", "theirs"), "other")
         .select("*", once(shared="size(array_intersect(own, theirs))"))
-        .where(f"shared >= {SIMILARITY}BD * (size(own) + size(theirs) - shared)")
-        .select("text_hash", "other")
+        .selectExpr("text_hash", "other", "shared", "size(own) + size(theirs) - shared AS total")
     )
+
+
+def families_at(similarity: float, pairs: DataFrame, store: Store) -> DataFrame:
+    """``text_hash`` and ``family``, its smallest hash, for all other texts that pairs so link."""
+    links = pairs.where(f"shared >= {similarity}BD * total").select("text_hash", "other")
     return connected_components(links, store).toDF("text_hash", "family")
 
 

@@ -24,7 +24,7 @@ def form_of(line):
     return tuple(words_of(masked if any(map(str.isalpha, masked)) else line))
 
 
-def families_of(texts, groups):
+def families_of(texts, groups, percent):
     @cache
     def shingles(text):
         words = words_of(text.lower())
@@ -35,7 +35,7 @@ def families_of(texts, groups):
         for text, end in product(group, [min(group, key=texts.get), max(group, key=texts.get)]):
             shorter, longer = sorted([texts[text][0], texts[end][0]])
             own, theirs = shingles(text), shingles(end)
-            if longer <= 2 * shorter and 5 * len(own & theirs) >= 3 * len(own | theirs):
+            if longer <= 2 * shorter and 100 * len(own & theirs) >= percent * len(own | theirs):
                 joined = families[text] | families[end]
                 families.update(dict.fromkeys(joined, joined))
     return families
@@ -70,16 +70,44 @@ def lengths_and_hashes(texts):
     return {text: (len(text.encode()), text_hash) for text, text_hash in rows}
 
 
+def long_lines_of(texts, tree):
+    holders = defaultdict(list)
+    for text in texts:
+        for words in map(words_of, text.split("\n")):
+            if len(words) >= tree.long_line:
+                holders[" ".join(words)].append(text)
+    return holders
+
+
+def word_for_word(long_lines, families):
+    sizes = Counter()
+    for line, own in long_lines.items():
+        if len({families[text] for text in own}) > 1:
+            for text in own:
+                sizes[text] += len(line.encode())
+    for line, own in long_lines.items():
+        own = {text for text in own if 2 * sizes[text] < len(text.encode())}
+        if len({families[text] for text in own}) > 1:
+            yield from ((text, line) for text in own if families[text] <= own)
+
+
 def brute_force(rows, tree):
     texts = lengths_and_hashes({text for _, text in rows if text})
     _, drafts = templates_of({text: text for text in texts}, tree)
-    families = families_of(texts, drafts.values())
-    templates, followers = templates_of(families, tree)
+    long_lines = long_lines_of(texts, tree)
+    groups = [*drafts.values(), *long_lines.values()]
+    templates, followers = templates_of(families_of(texts, groups, 60), tree)
     gone = {form for form, t in templates.items() if len(followers[t]) >= tree.min_documents}
+    rest = {line: own for line, own in long_lines.items() if form_of(line) not in gone}
+    quotes = set(word_for_word(rest, families_of(texts, groups, 30)))
+
+    def goes(text, line):
+        return form_of(line) in gone or (text, " ".join(words_of(line))) in quotes
+
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
-        kept = "\n".join(line for line in lines if form_of(line) not in gone)
-        dropped = [number for number, line in enumerate(lines) if form_of(line) in gone]
+        kept = "\n".join(line for line in lines if not goes(text, line))
+        dropped = [number for number, line in enumerate(lines) if goes(text, line)]
         yield doc_id, len(lines), dropped, text and kept
 
 
@@ -123,6 +151,27 @@ def test_near_copies_keep_their_prose_and_lose_their_boilerplate(documents):
     assert_rows(recurring_templates(documents(texts)), [("Posted by <*> last night", 10)])
 
 
+def test_a_long_line_goes_from_two_unrelated_texts(documents):
+    draw, notice = random.Random(4), "Shared under version 3 terms"
+
+    def prose(count=40):
+        return " ".join(made_up_words(draw, count))
+
+    source, body, quote, own = prose(), prose(100), prose(30), [prose() for _ in range(3)]
+    losing = [f"{own[0]}\n{notice}", f" {notice}\r\n{own[1]}", f"{own[2]}\n{quote}"]
+    title, draft = prose(10), prose(100)
+    whole = [
+        *(f"{title}\n{draft}", f"{title}\n{near_copy(draw, draft, 18)}"),
+        *(f"{prose()}\njust four words here" for _ in range(9)),
+        *(f"{prose()}\nIt was {n} degrees at noon" for n in range(9)),
+        *(source, f"{source}\n{prose(200)}"),
+        *(f"{body}\n{quote}", f"{body}\n{near_copy(draw, quote, 1)}"),
+    ]
+    docs = documents([*losing, *whole])
+    assert_rows(drop_recurring_lines(docs), enumerate([*own, *whole]))
+    assert_rows(recurring_templates(docs), [(notice, 2), (quote, 2)])
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(3, 1, 0.5)])
 def test_the_generated_corpus_loses_what_plain_python_takes(corpus, tree):
     docs = corpus("documents")
