@@ -9,9 +9,10 @@ Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimlake.functions.sql import once
 from dimlake.llm import bpe, decontamination, jaccard, line_templates, quality
 from dimlake.llm.support.documents import read_corpus_table, text_of
 from dimlake.session import build_session
@@ -19,6 +20,9 @@ from dimlake.workspace import materialize, scratch
 
 TOKENIZER = "word_bpe_49k.json"
 
+# Less of an item, such as "Which of the following is true?", is no sign of a leak.
+LEAST_REMNANT_WORDS = 8
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules reject, and what a classifier fitted on the folder's labels does."""
@@ -43,8 +47,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or a remnant of one."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, _with_remnants(benchmark))
+
+
+def _with_remnants(benchmark: DataFrame) -> DataFrame:
+    """The items, and what may be left of one whose recurring lines were stripped as boilerplate.
+
+    That is any one line, the first and last together, or these with the short lines between them.
+    """
+
+    def tokens(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"\S+"))
+
+    def is_outer(line: Column, number: Column) -> Column:
+        return (number == 0) | (number == F.size("lines") - 1)
+
+    def is_outer_or_short(line: Column, number: Column) -> Column:
+        return is_outer(line, number) | (tokens(line) < line_templates.TemplateTree().long_line)
+
+    lines = F.filter(F.split(text_of(), "\n"), lambda line: tokens(line) > 0)
+    joined = [F.array_join(F.filter("lines", kept), "\n") for kept in (is_outer, is_outer_or_short)]
+    remnants = (
+        benchmark.select("item_id", once(lines=lines))
+        .where("size(lines) > 1")
+        .select("item_id", F.explode(F.array_union("lines", F.array(joined))).alias("text"))
+        .where(F.regexp_count("text", F.lit(r"(?U)\w+")) >= LEAST_REMNANT_WORDS)
+    )
+    return benchmark.select("item_id", text_of().alias("text")).union(remnants)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,6 +90,23 @@ def test_the_first_of_hundreds_of_near_copies_stays_with_its_prose(spark, frame,
     assert words_left(spark, frame, folder, texts) == dict(enumerate(map(str.split, prose)))
 
 
+def test_a_leak_is_found_after_its_inner_lines_were_stripped(spark, frame, documents, folder):
+    draw = random.Random(3)
+
+    def prose(count):
+        return " ".join(made_up_words(draw, count))
+
+    shapes = [(12, 30, 12), (5, 30, 5), (3, 30, 4, 30, 3), (12, 30, 30)]
+    items = ["\n".join(map(prose, shape)) for shape in shapes]
+    clean = [prose(80), f"{prose(80)} {items[1].splitlines()[0]} {prose(80)}"]
+    leaks = [f"{prose(80)} {item} {prose(80)}" for item in items[:2] * 12 + items[2:3] * 2]
+    leaks += [f"{prose(160)} {items[3]}" for _ in range(12)]
+    write_tables(frame, folder, [], [], list(enumerate(items)))
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents([*clean, *leaks]), folder)
+    kept = corpus_pipeline.decontaminate(spark, stripped, folder).collect()
+    assert sorted(kept) == list(enumerate(clean))
+
+
 def test_empty_tables(spark, frame, folder):
     write_tables(frame, folder, [], [], [])
     assert corpus_pipeline.run(spark, folder).count() == 0
