@@ -198,11 +198,19 @@ FROM texts LEFT JOIN counted USING (doc_id)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds.
+
+    A span is a whole match, so that of an assignment includes the credential's name.
+    """
+    kinds = F.lit([shape.kind for shape in (*KNOWN_SHAPES, RANDOM)])
+
+    def sortable(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        span = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start, F.array_position(kinds, kind), span.alias("span"))
 
     def listed(found: Column) -> Column:
-        spans = F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(found, sortable))["span"], ",")
 
     docs = read_corpus_table(spark, data_dir, "documents")
     model = secrets.train_randomness_model(secrets.labelled_strings(docs))

@@ -46,6 +46,9 @@ def scan_secrets(
     characters is listed as ``random`` if its ratio reaches ``min_log_ratio``. Each kind is matched
     on its own, leftmost and without overlap, so one string may be listed under several.
 
+    ``match_start`` is where the whole match begins. For an assignment that is at the credential's
+    name, while ``start`` is at its value. For the other kinds the two are equal.
+
     A null or empty text has no secrets, and a long one is scanned whole. Each row is scanned alone,
     so repeated rows and null ids come back as they are. Other columns are ignored, and no rows give
     no rows.
@@ -78,7 +81,8 @@ def _find(text: Column, shape: Shape, rank: int, table: Column, least_ratio: flo
     def sortable(match: Column, end: Column) -> Column:
         start = (end - match["length"]).alias("start")
         kind, log_ratio = F.lit(shape.kind).alias("kind"), match["log_ratio"].alias("log_ratio")
-        secret = F.struct(kind, start, end.alias("end"), log_ratio).alias("secret")
+        match_start = (end - match["matched"]).alias("match_start")
+        secret = F.struct(kind, start, end.alias("end"), log_ratio, match_start).alias("secret")
         return F.when(passes(match), F.struct(start, F.lit(rank).alias("rank"), secret))
 
     def locate(matches: Column) -> Column:

@@ -85,12 +85,27 @@ def test_secret_digests_are_those_of_plain_python(spark, data, texts):
     result = {row.doc_id: row for row in queries.secret_spans(spark, data[0]).collect()}
     assert len(result) == len(texts)
     for doc_id, text in texts:
-        spans = [":".join(map(str, secret)) for secret in known_secrets(text)]
+        spans = [":".join(map(str, secret)) for secret in known_secrets(text, group=0)]
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PLAIN_RULES]
         assert result[doc_id][1:5] == (*counts, sha256(",".join(spans).encode()))
         assert set(spans) <= set(result[doc_id].spans.split(","))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, documents, folder):
+    # These credentials are made up for the test.
+    expected = {
+        '😀 Password = "hunter2hunter2"': "assign:2:28",
+        f"token={'0a' * 16}": "assign:0:38,hex:6:38",
+        "AKIA00000000TOKEN=AKIA000000000000": "access:0:17,assign:12:34,access:18:34",
+        "password = 1234567": "",
+    }
+    documents(expected).write.parquet(f"{folder}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, folder).collect())
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert row.base_sha256 == sha256(spans.encode())
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == spans
+
+
 def test_boilerplate_is_a_small_part_of_the_corpus(spark, data, texts):
     rows = queries.boilerplate_lines(spark, data[0]).collect()
     assert all(row.n_lines - row.n_dropped == row.text.count("\n") + 1 for row in rows if row.text)

@@ -24,9 +24,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def known_secrets(text):
+def known_secrets(text, group=1):
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
