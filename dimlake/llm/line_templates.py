@@ -9,6 +9,8 @@ The tree is built twice. The first counts texts, and shows which of them may be
 second counts each family of near copies once, so that its prose is not taken for boilerplate.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from dimlake.functions.sql import once
 from dimlake.llm.support.documents import doc_id, look_up, row_key, text_of
 from dimlake.llm.support.expressions import let
+from dimlake.llm.support.joins import sift
 from dimlake.llm.support.near_copies import NEAR_COPIES, RELATED, compare_holders, families_at
-from dimlake.workspace import Store, materialize, scratch
+from dimlake.workspace import Store, materialize, scratch, staged
 
 VARIABLE = "<*>"
 
 _WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*"
+_UNMASKED_LETTER = r"(?<![A-Za-z0-9])[A-Za-z]++(?![0-9])|[\p{L}&&[^A-Za-z]]"
+_ODD_SPACING = ("  ", "\t", "\x0b", "\f", "\r")
 _FORM = ["leaf", "form"]
 _PLACE = ["key", "number"]
 
@@ -67,7 +72,8 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     columns are ignored, and no rows give no rows.
     """
     docs, dropped = look_up(docs.select("doc_id", "text"), _dropped_lines(docs, tree))
-    n_lines = F.when(text_of() == "", 0).otherwise(_occurrences(text_of(), "\n") + 1)
+    text = F.col("text").cast("string")
+    n_lines = F.when(text != "", _occurrences(text, "\n") + 1).otherwise(0)
     return docs.select(
         doc_id(),
         n_lines.cast("long").alias("n_lines"),
@@ -86,7 +92,9 @@ def _dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     with scratch(docs.sparkSession, "lines") as store:
         followers, _, recurring = _parse(docs, tree, store)
         dropped = followers.join(recurring, "template_id", "left_semi").groupBy("key")
-        return materialize(dropped.agg(F.expr("sort_array(collect_set(number)) lines")), "lines")
+        dropped = materialize(dropped.agg(F.expr("sort_array(collect_set(number)) lines")), "lines")
+    # These grow with the corpus but are tiny beside its texts, which a hash join need not sort.
+    return dropped.hint("shuffle_hash")
 
 
 def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame, ...]:
@@ -102,22 +110,27 @@ def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
         counted = rows.groupBy(column).agg(F.count_distinct(document).alias("n_documents"))
         return store(counted.where(F.col("n_documents") >= tree.min_documents))
 
-    lines, form = _masked_lines(docs, tree.depth), F.xxhash64("masked").alias("form")
-    is_long = _occurrences(F.col("spaced"), " ") + 1 >= tree.long_line
+    lines = _lines(docs, tree.depth)
+    is_long = F.col("gaps") + 1 >= tree.long_line
     wording = F.when(is_long, F.xxhash64("leaf", "spaced")).alias("wording")
     size = F.octet_length("spaced").alias("size")
-    places = store(lines.select("key", "length", "number", "leaf", form, wording, size))
-    long_lines = places.where("wording IS NOT NULL").drop(*_FORM)
-    repeats = store(_shared(long_lines, "key.text_hash", store))
-    forms = store(
-        lines.join(in_enough_documents(places, "leaf", "key.text_hash"), "leaf", "left_semi")
-        .groupBy("leaf", form, "masked")
-        .agg(F.count_distinct("key.text_hash").alias("documents"))
-    )
+    # The parsed lines are as large as the corpus, so they go as soon as the few needed are taken.
+    with staged(lines.select("*", wording, size).drop("gaps"), "parsed") as parsed:
+        long_lines = parsed.where("wording IS NOT NULL").drop("leaf", "spaced")
+        repeats = store(_shared(long_lines, "key.text_hash", store))
+        busy = in_enough_documents(parsed, "leaf", "key.text_hash").select("leaf")
+        masked = store(
+            sift(parsed, busy)
+            .join(busy, "leaf", "left_semi")
+            .select("key", "length", "number", "leaf", once(masked=_masked(F.col("spaced"))))
+            .withColumn("form", F.xxhash64("masked"))
+        )
+    documents = F.count_distinct("key.text_hash").alias("documents")
+    forms = store(masked.groupBy(*_FORM, "masked").agg(documents))
     drafts = store(_generalise(forms, tree, store).drop("template"))
     # Folding near copies only lowers supports, so a leaf without a draft gets no template.
     leaves = store(drafts.select("leaf").distinct())
-    suspects = store(places.drop("wording", "size").join(leaves, "leaf", "left_semi"))
+    suspects = store(masked.drop("masked").join(leaves, "leaf", "left_semi"))
     holders = _holders(suspects.join(drafts, _FORM), "template_id")
     pairs = compare_holders(docs, store(holders.union(_holders(repeats, "wording"))), store)
 
@@ -156,7 +169,7 @@ def _word_for_word(places: DataFrame, families: DataFrame, store: Store) -> tupl
 def _shared(places: DataFrame, document: str, store: Store) -> DataFrame:
     """The places of the wordings that more than one ``document`` has."""
     wordings = places.groupBy("wording").agg((F.min(document) != F.max(document)).alias("shared"))
-    return places.join(store(wordings.where("shared")), "wording", "left_semi")
+    return places.join(store(wordings.where("shared")).hint("shuffle_hash"), "wording", "left_semi")
 
 
 def _holders(places: DataFrame, line_id: str) -> DataFrame:
@@ -168,28 +181,33 @@ def _with_family(places: DataFrame, families: DataFrame) -> DataFrame:
     return joined.withColumn("family", F.coalesce("family", "key.text_hash")).drop("text_hash")
 
 
-def _masked_lines(docs: DataFrame, depth: int) -> DataFrame:
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """The lines that are not blank, ``spaced`` evenly, with their ``gaps`` and their ``leaf``.
+
+    Masking keeps the number of tokens, so a leaf needs it only if the leading tokens have a digit.
+    """
     line, spaced = F.col("line"), F.col("spaced")
-    masked = let(
-        F.regexp_replace(spaced, _WORD_WITH_DIGIT, VARIABLE),
-        lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(spaced),
-    )
-    is_plain = ~line.rlike(r"[0-9\t\x0B\f\r]") & ~line.contains("  ")
-    respaced = F.when(F.col("plain"), line).otherwise(F.regexp_replace(line, r"\s{2,}|[^\S ]", " "))
-    masked = F.when(F.col("plain"), spaced).otherwise(masked)
-    leaf = F.xxhash64(_occurrences(F.col("masked"), " "), F.substring_index("masked", " ", depth))
+    is_uneven = reduce(or_, map(line.contains, _ODD_SPACING))
+    respaced = F.when(is_uneven, F.regexp_replace(line, r"\s{2,}|[^\S ]", " ")).otherwise(line)
+    lead, masked_lead = (F.substring_index(text, " ", depth) for text in (spaced, _masked(spaced)))
+    leaf = F.xxhash64("gaps", F.when(lead.rlike("[0-9]"), masked_lead).otherwise(lead))
     return (
         docs.select(row_key().alias("key"), text_of().alias("text"))
         .withColumn("length", F.octet_length("text"))
         .select("key", "length", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("*", once(plain=is_plain))
-        .select("key", "length", "number", "plain", once(spaced=F.trim(respaced)))
-        .select("key", "length", "number", "spaced", once(masked=masked))
-        .where("masked != ''")
-        .withColumn("leaf", leaf)
+        .select("key", "length", "number", once(spaced=F.trim(respaced)))
+        .where("spaced != ''")
+        .select("*", once(gaps=_occurrences(spaced, " ")))
+        .select("*", once(leaf=leaf))
     )
 
 
+def _masked(line: Column) -> Column:
+    """The line without its words with digits, or as it stands if no letter would be left."""
+    is_maskable = line.rlike("[0-9]") & line.rlike(_UNMASKED_LETTER)
+    return F.when(is_maskable, F.regexp_replace(line, _WORD_WITH_DIGIT, VARIABLE)).otherwise(line)
+
+
 def _generalise(forms: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """The template of each form that has enough well-supported tokens to follow one.
 
@@ -197,19 +215,24 @@ def _generalise(forms: DataFrame, tree: TemplateTree, store: Store) -> DataFrame
     the most support, as many as the similarity asks for, are constant, and so is any other with at
     least half the support of the weakest of them.
     """
-    tokens = forms.select(*_FORM, "documents", F.posexplode(F.split("masked", " ")))
+    width = once(width=_occurrences(F.col("masked"), " ") + 1)
+    tokens = forms.select("*", width).select("*", F.posexplode(F.split("masked", " ")))
     tokens = tokens.withColumn("cell", F.xxhash64("leaf", "pos", "col"))
     supports = tokens.groupBy("cell").agg(F.sum("documents").alias("support"))
     supports = store(supports.where(F.col("support") >= tree.min_documents))
-    constants = f"int(ceil(size(tokens) * {tree.similarity}BD))"
-    spelled = f"transform(tokens, t -> if(2 * t.support >= weakest, t.col, '{VARIABLE}'))"
+    needed = f"int(ceil(width * {tree.similarity}BD))"
+    # Only supported tokens are gathered, and the places between the constant ones are filled in.
+    skipped = "t.pos - coalesce(get(constants, n - 1).pos, -1) - 1"
+    spelled = f"transform(constants, (t, n) -> repeat('{VARIABLE} ', {skipped}) || t.col)"
+    ending = f"repeat(' {VARIABLE}', width - element_at(constants, -1).pos - 1)"
     return (
-        tokens.join(supports, "cell", "left")
-        .groupBy(_FORM)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "col", "support"))).alias("tokens"))
-        .select("*", once(weakest=f"element_at(sort_array(tokens.support, false), {constants})"))
-        .where("weakest IS NOT NULL")
-        .selectExpr(*_FORM, f"array_join({spelled}, ' ') AS template")
+        tokens.join(supports.hint("shuffle_hash"), "cell")
+        .groupBy(*_FORM, "width")
+        .agg(F.collect_list(F.struct("pos", "col", "support")).alias("tokens"))
+        .where(f"size(tokens) >= {needed}")
+        .select("*", once(weakest=f"element_at(sort_array(tokens.support, false), {needed})"))
+        .select("*", once(constants="sort_array(filter(tokens, t -> 2 * t.support >= weakest))"))
+        .selectExpr(*_FORM, f"array_join({spelled}, ' ') || {ending} AS template")
         .withColumn("template_id", F.xxhash64("template"))
     )
 

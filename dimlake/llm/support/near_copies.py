@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.sql import once
 from dimlake.llm.support.components import connected_components
 from dimlake.llm.support.documents import row_key, text_of
+from dimlake.llm.support.joins import sift
 from dimlake.workspace import Store
 
 SHINGLE_WORDS = 3
@@ -38,17 +39,19 @@ def compare_holders(docs: DataFrame, holders: DataFrame, store: Store) -> DataFr
         .agg(F.min("text_hash").alias("text_hash"), F.max("other").alias("other"))
         .select("text_hash", "other")
     )
-    compared = pairs.select(F.explode(F.array("text_hash", "other")).alias("text_hash")).distinct()
+    compared = store(pairs.selectExpr("explode(array(text_hash, other)) AS text_hash").distinct())
+    texts = docs.select(once(text_hash=row_key()["text_hash"], text=text_of()))
     sets = store(
-        docs.select(row_key()["text_hash"].alias("text_hash"), text_of().alias("text"))
-        .join(store(compared), "text_hash", "left_semi")
+        sift(texts, compared)
         .dropDuplicates(["text_hash"])
+        .join(compared.hint("shuffle_hash"), "text_hash", "left_semi")
         .select("text_hash", once(words=F.array_remove(F.split(F.lower("text"), r"\s+"), "")))
-        .select("text_hash", _shingles(F.col("words")).alias("own"))
+        .select(F.col("text_hash").alias("holder"), _shingles(F.col("words")).alias("shingles"))
     )
-    # Only a join of two plain tables lets Spark split the pairs of a large family over tasks.
+    # Both joins read one shuffle of the sets. Spark splits the second where a family is large.
     return store(
-        store(pairs.join(sets, "text_hash"))
+        pairs.hint("shuffle_hash")
+        .join(sets.toDF("text_hash", "own"), "text_hash")
         .join(sets.toDF("other", "theirs"), "other")
         .select("*", once(shared="size(array_intersect(own, theirs))"))
         .selectExpr("text_hash", "other", "shared", "size(own) + size(theirs) - shared AS total")
@@ -62,8 +65,8 @@ def families_at(similarity: float, pairs: DataFrame, store: Store) -> DataFrame:
 
 
 def _shingles(words: Column) -> Column:
-    def shingle(start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + step) for step in range(SHINGLE_WORDS)))
+    def shingle(first: Column, at: Column) -> Column:
+        return F.xxhash64(first, *(F.get(words, at + step) for step in range(1, SHINGLE_WORDS)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
-    return F.array_distinct(F.transform(starts, shingle))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+    return F.array_distinct(F.transform(firsts, shingle))

@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dimlake.llm.line_templates import (
     TemplateTree,
@@ -198,6 +199,24 @@ def test_odd_rows(documents):
     assert_rows(kept.select("doc_id", "text", "dropped"), [(r[0], r[3], "extra") for r in expected])
 
 
+def test_texts_are_parsed_once_and_not_sorted_to_meet_their_findings(spark, documents, settings):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"})
+    texts = [f"{n}a b{n} ago\n{n} {n}x é\n{n}a b{n} !" for n in range(10)]
+    docs = documents(texts).withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    result = find_recurring_lines(docs)
+    # Once to parse the lines, and at most once more to fetch the texts that are compared.
+    assert len(texts) <= reads.value <= 2 * len(texts)
+    assert_rows(result, [(n, 3, [0, 1], f"{n}a b{n} !") for n in range(10)])
+    assert "Sort" not in executed_plan(result)
+
+
 def test_no_rows_and_impossible_settings(documents):
     assert find_recurring_lines(documents([])).count() == 0
     with pytest.raises(ValueError, match="impossible"):

@@ -11,11 +11,12 @@ from dimlake.llm.support.components import connected_components, unite
 from dimlake.llm.support.documents import text_of
 from dimlake.llm.support.edit_distance import approximate_matches, least_distances
 from dimlake.llm.support.expressions import running_totals
+from dimlake.llm.support.joins import sift
 from dimlake.llm.support.sampling import bounded_sample
 from dimlake.llm.support.words import Words
-from dimlake.workspace import scratch
+from dimlake.workspace import materialize, scratch
 from tests.llm.support import edit_distance, words_of
-from tests.support.results import assert_rows, rows_of
+from tests.support.results import assert_rows, rows_of, shuffles
 
 
 @settings(deadline=None)
@@ -56,6 +57,15 @@ def test_components_of_a_shuffled_chain_and_of_a_hub(spark, frame):
         assert_rows(roots, [(node, 0 if node < 60 else 100) for node in members])
 
 
+def test_sifting_loses_no_wanted_row_and_shuffles_only_the_bitmap(spark):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where("id % 50 = 0")
+    hashes = materialize(wanted.select("hash"), "hashes")
+    assert_rows(sift(rows, hashes), rows_of(wanted))
+    assert set(rows_of(wanted)) < set(rows_of(sift(rows, hashes, words=3))) < set(rows_of(rows))
+    assert shuffles(sift(rows, hashes)) == ["hashpartitioning"]
+
+
 def test_running_totals_for_every_length(frame):
     arrays = frame("values array<int>", [([*range(3, 3 + n)],) for n in range(40)])
     for values, totals in arrays.select("values", running_totals(F.col("values"))).collect():
