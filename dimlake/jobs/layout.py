@@ -13,6 +13,7 @@ from dimlake.jobs.star_load import FACT, read_star
 from dimlake.operators import checks
 from dimlake.operators.distribution import interleave
 from dimlake.plans import revenue
+from dimlake.plans.mirror import Mirror
 from dimlake.plans.query_log import DASHBOARD_TARGET_MS
 from dimlake.plans.star import Star
 from dimlake.sources.catalog import Namespace
@@ -82,19 +83,45 @@ def roll_back(namespace: Namespace, table: str) -> None:
     namespace.rename(backup_of(table), table)
 
 
+def lines_per_customer(mirror: Mirror) -> DataFrame:
+    """The ``count`` of order lines per type 1 ``customer_sk``, whether they are sales or not.
+
+    Lines are grouped with their order instead of joined to it, so only counts per order move and
+    nothing is sorted.
+    """
+    lines = mirror.lineitem.selectExpr("l_orderkey AS o_orderkey", "NULL AS o_custkey", "1 AS n")
+    orders = mirror.orders.selectExpr("o_orderkey", "o_custkey", "0 AS n")
+    return (
+        lines.unionByName(orders)
+        .groupBy("o_orderkey")
+        .agg(F.max("o_custkey").alias("customer_sk"), F.sum("n").alias("n"))
+        .groupBy("customer_sk")
+        .agg(F.sum("n").alias("count"))
+    )
+
+
 def store_colocated(
-    star: Star, namespace: Namespace, max_fact_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET
+    star: Star,
+    namespace: Namespace,
+    max_fact_rows: int,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_customer_rows: DataFrame | None = None,
 ) -> None:
     """Store the fact and the customer dimension in the same buckets of ``customer_share``.
 
     One task reads a whole bucket, so no customer may fill much of one. A customer's orders are
     dealt into as many *shares* as that takes, which for nearly all is one, and its dimension row is
     stored once per share.
+
+    ``max_customer_rows`` bounds the ``count`` of sales per ``customer_sk``, and only sizes the
+    shares. Without it the fact is counted, which runs its joins twice unless it is stored.
     """
+    if max_customer_rows is None:
+        max_customer_rows = star.fact.groupBy("customer_sk").count()
     cores = namespace.spark.sparkContext.defaultParallelism
     buckets = min(max(math.ceil(max_fact_rows / rows_per_bucket), cores), _MAX_BUCKETS)
     share_rows = max_fact_rows // (buckets * _SHARES_PER_BUCKET) + 1
-    needed = star.fact.groupBy("customer_sk").agg(F.ceil(F.count("*") / share_rows).alias("shares"))
+    needed = max_customer_rows.selectExpr("customer_sk", f"ceil(count / {share_rows}) AS shares")
     # Fewer customers than there are shares in all buckets need a second one.
     heavy = F.broadcast(materialize(needed.where("shares > 1"), "heavy_customers"))
 

@@ -77,7 +77,12 @@ FROM banded GROUP BY ALL"""
 def colocated_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store fact and customers in the same buckets, and compute every customer's statement."""
     mirror, star = Mirror.read(spark, data_dir), Namespace.scratch(spark, "star")
-    layout.store_colocated(Star.of(mirror), star, max_fact_rows=mirror.lineitem.count())
+    layout.store_colocated(
+        Star.of(mirror),
+        star,
+        max_fact_rows=mirror.lineitem.count(),
+        max_customer_rows=layout.lines_per_customer(mirror),
+    )
     return layout.colocated_statements(star)
 
 

@@ -1,13 +1,15 @@
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dimlake.errors import CheckFailed, DimlakeError
 from dimlake.jobs import layout
 from dimlake.plans.mirror import Mirror
-from dimlake.plans.star import Star
-from dimlake.queries.layout import COLOCATED_CUSTOMER_REVENUE_SQL
+from dimlake.plans.star import FACT_COLUMNS, Star
+from dimlake.queries.layout import COLOCATED_CUSTOMER_REVENUE_SQL, colocated_customer_revenue
 from dimlake.sources.layout import Layout
 from tests.support.results import assert_rows, executed_plan, parquet_files, run_sql
 
@@ -16,6 +18,19 @@ def column_per_file(folder, column):
     return [pq.read_table(path)[column].to_pylist() for path in parquet_files(folder)]
 
 
+def plans_run_by(spark, job):
+    """The text of every plan that Spark runs for a job."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    earlier = executions()
+    job()
+    return [run.physicalPlanDescription() for n, run in executions().items() if n not in earlier]
+
+
 def test_a_rebuilt_table_is_promoted_and_rolled_back_by_name(spark, namespace):
     original = namespace.save(
         "t", spark.range(99).selectExpr("id % 5 AS k", "-id AS v")
@@ -91,6 +106,49 @@ def test_a_heavy_customer_spans_buckets_and_only_subtotals_move(spark, datasets,
     assert_rows(statements, run_sql(datasets["small"], COLOCATED_CUSTOMER_REVENUE_SQL))
 
 
+def test_a_colocated_fact_is_derived_only_once(spark, datasets):
+    plans = plans_run_by(spark, lambda: colocated_customer_revenue(spark, datasets["odd"]))
+    assert sum("oltp_product" in plan for plan in plans) == 1
+
+
+def test_a_customer_with_few_but_long_orders_is_dealt_into_shares(spark, datasets, namespace):
+    mirror = Mirror.read(spark, datasets["small"])
+    counts = Star.of(mirror).orders().groupBy("customer_sk").count()
+    customer = counts.where("count >= 4").orderBy("count", "customer_sk").first().customer_sk
+    orders = mirror.orders.where(f"o_custkey = {customer}").selectExpr("o_orderkey AS l_orderkey")
+    more = mirror.lineitem.join(orders, "l_orderkey").crossJoin(spark.range(50)).drop("id")
+    mirror = replace(mirror, lineitem=mirror.lineitem.unionByName(more))
+
+    lines = layout.lines_per_customer(mirror)
+    layout.store_colocated(Star.of(mirror), namespace, mirror.lineitem.count(), 500, lines)
+    fact = namespace.read("fact_sales").where(f"customer_sk = {customer}")
+    assert fact.select("customer_share").distinct().count() > 1
+
+
+@pytest.mark.parametrize("kept_lines", ["true", "false"])
+def test_colocated_tables_keep_nulls_and_repeats_and_may_be_empty(mirror, namespace, kept_lines):
+    def and_without(rows, column):
+        return rows.union(rows.withColumn(column, F.lit(None)))
+
+    lines = and_without(and_without(mirror.lineitem, "l_discount"), "l_orderkey").where(kept_lines)
+    mirror = replace(
+        mirror,
+        lineitem=lines.union(lines),
+        orders=and_without(mirror.orders, "o_custkey"),
+        customer=and_without(mirror.customer, "c_custkey"),
+    )
+    star, counts = Star.of(mirror), layout.lines_per_customer(mirror)
+    layout.store_colocated(star, namespace, mirror.lineitem.count(), max_customer_rows=counts)
+    assert_rows(namespace.read("fact_sales").select(FACT_COLUMNS), star.fact.collect())
+
+    figures = [F.count_distinct("order_number"), F.count("*"), F.sum("net_revenue")]
+    sales = star.fact.join(star.dimensions.customer, "customer_sk")
+    expected = sales.groupBy("customer_sk", "name", "segment").agg(
+        *figures, F.min("order_date"), F.max("order_date")
+    )
+    assert_rows(layout.colocated_statements(namespace), expected.collect())
+
+
 def test_alternatives_that_disagree_are_not_timed(spark):
     with pytest.raises(CheckFailed, match="different answers"):
         layout.time_alternatives(
