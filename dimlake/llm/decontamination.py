Normalise texts a batch at a time in decontamination

Symptom: The benchmark search (op10) took 217 CPU seconds a GB, 190 of them in Python.
Evidence: The largest entry of its profile was the regular expression that made a string of every word of every document, only to join them again.
Fix: Blank and drop the characters between words with array masks over a whole slice of texts. The normalised text is the same for every Unicode character.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 264 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1209 -> 910 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.14 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 177 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -29,6 +30,7 @@ BLOCK_CHARACTERS = 2_000_000
 
 _MATCHES = "array<struct<start: long, end: long, item_id: long, distance: long>>"
 _WORD = re.compile(r"\w+")
+_SPACE = ord(" ")
 _PIECES_PER_GROUP = 3
 _HITS_PER_BATCH = 2**14
 
@@ -97,8 +99,28 @@ def _matches(items: list[tuple], error_rate: float) -> Column:
     return text_function(_Pigeonholes(items, error_rate).search, _MATCHES)("text")
 
 
-def _normalized(text: str) -> str:
-    return f" {' '.join(_WORD.findall(text))} ".casefold()
+def _normalized(texts: list[str]) -> list[str]:
+    """Each text's words in folded case, with one space between and around them.
+
+    The texts are masked together, since a string per word costs more than the search itself.
+    """
+    points = _code_points(" ".join([*texts, ""]))
+    points = _blanked_between_words(points)
+    kept = points != _SPACE
+    kept |= np.roll(kept, 1)  # The space after each word stays too.
+    points = points[kept]
+    words = str(points, "utf-32-le")
+    offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+    offsets -= np.searchsorted(np.flatnonzero(~kept), offsets)
+    return [f" {words[start:end][:-1]} ".casefold() for start, end in pairwise(offsets.tolist())]
+
+
+def _blanked_between_words(points: np.ndarray) -> np.ndarray:
+    """The code points, with a space for each that ``_WORD`` does not match."""
+    alphabet = np.arange(points.max(initial=0) + 1, dtype="<u4")
+    characters = alphabet.view("<U1")
+    alphabet[~np.strings.isalnum(characters) & (characters != "_")] = _SPACE
+    return alphabet[points]
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -109,8 +131,9 @@ class _Pigeonholes:
     """The pieces of a block of items, and the search for them in a batch of texts."""
 
     def __init__(self, items: list[tuple], error_rate: float):
-        items = [(item_id, _normalized(text)) for item_id, text in items if _WORD.search(text)]
-        self._ids, self._items = [item[0] for item in items], [item[1] for item in items]
+        items = [(item_id, text) for item_id, text in items if _WORD.search(text)]
+        self._ids = [item_id for item_id, _ in items]
+        self._items = _normalized([text for _, text in items])
         self._budgets = [int(round(len(item) * error_rate, 9)) for item in self._items]
         self._item_offsets = offsets_of(np.array([len(item) for item in self._items], np.int64))
         self._item_points = _code_points("".join(self._items) + "\0" * WORD_BITS)
@@ -128,7 +151,7 @@ class _Pigeonholes:
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         originals = texts.to_pylist()
-        normalized = [_normalized(text) for text in originals]
+        normalized = _normalized(originals)
         offsets = offsets_of(np.array([len(text) for text in normalized]))
         starts = defaultdict(set)
         for hit, item, start in self._confirmed_hits("".join(normalized)):
@@ -194,7 +217,7 @@ def _in_original(found: list[tuple], normalized: str, original: str) -> list[tup
     """Turn stretches of the normalised text into those of the words they touch in the original."""
     if not found or not (words := [word.span() for word in _WORD.finditer(original)]):
         return []
-    spaces = np.flatnonzero(_code_points(normalized) == ord(" "))[1:-1]
+    spaces = np.flatnonzero(_code_points(normalized) == _SPACE)[1:-1]
     return [
         (
             words[np.searchsorted(spaces, start, "right")][0],

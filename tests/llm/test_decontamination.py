@@ -1,9 +1,12 @@
 """The benchmark items in this file are made up for the tests, and so are their misspellings."""
 
 import random
+import re
+import sys
 
 import pytest
 
+from dimlake.llm import decontamination
 from dimlake.llm.decontamination import drop_contaminated, find_benchmark_items
 from tests.llm.support import ODD_TEXTS, edit_distance, made_up_words, with_clashing_columns
 from tests.support.results import assert_rows
@@ -50,6 +53,14 @@ def test_case_and_punctuation_do_not_hide_an_item_and_spans_are_those_of_the_tex
     assert found == [(shouted, 7, 0), (misspelt, 7, 2)]
 
 
+def test_texts_normalised_together_each_keep_their_own_words():
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    odd = [text or "" for text in ODD_TEXTS]
+    for texts in ([], [""], [*odd, "?!", "a", "_b", ".c.", *odd], ["x".join(characters), "ẞ"]):
+        words = (" ".join(re.findall(r"\w+", text)) for text in texts)
+        assert decontamination._normalized(texts) == [f" {own} ".casefold() for own in words]
+
+
 def test_an_item_split_between_neighbouring_documents_is_in_neither(documents, frame):
     docs = documents([QUESTION[:31], QUESTION[31:]]).coalesce(1).sortWithinPartitions("doc_id")
     assert drop_contaminated(docs, frame(ITEMS, [(7, QUESTION)])).count() == 2
