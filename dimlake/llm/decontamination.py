Skip the edit distance where a text lacks too much of a benchmark item

Symptom: The benchmark search (op10) still took 145 Python CPU seconds a GB.
Evidence: In its profile, most stretches that were aligned with a whole item, a character at a time, shared only a short phrase with it.
Fix: First count the item's short parts that the stretch lacks. An edit breaks one part at most, so more missing parts than allowed errors rule out a match; all other stretches are aligned as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 264 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1209 -> 910 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.14 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 177 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,8 @@
 An item that may have ``k`` errors is cut into ``k + 1`` pieces, one of which any occurrence keeps
 intact. All pieces are searched for at once. The same argument holds for groups of neighbouring
 pieces: some group has fewer errors than pieces. So a hit is first checked on its group, many at a
-time in one machine word each, and only then on the whole item, both by Myers' edit distance.
+time in one machine word each, and only then on the whole item, both by Myers' edit distance. That
+last step is slow, and is skipped where the text lacks too much of the item to hold it.
 """
 
 import math
@@ -196,8 +197,19 @@ class _Pigeonholes:
                 stretches.append([max(0, start - budget), None])
             stretches[-1][1] = start + len(pattern) + budget
         for low, high in stretches:
-            for start, end, distance in approximate_matches(pattern, text[low:high], budget):
-                yield low + start, low + end, self._ids[item], distance
+            stretch = text[low:high]
+            if _may_hold(stretch, pattern, budget):
+                for start, end, distance in approximate_matches(pattern, stretch, budget):
+                    yield low + start, low + end, self._ids[item], distance
+
+
+def _may_hold(text: str, item: str, budget: int) -> bool:
+    """Whether at most ``budget`` of an item's parts are missing, as an edit breaks only one.
+
+    Parts are about half a piece long, so an occurrence keeps over half of them intact.
+    """
+    size = max(1, len(item) // (2 * (budget + 1)))
+    return sum(item[at : at + size] not in text for at in range(0, len(item), size)) <= budget
 
 
 def _pieces(length: int, budget: int) -> Iterator[tuple[int, ...]]:

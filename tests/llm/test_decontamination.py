@@ -3,8 +3,12 @@
 import random
 import re
 import sys
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dimlake.llm import decontamination
 from dimlake.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -61,6 +65,25 @@ def test_texts_normalised_together_each_keep_their_own_words():
         assert decontamination._normalized(texts) == [f" {own} ".casefold() for own in words]
 
 
+def test_a_text_that_shares_only_a_phrase_is_not_aligned_with_the_whole_item(monkeypatch):
+    align = Mock(wraps=decontamination.approximate_matches)
+    monkeypatch.setattr(decontamination, "approximate_matches", align)
+    texts = ["Which river flows through my town? I could not say, to be frank.", QUESTION]
+    found = decontamination._Pigeonholes([(7, QUESTION)], 0.1).search(pa.array(texts))
+    assert [len(matches) for matches in found] == [0, 1]
+    assert align.call_count == 1
+
+
+@settings(deadline=None)
+@given(st.text("abcdef", min_size=1, max_size=80), st.lists(st.integers(0, 80)), st.randoms())
+def test_no_text_within_the_budget_is_ruled_out_early(item, places, draw):
+    characters = list(item)
+    for at in places:
+        characters[at : at + draw.randrange(2)] = draw.choices("axy", k=draw.randrange(2))
+    text = "".join(characters)
+    assert decontamination._may_hold(text, item, edit_distance(item, text, anywhere=True))
+
+
 def test_an_item_split_between_neighbouring_documents_is_in_neither(documents, frame):
     docs = documents([QUESTION[:31], QUESTION[31:]]).coalesce(1).sortWithinPartitions("doc_id")
     assert drop_contaminated(docs, frame(ITEMS, [(7, QUESTION)])).count() == 2
