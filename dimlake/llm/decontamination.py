@@ -10,7 +10,7 @@ last step is slow, and is skipped where the text lacks too much of the item to h
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dimlake.llm.support.arrays import batches, offsets_of, ranges
 from dimlake.llm.support.documents import look_up, row_key, text_function, text_of
 from dimlake.llm.support.edit_distance import WORD_BITS, approximate_matches, least_distances
-from dimlake.workspace import materialize, scratch
+from dimlake.workspace import Store, materialize, scratch
 
 ERROR_RATE = 0.1
 BLOCK_CHARACTERS = 2_000_000
@@ -55,10 +55,14 @@ def find_benchmark_items(
     row gets the result of its own text, whether its id is null or repeated. Other columns are
     ignored. No documents give no rows, and no items give no matches.
     """
-    found = _contaminated(docs, benchmark, error_rate, block_characters)
-    keys = docs.select(row_key().alias("key"))
+    with scratch(docs.sparkSession, "benchmark") as store:
+        searches = _searches(benchmark, error_rate, block_characters, store)
+        # The first search lists the clean rows too, so no text is read again just for its key.
+        first = next(searches).alias("first")
+        rows = materialize(docs.select(row_key().alias("key"), first), "searched")
+        found = _contaminated(docs, searches, store, [rows.select("key", F.explode("first"))])
     matches = F.coalesce("matches", F.array()).alias("matches")
-    return keys.join(found, "key", "left").select("key.doc_id", matches)
+    return rows.join(found, "key", "left").select("key.doc_id", matches)
 
 
 def drop_contaminated(
@@ -68,25 +72,31 @@ def drop_contaminated(
     block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """The rows in which ``find_benchmark_items`` finds nothing, with all their columns."""
-    found = _contaminated(docs, benchmark, error_rate, block_characters)
+    with scratch(docs.sparkSession, "benchmark") as store:
+        searches = _searches(benchmark, error_rate, block_characters, store)
+        found = _contaminated(docs, searches, store)
     docs, contaminated = look_up(docs, found.select("key", F.lit(True)))
     return docs.where(F.isnull(contaminated)).drop(contaminated)
 
 
-def _contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_characters: int
-) -> DataFrame:
-    """The ``key`` and the sorted ``matches`` of each document that has any."""
+def _searches(
+    benchmark: DataFrame, error_rate: float, block_characters: int, store: Store
+) -> Iterator[Column]:
+    """A document's matches in each block of the benchmark. There is at least one block."""
     if not 0 <= error_rate < 0.5:
         raise ValueError("the error rate must be at least 0 and below one half")
-    with scratch(docs.sparkSession, "benchmark") as store:
-        items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-        found = [
-            store(docs.select(row_key().alias("key"), F.explode(_matches(block, error_rate))))
-            for block in _blocks(store(items), block_characters)
-        ]
-        matches = F.sort_array(F.collect_set("col")).alias("matches")
-        return materialize(reduce(DataFrame.union, found).groupBy("key").agg(matches), "matches")
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
+    return (_matches(block, error_rate) for block in _blocks(store(items), block_characters))
+
+
+def _contaminated(
+    docs: DataFrame, searches: Iterator[Column], store: Store, earlier: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The ``key`` and the sorted ``matches``, ``earlier`` ones too, of each document with any."""
+    found = [store(docs.select(row_key().alias("key"), F.explode(search))) for search in searches]
+    per_document = reduce(DataFrame.union, [*earlier, *found]).groupBy("key")
+    matches = F.sort_array(F.collect_set("col")).alias("matches")
+    return materialize(per_document.agg(matches), "matches")
 
 
 def _blocks(items: DataFrame, block_characters: int) -> Iterator[list[tuple]]:

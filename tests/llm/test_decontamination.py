@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from dimlake.llm import decontamination
 from dimlake.llm.decontamination import drop_contaminated, find_benchmark_items
+from dimlake.workspace import materialize
 from tests.llm.support import ODD_TEXTS, edit_distance, made_up_words, with_clashing_columns
 from tests.support.results import assert_rows
 
@@ -104,6 +105,16 @@ def test_odd_rows(documents, frame):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_clean_and_repeated_rows_are_listed_without_reading_texts_again(documents, frame):
+    rows = [(1, None), (None, ""), *[(2, "clean"), (None, f"{QUESTION} A nameless item.")] * 2]
+    docs = materialize(documents(rows), "documents")
+    benchmark = frame(ITEMS, [(1, QUESTION), (2, "nameless item"), (3, QUESTION), (4, QUESTION)])
+    found = find_benchmark_items(docs, benchmark, block_characters=80)
+    expected = [(1, []), (None, []), *[(2, []), (None, [1, 3, 4, 2])] * 2]
+    assert_rows(found.select("doc_id", "matches.item_id"), expected)
+    assert not set(found.inputFiles()) & set(docs.inputFiles())
+
+
 def test_no_documents_and_no_items(documents, frame):
     assert find_benchmark_items(documents([]), frame(ITEMS, [(1, QUESTION)])).count() == 0
     assert_rows(find_benchmark_items(documents([QUESTION]), frame(ITEMS, [])), [(0, [])])
