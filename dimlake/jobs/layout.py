@@ -124,13 +124,14 @@ def store_colocated(
     needed = max_customer_rows.selectExpr("customer_sk", f"ceil(count / {share_rows}) AS shares")
     # Fewer customers than there are shares in all buckets need a second one.
     heavy = F.broadcast(materialize(needed.where("shares > 1"), "heavy_customers"))
+    # Rows move with just the number of their share, and get the whole key in their bucket.
+    key = "concat_ws('/', customer_sk, customer_share)"
+    by_share = Layout("customer_share", ("customer_share",), buckets, key_sql=key)
 
     def store(table: str, rows: DataFrame, share: str) -> None:
         shared = rows.join(heavy, "customer_sk", "left").fillna({"shares": 1})
-        keyed = shared.withColumn("share", F.expr(share)).select(
-            *rows.columns, F.concat_ws("/", "customer_sk", "share").alias("customer_share")
-        )
-        namespace.save(table, keyed, Layout("customer_share", ("customer_share",), buckets))
+        numbered = shared.select(*rows.columns, F.expr(share).alias("customer_share"))
+        namespace.save(table, numbered, by_share)
 
     store("dim_customer", star.dimensions.customer, "explode(sequence(0, shares - 1))")
     store(FACT, star.fact, "pmod(xxhash64(order_number), shares)")

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from itertools import pairwise
 
@@ -111,6 +112,20 @@ def test_a_colocated_fact_is_derived_only_once(spark, datasets):
     assert sum("oltp_product" in plan for plan in plans) == 1
 
 
+def test_a_computed_key_is_stored_in_its_bucket_but_not_shuffled(spark, namespace):
+    rows = spark.range(99).selectExpr("nullif(id, 7) AS a", "id % 3 AS b")
+    key = "concat_ws('/', a, b)"
+    computed = Layout("a_and_b", ("a_and_b",), buckets=4, key_sql=key)
+    plans = plans_run_by(spark, lambda: namespace.save("t", rows, computed))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and "a_and_b" not in "".join(shuffled)
+
+    namespace.save("u", rows.withColumn("a_and_b", F.expr(key)), replace(computed, key_sql=None))
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+    stored, expected = (namespace.read(table).select("*", bucket) for table in "tu")
+    assert_rows(stored, expected.collect())
+
+
 def test_a_customer_with_few_but_long_orders_is_dealt_into_shares(spark, datasets, namespace):
     mirror = Mirror.read(spark, datasets["small"])
     counts = Star.of(mirror).orders().groupBy("customer_sk").count()
