@@ -5,7 +5,7 @@ import statistics
 import time
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimlake.errors import CheckFailed, DimlakeError
@@ -34,6 +34,7 @@ ROWS_PER_BUCKET = 4_000_000
 # The most buckets that Spark accepts by default.
 _MAX_BUCKETS = 100_000
 _SHARES_PER_BUCKET = 4
+_CANDIDATES_PER_SHARE = 8
 
 
 def backup_of(table: str) -> str:
@@ -122,19 +123,38 @@ def store_colocated(
     buckets = min(max(math.ceil(max_fact_rows / rows_per_bucket), cores), _MAX_BUCKETS)
     share_rows = max_fact_rows // (buckets * _SHARES_PER_BUCKET) + 1
     needed = max_customer_rows.selectExpr("customer_sk", f"ceil(count / {share_rows}) AS shares")
-    # Fewer customers than there are shares in all buckets need a second one.
-    heavy = F.broadcast(materialize(needed.where("shares > 1"), "heavy_customers"))
     # Rows move with just the number of their share, and get the whole key in their bucket.
     key = "concat_ws('/', customer_sk, customer_share)"
     by_share = Layout("customer_share", ("customer_share",), buckets, key_sql=key)
+    # Fewer customers than there are shares in all buckets need a second one.
+    heavy = _share_numbers(needed.where("shares > 1"), by_share)
+    heavy = F.broadcast(materialize(heavy, "heavy_customers"))
 
     def store(table: str, rows: DataFrame, share: str) -> None:
-        shared = rows.join(heavy, "customer_sk", "left").fillna({"shares": 1})
+        shared = rows.join(heavy, "customer_sk", "left")
         numbered = shared.select(*rows.columns, F.expr(share).alias("customer_share"))
         namespace.save(table, numbered, by_share)
 
-    store("dim_customer", star.dimensions.customer, "explode(sequence(0, shares - 1))")
-    store(FACT, star.fact, "pmod(xxhash64(order_number), shares)")
+    store("dim_customer", star.dimensions.customer, "explode(coalesce(numbers, array(0)))")
+    store(FACT, star.fact, "coalesce(numbers[pmod(xxhash64(order_number), size(numbers))], 0)")
+
+
+def _share_numbers(customers: DataFrame, by_share: Layout) -> DataFrame:
+    """The ``numbers`` for each customer's ``shares``, preferring those in buckets it has not got.
+
+    Consecutive numbers would often hash to one bucket, whose task then holds several shares.
+    """
+    candidates = F.explode(F.sequence(F.lit(0), F.col("shares") * _CANDIDATES_PER_SHARE - 1))
+    same_bucket = Window.partitionBy("customer_sk", by_share.bucket()).orderBy("customer_share")
+    best_first = Window.partitionBy("customer_sk").orderBy("place_in_bucket", "customer_share")
+    return (
+        customers.withColumn("customer_share", candidates)
+        .withColumn("place_in_bucket", F.row_number().over(same_bucket))
+        .withColumn("choice", F.row_number().over(best_first))
+        .where("choice <= shares")
+        .groupBy("customer_sk")
+        .agg(F.sort_array(F.collect_list("customer_share")).alias("numbers"))
+    )
 
 
 def colocated_statements(namespace: Namespace) -> DataFrame:

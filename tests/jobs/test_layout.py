@@ -126,6 +126,16 @@ def test_a_computed_key_is_stored_in_its_bucket_but_not_shuffled(spark, namespac
     assert_rows(stored, expected.collect())
 
 
+def test_the_shares_of_a_customer_lie_in_different_buckets(spark, mirror, namespace):
+    fact = spark.range(4000).selectExpr("id % 20 AS customer_sk", "id AS order_number")
+    customers = fact.select("customer_sk").distinct()
+    star = Star(fact, replace(Star.of(mirror).dimensions, customer=customers))
+    layout.store_colocated(star, namespace, 4000, rows_per_bucket=250)
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1)
+    shares = namespace.read("dim_customer").select("customer_sk", bucket)
+    assert shares.distinct().count() == shares.count() >= 80
+
+
 def test_a_customer_with_few_but_long_orders_is_dealt_into_shares(spark, datasets, namespace):
     mirror = Mirror.read(spark, datasets["small"])
     counts = Star.of(mirror).orders().groupBy("customer_sk").count()
